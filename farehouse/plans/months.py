@@ -1,0 +1,87 @@
+"""The month that a run loads, as a parameter and as a row of a request queue."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.functions.clock import MONTH_PATTERN, YEAR_PATTERN, names_a_month
+
+# What a run loads when its request leaves the year or the month out.
+DEFAULT_YEAR = "2019"
+DEFAULT_MONTH = "01"
+
+VALID = "valid"
+
+
+@dataclass(frozen=True, order=True)
+class Month:
+    """A calendar month, spelled as its folders are: `YYYY` and `MM`. Nothing else is accepted."""
+
+    year: str
+    month: str
+
+    def __post_init__(self) -> None:
+        if not self.year or not self.month:
+            raise ValueError("year and month must not be empty")
+        if not (re.fullmatch(YEAR_PATTERN, self.year) and re.fullmatch(MONTH_PATTERN, self.month)):
+            raise ValueError(f"expected YYYY and 01 to 12, got {self.year!r} and {self.month!r}")
+
+    @classmethod
+    def requested(cls, year: str | None, month: str | None) -> Month:
+        """The month that a run's parameters name, with defaults for those left out."""
+        return cls(DEFAULT_YEAR if year is None else year, DEFAULT_MONTH if month is None else month)
+
+    @property
+    def partition(self) -> str:
+        """The month's partition in a table stored by year and month."""
+        return f"{self.year}/{self.month}"
+
+    @property
+    def date_partitions(self) -> list[str]:
+        """Every partition that the month can have in a table stored by date."""
+        return [f"{self.year}-{self.month}-{day:02}" for day in range(1, 32)]
+
+    def first_day(self) -> Column:
+        """The month's first date."""
+        return F.lit(f"{self.year}-{self.month}-01").cast("date")
+
+
+def in_folders(months: Collection[Month], year: str, month: str) -> Column:
+    """Whether the columns `year` and `month` name one of `months`, in a form that scans can use."""
+    return (
+        F.col(year).isin(sorted({each.year for each in months}))
+        & F.col(month).isin(sorted({each.month for each in months}))
+        & F.concat_ws("/", year, month).isin([each.partition for each in months])
+    )
+
+
+def during(months: Collection[Month], time: str) -> Column:
+    """Whether `time` lies between the start of the first and the end of the last of `months`.
+
+    Parquet readers skip row groups by such a range, which they cannot do for a year and a month.
+    """
+    start, end = min(months).first_day(), F.add_months(max(months).first_day(), 1)
+    return (F.col(time) >= start.cast("timestamp_ntz")) & (F.col(time) < end.cast("timestamp_ntz"))
+
+
+def months_in(rows: DataFrame, year: str = "year", month: str = "month") -> list[Month]:
+    """The distinct well-formed months that two columns name."""
+    named = rows.select(year, month).distinct().where(names_a_month(F.col(year), F.col(month)))
+    return sorted(Month(*row) for row in named.collect())
+
+
+def classify_requests(requests: DataFrame) -> DataFrame:
+    """Add each run request's `year`, `month` and `status`: `missing`, `malformed` or `valid`."""
+    year = F.coalesce(F.col("conf.year"), F.lit(DEFAULT_YEAR))
+    month = F.coalesce(F.col("conf.month"), F.lit(DEFAULT_MONTH))
+    status = (
+        F.when((year == "") | (month == ""), "missing")
+        .when(~names_a_month(year, month), "malformed")
+        .otherwise(VALID)
+    )
+    return requests.withColumns({"year": year, "month": month, "status": status})
