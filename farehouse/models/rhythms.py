@@ -2,94 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.arrays import array_total, constant_array, squared_distance
-from farehouse.functions.clock import HOURS_PER_DAY
-from farehouse.operators.lineage import measured_checkpoint
+from farehouse.functions.arrays import array_total
+from farehouse.operators.clustering import k_means
 from farehouse.operators.star import Star
 from farehouse.reports.demand import day_profiles
 
 # Below this many trips a zone's profile is mostly noise.
 FEWEST_TRIPS = 20
 
-SEED = 24
-
-Centres = Sequence[Sequence[float]]
-
 
 def cluster_zones(star: Star, clusters: int = 4) -> DataFrame:
-    """Group zones by k-means on their 24 hourly shares; a cluster is named by its smallest zone."""
-    profiles, measured = measured_checkpoint(
+    """Group zones by their 24 hourly shares, which parts office, home and night-life areas."""
+    profiles = (
         day_profiles(star, "pickup_location_id")
         .withColumn("trips", array_total("by_hour"))
         .where(F.col("trips") >= FEWEST_TRIPS)
-        .withColumn("profile", F.transform("by_hour", lambda count: count / F.col("trips")))
+        .withColumn("point", F.transform("by_hour", lambda count: count / F.col("trips")))
         .drop("by_hour")
-        .sortWithinPartitions("pickup_location_id"),
-        zones=F.count("*"),
     )
-    centres, names = [], []
-    if measured["zones"]:
-        search = KMeans(k=clusters, seed=SEED, tol=0.0, maxIter=100)
-        model = search.fit(profiles.select(array_to_vector(F.col("profile")).alias("features")))
-        found = [centre.tolist() for centre in model.clusterCenters()]
-        centres, names = _settle(profiles, found, clusters)
-    return _assign(profiles, centres).select(
-        "pickup_location_id",
-        "trips",
-        F.element_at(constant_array(names, "bigint"), F.col("cluster")).alias("cluster_id"),
-        "squared_distance",
+    return k_means(profiles, "pickup_location_id", clusters).select(
+        "pickup_location_id", "trips", "cluster_id", "squared_distance"
     )
-
-
-def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
-    """Add the nearest centre's position from 1, as `cluster`, and the `squared_distance` to it."""
-
-    def distance(centre: Column) -> Column:
-        return squared_distance(F.col("profile"), centre)
-
-    nearest = F.array_min("distances")
-    distances = F.transform(constant_array(centres, "array<double>"), distance)
-    return profiles.withColumn("distances", distances).withColumns(
-        {"cluster": F.array_position("distances", nearest).cast("int"), "squared_distance": nearest}
-    )
-
-
-def _settle(profiles: DataFrame, centres: Centres, clusters: int) -> tuple[Centres, list[int]]:
-    """Continue until every centre is the mean of the zones nearest to it and none is unused.
-
-    MLlib may stop short of that or leave a cluster empty. An empty one starts again at the zone
-    that is served worst. Returns the centres with the smallest zone of each.
-    """
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
-    while True:
-        groups = (
-            _assign(profiles, centres)
-            .groupBy("cluster")
-            .agg(
-                mean.alias("centre"),
-                F.min("pickup_location_id").alias("name"),
-                (F.min("profile") != F.max("profile")).alias("is_mixed"),
-                F.max(F.struct("squared_distance", "profile")).alias("worst"),
-            )
-            .collect()
-        )
-        groups.sort(key=lambda group: group.cluster)
-        moved = max(
-            abs(new - old)
-            for group in groups
-            for new, old in zip(group.centre, centres[group.cluster - 1], strict=True)
-        )
-        centres = [group.centre for group in groups]
-        splittable = [group.worst for group in groups if group.is_mixed]
-        if len(groups) < clusters and splittable:
-            if moved < 1e-12:
-                centres.append(max(splittable).profile)
-        elif moved < 1e-12:
-            return centres, [group.name for group in groups]

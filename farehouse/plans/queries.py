@@ -21,6 +21,7 @@ from farehouse.operators.lineage import checkpoint
 from farehouse.operators.star import Star
 from farehouse.plans import corrections, drills, gold, landing, runs, silver
 from farehouse.plans.months import VALID, Month, classify_requests
+from farehouse.quality.silver import silver_inventory
 from farehouse.quality.star import load_audit
 from farehouse.session import run_together
 from farehouse.sources import catalog
@@ -97,6 +98,13 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misfiled_trips_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver with misfiled records put back in their months; what each month then holds."""
+    lake = Lakehouse.scratch(spark)
+    silver.load_months(lake, silver.refile(read_raw_bronze(spark, data_dir)))
+    return silver_inventory(lake.silver_trips.read())
+
+
 def gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a star from silver alone; every fact row with what its ids lead to."""
     lake = Lakehouse.scratch(spark)
@@ -297,11 +305,10 @@ def source_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_register_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register all layers, some partitions late; the row counts that SQL then sees."""
     lake = Lakehouse.scratch(spark)
-    tables = [lake.bronze_trips, lake.silver_trips, *lake.gold_tables]
-    contents = {table: read_table(spark, data_dir, table.name) for table in tables}
+    contents = {table: read_table(spark, data_dir, table.name) for table in lake.layer_tables}
     contents[lake.silver_trips] = silver.with_month_folders(contents[lake.silver_trips])
     drills.late_partitions(lake, contents)
-    return catalog.partition_counts(lake.database, *tables)
+    return catalog.partition_counts(lake.database, *contents)
 
 
 def _trips() -> Column:

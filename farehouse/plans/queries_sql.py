@@ -240,6 +240,28 @@ SELECT partition_0, partition_1, pickup_datetime, dropoff_datetime, pickup_locat
 FROM judged WHERE reason IS NOT NULL
 """
 
+INVENTORY_COLUMNS = """date_trunc('month', pickup_date)::DATE AS pickup_month, count(*) AS trips,
+    count(DISTINCT pickup_date) AS days, max(day(last_day(pickup_date))) - days AS missing_days,
+    min(pickup_date) AS first_date, max(pickup_date) AS last_date, sum(total_amount) AS revenue"""
+
+MISFILED_TRIPS_RECOVERY = f"""
+WITH homed AS (
+    SELECT * REPLACE (
+            strftime(tpep_pickup_datetime, '%Y') AS partition_0,
+            strftime(tpep_pickup_datetime, '%m') AS partition_1
+        ),
+        b.partition_0 || '/' || b.partition_1 = strftime(tpep_pickup_datetime, '%Y/%m') AS at_home
+    FROM bronze_trips b
+), refiled AS (
+    SELECT * EXCLUDE (at_home) FROM homed WHERE at_home
+    UNION ALL (
+        SELECT * EXCLUDE (at_home) FROM homed SEMI JOIN bronze_trips USING (partition_0, partition_1)
+        EXCEPT SELECT * EXCLUDE (at_home) FROM homed WHERE at_home
+    )
+), {JUDGED_BRONZE_CTE.replace("FROM bronze_trips", "FROM refiled")}
+SELECT {INVENTORY_COLUMNS} FROM kept GROUP BY pickup_month
+"""
+
 # The two gold loads are stated without their surrogate ids, whose values are free.
 FIRST_LOAD_WITHOUT_IDS = f"""
 WITH {AIRPORT_FLAGS_CTE}

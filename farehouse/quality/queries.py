@@ -58,6 +58,11 @@ def silver_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.stage_counts(read_table(spark, data_dir, "bronze_trips"))
 
 
+def silver_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate trip with its fare bound and the verdict of every plausibility rule."""
+    return silver.rule_verdicts(read_table(spark, data_dir, "bronze_trips"))
+
+
 def silver_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that each plausibility rule rejects in each month."""
     return silver.reject_counts(read_table(spark, data_dir, "bronze_trips"))
@@ -73,6 +78,16 @@ def iterated_fare_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.stable_fare_bounds(read_table(spark, data_dir, "bronze_trips"))
 
 
+def silver_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that silver holds, and how completely."""
+    return silver.silver_inventory(read_table(spark, data_dir, "silver_trips"))
+
+
+def airport_fee_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips behind each zone's airport flag, by the end at which they touch it."""
+    return silver.airport_evidence(read_table(spark, data_dir, "silver_trips"))
+
+
 def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver against the fact, trip by trip, summed up per date."""
     return star.reconciliation(*read_tables(spark, data_dir, "silver_trips", "fact_trips"))

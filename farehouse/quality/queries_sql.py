@@ -3,6 +3,7 @@
 from farehouse.plans.queries_sql import (
     CELLS_CTE,
     FIELDS_CTE,
+    INVENTORY_COLUMNS,
     JUDGED_BRONZE_CTE,
     LABELLED_FACT_CTE,
     REQUESTS_CTE,
@@ -166,15 +167,25 @@ SELECT partition_0, partition_1, count(*) AS rows_read,
 FROM judged GROUP BY ALL
 """
 
+_RULES = "distance fare tip total passengers payment fare_bound rate_code duration".split()
+_VERDICTS = ", ".join(f"list_contains(broken, '{rule}') AS fails_{rule}" for rule in _RULES)
+
+SILVER_RULE_VERDICTS = f"""
+WITH {JUDGED_BRONZE_CTE}
+SELECT partition_0, partition_1, pickup_datetime, dropoff_datetime, pickup_location_id,
+    dropoff_location_id, fare_amount,
+    stddev_samp(fare_amount) OVER (PARTITION BY partition_0, partition_1, pickup_location_id)
+        AS fare_stddev,
+    bound AS fare_upper_bound, {_VERDICTS}
+FROM judged WHERE in_month
+"""
+
 SILVER_REJECT_COUNTS = f"""
 WITH {JUDGED_BRONZE_CTE}
 SELECT partition_0, partition_1, rule_name, count(*) AS candidates,
     count(*) FILTER (list_contains(broken, rule_name)) AS failed,
     count(*) FILTER (broken = [rule_name]) AS failed_alone
-FROM judged, unnest([
-    'distance', 'fare', 'tip', 'total', 'passengers', 'payment', 'fare_bound', 'rate_code',
-    'duration'
-]) AS rules(rule_name)
+FROM judged, unnest({_RULES}) AS rules(rule_name)
 WHERE in_month GROUP BY ALL
 """
 
@@ -208,6 +219,23 @@ SELECT pickup_month, pickup_location_id, max(len(remaining)) AS fares, min(len(r
 FROM bounds GROUP BY ALL
 """
 
+SILVER_MONTHS = f"SELECT {INVENTORY_COLUMNS} FROM silver_trips GROUP BY pickup_month"
+
+AIRPORT_FEE_EVIDENCE = """
+WITH starts AS (
+    SELECT pickup_location_id AS location_id, count(*) AS n, count(*) FILTER (airport_fee > 0) AS k
+    FROM silver_trips GROUP BY ALL
+), ends AS (
+    SELECT dropoff_location_id AS location_id, count(*) AS n, count(*) FILTER (airport_fee > 0) AS k
+    FROM silver_trips GROUP BY ALL
+)
+SELECT location_id, coalesce(starts.n, 0) AS pickups, coalesce(starts.k, 0) AS fee_pickups,
+    coalesce(ends.n, 0) AS dropoffs, coalesce(ends.k, 0) AS fee_dropoffs,
+    fee_pickups > 0 AS flagged_by_pickup, fee_dropoffs > 0 AS flagged_by_dropoff,
+    (fee_pickups + fee_dropoffs) / (pickups + dropoffs) AS fee_share
+FROM starts FULL JOIN ends USING (location_id)
+"""
+
 SILVER_GOLD_RECONCILIATION = """
 WITH s AS (
     SELECT pickup_date, pickup_location_id, dropoff_location_id, passenger_count, trip_distance,

@@ -1,4 +1,4 @@
-"""What the silver job drops and why, computed with the job's own checks and rules."""
+"""What the silver job keeps and drops, and why, computed with the job's own checks and rules."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import folder_month_start, month_start
 from farehouse.operators import cleaning
 from farehouse.operators.cleaning import FOLDER, STAGES, ZONE_MONTH
+from farehouse.operators.dimensions import ROUTE
 from farehouse.operators.outliers import stable_bounds
 
 
@@ -21,22 +22,31 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
     return checked.join(kept, FOLDER, "left").fillna({"kept": 0})
 
 
+def rule_verdicts(bronze: DataFrame) -> DataFrame:
+    """Every candidate with its zone's fare spread and bound, and whether it `fails_<rule>`."""
+    trips = cleaning.standardize(bronze)
+    fare_figures = ["fare_stddev", "fare_upper_bound"]
+    judged = cleaning.zone_statistics(trips).join(cleaning.candidates(trips), columns=fare_figures)
+    verdicts = [
+        cleaning.fails(rule).alias(f"fails_{name}")
+        for name, rule in cleaning.plausibility_rules().items()
+    ]
+    ride = ["pickup_datetime", "dropoff_datetime", *ROUTE, "fare_amount"]
+    return judged.select(*FOLDER, *ride, *fare_figures, *verdicts)
+
+
 def reject_counts(bronze: DataFrame) -> DataFrame:
     """Per month and rule, the candidates that fail it and those that fail no other rule."""
-    trips = cleaning.standardize(bronze)
-    rules = cleaning.plausibility_rules()
-    judged = (
-        cleaning.with_fare_bounds(cleaning.candidates(trips), cleaning.zone_statistics(trips))
-        .select(*FOLDER, *(cleaning.fails(rule).alias(name) for name, rule in rules.items()))
-        .withColumn("failures", sum(F.col(name).cast("int") for name in rules))
-    )
+    rules = {name: F.col(f"fails_{name}") for name in cleaning.plausibility_rules()}
+    failures = sum(failed.cast("int") for failed in rules.values())
+    judged = rule_verdicts(bronze).withColumn("failures", failures)
 
-    def tally(rule: str) -> Column:
+    def tally(name: str) -> Column:
         return F.struct(
-            F.lit(rule).alias("rule_name"),
+            F.lit(name).alias("rule_name"),
             F.count("*").alias("candidates"),
-            F.count_if(rule).alias("failed"),
-            F.count_if(F.col(rule) & (F.col("failures") == 1)).alias("failed_alone"),
+            F.count_if(rules[name]).alias("failed"),
+            F.count_if(rules[name] & (F.col("failures") == 1)).alias("failed_alone"),
         )
 
     tallies = judged.groupBy(*FOLDER).agg(F.array(*map(tally, rules)).alias("tallies"))
@@ -77,3 +87,40 @@ def stable_fare_bounds(bronze: DataFrame) -> DataFrame:
         trips.withColumn("pickup_month", month_start("pickup_datetime")), keys, "fare_amount"
     )
     return bounds.withColumnsRenamed({"values": "fares", "passes": "rounds"})
+
+
+def silver_inventory(silver: DataFrame) -> DataFrame:
+    """The months that silver holds, with their trips and the dates they cover and lack."""
+    day = F.col("pickup_date")
+    days = silver.groupBy(day).agg(F.count("*").alias("trips"), F.sum("total_amount").alias("sum"))
+    return days.groupBy(month_start(day).alias("pickup_month")).agg(
+        F.sum("trips").alias("trips"),
+        F.count("*").alias("days"),
+        (F.dayofmonth(F.last_day(F.max(day))) - F.count("*")).alias("missing_days"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.sum("sum").alias("revenue"),
+    )
+
+
+def airport_evidence(silver: DataFrame) -> DataFrame:
+    """Per zone, the trips with an airport fee that start and end there, and the flags they raise.
+
+    One such trip flags both of its ends, so `fee_share` is what tells an airport from a zone that
+    passengers merely travel to from one.
+    """
+    has_fee, starts = F.col("airport_fee") > 0, F.col("end") == "pickup_location_id"
+    fee_pickups, fee_dropoffs = F.count_if(has_fee & starts), F.count_if(has_fee & ~starts)
+    return (
+        silver.unpivot("airport_fee", ROUTE, "end", "location_id")
+        .groupBy("location_id")
+        .agg(
+            F.count_if(starts).alias("pickups"),
+            fee_pickups.alias("fee_pickups"),
+            F.count_if(~starts).alias("dropoffs"),
+            fee_dropoffs.alias("fee_dropoffs"),
+            (fee_pickups > 0).alias("flagged_by_pickup"),
+            (fee_dropoffs > 0).alias("flagged_by_dropoff"),
+            ((fee_pickups + fee_dropoffs) / F.count("*")).alias("fee_share"),
+        )
+    )

@@ -312,7 +312,7 @@ SELECT pickup_hour, least(100 * tip // fare // 5 * 5, 50)::INT AS tip_band, coun
 FROM cards GROUP BY pickup_hour, tip_band
 """
 
-HEAVY_ROUTES = """
+APPROX_HEAVY_ROUTES = """
 SELECT pickup_location_id, dropoff_location_id, count(*) AS trips_estimate,
     (SELECT count(*) FROM fact_trips) AS all_trips
 FROM fact_trips GROUP BY pickup_location_id, dropoff_location_id

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections import defaultdict
 from functools import partial, reduce
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farehouse import schemas
-from farehouse.operators.lineage import checkpoint
+from farehouse.operators.joins import Lookup
 from farehouse.session import run_together
+from farehouse.sources import files
 from farehouse.sources.catalog import quoted
 from farehouse.sources.tables import no_rows
 
 HTTP_OK = 200
 
-_GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_LISTING = StructType([field for field in schemas.SOURCE_FILES if field.name != "file_id"])
 
 
 def read_month_folder(spark: SparkSession, root: str, year: str, month: str) -> DataFrame:
@@ -30,74 +32,57 @@ def read_month_folder(spark: SparkSession, root: str, year: str, month: str) ->
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The files in `folder` as the two tables that landing takes: downloads and their records.
+    """The deliveries in `folder` as the two tables that landing takes: downloads and records.
 
-    Files may differ in column names, order and types. Those with the same layout are read in one
-    scan, for which their paths are collected. A file without a readable Parquet footer counts as a
-    transfer that broke off.
+    A delivery is a Parquet file or a folder of part files. Deliveries may differ in column names,
+    order and types; those with the same layout are read in one scan. One without a readable footer
+    counts as a transfer that broke off.
     """
-    listed = checkpoint(
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            _file_id().alias("file_id"),
-            F.col("path").alias("url"),
-            F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
-        )
-    )
-    paths = [url for (url,) in listed.select("url").collect()]
-    layouts = run_together(spark, *(partial(_layout, spark, path) for path in paths))
-    paths_by_layout = defaultdict(list)
-    for path, layout in zip(paths, layouts, strict=True):
-        paths_by_layout[layout].append(path)
-
-    files = [no_rows(spark, schemas.SOURCE_FILES)]
-    records = [no_rows(spark, schemas.SOURCE_ROWS)]
-    for layout, alike in paths_by_layout.items():
-        downloads = listed.where(F.col("url").isin(alike))
+    deliveries = files.list_entries(spark, folder)
+    layouts = run_together(spark, *(partial(_layout, spark, path) for path in deliveries))
+    listing, alike = [], defaultdict(list)
+    for (path, modified), layout in zip(deliveries.items(), layouts, strict=True):
+        listing.append({"url": path, "fetched_at": modified})
         if layout is not None:
-            downloads = downloads.withColumns(
-                {"http_status": F.lit(HTTP_OK), "fields": _fields(layout)}
-            )
-            records.append(_records(spark, layout, alike))
-        files.append(downloads)
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, files), reduce(union, records)
-
-
-def _literal(path: str) -> str:
-    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
-
+            alike[layout].append(path)
+            fields = [(field.name, schemas.delivered_type(field.dataType)) for field in layout]
+            listing[-1] |= {"http_status": HTTP_OK, "fields": fields}
 
-def _file_id() -> Column:
-    """An id that stays the same until the file is downloaded again."""
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+    listed = spark.createDataFrame(pa.Table.from_pylist(listing, to_arrow_schema(_LISTING)), _LISTING)
+    # The id stays the same until the file is downloaded again.
+    downloads = listed.select(F.xxhash64("url", "fetched_at").alias("file_id"), "*")
+    records = [_records(downloads, layout, paths) for layout, paths in alike.items()]
+    return downloads, reduce(DataFrame.unionByName, records, no_rows(spark, schemas.SOURCE_ROWS))
 
 
 def _layout(spark: SparkSession, path: str) -> StructType | None:
     try:
-        return spark.read.parquet(_literal(path)).schema
-    except Py4JJavaError as error:
-        if "CANNOT_READ_FILE_FOOTER" in str(error):
+        return spark.read.parquet(files.without_wildcards(path)).schema
+    except (AnalysisException, Py4JJavaError) as error:
+        if "CANNOT_READ_FILE_FOOTER" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None
         raise
 
 
-def _fields(layout: StructType) -> Column:
-    fields = [
-        {"name": field.name, "dtype": schemas.delivered_type(field.dataType)} for field in layout
-    ]
-    return F.from_json(F.lit(json.dumps(fields)), schemas.FILE_FIELDS)
-
-
-def _records(spark: SparkSession, layout: StructType, paths: list[str]) -> DataFrame:
-    cells = F.array(*(F.col(quoted(name)).cast("string") for name in layout.names))
-    return (
-        spark.read.schema(layout)
-        .parquet(*map(_literal, paths))
-        .select(
-            _file_id().alias("file_id"),
-            (F.col("_metadata.row_index") + 1).alias("row_no"),
-            cells.alias("cells"),
-        )
+def _records(downloads: DataFrame, layout: StructType, paths: list[str]) -> DataFrame:
+    """Number the rows of each delivery from 1, on through its part files in order of their names."""
+    reader = downloads.sparkSession.read.schema(layout)
+    rows = reader.parquet(*map(files.without_wildcards, paths)).select(
+        "_metadata.file_path",
+        "_metadata.row_index",
+        F.array(*(F.col(quoted(name)).cast("string") for name in layout.names)).alias("cells"),
+    )
+    # Spark reports paths URL-encoded, except for plus signs.
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    delivery = F.substring_index(path, "/", paths[0].count("/") + 1)
+    rows_so_far = F.sum("count").over(Window.partitionBy("url").orderBy("file_path"))
+    parts = (
+        rows.groupBy("file_path")
+        .count()
+        .withColumn("url", delivery)
+        .withColumn("rows_before", rows_so_far - F.col("count"))
+        .join(downloads, "url")
+        .select("file_path", "file_id", "rows_before")
     )
+    row_no = (F.col("rows_before") + F.col("row_index") + 1).alias("row_no")
+    return Lookup(parts, ["file_path"]).join(rows, "inner").select("file_id", row_no, "cells")

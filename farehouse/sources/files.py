@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from farehouse.session import unique_name
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -35,6 +39,21 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
+def list_entries(spark: SparkSession, folder: str) -> dict[str, datetime]:
+    """The address and UTC time of last change of each visible file and folder in `folder`."""
+    system, location = _locate(spark, folder)
+    return {
+        entry.getPath().toString(): _EPOCH + timedelta(milliseconds=entry.getModificationTime())
+        for entry in system.listStatus(location)
+        if not entry.getPath().getName().startswith(("_", "."))
+    }
+
+
+def without_wildcards(path: str) -> str:
+    """`path` escaped so that Spark's readers take it literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

@@ -18,7 +18,7 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str = "farehouse"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.database = database
 
         verdict = schema(file_name=STRING, status=STRING)
@@ -53,6 +53,11 @@ class Lakehouse:
         """The fact table and the five dimensions."""
         return [self.fact_trips, *self.dimensions.values()]
 
+    @property
+    def layer_tables(self) -> list[ParquetTable]:
+        """The typed bronze table, the silver table and the gold tables."""
+        return [self.bronze_trips, self.silver_trips, *self.gold_tables]
+
     def table(self, layer: str, name: str, columns: StructType, *partition_by: str) -> ParquetTable:
         """A table in one of the lakehouse's folders."""
         return ParquetTable(self.spark, f"{self.root}/{layer}", name, columns, partition_by)

@@ -1,4 +1,4 @@
-"""Keyed changes to Parquet tables. Each can be run twice, or again after a stop, to one effect."""
+"""Changes to Parquet tables. Each can be run twice, or again after a stop, to one effect."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import measured_checkpoint
 from farehouse.sources.tables import ParquetTable
 
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 def replace_keys(table: ParquetTable, keys: Lookup, rows: DataFrame) -> DataFrame:
     """Put `rows` in place of the stored rows with any of `keys`; return the keys that were stored.
@@ -55,3 +57,21 @@ def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) ->
         stored_keys = stored.select(F.struct(*key).alias("stored_key"))
         rows = rows.join(stored_keys, F.struct(*key) == F.col("stored_key"), "left_anti")
     table.append(rows)
+
+
+def compact(table: ParquetTable, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
+    """Rewrite the partitions that appends have left with several small files, and return them."""
+    stored = table.read_for_update()
+    if not table.exists():
+        return set()
+    crowded = table.partitions_of(
+        stored.where(F.col("_metadata.file_size") < small_bytes)
+        .select(*table.partition_by, "_metadata.file_name")
+        .distinct()
+        .groupBy(*table.partition_by)
+        .count()
+        .where(F.col("count") > 1)
+    )
+    if crowded:
+        table.rewrite(stored.where(table.within(crowded)))
+    return crowded

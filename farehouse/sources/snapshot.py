@@ -1,6 +1,7 @@
 """Reading a snapshot: a folder that holds each table as `<name>.parquet`, a file or a folder.
 
-Snapshots are never written to. A job that changes tables works on a copy in a lakehouse.
+The root of a lakehouse serves as a snapshot of its trip and dimension tables too. Snapshots are
+never written to: a job that changes tables works on a copy in a lakehouse of its own.
 """
 
 from __future__ import annotations
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
 from farehouse.operators.star import Star
+from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.tables import read_or_empty, read_parquet
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table in its declared schema."""
-    return read_parquet(spark, f"{folder}/{name}.parquet", schemas.TABLES[name])
+    return read_parquet(spark, _path(spark, folder, name), schemas.TABLES[name])
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -24,12 +26,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table in its declared schema, empty if the snapshot does not have it."""
-    return read_or_empty(spark, f"{folder}/{name}.parquet", schemas.TABLES[name])
+    return read_or_empty(spark, _path(spark, folder, name), schemas.TABLES[name])
 
 
 def read_raw_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze with the columns and types its files really have, for the silver job to sort out."""
-    path = f"{folder}/bronze_trips.parquet"
+    path = _path(spark, folder, "bronze_trips")
     found = spark.read.option("mergeSchema", True).parquet(path)
     record = found.drop(*schemas.BRONZE_FOLDER.names).schema
     return read_parquet(spark, path, schemas.schema(record, schemas.BRONZE_FOLDER))
@@ -44,4 +46,12 @@ def read_star(spark: SparkSession, folder: str, missing_ok: bool = False) -> Sta
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table as a stream of its files."""
     # A file stream wants a folder or a pattern; the braces make one that also fits a single file.
-    return spark.readStream.schema(schemas.TABLES[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    parent, _, entry = _path(spark, folder, name).rpartition("/")
+    return spark.readStream.schema(schemas.TABLES[name]).parquet(f"{parent}/{{{entry}}}")
+
+
+def _path(spark: SparkSession, folder: str, name: str) -> str:
+    for table in Lakehouse(spark, folder).layer_tables:
+        if table.name == name and table.exists():
+            return table.path
+    return f"{folder}/{name}.parquet"

@@ -34,7 +34,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Read `path` with a declared schema; a column that the files lack is null."""
     # By default Spark lists a partitioned table with one task per folder.
     with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
