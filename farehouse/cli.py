@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
-from farehouse.plans import corrections, gold, landing, runs, silver
+from farehouse.plans import corrections, gold, landing, runs
 from farehouse.plans.months import Month
 from farehouse.queries import named_queries
 from farehouse.session import build_session
-from farehouse.sources.drops import read_drop_folder, read_month_folder
+from farehouse.sources.drops import read_month_folder
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import compact
 from farehouse.sources.tables import read_parquet
@@ -38,14 +38,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _land(lake: Lakehouse, arguments: Namespace) -> object:
     """Land a folder of downloaded Parquet files in bronze."""
-    downloads = landing.land(lake, *read_drop_folder(lake.spark, arguments.folder))
-    lake.register(lake.downloads, lake.landed_records)
+    downloads = landing.land_folder(lake, arguments.folder)
+    lake.register(lake.downloads, lake.landed_files)
     return dict(downloads.groupBy("status").count().collect())
 
 
 def _ingest(lake: Lakehouse, arguments: Namespace) -> object:
     """Take a folder of downloaded Parquet files through bronze and silver into gold."""
-    return runs.ingest(lake, *read_drop_folder(lake.spark, arguments.folder))
+    return runs.ingest_folder(lake, arguments.folder)
 
 
 def _run_month(lake: Lakehouse, arguments: Namespace) -> object:
@@ -60,9 +60,7 @@ def _refresh_month(lake: Lakehouse, arguments: Namespace) -> object:
 
 def _silver(lake: Lakehouse, arguments: Namespace) -> object:
     """Replace one month in silver."""
-    counts = silver.load_month(lake, _bronze(lake, arguments), arguments.period)
-    lake.register(lake.silver_trips)
-    return counts
+    return runs.load_silver(lake, [arguments.period], _bronze(lake, arguments))
 
 
 def _gold(lake: Lakehouse, arguments: Namespace) -> object:
@@ -104,13 +102,13 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _bronze(lake: Lakehouse, arguments: Namespace) -> DataFrame:
+def _bronze(lake: Lakehouse, arguments: Namespace) -> DataFrame | None:
     period = arguments.period
     if arguments.bronze_table:
         return lake.spark.table(arguments.bronze_table)
     if arguments.bronze_folders:
         return read_month_folder(lake.spark, arguments.bronze_folders, period.year, period.month)
-    return landing.landed_trips(lake, [period])
+    return None
 
 
 def _parser() -> ArgumentParser:

@@ -6,11 +6,27 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
-# Spark's own casts also accept 'NaN', '1d', bare dates and zone offsets, so text is matched first.
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_CLOCK_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}(?::[0-9]{2}){2}(?:\.[0-9]{1,6})?\z"
+from farehouse.functions.clock import EPOCH
+
+# Spark's own casts also accept 'NaN', '1d', tabs, bare dates and zones, so text is matched first.
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_CLOCK_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?+"
+
+# What nearly all numbers look like: no exponent, and too few digits to overflow a double.
+_PLAIN_NUMBER = r"[+-]?+[0-9]{1,300}+(?:\.[0-9]*+)?+"
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A *+{pattern} *+\z")
 
 
 def finite(number: Column) -> Column:
@@ -20,14 +36,13 @@ def finite(number: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Read `YYYY-MM-DD HH:MM:SS[.ffffff]`, with a space or `T` before the time."""
-    text = F.trim(text)
-    return F.when(text.rlike(_CLOCK_TIME), text.try_cast(TimestampNTZType()))
+    return F.when(_matches(text, _CLOCK_TIME), text.try_cast("timestamp_ntz"))
 
 
 def parse_double(text: Column) -> Column:
     """Read a finite decimal number with an optional sign and exponent."""
-    text = F.trim(text)
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    number, is_plain = text.try_cast("double"), _matches(text, _PLAIN_NUMBER)
+    return F.when(is_plain, number).when(_matches(text, _NUMBER), finite(number))
 
 
 def parse_integer(text: Column, target: DataType) -> Column:
@@ -35,18 +50,14 @@ def parse_integer(text: Column, target: DataType) -> Column:
 
     Without an exponent the digits are read as they are, so ids beyond 2^53 stay exact.
     """
-    text = F.trim(text)
-    number = text.try_cast("double")
-    whole = (
-        F.when(F.abs(number) < 1, F.lit(0).cast(target))
-        .when(~text.rlike("[eE]"), F.substring_index(text, ".", 1).try_cast(target))
-        .when(number < 2.0**63, number.try_cast(target))
+    digits, number = F.substring_index(text, ".", 1), text.try_cast("double")
+    return F.when(_matches(text, _PLAIN_NUMBER), digits.try_cast(target)).when(
+        _matches(text, _NUMBER) & (number < 2.0**63), number.try_cast(target)
     )
-    return F.when(text.rlike(_NUMBER), whole)
 
 
 def parse(text: Column, target: DataType) -> Column:
-    """Read `text` as a timestamp, double or integer type."""
+    """Read `text`, which may be padded with spaces, as a timestamp, double or integer type."""
     if isinstance(target, TimestampNTZType):
         return parse_timestamp(text)
     if isinstance(target, DoubleType):
@@ -58,6 +69,10 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     """Bring a column of any delivered type to `target`; what does not fit becomes null."""
     if isinstance(source, StringType):
         return parse(value, target)
-    if source != target:
-        value = value.try_cast(target)
-    return finite(value) if isinstance(target, DoubleType) else value
+    if isinstance(source, NumericType) and isinstance(target, NumericType):
+        value = value if source == target else value.try_cast(target)
+        return finite(value) if isinstance(target, DoubleType) else value
+    if isinstance(source, TimestampType) and isinstance(target, TimestampNTZType):
+        # Writers that know no zoneless type store the clock time as if it were UTC.
+        return F.timestamp_add("microsecond", F.unix_micros(value), F.expr(EPOCH))
+    return value if source == target else parse(value.cast("string"), target)

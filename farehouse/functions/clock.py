@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
 # Well-formed names of a year folder and a month folder.
 YEAR_PATTERN = "[0-9]{4}"
 MONTH_PATTERN = "(?:0[1-9]|1[0-2])"
@@ -20,7 +22,7 @@ MONTH_PATTERN = "(?:0[1-9]|1[0-2])"
 def whole_seconds(time: Column) -> Column:
     """Seconds since 1970 with the clock's fraction cut off."""
     # Spark cuts toward 1970, which would move an earlier time up to the next second.
-    early = time < F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    early = time < F.expr(EPOCH)
     shifted = time - F.expr("INTERVAL '0.999999' SECOND")
     return F.unix_timestamp(F.when(early, shifted).otherwise(time))
 
@@ -59,9 +61,8 @@ def every_hour() -> Column:
 def year_folder(day: Column | str) -> Column:
     """The year of a date or time, padded to four digits."""
     year = F.year(day)
-    return F.when(year.between(0, 999), F.format_string("%04d", year)).otherwise(
-        year.cast("string")
-    )
+    digits = year.cast("string")
+    return F.when(year >= 1000, digits).otherwise(F.lpad(digits, 4, "0"))
 
 
 def month_folder(day: Column | str) -> Column:

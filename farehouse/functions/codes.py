@@ -32,11 +32,8 @@ PAYMENT_CODES = {label: code for code, label in PAYMENT_TYPES.items()}
 
 def decode(code: Column, labels: Mapping[int, str] | Mapping[str, str]) -> Column:
     """The label of `code`; null for a code that is not listed."""
-    (first_code, first_label), *others = labels.items()
-    decoded = F.when(code == first_code, first_label)
-    for value, label in others:
-        decoded = decoded.when(code == value, label)
-    return decoded
+    table = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
+    return F.try_element_at(table, code)
 
 
 def is_cancellation(payment_type: Column) -> Column:

@@ -1,13 +1,11 @@
-"""Aggregates and groupings that many reports share."""
+"""Aggregates and groupings that many results share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import month_start
-from farehouse.operators.dimensions import TIME
-from farehouse.operators.star import Star
 
 
 def trips() -> Column:
@@ -28,9 +26,3 @@ def sums(*names: str) -> list[Column]:
 def pickup_month() -> Column:
     """The first date of a trip's month, as `pickup_month`."""
     return month_start("pickup_date").alias("pickup_month")
-
-
-def hourly_trips(star: Star, *keys: str, how: str = "inner") -> DataFrame:
-    """`trips` per `keys` and `pickup_hour`. A left join keeps trips of unknown hour, under null."""
-    by_id = star.fact.groupBy(*keys, TIME.id).agg(trips())
-    return star.label(by_id, TIME, how=how).groupBy(*keys, "pickup_hour").agg(*sums("trips"))

@@ -22,7 +22,7 @@ RENAMES = {
 _LOWER_CASE_RENAMES = {source.lower(): target for source, target in RENAMES.items()}
 
 # The place before a capital that ends a lower-case run or starts a capitalised word.
-_WORD_START = r"(?s)(?<=[a-z0-9])(?=[A-Z])|(?<=.)(?=[A-Z][a-z])"
+_WORD_START = r"(?s)(?=[A-Z])(?:(?<=[a-z0-9])|(?<=.)(?=.[a-z]))"
 
 
 def canonical_name(name: str) -> str:
@@ -34,5 +34,11 @@ def canonical_name_of(name: Column) -> Column:
     """`canonical_name` for a column of names."""
     return F.coalesce(
         decode(F.lower(name), _LOWER_CASE_RENAMES),
+        F.when(name == F.lower(name), name),
         F.lower(F.regexp_replace(name, _WORD_START, "_")),
     )
+
+
+def quoted(*parts: str) -> str:
+    """A dotted SQL identifier whose `parts` may hold any character."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

@@ -1,4 +1,4 @@
-"""Models whose score is a sum of effects, fitted by MLlib and applied as plain column expressions."""
+"""Models whose score is a sum of effects, fitted by MLlib and applied as column expressions."""
 
 from __future__ import annotations
 
@@ -51,8 +51,8 @@ class Design:
         encoder = OneHotEncoder(
             inputCols=self._names("level"), outputCols=self._names("one_hot"), dropLast=False
         )
-        numbers = [f"number_{at}" for at in range(len(self.numbers))]
-        assembler = VectorAssembler(inputCols=numbers + self._names("one_hot"), outputCol="features")
+        parts = [f"number_{at}" for at in range(len(self.numbers))] + self._names("one_hot")
+        assembler = VectorAssembler(inputCols=parts, outputCol="features")
         return assembler.transform(encoder.fit(inputs).transform(inputs))
 
     def score(self, intercept: float, coefficients: Sequence[float]) -> Column:

@@ -11,7 +11,7 @@ from farehouse.functions.clock import DAYS_PER_WEEK, every_hour, is_weekend
 from farehouse.functions.money import total
 from farehouse.operators.lineage import measured_checkpoint
 from farehouse.operators.star import Star
-from farehouse.reports.measures import hourly_trips
+from farehouse.reports.demand import hourly_trips
 
 # The city's level is the median of this many latest service dates, so one storm does not move it.
 LEVEL_DAYS = 21

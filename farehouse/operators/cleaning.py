@@ -7,9 +7,7 @@ a trip belongs to the month of its folder and each month has fare bounds of its
 from __future__ import annotations
 
 import logging
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from farehouse import schemas
 from farehouse.functions import clock
 from farehouse.functions.casts import convert
+from farehouse.functions.checks import first_failure, passes_all
 from farehouse.functions.codes import PAYMENT_CODES, PAYMENT_TYPES, RATE_CODES, decode
 from farehouse.functions.names import canonical_name
 from farehouse.operators.joins import Lookup
@@ -64,25 +63,40 @@ def zero_cash_tips(trips: DataFrame) -> DataFrame:
     return trips.withColumn("tip_amount", F.when(paid_cash, 0.0).otherwise(F.col("tip_amount")))
 
 
+def with_time_attributes(trips: DataFrame) -> DataFrame:
+    """Add pickup hour, pickup date and the duration, which is null if it would be negative."""
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    return trips.withColumns(
+        {
+            "trip_duration_minutes": clock.minutes_between(pickup, dropoff),
+            "pickup_hour": F.hour(pickup),
+            "pickup_date": F.to_date(pickup),
+        }
+    )
+
+
 def standardize(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """All bronze rows with canonical names, declared types and corrected tips."""
-    return zero_cash_tips(cast_columns(rename_columns(bronze), keep))
+    """All bronze rows with canonical names, declared types, corrected tips and time attributes."""
+    return with_time_attributes(zero_cash_tips(cast_columns(rename_columns(bronze), keep)))
 
 
-def duration_minutes() -> Column:
-    """A trip's length in minutes; null if it ends before it starts."""
-    return clock.minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+def home_folder(pickup: str) -> dict[str, Column]:
+    """The folder in which a record belongs, by the date or time in its column `pickup`."""
+    return dict(zip(FOLDER, (clock.year_folder(pickup), clock.month_folder(pickup)), strict=True))
+
+
+def is_at_home(pickup: str) -> Column:
+    """Whether a record lies in its `home_folder`."""
+    return passes_all(F.col(name) == home for name, home in home_folder(pickup).items())
 
 
 def record_checks() -> dict[str, Column]:
     """What makes a record a candidate for its month, keyed by the reason given on failure."""
-    pickup = F.col("pickup_datetime")
     keys = ("pickup_location_id", "dropoff_location_id", "trip_distance")
     return {
-        "time_order": pickup < F.col("dropoff_datetime"),
+        "time_order": F.col("pickup_datetime") < F.col("dropoff_datetime"),
         "missing_key": passes_all(F.col(name).isNotNull() for name in keys),
-        "wrong_month": (clock.year_folder(pickup) == F.col("partition_0"))
-        & (clock.month_folder(pickup) == F.col("partition_1")),
+        "wrong_month": is_at_home("pickup_date"),
     }
 
 
@@ -100,20 +114,10 @@ def plausibility_rules() -> dict[str, Column]:
         "payment": payment.isin(undisputed),
         "fare_bound": F.col("fare_amount") <= F.col("fare_upper_bound"),
         "rate_code": F.col("rate_code").isin(*RATE_CODES),
-        "duration": duration_minutes().between(*DURATION_MINUTES),
+        "duration": F.col("trip_duration_minutes").between(*DURATION_MINUTES),
     }
 
 
-def passes_all(checks: Iterable[Column]) -> Column:
-    """The conjunction of `checks`."""
-    return reduce(operator.and_, checks)
-
-
-def fails(check: Column) -> Column:
-    """True where `check` is false or null."""
-    return ~check.eqNullSafe(True)
-
-
 def candidates(trips: DataFrame) -> DataFrame:
     """The standardized trips that pass the record checks."""
     return trips.where(passes_all(record_checks().values()))
@@ -125,17 +129,15 @@ def zone_statistics(trips: DataFrame) -> Lookup:
     Implausible candidates count toward the statistics too. Aggregating and joining back, where a
     window would do, means that no trip is shuffled and that a busy zone is not one task's work.
     """
-    checks = list(record_checks().values())
-    survivors = [F.lit(True), *(passes_all(checks[: n + 1]) for n in range(len(checks)))]
-    flagged = trips.select(
-        *ZONE_MONTH,
-        *(survives.alias(stage) for stage, survives in zip(STAGES, survivors, strict=True)),
-        F.when(survivors[-1], F.col("fare_amount")).alias("fare"),
-    )
+    checks = dict(enumerate(record_checks().values()))
+    passed = F.col("checks_passed")
+    checked = trips.withColumn(
+        "checks_passed", F.coalesce(first_failure(checks), F.lit(len(checks)))
+    ).withColumn("fare", F.when(passed == len(checks), F.col("fare_amount")))
     # Summing equal fares can leave an error in the last digit and push them over their own bound.
     constant = (F.min("fare") == F.max("fare")) & (F.count("fare") > 1)
-    statistics = flagged.groupBy(*ZONE_MONTH).agg(
-        *(F.count_if(stage).alias(stage) for stage in STAGES),
+    statistics = checked.groupBy(*ZONE_MONTH).agg(
+        *(F.count_if(passed >= needed).alias(stage) for needed, stage in enumerate(STAGES)),
         F.count("fare").alias("fares"),
         F.when(constant, F.min("fare")).otherwise(F.avg("fare")).alias("fare_mean"),
         F.when(constant, 0.0).otherwise(F.stddev_samp("fare")).alias("fare_stddev"),
@@ -149,21 +151,19 @@ def with_fare_bounds(trips: DataFrame, statistics: Lookup | None = None) -> Data
     return (statistics or zone_statistics(trips)).join(trips, columns=["fare_upper_bound"])
 
 
-def plausible_trips(trips: DataFrame, statistics: Lookup | None = None) -> DataFrame:
-    """The standardized trips that pass every check and every rule."""
-    bounded = with_fare_bounds(candidates(trips), statistics)
-    return bounded.where(passes_all(plausibility_rules().values())).select(*trips.columns)
+def with_reasons(trips: DataFrame, statistics: Lookup | None = None) -> DataFrame:
+    """Add to standardized trips the `reason` for which silver drops them; null if it keeps them.
 
+    Filter on this column rather than rule by rule. Spark would push each rule down with its own
+    copy of the casts, and the generated code would grow too large for the JVM to compile.
+    """
+    reason = first_failure(record_checks() | plausibility_rules())
+    return with_fare_bounds(trips, statistics).withColumn("reason", reason)
 
-def with_time_attributes(trips: DataFrame) -> DataFrame:
-    """Add duration, pickup hour and pickup date."""
-    return trips.withColumns(
-        {
-            "trip_duration_minutes": duration_minutes(),
-            "pickup_hour": F.hour("pickup_datetime"),
-            "pickup_date": F.to_date("pickup_datetime"),
-        }
-    )
+
+def plausible_trips(trips: DataFrame, statistics: Lookup | None = None) -> DataFrame:
+    """The standardized trips that pass every check and every rule."""
+    return with_reasons(trips, statistics).where(F.col("reason").isNull()).select(*trips.columns)
 
 
 def with_labels(trips: DataFrame) -> DataFrame:
@@ -177,17 +177,15 @@ def with_labels(trips: DataFrame) -> DataFrame:
 
 
 def silver_trips(trips: DataFrame, statistics: Lookup | None = None) -> DataFrame:
-    """Standardized trips as silver holds them."""
-    enriched = with_labels(with_time_attributes(plausible_trips(trips, statistics)))
-    return enriched.select(*schemas.SILVER_TRIPS.names)
+    """Standardized trips as silver holds them, with the `year` and `month` of their folder."""
+    folder = (F.col(a).alias(b) for a, b in zip(FOLDER, schemas.MONTH_FOLDER.names, strict=True))
+    labelled = with_labels(plausible_trips(trips, statistics))
+    return labelled.select(*schemas.SILVER_TRIPS.names, *folder)
 
 
 def rejected_records(bronze: DataFrame) -> DataFrame:
     """The bronze rows that silver drops, unchanged, with the first check failed as `reason`."""
-    with_raw = bronze.withColumn("raw_record", F.struct("*"))
-    trips = with_fare_bounds(standardize(with_raw, keep=["raw_record"]))
-    checks = record_checks() | plausibility_rules()
-    reason = F.coalesce(*(F.when(fails(check), name) for name, check in checks.items()))
-    return trips.where(fails(passes_all(checks.values()))).select(
-        "raw_record.*", reason.alias("reason")
-    )
+    copies = [f"raw_{at}" for at in range(len(bronze.columns))]
+    twice = bronze.select("*", "*").toDF(*bronze.columns, *copies)
+    rejected = with_reasons(standardize(twice, keep=copies)).where(F.col("reason").isNotNull())
+    return rejected.select(*copies, "reason").toDF(*bronze.columns, "reason")

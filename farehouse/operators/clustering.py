@@ -70,16 +70,19 @@ def _assign(rows: DataFrame, centres: Centres) -> DataFrame:
     def distance(centre: Column) -> Column:
         return squared_distance(F.col("point"), centre)
 
+    distances = F.transform(constant_array(centres, "array<double>"), distance)
     nearest = F.array_min("distances")
     return (
-        rows.withColumn("distances", F.transform(constant_array(centres, "array<double>"), distance))
+        rows.withColumn("distances", distances)
         .withColumn("cluster", F.array_position("distances", nearest).cast("int"))
         .withColumn("squared_distance", nearest)
         .drop("distances")
     )
 
 
-def _settle(rows: DataFrame, key: str, centres: Centres, clusters: int) -> tuple[Centres, list[int]]:
+def _settle(
+    rows: DataFrame, key: str, centres: Centres, clusters: int
+) -> tuple[Centres, list[int]]:
     """Lloyd's iteration, one aggregation per step; returns the centres and their smallest keys.
 
     Whenever it comes to rest with too few clusters, the point served worst starts another.

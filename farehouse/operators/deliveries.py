@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from farehouse import schemas
-from farehouse.functions.casts import parse
+from farehouse.functions.casts import convert, parse
 from farehouse.functions.clock import MONTH_PATTERN, YEAR_PATTERN
-from farehouse.functions.names import canonical_name_of
+from farehouse.functions.names import canonical_name, canonical_name_of, quoted
 from farehouse.operators.joins import Lookup
+from farehouse.schemas import EXTRAS, METER_RECORD, TYPED_TRIP
 
 LANDED = "landed"
 REPLACED = "replaced"
@@ -54,21 +57,67 @@ def canonical_fields(fields: Column) -> Column:
     return F.transform(fields, lambda field: canonical_name_of(field["name"]))
 
 
-def trip_cells(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Replace the `cells` of the records of known files by one text column per trip column.
+def with_ordered_cells(files: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of known files with one of their `cells` for each column of `TYPED_TRIP`.
 
     Positions are worked out once per file, so a record costs one array access per column.
     """
-    columns = schemas.TYPED_TRIP.names
+    positions = F.array(*(F.array_position("names", name) for name in TYPED_TRIP.names))
     layouts = files.select("file_id", canonical_fields(F.col("fields")).alias("names")).select(
-        "file_id", *(F.array_position("names", name).cast("int").alias(name) for name in columns)
+        "file_id", positions.cast("array<int>").alias("positions")
     )
+    cells = F.transform("positions", lambda position: F.get("cells", position - 1))
     located = Lookup(layouts, ["file_id"]).join(records, "inner")
-    cells = {name: F.get("cells", F.col(name) - 1) for name in columns}
-    return located.withColumns(cells).drop("cells")
+    return located.withColumn("cells", cells).drop("positions")
+
+
+def cells_by_type() -> dict[DataType, list[int]]:
+    """The indexes of the ordered cells that are read as each type."""
+    indexes = defaultdict(list)
+    for at, field in enumerate(TYPED_TRIP):
+        indexes[field.dataType].append(at)
+    return indexes
 
 
 def typed_records(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The records of known files as typed trips; an absent or unreadable cell is null."""
-    typed = {field.name: parse(F.col(field.name), field.dataType) for field in schemas.TYPED_TRIP}
-    return trip_cells(files, records).withColumns(typed)
+    """The records of known files as typed trips; an absent or unreadable cell is null.
+
+    There is one parser per type, mapped over its cells. With one per column, the generated code
+    would be too large for the JVM to compile, and three times as slow.
+    """
+    arrays, columns = {}, {}
+    for kind, indexes in cells_by_type().items():
+        array = f"as_{kind.simpleString()}"
+        texts = F.array(*(F.get("cells", at) for at in indexes))
+        arrays[array] = _parse_each(texts, kind)
+        columns |= {TYPED_TRIP[at].name: F.get(array, place) for place, at in enumerate(indexes)}
+    parsed = with_ordered_cells(files, records).withColumns(arrays)
+    kept = records.drop("cells").columns
+    return parsed.select(*kept, *(columns[name].alias(name) for name in TYPED_TRIP.names))
+
+
+def _parse_each(texts: Column, kind: DataType) -> Column:
+    return F.transform(texts, lambda text: parse(text, kind))
+
+
+def meter_columns(layout: StructType) -> list[Column]:
+    """What makes the rows of a Parquet file with `layout` meter records, followed by `extras`.
+
+    Values are not cleaned, and none is lost. Those of unknown columns, of a second spelling of a
+    known one, and those that do not fit their column's type go to `extras` as text.
+    """
+    unfilled = {canonical_name(field.name): field for field in METER_RECORD}
+    columns = {field.name: F.lit(None).cast(field.dataType) for field in METER_RECORD}
+    extras = []
+    for delivered in layout:
+        value = spare = F.col(quoted(delivered.name))
+        if field := unfilled.pop(canonical_name(delivered.name), None):
+            if field.dataType == delivered.dataType:
+                columns[field.name] = value
+                continue
+            columns[field.name] = convert(value, delivered.dataType, field.dataType)
+            spare = F.when(columns[field.name].isNull(), value)
+        extras += [F.lit(delivered.name), spare.cast("string")]
+    filled = F.map_filter(F.create_map(*extras), lambda _, text: text.isNotNull())
+    columns["extras"] = (filled if extras else F.create_map()).cast(EXTRAS["extras"].dataType)
+    return [column.alias(name) for name, column in columns.items()]

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.codes import is_cancellation
-from farehouse.operators.groups import overall
-from farehouse.operators.keys import largest_id
 
 
 @dataclass(frozen=True)
@@ -73,12 +71,14 @@ def member_ids(dimension: Dimension, stored: DataFrame, trips: DataFrame) -> Dat
         .unionByName(trips.select(member), allowMissingColumns=True)
         .where(F.col(member).isNotNull())
         .groupBy(member)
-        .agg(F.min(surrogate).alias(surrogate))
-        .withColumn("is_new", F.col(surrogate).isNull())
+        .agg(F.min(surrogate).alias("smallest"), F.max(surrogate).alias("largest"))
+        .withColumn("is_new", F.col("smallest").isNull())
+        .coalesce(1)
     )
-    position = F.row_number().over(Window.partitionBy("is_new").orderBy(member))
-    new_id = overall(stored, largest_id(surrogate)) + position
-    return members.withColumn(surrogate, F.coalesce(F.col(surrogate), new_id))
+    stored_then_new = Window.orderBy("is_new", member)
+    last_id = F.coalesce(F.max("largest").over(stored_then_new), F.lit(0))
+    new_id = last_id + F.count_if("is_new").over(stored_then_new)
+    return members.select(member, F.coalesce("smallest", new_id).alias(surrogate), "is_new")
 
 
 def with_attributes(dimension: Dimension, members: DataFrame) -> DataFrame:

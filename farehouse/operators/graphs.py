@@ -140,7 +140,7 @@ def _paths_in_tasks(edges: DataFrame) -> DataFrame:
             for source in batch["source"].tolist():
                 yield pd.DataFrame(search(source), columns=PATHS.names)
 
-    sources = edges.select("source").distinct().repartition(context.defaultParallelism, "source")
+    sources = edges.select("source").distinct().repartition(context.defaultParallelism)
     return sources.mapInPandas(search_all, PATHS)
 
 

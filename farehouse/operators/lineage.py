@@ -12,7 +12,8 @@ from farehouse.session import shared_folder, unique_name
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and continue from the stored result."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # With columns of its own, the result can be joined to the table from which it was computed.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:

@@ -26,7 +26,7 @@ def apply_updates(lake: Lakehouse, updates: DataFrame) -> DataFrame:
     `action`, `inserted` or `updated`.
     """
     winners = columnar_checkpoint(facts.latest_versions(updates))
-    replaced = upsert(lake.fact_trips, winners, ["trip_id"])
+    replaced = upsert(lake.fact_trips, winners, "trip_id")
     return (
         winners.select("trip_id")
         .join(replaced.withColumn("action", F.lit("updated")), "trip_id", "left")

@@ -48,6 +48,8 @@ def late_partitions(lake: Lakehouse, contents: Mapping[ParquetTable, DataFrame])
     held_back = run_together(lake.spark, *(partial(store_all_but_last, each) for each in contents))
     lake.register(*contents)
 
-    late = {table: rows for table, rows in zip(contents, held_back, strict=True) if rows is not None}
+    late = {
+        table: rows for table, rows in zip(contents, held_back, strict=True) if rows is not None
+    }
     run_together(lake.spark, *(partial(table.replace, rows) for table, rows in late.items()))
     lake.register(*late)

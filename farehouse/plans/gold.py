@@ -47,12 +47,18 @@ class Mark:
 
 @dataclass(frozen=True)
 class Loaded:
-    """What a load wrote: `trips` fact rows with ids above `after_trip_id`, up to `last_trip_id`."""
+    """What a load wrote: `trips` rows from `first_date` on, with ids above `after_trip_id`."""
 
     trips: int
+    first_date: date | None
     after_trip_id: int
     last_trip_id: int
 
+    def rows_of(self, fact: DataFrame) -> DataFrame:
+        """The rows written, found without opening the folders of earlier dates."""
+        own_ids = F.col("trip_id").between(self.after_trip_id + 1, self.last_trip_id)
+        return fact.where((F.col("pickup_date") >= self.first_date) & own_ids)
+
 
 @dataclass(frozen=True)
 class OpenLoad:
@@ -104,11 +110,14 @@ def import_star(lake: Lakehouse, star: Star) -> None:
 
 def stored_mark(lake: Lakehouse) -> Mark:
     """Where the next load starts. Ids of trips that were removed since count as used."""
-    fact = lake.fact_trips.read_for_update()
-    mark = Mark.of(fact) if lake.fact_trips.exists() else Mark(None, 0)
-    if reserved := lake.fact_trips.journal("used_ids").last():
-        return Mark(mark.last_date, max(mark.last_trip_id, reserved.details["last_trip_id"]))
-    return mark
+    table, last_date, used_ids = lake.fact_trips, None, []
+    table.recover()
+    if table.exists():
+        last_date, stored_id = table.largest_values("trip_id")
+        used_ids.append(stored_id or 0)
+    if reserved := table.journal("used_ids").last():
+        used_ids.append(reserved.details["last_trip_id"])
+    return Mark(last_date, max(used_ids, default=0))
 
 
 def reserve_trip_ids(lake: Lakehouse, last_trip_id: int) -> None:
@@ -175,7 +184,8 @@ def _extend(lake: Lakehouse, dimension: Dimension, members: DataFrame) -> Lookup
         added=F.count_if("is_new"),
     )
     if ids.measures["added"]:
-        table.append(dimensions.with_attributes(dimension, ids.rows.where("is_new")), clustered=True)
+        added = dimensions.with_attributes(dimension, ids.rows.where("is_new"))
+        table.append(added, clustered=True)
     return ids
 
 
@@ -200,11 +210,14 @@ def _number(
     else:
         by_date = lake.fact_trips.cluster(facts.select(*FACT_VALUES))
         facts = with_unique_ids(by_date, "trip_id", after_trip_id)
-    return observe(facts, trips=F.count("*"), last_trip_id=F.max("trip_id"))
+    first_date = F.min("pickup_date").cast("string")
+    return observe(facts, trips=F.count("*"), first_date=first_date, last_id=F.max("trip_id"))
 
 
-def _report(written: Observation, after_trip_id: int) -> Loaded:
-    trips, last_trip_id = written.get["trips"], written.get["last_trip_id"]
-    loaded = Loaded(trips, after_trip_id, last_trip_id if trips else after_trip_id)
+def _report(observation: Observation, after_trip_id: int) -> Loaded:
+    written, loaded = observation.get, Loaded(0, None, after_trip_id, after_trip_id)
+    if written["trips"]:
+        first_date = date.fromisoformat(written["first_date"])
+        loaded = Loaded(written["trips"], first_date, after_trip_id, written["last_id"])
     log.info("gold: %s", loaded)
     return loaded

@@ -2,52 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse import schemas
-from farehouse.operators.deliveries import LANDED, classify_downloads, typed_records
+from farehouse.operators import cleaning
+from farehouse.operators.deliveries import LANDED, REPLACED, classify_downloads, typed_records
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import checkpoint
 from farehouse.plans.months import Month, in_folders
+from farehouse.sources.drops import DropFolder
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import replace_keys
-from farehouse.sources.tables import no_rows
+from farehouse.sources.tables import ParquetTable, no_rows, staged
 
 _FILE = ["year", "month", "file_id"]
 
 
 def land(lake: Lakehouse, files: DataFrame, records: DataFrame) -> DataFrame:
-    """Land `files` with all their `records` and return the files with their status.
+    """Land `files` with all their text `records` and return the files with their status.
 
     Records are stored as delivered. A file replaces any earlier copy with the same name, also one
     from an earlier run. Every download is kept in `lake.downloads` with its fields and its status,
     which for a rejected one is the reason.
     """
-    downloads = _classify_among_stored(lake, files)
-    delivered, landed = F.col("is_delivered"), F.col("status") == LANDED
-    folders = Lookup(downloads.where(delivered & landed).select(*_FILE), ["file_id"])
-    _store(lake, downloads, delivered | ~landed, folders.join(records, "inner"))
-    return downloads.where(delivered).drop("is_delivered")
+    return _land(lake, files, lake.landed_records, records, "file_id")
+
+
+def land_folder(lake: Lakehouse, folder: str) -> DataFrame:
+    """`land` for a folder of Parquet files. Their values stay typed and columnar all the way."""
+    drop = DropFolder(lake.spark, folder)
+    return _land(lake, drop.downloads(), lake.landed_files, drop.records(), "url")
 
 
 def announce(lake: Lakehouse, files: DataFrame) -> None:
     """Record downloads whose records will arrive later, and drop the copies that they replace."""
-    nothing = no_rows(lake.spark, lake.landed_records.schema)
-    _store(lake, _classify_among_stored(lake, files), F.col("status") != LANDED, nothing)
+    downloads = _classify_among_stored(lake, files)
+    for table in (lake.landed_records, lake.landed_files):
+        _drop_replaced(table, downloads)
+    lake.downloads.rewrite(downloads)
 
 
-def landed_trips(lake: Lakehouse, months: Collection[Month] | None = None) -> DataFrame:
-    """The landed records of `months` (default: all) as typed bronze rows for the silver job."""
-    files = lake.downloads.read().where(F.col("status") == LANDED)
-    records = lake.landed_records.read()
-    if months is not None:
-        wanted = in_folders(months, "year", "month")
-        files, records = files.where(wanted), records.where(wanted)
-    folder_names = dict(zip(schemas.MONTH_FOLDER.names, schemas.BRONZE_FOLDER.names, strict=True))
-    return typed_records(files, records).withColumnsRenamed(folder_names)
+@contextmanager
+def landed_trips(lake: Lakehouse, months: Collection[Month]) -> Iterator[DataFrame]:
+    """All that was landed for `months` as typed bronze rows, for use inside the block.
+
+    Text is parsed once, into a staged table, because the silver job reads its input twice.
+    """
+    wanted = in_folders(months, "year", "month")
+    folder_names = dict(zip(schemas.MONTH_FOLDER.names, cleaning.FOLDER, strict=True))
+    as_delivered = lake.landed_files.read().where(wanted).withColumnsRenamed(folder_names)
+    if not lake.landed_records.exists():
+        yield as_delivered
+        return
+    files = lake.downloads.read().where(wanted & (F.col("status") == LANDED))
+    with staged(lake.spark, typed_records(files, lake.landed_records.read().where(wanted))) as text:
+        trips = text.withColumnsRenamed(folder_names).drop("file_id", "row_no")
+        if lake.landed_files.exists():
+            trips = trips.unionByName(cleaning.cast_columns(cleaning.rename_columns(as_delivered)))
+        yield trips
+
+
+def _land(
+    lake: Lakehouse, files: DataFrame, table: ParquetTable, records: DataFrame, key: str
+) -> DataFrame:
+    """Store in `table` those `records` whose file, found by `key`, is landed; then the files."""
+    downloads = _classify_among_stored(lake, files)
+    delivered, status = F.col("is_delivered"), F.col("status")
+    landing = delivered & (status == LANDED)
+    folders = Lookup(downloads.where(landing).select(*dict.fromkeys([key, *_FILE])), [key])
+    outdated = downloads.where(landing | (status == REPLACED)).select(*_FILE)
+    replace_keys(table, outdated, folders.join(records, "inner"))
+    for other in {lake.landed_records, lake.landed_files} - {table}:
+        _drop_replaced(other, downloads)
+    lake.downloads.rewrite(downloads)
+    return downloads.where(delivered).drop("is_delivered")
 
 
 def _classify_among_stored(lake: Lakehouse, files: DataFrame) -> DataFrame:
@@ -63,8 +95,7 @@ def _classify_among_stored(lake: Lakehouse, files: DataFrame) -> DataFrame:
     return checkpoint(classify_downloads(known))
 
 
-def _store(lake: Lakehouse, downloads: DataFrame, outdated: Column, records: DataFrame) -> None:
-    """Put `records` in place of those of the `outdated` downloads, then store `downloads`."""
-    outdated_files = Lookup(downloads.where(outdated).select(*_FILE), _FILE)
-    replace_keys(lake.landed_records, outdated_files, records)
-    lake.downloads.rewrite(downloads)
+def _drop_replaced(table: ParquetTable, downloads: DataFrame) -> None:
+    if table.exists():
+        replaced = downloads.where(F.col("status") == REPLACED).select(*_FILE)
+        replace_keys(table, replaced, no_rows(table.spark, table.schema))

@@ -34,7 +34,9 @@ class Month:
     @classmethod
     def requested(cls, year: str | None, month: str | None) -> Month:
         """The month that a run's parameters name, with defaults for those left out."""
-        return cls(DEFAULT_YEAR if year is None else year, DEFAULT_MONTH if month is None else month)
+        return cls(
+            DEFAULT_YEAR if year is None else year, DEFAULT_MONTH if month is None else month
+        )
 
     @property
     def partition(self) -> str:

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse import schemas
-from farehouse.functions.clock import folder_month_start, month_start
+from farehouse.functions import measures
+from farehouse.functions.clock import folder_month_start
 from farehouse.functions.money import total
 from farehouse.operators import cleaning, deliveries, dimensions, facts
 from farehouse.operators.dimensions import DATE, PAYMENT_TYPE, RATE_CODE, ROUTE, TIME, Dimension
+from farehouse.operators.joins import Lookup
 from farehouse.operators.keys import with_gapless_ids
 from farehouse.operators.lineage import checkpoint
 from farehouse.operators.star import Star
@@ -52,7 +54,7 @@ def source_rows_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_trips_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip with labels and time attributes, including those that silver drops."""
     trips = cleaning.standardize(read_table(spark, data_dir, "bronze_trips"))
-    return cleaning.with_labels(cleaning.with_time_attributes(trips)).select(
+    return cleaning.with_labels(trips).select(
         "pickup_datetime",
         "dropoff_datetime",
         *ROUTE,
@@ -82,7 +84,7 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.silver_trips.read()
         .groupBy("pickup_date", "pickup_location_id")
         .agg(
-            _trips(),
+            measures.trips(),
             F.sum("fare_amount").alias("fare_sum"),
             F.sum("tip_amount").alias("tip_sum"),
             F.sum("trip_duration_minutes").alias("minutes_sum"),
@@ -128,8 +130,7 @@ def gold_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, _ = _copy_of_star(spark, data_dir)
     loaded = gold.load_new_dates(lake, read_table(spark, data_dir, "silver_trips"))
     star = lake.star()
-    appended = star.fact.where(F.col("trip_id") > loaded.after_trip_id)
-    return _with_members(star, appended).select(
+    return _with_members(star, loaded.rows_of(star.fact)).select(
         *schemas.FACT_TRIPS.names, "dim_pickup_date", "pickup_hour", "rate_code", "payment_type"
     )
 
@@ -224,7 +225,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     lake.fact_trips.replace(read_optional_table(spark, data_dir, "fact_trips"))
     changes = corrections.apply_updates(lake, read_table(spark, data_dir, "fact_updates"))
-    return lake.fact_trips.read().join(changes, "trip_id", "left").fillna({"action": "kept"})
+    actions = Lookup(changes, ["trip_id"], salts=1)
+    return actions.join(lake.fact_trips.read()).fillna({"action": "kept"})
 
 
 def star_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,15 +251,14 @@ def bronze_to_gold_month(
     run_together(
         spark,
         partial(gold.import_star, lake, read_star(spark, data_dir, missing_ok=True)),
-        partial(lake.silver_trips.replace, stored_silver),
+        partial(lake.silver_trips.replace, stored_silver, clustered=True),
     )
     report = runs.run_month(lake, wanted.year, wanted.month, read_raw_bronze(spark, data_dir))
     star = lake.registered_star()
-    appended = star.fact.where(F.col("trip_id") > report.gold.after_trip_id)
     return (
-        star.label(appended, RATE_CODE, PAYMENT_TYPE)
-        .groupBy(month_start("pickup_date").alias("pickup_month"), "rate_code", "payment_type")
-        .agg(_trips(), _revenue(), F.sum("tip_amount").alias("tips"))
+        star.label(report.gold.rows_of(star.fact), RATE_CODE, PAYMENT_TYPE)
+        .groupBy(measures.pickup_month(), "rate_code", "payment_type")
+        .agg(measures.trips(), measures.revenue(), F.sum("tip_amount").alias("tips"))
     )
 
 
@@ -274,12 +275,12 @@ def requested_months_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     loaded = (
         lake.registered_star()
-        .fact.groupBy(month_start("pickup_date").alias("pickup_month"))
+        .fact.groupBy(measures.pickup_month())
         .agg(
-            _trips(),
+            measures.trips(),
             F.count_distinct("pickup_date").alias("days"),
             F.count_distinct("pickup_location_id").alias("zones"),
-            _revenue(),
+            measures.revenue(),
         )
     )
     return requested.join(loaded, "pickup_month", "left").drop("pickup_month").fillna(0)
@@ -294,9 +295,9 @@ def source_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         star.label(star.fact, RATE_CODE, PAYMENT_TYPE)
         .groupBy("pickup_date", "rate_code", "payment_type")
         .agg(
-            _trips(),
+            measures.trips(),
             F.sum("trip_distance").alias("distance"),
-            _revenue(),
+            measures.revenue(),
             total("airport_fee").alias("airport_fees"),
         )
     )
@@ -311,14 +312,6 @@ def catalog_register_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.partition_counts(lake.database, *contents)
 
 
-def _trips() -> Column:
-    return F.count("*").alias("trips")
-
-
-def _revenue() -> Column:
-    return F.sum("total_amount").alias("revenue")
-
-
 def _copy_of_star(spark: SparkSession, data_dir: str) -> tuple[Lakehouse, Star]:
     """A scratch lakehouse that holds the snapshot's star, and that star as it was."""
     lake, star = Lakehouse.scratch(spark), read_star(spark, data_dir, missing_ok=True)

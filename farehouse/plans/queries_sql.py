@@ -37,7 +37,8 @@ listed_fields AS (
             WHEN 'airport_fee' THEN 'airport_fee'
             ELSE lower(coalesce(array_to_string([
                 CASE WHEN i > 1 AND field.name[i] SIMILAR TO '[A-Z]'
-                    AND (field.name[i - 1] SIMILAR TO '[a-z0-9]' OR field.name[i + 1] SIMILAR TO '[a-z]')
+                    AND (field.name[i - 1] SIMILAR TO '[a-z0-9]'
+                        OR field.name[i + 1] SIMILAR TO '[a-z]')
                 THEN '_' ELSE '' END || field.name[i]
                 FOR i IN range(1, length(field.name) + 1)
             ], ''), '')) END AS column_name
@@ -77,11 +78,13 @@ positions AS (
     GROUP BY ALL
 ), read_cells AS (
     SELECT file_id, row_no, column_name, reading, cells[position] AS cell, trim(cell, ' ') AS text,
-        CASE WHEN text SIMILAR TO '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?'
+        CASE WHEN text
+            SIMILAR TO '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?'
             AND text NOT LIKE '0000%' THEN TRY_CAST(text AS TIMESTAMP) END AS as_time,
         CASE WHEN text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
             AND isfinite(TRY_CAST(text AS DOUBLE)) THEN TRY_CAST(text AS DOUBLE) END AS as_double,
-        CASE WHEN text SIMILAR TO '[+-]?\d+(\.\d*)?' THEN TRY_CAST(split_part(text, '.', 1) AS BIGINT)
+        CASE WHEN text SIMILAR TO '[+-]?\d+(\.\d*)?'
+            THEN TRY_CAST(split_part(text, '.', 1) AS BIGINT)
             ELSE TRY_CAST(trunc(as_double) AS BIGINT) END AS as_bigint,
         TRY_CAST(as_bigint AS INT) AS as_int
     FROM source_rows JOIN positions USING (file_id)
@@ -255,7 +258,8 @@ WITH homed AS (
 ), refiled AS (
     SELECT * EXCLUDE (at_home) FROM homed WHERE at_home
     UNION ALL (
-        SELECT * EXCLUDE (at_home) FROM homed SEMI JOIN bronze_trips USING (partition_0, partition_1)
+        SELECT * EXCLUDE (at_home) FROM homed
+        SEMI JOIN bronze_trips USING (partition_0, partition_1)
         EXCEPT SELECT * EXCLUDE (at_home) FROM homed WHERE at_home
     )
 ), {JUDGED_BRONZE_CTE.replace("FROM bronze_trips", "FROM refiled")}

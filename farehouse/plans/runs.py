@@ -1,8 +1,9 @@
-"""End-to-end runs: what a scheduler calls. A step that fails stops the run, which can be retried."""
+"""End-to-end runs: what a scheduler calls. A failed step stops the run, which can be retried."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,16 @@ class RunReport:
     gold: gold.Loaded
 
 
+def load_silver(
+    lake: Lakehouse, months: Collection[Month], bronze: DataFrame | None = None
+) -> list[silver.StageCounts]:
+    """Replace `months` in silver and register it. `bronze` defaults to what was landed."""
+    with landing.landed_trips(lake, months) if bronze is None else nullcontext(bronze) as records:
+        counts = silver.load_months(lake, records, months)
+    lake.register(lake.silver_trips)
+    return counts
+
+
 def run_month(
     lake: Lakehouse, year: str | None, month: str | None, bronze: DataFrame | None = None
 ) -> RunReport:
@@ -31,7 +42,7 @@ def run_month(
     Empty or malformed parameters are refused before anything is written. `bronze` defaults to the
     lakehouse's landed records. For a late or corrected month use `refresh_months`.
     """
-    counts = _load_silver(lake, [Month.requested(year, month)], bronze)
+    counts = load_silver(lake, [Month.requested(year, month)], bronze)
     loaded = gold.load_new_dates(lake, lake.silver_trips.read())
     lake.register(*lake.gold_tables)
     return RunReport(counts, loaded)
@@ -41,7 +52,7 @@ def refresh_months(
     lake: Lakehouse, months: Collection[Month], bronze: DataFrame | None = None
 ) -> RunReport:
     """Replace `months` in silver and in gold, even if later months are loaded already."""
-    counts = _load_silver(lake, months, bronze)
+    counts = load_silver(lake, months, bronze)
     loaded = gold.reload_months(lake, months)
     lake.register(*lake.gold_tables)
     return RunReport(counts, loaded)
@@ -63,16 +74,14 @@ def serve_requests(
 
 def ingest(lake: Lakehouse, files: DataFrame, records: DataFrame) -> RunReport:
     """Land downloaded files and bring every month that gained one through silver into gold."""
-    downloads = landing.land(lake, files, records)
-    lake.register(lake.downloads, lake.landed_records)
-    return refresh_months(lake, months_in(downloads.where(F.col("status") == LANDED)))
+    return _refresh_landed(lake, landing.land(lake, files, records))
 
 
-def _load_silver(
-    lake: Lakehouse, months: Collection[Month], bronze: DataFrame | None
-) -> list[silver.StageCounts]:
-    if bronze is None:
-        bronze = landing.landed_trips(lake, months)
-    counts = silver.load_months(lake, bronze, months)
-    lake.register(lake.silver_trips)
-    return counts
+def ingest_folder(lake: Lakehouse, folder: str) -> RunReport:
+    """`ingest` for a folder of Parquet files."""
+    return _refresh_landed(lake, landing.land_folder(lake, folder))
+
+
+def _refresh_landed(lake: Lakehouse, downloads: DataFrame) -> RunReport:
+    lake.register(*(table for table in lake.landing_tables if table.exists()))
+    return refresh_months(lake, months_in(downloads.where(F.col("status") == LANDED)))

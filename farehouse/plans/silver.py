@@ -45,7 +45,8 @@ def load_months(
     """Replace `months` in silver, by default every month for which `bronze` has a folder.
 
     However many months there are, bronze is scanned twice: once for counts and fare statistics,
-    once for the trips. A month that no longer has any plausible trip ends up empty.
+    once for the trips. They are written by the task that read them, with no shuffle, as bronze is
+    arranged by month already. A month that no longer has any plausible trip ends up empty.
     """
     if months is not None:
         bronze = bronze.where(in_folders(months, *FOLDER))
@@ -57,7 +58,7 @@ def load_months(
         return []
 
     cleaned = cleaning.silver_trips(trips.where(during(months, "pickup_datetime")), statistics)
-    lake.silver_trips.replace(with_month_folders(cleaned), [month.partition for month in months])
+    lake.silver_trips.replace(cleaned, [month.partition for month in months], clustered=True)
 
     kept = count_stored_trips(lake, months)
     report = [StageCounts(month, **counts.get(month, {}), kept=kept[month]) for month in months]
@@ -109,9 +110,7 @@ def refile(bronze: DataFrame) -> DataFrame:
     stray copies of one record count once.
     """
     records = cleaning.rename_columns(bronze)
-    pickup = F.col("pickup_datetime")
-    home = dict(zip(FOLDER, (clock.year_folder(pickup), clock.month_folder(pickup)), strict=True))
-    at_home = cleaning.record_checks()["wrong_month"]
+    home, at_home = cleaning.home_folder("pickup_datetime"), cleaning.is_at_home("pickup_datetime")
     landed = in_folders(months_in(records, *FOLDER), *FOLDER)
 
     whole = F.struct(*records.columns).alias("record")

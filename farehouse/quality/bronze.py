@@ -20,7 +20,9 @@ TIMES_AND_ZONES = ["pickup_datetime", "dropoff_datetime", *ROUTE]
 RIDE = ["vendor_id", *TIMES_AND_ZONES]
 
 # The amounts that a total is meant to be the sum of.
-CHARGES = [*(name for name in schemas.AMOUNTS.names if name != "total_amount"), "cbd_congestion_fee"]
+CHARGES = [
+    name for name in (*schemas.AMOUNTS.names, "cbd_congestion_fee") if name != "total_amount"
+]
 
 
 def request_preview(requests: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def request_preview(requests: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def month_placement(bronze: DataFrame) -> DataFrame:
-    """The pickup months in each folder. All but the `in_place` records are lost to monthly loads."""
+    """The pickup months in each folder. Monthly loads lose all but the `in_place` records."""
     filed_under = folder_month_start(*map(F.col, FOLDER))
     pickup_month = F.col("pickup_month")
     placement = (

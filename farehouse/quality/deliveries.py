@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.casts import parse
 from farehouse.functions.names import canonical_name, canonical_name_of
-from farehouse.operators.deliveries import trip_cells
+from farehouse.operators.deliveries import cells_by_type, with_ordered_cells
 
 
 def _named_fields(files: DataFrame) -> DataFrame:
@@ -60,41 +60,43 @@ def schema_findings(files: DataFrame) -> DataFrame:
     )
 
 
-def cast_failures(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Per file and column that loses values when typed: how many, and the first one lost."""
-    columns = schemas.TYPED_TRIP.names
-    cells = trip_cells(files, records)
-    present = {name: F.trim(name) != "" for name in columns}
-
-    counts = F.create_map(
-        *(part for name in columns for part in (F.lit(name), F.count_if(present[name])))
+def _is_readable(cell: Column, column: Column) -> Column:
+    """Whether `cell` can be read as the trip column with the index `column`."""
+    verdicts = (
+        F.when(column.isin(indexes), parse(cell, kind).isNotNull())
+        for kind, indexes in cells_by_type().items()
     )
-    sizes = cells.groupBy("file_id").agg(F.count("*").alias("records"), counts.alias("present"))
+    return F.coalesce(*verdicts)
 
-    lost = {
-        field.name: F.when(
-            present[field.name] & parse(F.col(field.name), field.dataType).isNull(),
-            F.col(field.name),
-        )
-        for field in schemas.TYPED_TRIP
-    }
-    failures = (
-        cells.withColumns(lost)
-        .unpivot(["file_id", "row_no"], columns, "column_name", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("file_id", "column_name")
+
+def cast_failures(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file and column that loses values when typed: how many, and the first one lost.
+
+    Each task reduces its cells to one row per file and column, and one more per value lost.
+    """
+    cell, column, lost = F.col("cell"), F.col("column"), F.col("lost")
+    present = F.trim(cell) != ""
+    tallies = (
+        with_ordered_cells(files, records)
+        .select("file_id", "row_no", F.posexplode("cells").alias("column", "cell"))
+        .withColumn("lost", F.when(present & ~_is_readable(cell, column), cell))
+        .groupBy("file_id", column, lost)
         .agg(
-            F.count("*").alias("failures"),
-            F.min("row_no").alias("first_row_no"),
-            F.min_by("value", "row_no").alias("first_value"),
+            F.count("*").alias("records"),
+            F.count_if(present).alias("present"),
+            F.min("row_no").alias("row_no"),
         )
     )
-    return failures.join(sizes, "file_id").select(
-        "file_id",
-        "column_name",
-        "records",
-        F.element_at("present", F.col("column_name")).alias("present"),
-        "failures",
-        "first_row_no",
-        "first_value",
+    lost_in_row = F.when(lost.isNotNull(), F.col("row_no"))
+    name = F.get(F.lit(schemas.TYPED_TRIP.names), column).alias("column_name")
+    return (
+        tallies.groupBy("file_id", name)
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("present").alias("present"),
+            F.sum(F.when(lost.isNotNull(), F.col("records"))).alias("failures"),
+            F.min(lost_in_row).alias("first_row_no"),
+            F.min_by(lost, lost_in_row).alias("first_value"),
+        )
+        .where(F.col("failures") > 0)
     )

@@ -77,7 +77,8 @@ WITH months AS (
     SELECT *, TRY_CAST(partition_0 || '-' || partition_1 || '-01' AS DATE) AS filed FROM months
 )
 SELECT partition_0, partition_1, pickup_month,
-    CASE WHEN NOT (partition_0 SIMILAR TO '[0-9]{4}' AND partition_1 SIMILAR TO '0[1-9]|1[0-2]') THEN 'bad_partition'
+    CASE WHEN NOT (partition_0 SIMILAR TO '[0-9]{4}' AND partition_1 SIMILAR TO '0[1-9]|1[0-2]')
+        THEN 'bad_partition'
         WHEN pickup_month IS NULL THEN 'no_pickup' WHEN pickup_month < filed THEN 'late'
         WHEN pickup_month > filed THEN 'early' ELSE 'in_place' END AS placement,
     records, records / sum(records) OVER (PARTITION BY partition_0, partition_1) AS share

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.checks import fails
 from farehouse.functions.clock import folder_month_start, month_start
 from farehouse.operators import cleaning
 from farehouse.operators.cleaning import FOLDER, STAGES, ZONE_MONTH
@@ -28,7 +29,7 @@ def rule_verdicts(bronze: DataFrame) -> DataFrame:
     fare_figures = ["fare_stddev", "fare_upper_bound"]
     judged = cleaning.zone_statistics(trips).join(cleaning.candidates(trips), columns=fare_figures)
     verdicts = [
-        cleaning.fails(rule).alias(f"fails_{name}")
+        fails(rule).alias(f"fails_{name}")
         for name, rule in cleaning.plausibility_rules().items()
     ]
     ride = ["pickup_datetime", "dropoff_datetime", *ROUTE, "fare_amount"]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse import schemas
+from farehouse.functions.checks import passes_all
 from farehouse.functions.money import total
-from farehouse.operators.cleaning import passes_all
 from farehouse.operators.dimensions import DIMENSIONS, PAYMENT_TYPE, RATE_CODE, ROUTE, TIME
 from farehouse.operators.groups import overall
 from farehouse.operators.keys import largest_id
@@ -86,7 +86,8 @@ def load_state(star: Star, silver: DataFrame) -> DataFrame:
     parts = []
     for name in ("fact_trips", *schemas.DIMENSION_TABLES):
         table, label = star.table(name), F.lit(name).alias("table_name")
-        size = [label, F.count("*").alias("row_count"), largest_id(table.columns[0]).alias("max_id")]
+        max_id = largest_id(table.columns[0]).alias("max_id")
+        size = [label, F.count("*").alias("row_count"), max_id]
         if "pickup_date" not in table.columns:
             parts.append(table.agg(*size))
             continue

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.arrays import array_total
 from farehouse.functions.clock import every_hour, is_weekend
+from farehouse.functions.measures import revenue, sums, trips
 from farehouse.operators.dimensions import ROUTE, TIME
 from farehouse.operators.groups import share_within
 from farehouse.operators.star import Star
-from farehouse.reports.measures import hourly_trips, revenue, sums, trips
 
 
 def peak_hours(star: Star) -> DataFrame:
@@ -27,6 +27,12 @@ def peak_hours(star: Star) -> DataFrame:
     return hours.withColumns({"trip_share": share_within("trips"), "demand_rank": rank})
 
 
+def hourly_trips(star: Star, *keys: str, how: str = "inner") -> DataFrame:
+    """`trips` per `keys` and `pickup_hour`. A left join keeps trips of unknown hour, under null."""
+    by_id = star.fact.groupBy(*keys, TIME.id).agg(trips())
+    return star.label(by_id, TIME, how=how).groupBy(*keys, "pickup_hour").agg(*sums("trips"))
+
+
 def day_profiles(star: Star, key: str, how: str = "inner") -> DataFrame:
     """Per `key`, the array `by_hour` of its 24 trip counts, zeros included."""
     hour = F.col("pickup_hour")

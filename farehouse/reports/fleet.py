@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import hour_start, minutes_into_hour
-from farehouse.reports.measures import sums
+from farehouse.functions.measures import sums
 
 
 def _running_peak(events: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:

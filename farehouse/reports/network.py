@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.measures import pickup_month
 from farehouse.functions.money import nearest_whole
 from farehouse.operators.graphs import pagerank, shortest_paths, tree_roots
 from farehouse.operators.lineage import checkpoint
 from farehouse.operators.quantiles import exact_quantiles, histogram
 from farehouse.operators.star import Star
-from farehouse.reports.measures import pickup_month
 
 # Trips that a pair of zones needs before its travel time is trusted.
 FEWEST_LINK_TRIPS = 3

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.measures import pickup_month, revenue, sums, trips
 from farehouse.functions.money import cents, total
 from farehouse.operators.dimensions import PAYMENT_TYPE, TIME
 from farehouse.operators.groups import overall, share_within
 from farehouse.operators.star import Star
-from farehouse.reports.measures import pickup_month, revenue, sums, trips
 
 # Tips are reported in bands of this many percent of the fare; the last band is open-ended.
 TIP_BAND_WIDTH = 5
@@ -70,7 +70,8 @@ def card_tips(star: Star) -> DataFrame:
     whole_bands = F.expr(f"(tip_cents * 100) div (fare_cents * {TIP_BAND_WIDTH})")
     band = F.least(whole_bands * TIP_BAND_WIDTH, F.lit(LAST_TIP_BAND)).cast("int")
     by_id = (
-        star.fact.withColumns({"fare_cents": cents("fare_amount"), "tip_cents": cents("tip_amount")})
+        star.fact.withColumn("fare_cents", cents("fare_amount"))
+        .withColumn("tip_cents", cents("tip_amount"))
         .where((fare > 0) & (tip >= 0))
         .groupBy(PAYMENT_TYPE.id, TIME.id, band.alias("tip_band"))
         .agg(trips(), F.count_if(tip == 0).alias("untipped"), *sums("tip_cents"))

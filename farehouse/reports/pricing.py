@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.measures import pickup_month, revenue, sums, trips
 from farehouse.functions.money import cents, total
 from farehouse.operators.dimensions import PAYMENT_TYPE, RATE_CODE, ROUTE
 from farehouse.operators.groups import share_within
 from farehouse.operators.joins import Lookup
 from farehouse.operators.quantiles import exact_quantiles, histogram
 from farehouse.operators.star import Star
-from farehouse.reports.measures import pickup_month, revenue, sums, trips
 
 SURCHARGES = ("extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee")
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from farehouse import schemas
+from farehouse.functions.measures import sums, trips
 from farehouse.operators.dimensions import ROUTE
 from farehouse.operators.groups import overall
 from farehouse.operators.star import Star
-from farehouse.reports.measures import sums, trips
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.tables import ParquetTable
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import DAYS_PER_WEEK
+from farehouse.functions.measures import pickup_month, revenue, sums, trips
 from farehouse.operators.dimensions import DATE
 from farehouse.operators.groups import overall
 from farehouse.operators.star import Star
-from farehouse.reports.measures import pickup_month, revenue, sums, trips
 
 # A date is compared with the same weekday of this many weeks before, if enough of them had trips.
 PEER_WEEKS = 8
@@ -58,7 +58,7 @@ def weekday_trends(star: Star) -> DataFrame:
 
 
 def daily_series(star: Star) -> DataFrame:
-    """Every calendar date from the first trip to the last, with moving averages and year to date."""
+    """Every date from the first trip to the last, with moving averages and year to date."""
     day = F.col("pickup_date")
     # The series has one row per calendar date, so it is ordered as a whole.
     series = Window.orderBy("pickup_date")
@@ -86,7 +86,8 @@ def daily_series(star: Star) -> DataFrame:
 def zone_monthly_growth(star: Star) -> DataFrame:
     """Each zone's monthly trips against a month and a year before; null if that is not loaded."""
     counts = star.fact.groupBy("pickup_location_id", pickup_month()).agg(trips())
-    loaded_months = overall(counts, F.collect_set(F.when(F.col("trips") > 0, F.col("pickup_month"))))
+    loaded_month = F.when(F.col("trips") > 0, F.col("pickup_month"))
+    loaded_months = overall(counts, F.collect_set(loaded_month))
     months = Window.partitionBy("pickup_location_id").orderBy(
         F.year("pickup_month") * 12 + F.month("pickup_month")
     )

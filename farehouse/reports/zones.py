@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.functions.measures import pickup_month, revenue, sums, trips
 from farehouse.functions.money import cents, total
 from farehouse.operators.dimensions import ROUTE, TIME
 from farehouse.operators.groups import leaders, share_within
 from farehouse.operators.quantiles import exact_quantiles, histogram
 from farehouse.operators.star import Star
-from farehouse.reports.measures import pickup_month, revenue, sums, trips
 
 
 def popular_zones(star: Star, count: int = 10) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     IntegerType,
     IntegralType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -77,6 +78,9 @@ METER_RECORD = schema(
     cbd_congestion_fee=DOUBLE,
 )
 
+# By delivered name, the values of a Parquet file that have no place in a meter record.
+EXTRAS = schema(extras=MapType(STRING, STRING))
+
 # Folder names are text, so that '01' and '1' stay apart.
 BRONZE_FOLDER = schema(partition_0=STRING, partition_1=STRING)
 MONTH_FOLDER = schema(year=STRING, month=STRING)

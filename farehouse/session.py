@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods; Spark's fallback to smaller ones is several times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,6 +29,10 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# How many open `default_setting` blocks, in any thread, rely on each setting of each session.
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_open_blocks_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,15 +67,25 @@ def unique_name(label: str) -> str:
 
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use a tuning value inside the block, unless the session has a value of its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Use a tuning value inside the block, unless the session has a value of its own.
+
+    Blocks may overlap in concurrent jobs; the last one to end takes the value away again.
+    """
+    setting = (spark, key)
+    with _open_blocks_lock:
+        is_ours = setting in _open_blocks or spark.conf.get(key, None) is None
+        if is_ours:
+            spark.conf.set(key, value)
+            _open_blocks[setting] += 1
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if is_ours:
+            with _open_blocks_lock:
+                _open_blocks[setting] -= 1
+                if not _open_blocks[setting]:
+                    del _open_blocks[setting]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -6,16 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.functions.names import quoted
 from farehouse.session import default_setting, run_together
 from farehouse.sources import files
 from farehouse.sources.tables import ParquetTable
 
 
-def quoted(*parts: str) -> str:
-    """A dotted SQL identifier."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -1,88 +1,101 @@
-"""Reading monthly Parquet files where a download job has left them."""
+"""Reading monthly Parquet files where a download job has left them.
+
+A delivery is a Parquet file or a folder of part files. Deliveries may differ in column names, order
+and types.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from functools import partial, reduce
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farehouse import schemas
-from farehouse.operators.joins import Lookup
+from farehouse.operators.deliveries import meter_columns
 from farehouse.session import run_together
 from farehouse.sources import files
-from farehouse.sources.catalog import quoted
 from farehouse.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 HTTP_OK = 200
 
+# Spark's errors for a delivery that is cut off, has no files, or spells one column in two cases.
+_UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "COLUMN_ALREADY_EXISTS")
+
 _LISTING = StructType([field for field in schemas.SOURCE_FILES if field.name != "file_id"])
+_RECORDS = schemas.schema(schemas.METER_RECORD, schemas.EXTRAS, url=schemas.STRING)
 
 
 def read_month_folder(spark: SparkSession, root: str, year: str, month: str) -> DataFrame:
     """One month of an existing archive with plain `<root>/YYYY/MM/` folders, as bronze rows."""
-    rows = spark.read.option("mergeSchema", True).parquet(f"{root}/{year}/{month}")
-    return rows.withColumns({"partition_0": F.lit(year), "partition_1": F.lit(month)})
-
-
-def read_drop_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The deliveries in `folder` as the two tables that landing takes: downloads and records.
-
-    A delivery is a Parquet file or a folder of part files. Deliveries may differ in column names,
-    order and types; those with the same layout are read in one scan. One without a readable footer
-    counts as a transfer that broke off.
-    """
-    deliveries = files.list_entries(spark, folder)
-    layouts = run_together(spark, *(partial(_layout, spark, path) for path in deliveries))
-    listing, alike = [], defaultdict(list)
-    for (path, modified), layout in zip(deliveries.items(), layouts, strict=True):
-        listing.append({"url": path, "fetched_at": modified})
-        if layout is not None:
-            alike[layout].append(path)
-            fields = [(field.name, schemas.delivered_type(field.dataType)) for field in layout]
-            listing[-1] |= {"http_status": HTTP_OK, "fields": fields}
-
-    listed = spark.createDataFrame(pa.Table.from_pylist(listing, to_arrow_schema(_LISTING)), _LISTING)
-    # The id stays the same until the file is downloaded again.
-    downloads = listed.select(F.xxhash64("url", "fetched_at").alias("file_id"), "*")
-    records = [_records(downloads, layout, paths) for layout, paths in alike.items()]
-    return downloads, reduce(DataFrame.unionByName, records, no_rows(spark, schemas.SOURCE_ROWS))
-
-
-def _layout(spark: SparkSession, path: str) -> StructType | None:
-    try:
-        return spark.read.parquet(files.without_wildcards(path)).schema
-    except (AnalysisException, Py4JJavaError) as error:
-        if "CANNOT_READ_FILE_FOOTER" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+    folder = DropFolder(spark, f"{root}/{year}/{month}")
+    if folder.unreadable:
+        raise ValueError(f"cannot read {', '.join(folder.unreadable)}")
+    records = folder.records().select(*schemas.METER_RECORD.names)
+    return records.withColumns({"partition_0": F.lit(year), "partition_1": F.lit(month)})
+
+
+class DropFolder:
+    """The deliveries that `folder` holds now. Only their names and footers are read up front."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._modified = files.list_entries(spark, folder)
+        layouts = run_together(spark, *(partial(self._layout, path) for path in self._modified))
+        self._layouts = dict(zip(self._modified, layouts, strict=True))
+
+    @property
+    def unreadable(self) -> list[str]:
+        """The deliveries that have no usable schema."""
+        return [path for path, layout in self._layouts.items() if layout is None]
+
+    def downloads(self) -> DataFrame:
+        """One download per delivery; an unreadable one counts as a transfer that broke off."""
+        listing = []
+        for path, layout in self._layouts.items():
+            listing.append({"url": path, "fetched_at": self._modified[path]})
+            if layout is not None:
+                fields = [(field.name, schemas.delivered_type(field.dataType)) for field in layout]
+                listing[-1] |= {"http_status": HTTP_OK, "fields": fields}
+        table = pa.Table.from_pylist(listing, to_arrow_schema(_LISTING))
+        # The id stays the same until the file is downloaded again.
+        file_id = F.xxhash64("url", "fetched_at").alias("file_id")
+        return self.spark.createDataFrame(table, _LISTING).select(file_id, "*")
+
+    def records(self) -> DataFrame:
+        """The rows of all readable deliveries as meter records, with `extras` and their `url`.
+
+        Deliveries with the same layout are read in one scan.
+        """
+        alike = defaultdict(list)
+        for path, layout in self._layouts.items():
+            if layout is not None:
+                alike[layout].append(path)
+        scans = [self._scan(layout, paths) for layout, paths in alike.items()]
+        return reduce(DataFrame.unionByName, scans, no_rows(self.spark, _RECORDS))
+
+    def _layout(self, path: str) -> StructType | None:
+        try:
+            return self.spark.read.parquet(files.without_wildcards(path)).schema
+        except (AnalysisException, Py4JJavaError) as error:
+            faults = [fault for fault in _UNREADABLE if fault in str(error)]
+            if not faults:
+                raise
+            log.warning("%s is unreadable: %s", path, faults[0])
             return None
-        raise
-
-
-def _records(downloads: DataFrame, layout: StructType, paths: list[str]) -> DataFrame:
-    """Number the rows of each delivery from 1, on through its part files in order of their names."""
-    reader = downloads.sparkSession.read.schema(layout)
-    rows = reader.parquet(*map(files.without_wildcards, paths)).select(
-        "_metadata.file_path",
-        "_metadata.row_index",
-        F.array(*(F.col(quoted(name)).cast("string") for name in layout.names)).alias("cells"),
-    )
-    # Spark reports paths URL-encoded, except for plus signs.
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    delivery = F.substring_index(path, "/", paths[0].count("/") + 1)
-    rows_so_far = F.sum("count").over(Window.partitionBy("url").orderBy("file_path"))
-    parts = (
-        rows.groupBy("file_path")
-        .count()
-        .withColumn("url", delivery)
-        .withColumn("rows_before", rows_so_far - F.col("count"))
-        .join(downloads, "url")
-        .select("file_path", "file_id", "rows_before")
-    )
-    row_no = (F.col("rows_before") + F.col("row_index") + 1).alias("row_no")
-    return Lookup(parts, ["file_path"]).join(rows, "inner").select("file_id", row_no, "cells")
+
+    def _scan(self, layout: StructType, paths: list[str]) -> DataFrame:
+        # Spark reports paths URL-encoded, except for plus signs.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        delivery = F.substring_index(path, "/", paths[0].count("/") + 1)
+        rows = self.spark.read.schema(layout).parquet(*map(files.without_wildcards, paths))
+        return rows.select(*meter_columns(layout), delivery.alias("url"))

@@ -33,12 +33,6 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """The number of files and folders directly in `folder`, 0 if it is missing."""
-    system, location = _locate(spark, folder)
-    return len(system.listStatus(location)) if system.exists(location) else 0
-
-
 def list_entries(spark: SparkSession, folder: str) -> dict[str, datetime]:
     """The address and UTC time of last change of each visible file and folder in `folder`."""
     system, location = _locate(spark, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -52,7 +53,15 @@ class Journal:
         files.write_text(self.spark, self._marker("finished", entry.number), "{}", self.folder)
 
     def _entries(self) -> int:
-        return files.count_entries(self.spark, f"{self.folder}/begun")
+        """Found by bisection, since a listing would grow with every batch of a stream."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._marker("begun", number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, lo=free // 2, key=is_free)
 
     def _marker(self, state: str, number: int) -> str:
         return f"{self.folder}/{state}/{number:08}.json"

@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse import schemas
+from farehouse.functions.names import quoted
 from farehouse.operators.star import Star
-from farehouse.schemas import BRONZE_FOLDER, MONTH_FOLDER, STRING, schema
+from farehouse.schemas import BIGINT, BRONZE_FOLDER, MONTH_FOLDER, STRING, schema
 from farehouse.session import shared_folder, unique_name
 from farehouse.sources import catalog
 from farehouse.sources.tables import ParquetTable
@@ -24,12 +25,14 @@ class Lakehouse:
         verdict = schema(file_name=STRING, status=STRING)
         download = schema(schemas.SOURCE_FILES, verdict, MONTH_FOLDER)
         record = schema(schemas.SOURCE_ROWS, MONTH_FOLDER)
+        meter_record = schema(schemas.METER_RECORD, schemas.EXTRAS, MONTH_FOLDER, file_id=BIGINT)
         request = schema(schemas.RUN_REQUESTS, MONTH_FOLDER, status=STRING)
         silver_trip = schema(schemas.SILVER_TRIPS, MONTH_FOLDER)
         by_month, by_folder = MONTH_FOLDER.names, BRONZE_FOLDER.names
 
         self.downloads = self.table("bronze", "downloads", download, *by_month)
         self.landed_records = self.table("bronze", "landed_records", record, *by_month)
+        self.landed_files = self.table("bronze", "landed_files", meter_record, *by_month, "file_id")
         self.rejected_records = self.table(
             "bronze", "rejected_records", schema(record, status=STRING), "status"
         )
@@ -48,6 +51,11 @@ class Lakehouse:
         name = unique_name("farehouse")
         return cls(spark, f"{shared_folder(spark)}/{name}", name)
 
+    @property
+    def landing_tables(self) -> list[ParquetTable]:
+        """The list of downloads, the records that came as text, and those that came as Parquet."""
+        return [self.downloads, self.landed_records, self.landed_files]
+
     @property
     def gold_tables(self) -> list[ParquetTable]:
         """The fact table and the five dimensions."""
@@ -84,4 +92,4 @@ class Lakehouse:
 
     def sql_name(self, table: str) -> str:
         """The name by which SQL finds a registered table."""
-        return catalog.quoted(self.database, table)
+        return quoted(self.database, table)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import Lookup
@@ -14,48 +14,74 @@ from farehouse.sources.tables import ParquetTable
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
-def replace_keys(table: ParquetTable, keys: Lookup, rows: DataFrame) -> DataFrame:
-    """Put `rows` in place of the stored rows with any of `keys`; return the keys that were stored.
+def upsert(table: ParquetTable, rows: DataFrame, id_column: str) -> DataFrame:
+    """Insert or replace `rows` by their unique integer id; return the ids that were stored.
 
-    `keys` must cover `rows`. Only partitions that gain or lose rows are written, and if none loses
-    any the rows are simply appended. When the keys include the partition columns, no other
-    partition is even read.
+    A row may move to another partition, so all are searched. Only the id column is read, and not
+    even that where a file's statistics show its ids to lie outside the range of the new ones.
+    """
+    ids = Lookup(
+        rows.select(id_column, *table.partition_by),
+        [id_column],
+        salts=1,
+        partitions=F.collect_set(table.partition_name()),
+        lowest=F.min(id_column),
+        highest=F.max(id_column),
+    )
+    in_range = F.col(id_column).between(ids.measures["lowest"], ids.measures["highest"])
+    return _replace(table, ids, rows, in_range)
+
+
+def replace_keys(table: ParquetTable, keys: DataFrame, rows: DataFrame) -> None:
+    """Put `rows` in place of the stored rows with any of the distinct `keys`, which cover them.
+
+    The keys include the partition columns, so no other partition is read.
     """
-    stored = table.read_for_update()
     if not table.exists():
         table.append(rows)
-        return stored.select(*keys.keys)
-
-    if set(table.partition_by) <= set(keys.keys):
-        gaining = table.partitions_of(keys.rows)
-        stored = stored.where(table.within(gaining))
-    else:
-        gaining = table.partitions_of(rows)
-    located = dict.fromkeys([*keys.keys, *table.partition_by])
-    displaced, measured = measured_checkpoint(
-        keys.join(stored, "left_semi").select(*located).distinct(),
-        losing=F.collect_set(table.partition_name()),
-    )
-    if measured["losing"]:
-        touched = gaining.union(measured["losing"])
-        kept = keys.join(stored.where(table.within(touched)), "left_anti")
+        return
+    wanted = Lookup(keys, keys.columns, partitions=F.collect_set(table.partition_name()))
+    _replace(table, wanted, rows, table.within(wanted.measures["partitions"]))
+
+
+def _replace(table: ParquetTable, keys: Lookup, rows: DataFrame, searched: Column) -> DataFrame:
+    """Write only the partitions that gain or lose rows; if none loses any, simply append."""
+    stored, gaining = table.read_for_update(), keys.measures["partitions"]
+    displaced, losing = stored, []
+    if table.exists():
+        found = keys.join(stored.where(searched), "left_semi", columns=[])
+        displaced, measured = measured_checkpoint(
+            found.select(*dict.fromkeys([*keys.keys, *table.partition_by])).distinct(),
+            losing=F.collect_set(table.partition_name()),
+        )
+        losing = measured["losing"]
+    if losing:
+        touched = {*gaining, *losing}
+        kept = keys.join(stored.where(table.within(touched)), "left_anti", columns=[])
         table.rewrite(kept.unionByName(rows.select(*kept.columns)), touched)
     elif gaining:
         table.append(rows)
     return displaced.select(*keys.keys)
 
 
-def upsert(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Insert or replace `rows`, which are unique by `key`; return the keys that were stored."""
-    return replace_keys(table, Lookup(rows.select(*key), key, salts=1), rows)
-
-
 def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows whose `key` their partition does not hold yet. Null equals null."""
+    """Append the rows whose `key` their partition does not hold yet. Null equals null.
+
+    The stored rows are first sifted by the fingerprints of the new ones, so that a small batch does
+    not cause a shuffle of the large partitions into which it falls.
+    """
     if table.exists():
-        stored = table.read_for_update().where(table.within(table.partitions_of(rows)))
-        stored_keys = stored.select(F.struct(*key).alias("stored_key"))
-        rows = rows.join(stored_keys, F.struct(*key) == F.col("stored_key"), "left_anti")
+        fingerprint = F.xxhash64(*key).alias("fingerprint")
+        arriving = Lookup(
+            rows.select(fingerprint, *table.partition_by).distinct(),
+            ["fingerprint"],
+            salts=1,
+            partitions=F.collect_set(table.partition_name()),
+        )
+        stored = table.read_for_update().where(table.within(arriving.measures["partitions"]))
+        stored_keys = stored.select(fingerprint, F.struct(*key).alias("stored_key"))
+        alike = arriving.join(stored_keys, "left_semi", columns=[])
+        rows = rows.join(alike, F.struct(*key) == F.col("stored_key"), "left_anti")
     table.append(rows)
 
 

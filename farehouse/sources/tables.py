@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,9 @@ _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
+# Spark's default list without Parquet, whose newer reader alone can aggregate from footers.
+_V1_SOURCES = "avro,csv,json,kafka,orc,text"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -90,6 +93,18 @@ class ParquetTable:
         self.recover()
         return self.read()
 
+    def largest_values(self, column: str) -> Row:
+        """The largest value of each partition column and of the integer `column`, if any.
+
+        They come from folder names and from the statistics in the files' footers; no row is read.
+        """
+        with (
+            default_setting(self.spark, "spark.sql.sources.useV1SourceList", _V1_SOURCES),
+            default_setting(self.spark, "spark.sql.parquet.aggregatePushdown", "true"),
+        ):
+            partitions = self.read().groupBy(*self.partition_by).agg(F.max(column).alias(column))
+            return partitions.agg(*(F.max(name).alias(name) for name in partitions.columns)).first()
+
     def partition_name(self) -> Column:
         """The name of a row's partition."""
         values = [F.col(column).cast("string") for column in self.partition_by]
@@ -141,7 +156,7 @@ class ParquetTable:
             rows = self.cluster(self._conform(rows))
             if self.partition_by:
                 rows = rows.sortWithinPartitions(*self.partition_by)
-            with default_setting(self.spark, _SMALLEST_TASK, "1KB"):
+            with default_setting(rows.sparkSession, _SMALLEST_TASK, "1KB"):
                 rows.write.parquet(staged)
             self._publish(journal.begin(staged=staged, partitions=sorted(partitions)))
 
@@ -165,7 +180,7 @@ class ParquetTable:
         run_together(self.spark, *(partial(self._write_no_rows, name) for name in vacated))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of `rows`. Other types are refused: their files would be unreadable."""
+        """The table's columns of `rows`. Other types would make the table unreadable."""
         rows = rows.select(*self.schema.names)
         found, declared = rows.schema.simpleString(), self.schema.simpleString()
         if found != declared:
@@ -179,7 +194,7 @@ class ParquetTable:
             writer.parquet(self.path, mode)
             return
         # Opening a file per folder is slow however few the rows, so keep all cores at work.
-        with default_setting(self.spark, _SMALLEST_TASK, "1KB"):
+        with default_setting(rows.sparkSession, _SMALLEST_TASK, "1KB"):
             writer.parquet(self.path, mode)
 
     def _write_no_rows(self, partition: str) -> None:

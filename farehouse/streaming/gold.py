@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse import schemas
 from farehouse.operators.facts import latest_versions, version
+from farehouse.operators.joins import Lookup
 from farehouse.plans import gold
 from farehouse.schemas import BIGINT, TIMESTAMP
 from farehouse.sources.lakehouse import Lakehouse
@@ -48,21 +49,22 @@ def apply_updates(lake: Lakehouse, updates: DataFrame, every: str | None = None)
     """
     versions = _versions_table(lake)
 
-    def write(batch: Batch) -> None:
+    def unless_outdated(newest: DataFrame, batch: Batch) -> DataFrame:
+        trips = Lookup(batch.rows.select("trip_id").distinct(), ["trip_id"], salts=1)
         applied = (
-            versions.read()
-            .where(F.col("batch") < batch.number)
+            trips.join(versions.read().where(F.col("batch") < batch.number), "left_semi")
             .groupBy("trip_id")
             .agg(F.max(version()).alias("applied"))
         )
-        newer = (
-            latest_versions(batch.rows)
-            .join(applied, "trip_id", "left")
-            .where(F.col("applied").isNull() | (version() > F.col("applied")))
-            .drop("applied")
-        )
-        with staged(lake.spark, newer) as winners:
-            upsert(lake.fact_trips, winners, ["trip_id"])
+        is_newer = F.col("applied").isNull() | (version() > F.col("applied"))
+        return newest.join(applied, "trip_id", "left").where(is_newer).drop("applied")
+
+    def write(batch: Batch) -> None:
+        newest = latest_versions(batch.rows)
+        if versions.exists():
+            newest = unless_outdated(newest, batch)
+        with staged(lake.spark, newest) as winners:
+            upsert(lake.fact_trips, winners, "trip_id")
             versions.replace(winners.withColumn("batch", F.lit(batch.number).cast("bigint")))
 
     return start(lake, "updates", updates, write, every)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.casts import finite
+from farehouse.functions.measures import revenue, trips
 from farehouse.functions.money import total
 from farehouse.operators.dimensions import DIMENSIONS
-from farehouse.reports.measures import revenue, trips
+from farehouse.operators.joins import Lookup
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.snapshot import read_optional_table, read_table, stream_table
 from farehouse.streaming import bronze, gold, silver, totals
@@ -22,7 +23,8 @@ from farehouse.streaming import bronze, gold, silver, totals
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the records as a stream; landed and rejected records per status and month."""
     lake, files = Lakehouse.scratch(spark), read_table(spark, data_dir, "source_files")
-    bronze.land_records(lake, files, stream_table(spark, data_dir, "source_rows")).awaitTermination()
+    records = stream_table(spark, data_dir, "source_rows")
+    bronze.land_records(lake, files, records).awaitTermination()
     landed = lake.landed_records.read().withColumn("status", F.lit("landed"))
     return (
         landed.unionByName(lake.rejected_records.read())
@@ -75,7 +77,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.fact_trips.replace(read_optional_table(spark, data_dir, "fact_trips"))
     gold.apply_updates(lake, stream_table(spark, data_dir, "fact_updates")).awaitTermination()
     winners = gold.applied_versions(lake).select("trip_id", "update_id")
-    return lake.fact_trips.read().join(winners, "trip_id")
+    return Lookup(winners, ["trip_id"], salts=1).join(lake.fact_trips.read(), "inner")
 
 
 def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def refine(lake: Lakehouse, bronze: DataFrame, every: str | None = None) -> Stre
 
     def write(batch: Batch) -> None:
         arrived = cleaning.candidates(cleaning.standardize(batch.rows))
-        candidates.replace(arrived.withColumn("batch", F.lit(batch.number).cast("bigint")))
+        arrived = arrived.withColumn("batch", F.lit(batch.number).cast("bigint"))
+        candidates.replace(arrived, clustered=True)
         stored = candidates.read()
         if months := months_in(stored.where(F.col("batch") == batch.number), *FOLDER):
             silver.load_months(lake, stored, months)

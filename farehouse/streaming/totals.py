@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse import schemas
 from farehouse.functions.clock import month_start
 from farehouse.functions.codes import is_cancellation
-from farehouse.reports.measures import revenue, sums, trips
+from farehouse.functions.measures import revenue, sums, trips
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.sources.merge import upsert
+from farehouse.sources.merge import replace_keys
 from farehouse.sources.tables import ParquetTable, no_rows, staged
 from farehouse.streaming import runner
 
@@ -42,7 +42,7 @@ class LiveTotals:
         def write(batch: runner.Batch) -> None:
             with staged(lake.spark, batch.rows) as changed:
                 changed = changed.withColumn("month", month_start(self.time))
-                upsert(table, changed, ["month", self.time, *self.keys])
+                replace_keys(table, changed.select("month", self.time, *self.keys), changed)
 
         return runner.start(lake, self.name, self.aggregate(silver), write, every, "update")
 

@@ -7,15 +7,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from farehouse import schemas
-from tests.building import (
-    NOON,
-    bronze_trip,
-    date_row,
-    download,
-    fact_trip,
-    silver_trip,
-    source_row,
-)
+from tests.building import NOON, bronze_trip, date_row, download, fact_trip, silver_trip, source_row
 
 HUGE_ID = 2**53 + 1
 ZONES = [1, 1, 1, 2, 2, 3, 4, -7, HUGE_ID]

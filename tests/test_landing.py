@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from farehouse import schemas
+from farehouse import Month, schemas
 from farehouse.plans import landing, runs
-from farehouse.sources.drops import read_drop_folder
+from farehouse.sources.drops import read_month_folder
 from tests.building import (
     NOON,
     arrow_table,
@@ -41,12 +45,19 @@ def meter_file(rows: list[dict]) -> pa.Table:
     return arrow_table("bronze_trips", rows).select(schemas.METER_RECORD.names)
 
 
+def drop_folder(parent: Path, table: pa.Table, **options) -> str:
+    (parent / "drop").mkdir()
+    pq.write_table(table, parent / "drop/fleet_2019-01.parquet", **options)
+    return str(parent / "drop")
+
+
 def test_landing_again_changes_nothing(lake, either_size):
     files = [download(1), download(2, "latest.parquet"), download(3, http_status=503)]
     for _ in range(2):
         land(lake, files)
         assert statuses(lake) == {1: "landed", 2: "bad_name", 3: "download_failed"}
-        assert values(lake.landed_records.read(), "file_id", "row_no", "year", "month", "cells") == [
+        landed = lake.landed_records.read()
+        assert values(landed, "file_id", "row_no", "year", "month", "cells") == [
             (1, row_no, "2019", "01", source_row(1, row_no)["cells"]) for row_no in (1, 2)
         ]
 
@@ -103,10 +114,11 @@ def test_parquet_files_of_drifting_layouts_reach_gold(spark, lake, tmp_path):
         pq.write_table(table, drop / name)
     (drop / "cut_2019-01.parquet").write_text("made up for the test: a transfer that broke off")
 
-    runs.ingest(lake, *read_drop_folder(spark, str(drop)))
+    runs.ingest_folder(lake, str(drop))
 
     assert values(lake.registered_star().fact, "fare_amount") == [10, 11, 12, 13, 14, 15, 16]
-    assert values(lake.landed_records.read(), "row_no") == [1, 1, 1, 1, 2, 2, 3]
+    per_file = spark.table(lake.sql_name("landed_files")).groupBy("file_id").count()
+    assert values(per_file, "count") == [1, 1, 2, 3]
     assert values(lake.downloads.read().where("status != 'landed'"), "file_name", "status") == [
         ("cut_2019-01.parquet", "download_failed"),
         ("undated.parquet", "bad_name"),
@@ -115,5 +127,47 @@ def test_parquet_files_of_drifting_layouts_reach_gold(spark, lake, tmp_path):
     corrected = drop / "plain_2019-01.parquet"
     pq.write_table(fares(9), corrected)
     os.utime(corrected, (0, corrected.stat().st_mtime + 60))
-    runs.ingest(lake, *read_drop_folder(spark, str(drop)))
+    runs.ingest_folder(lake, str(drop))
     assert values(lake.registered_star().fact, "fare_amount") == [9, 12, 13, 14, 15, 16]
+
+
+def test_values_without_a_place_are_kept_as_extras(lake, tmp_path):
+    delivered = meter_file([bronze_trip(extra=math.nan)] * 2).drop_columns(["tip_amount"])
+    added = {"tipAmount": ["1.5", "n/a"], "mtaTax": [9, None], "a.b": ["x", None]}
+    for name, cells in added.items():
+        delivered = delivered.append_column(name, pa.array(cells))
+    landing.land_folder(lake, drop_folder(tmp_path, delivered))
+
+    first, second = lake.landed_files.read().orderBy(F.desc("tip_amount")).collect()
+    assert (first.tip_amount, first.mta_tax) == (1.5, 0.5)
+    assert first.extras == {"mtaTax": "9", "a.b": "x"}
+    assert (second.tip_amount, second.extras) == (None, {"tipAmount": "n/a"})
+    assert math.isnan(first.extra)
+
+
+@pytest.mark.parametrize("old_format", [False, True])
+def test_times_stored_as_utc_keep_their_clock_time(lake, tmp_path, old_format):
+    times = pa.table({"tpep_pickup_datetime": pa.array([NOON], pa.timestamp("us", "UTC"))})
+    folder = drop_folder(tmp_path, times, use_deprecated_int96_timestamps=old_format)
+    landing.land_folder(lake, folder)
+    assert values(lake.landed_files.read(), "tpep_pickup_datetime") == [NOON]
+
+
+def test_text_and_parquet_copies_of_a_file_replace_each_other(lake, tmp_path):
+    def landed_fares() -> list[float]:
+        with landing.landed_trips(lake, [Month("2019", "01")]) as trips:
+            return values(trips, "fare_amount")
+
+    land(lake, [download(1), download(2, "b_2019-01.parquet")], rows_per_file=1)
+    landing.land_folder(lake, drop_folder(tmp_path, meter_file([bronze_trip(fare_amount=7.0)])))
+    assert landed_fares() == [7, 10]
+    land(lake, [download(3, fetched_at=datetime.max)], rows_per_file=2)
+    assert landed_fares() == [10, 10, 10]
+
+
+def test_an_archive_month_with_an_unreadable_file_is_refused(spark, tmp_path):
+    (tmp_path / "2019/01").mkdir(parents=True)
+    twice = pa.table({"Airport_fee": [1.0], "airport_fee": [2.0]})
+    pq.write_table(twice, tmp_path / "2019/01/fleet.parquet")
+    with pytest.raises(ValueError, match="cannot read"):
+        read_month_folder(spark, str(tmp_path), "2019", "01")

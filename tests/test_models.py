@@ -136,7 +136,8 @@ def test_the_forecast_beats_last_week_without_seeing_this_week(spark, sample):
     star = read_star(spark, sample)
     backtest = forecast.backtest_last_week(star)
     rows = backtest.toPandas()
-    errors = (rows[["forecast_trips", "week_before_trips"]].sub(rows.actual_trips, axis=0) ** 2).sum()
+    guesses = rows[["forecast_trips", "week_before_trips"]]
+    errors = (guesses.sub(rows.actual_trips, axis=0) ** 2).sum()
     assert errors.forecast_trips < 0.7 * errors.week_before_trips
 
     last_week = star.fact.where(F.col("pickup_date") >= rows.pickup_date.min())
@@ -176,9 +177,8 @@ def test_zones_with_few_distinct_rhythms_get_one_cluster_for_each(spark, either_
 def test_planted_oddities_are_flagged_and_few_other_trips(spark, sample, either_size):
     star, trips = read_star(spark, sample), labelled_trips(sample)
     ordinary = trips[(trips.rate_code == "standard_rate") & trips.trip_distance.between(1.5, 2.5)]
-    busiest = max(
-        (rows for _, rows in ordinary.groupby(["pickup_location_id", "dropoff_location_id"])), key=len
-    )
+    routes = ordinary.groupby(["pickup_location_id", "dropoff_location_id"])
+    busiest = max((rows for _, rows in routes), key=len)
     model_trip = star.fact.where(F.col("trip_id") == int(busiest.trip_id.iloc[0]))
     oddities = {
         "fare": {"fare_amount": 45.0, "tip_amount": 0.0, "total_amount": 47.0},

@@ -102,7 +102,8 @@ def test_stable_bounds_equal_trimming_step_by_step(spark, either_size):
         "heavy tail": [chance.paretovariate(2.5) for _ in range(200)],
     }
     rows = [(key, float(x)) for key, numbers in groups.items() for x in numbers] + [("equal", None)]
-    found = {row.key: row[1:] for row in stable_bounds(table(spark, "key x", rows), ["key"], "x").collect()}
+    trimmed = stable_bounds(table(spark, "key x", rows), ["key"], "x")
+    found = {row.key: row[1:] for row in trimmed.collect()}
     assert found.keys() == groups.keys() - {"single"}
     for key, figures in found.items():
         left, bounds = groups[key], []
@@ -117,7 +118,8 @@ def test_pagerank_solves_the_balance_equations(spark, either_size):
     dense = {(a, b): 1 + a * b for a, b in itertools.product(range(3), range(4))}
     weights = {"dense with a dead end": dense, "loop": {(5, 5): 2}, "chain": {(1, 2): 1, (2, 3): 4}}
     rows = [(name, *edge, n) for name, edges in weights.items() for edge, n in edges.items()]
-    ranks = graphs.pagerank(table(spark, "graph source target weight", rows), "graph", tolerance=1e-7)
+    all_edges = table(spark, "graph source target weight", rows)
+    ranks = graphs.pagerank(all_edges, "graph", tolerance=1e-7)
     found = {(row.graph, row.node): row[2:] for row in ranks.collect()}
     expected = {
         (name, node): pytest.approx(figures, abs=1e-6)

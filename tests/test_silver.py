@@ -93,8 +93,9 @@ def test_stage_counts_are_reported(spark, lake):
 
 
 def test_names_in_any_case_text_types_and_absent_fees_are_accepted(spark, lake, caplog):
-    rows = bronze(spark, [bronze_trip(payment_type=2)] * 2).drop("Airport_fee", "cbd_congestion_fee")
-    drifted = rows.select(*(F.col(name).cast("string").alias(name.upper()) for name in rows.columns))
+    rows = bronze(spark, [bronze_trip(payment_type=2)] * 2)
+    delivered = rows.drop("Airport_fee", "cbd_congestion_fee").columns
+    drifted = rows.select(*(F.col(name).cast("string").alias(name.upper()) for name in delivered))
     silver.load_month(lake, drifted.withColumn("a.note", F.lit("?")), JANUARY)
     expected = silver_trip(payment_type="cash", tip_amount=0.0, airport_fee=None)
     stored = lake.silver_trips.read().drop("year", "month").toArrow().to_pylist()

@@ -69,7 +69,7 @@ def test_a_rewrite_stopped_after_old_rows_are_gone_is_completed_by_the_next_writ
     table.replace(trips(spark, {1: MONDAY, 2: MONDAY, 3: TUESDAY}))
 
     with stopping_at("fact_trips", lambda rows: rows.where("trip_id = 3")):
-        merge.upsert(table, trips(spark, {3: MONDAY}), ["trip_id"])
+        merge.upsert(table, trips(spark, {3: MONDAY}), "trip_id")
     assert 1 not in values(table.read(), "trip_id")
 
     table.append(trips(spark, {4: MONDAY}))
@@ -89,7 +89,7 @@ def test_upserting_only_new_keys_rewrites_nothing(spark, lake):
     table = lake.fact_trips
     table.replace(trips(spark, {1: MONDAY}))
     before = data_files(table.path)
-    assert merge.upsert(table, trips(spark, {2: MONDAY}), ["trip_id"]).collect() == []
+    assert merge.upsert(table, trips(spark, {2: MONDAY}), "trip_id").collect() == []
     assert stored(table) == {1: MONDAY, 2: MONDAY}
     assert before < data_files(table.path)
 
