@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from farehouse import schemas
-from farehouse.plans import corrections, gold, landing, runs
-from farehouse.plans.months import Month
+from farehouse.operators import rides
+from farehouse.plans import corrections, gold, landing, runs, silver, summaries
+from farehouse.plans.months import Month, in_folders
 from farehouse.queries import named_queries
 from farehouse.session import build_session
-from farehouse.sources.drops import read_month_folder
+from farehouse.sources.drops import read_month_folders
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import compact
-from farehouse.sources.tables import read_parquet
+from farehouse.sources.tables import read_parquet, stream_parquet
+from farehouse.streaming.jobs import STREAMS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -25,22 +28,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     if "year" in arguments:
         try:
-            arguments.period = Month.requested(arguments.year, arguments.month)
+            first = Month.requested(arguments.year, arguments.month)
+            arguments.period = first.and_following(arguments.months)
         except ValueError as error:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    spark = build_session(arguments.master)
-    if arguments.job is _query:
-        _query(spark, arguments)
-    else:
-        print(arguments.job(Lakehouse(spark, arguments.root, arguments.database), arguments))
+    logging.getLogger("farehouse").setLevel(logging.INFO)
+    lake = Lakehouse(build_session(arguments.master), arguments.root, arguments.database)
+    if (report := arguments.job(lake, arguments)) is not None:
+        print(report)
 
 
 def _land(lake: Lakehouse, arguments: Namespace) -> object:
     """Land a folder of downloaded Parquet files in bronze."""
     downloads = landing.land_folder(lake, arguments.folder)
     lake.register(lake.downloads, lake.landed_files)
-    return dict(downloads.groupBy("status").count().collect())
+    return _tally(downloads, "status")
 
 
 def _ingest(lake: Lakehouse, arguments: Namespace) -> object:
@@ -50,17 +53,28 @@ def _ingest(lake: Lakehouse, arguments: Namespace) -> object:
 
 def _run_month(lake: Lakehouse, arguments: Namespace) -> object:
     """Replace one month in silver and append silver's new dates to gold."""
-    return runs.run_month(lake, arguments.year, arguments.month, _bronze(lake, arguments))
+    with _bronze(lake, arguments) as bronze:
+        return runs.run_month(lake, arguments.year, arguments.month, bronze)
 
 
 def _refresh_month(lake: Lakehouse, arguments: Namespace) -> object:
-    """Replace a late or corrected month in silver and in gold."""
-    return runs.refresh_months(lake, [arguments.period], _bronze(lake, arguments))
+    """Replace late or corrected months in silver and in gold."""
+    with _bronze(lake, arguments) as bronze:
+        return runs.refresh_months(lake, arguments.period, bronze)
 
 
 def _silver(lake: Lakehouse, arguments: Namespace) -> object:
-    """Replace one month in silver."""
-    return runs.load_silver(lake, [arguments.period], _bronze(lake, arguments))
+    """Replace months in silver."""
+    with _bronze(lake, arguments) as bronze:
+        return runs.load_silver(lake, arguments.period, bronze)
+
+
+def _quarantine(lake: Lakehouse, arguments: Namespace) -> object:
+    """Store the records of some months that silver drops, each with its reason."""
+    with _bronze(lake, arguments) as bronze:
+        table = silver.quarantine(lake, bronze)
+    lake.register(table)
+    return _tally(table.read(), "reason")
 
 
 def _gold(lake: Lakehouse, arguments: Namespace) -> object:
@@ -75,7 +89,7 @@ def _upsert(lake: Lakehouse, arguments: Namespace) -> object:
     updates = read_parquet(lake.spark, arguments.folder, schemas.FACT_UPDATES)
     changes = corrections.apply_updates(lake, updates)
     lake.register(lake.fact_trips)
-    return dict(changes.groupBy("action").count().collect())
+    return _tally(changes, "action")
 
 
 def _repair(lake: Lakehouse, _: Namespace) -> object:
@@ -93,22 +107,52 @@ def _compact(lake: Lakehouse, _: Namespace) -> object:
     return rewritten
 
 
-def _query(spark: SparkSession, arguments: Namespace) -> None:
+def _summarize(lake: Lakehouse, _: Namespace) -> object:
+    """Bring the daily totals per zone up to date with the fact."""
+    refreshed = summaries.refresh(lake)
+    lake.register(summaries.zone_days_table(lake))
+    return sorted(refreshed)
+
+
+def _register(lake: Lakehouse, _: Namespace) -> object:
+    """Make all three layers, with their current partitions, visible to SQL."""
+    tables = [table for table in (*lake.landing_tables, *lake.layer_tables) if table.exists()]
+    lake.register(*tables)
+    return [table.name for table in tables]
+
+
+def _stream(lake: Lakehouse, arguments: Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    schema, start = STREAMS[arguments.name]
+    rows = stream_parquet(lake.spark, arguments.folder, schema)
+    start(lake, rows, arguments.every).awaitTermination()
+
+
+def _query(lake: Lakehouse, arguments: Namespace) -> None:
     """Run a named query on a lakehouse or snapshot, which it does not change."""
-    result = named_queries()[arguments.name](spark, arguments.root)
+    result = named_queries()[arguments.name](lake.spark, lake.root)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
 
 
-def _bronze(lake: Lakehouse, arguments: Namespace) -> DataFrame | None:
-    period = arguments.period
-    if arguments.bronze_table:
-        return lake.spark.table(arguments.bronze_table)
-    if arguments.bronze_folders:
-        return read_month_folder(lake.spark, arguments.bronze_folders, period.year, period.month)
-    return None
+def _tally(rows: DataFrame, column: str) -> dict[str, int]:
+    return dict(sorted(rows.groupBy(column).count().collect()))
+
+
+@contextmanager
+def _bronze(lake: Lakehouse, arguments: Namespace) -> Iterator[DataFrame]:
+    with ExitStack() as stack:
+        if arguments.bronze_table:
+            wanted = in_folders(arguments.period, *schemas.BRONZE_FOLDER.names)
+            bronze = lake.spark.table(arguments.bronze_table).where(wanted)
+        elif arguments.bronze_folders:
+            months = [(each.year, each.month) for each in arguments.period]
+            bronze = read_month_folders(lake.spark, arguments.bronze_folders, months)
+        else:
+            bronze = stack.enter_context(landing.landed_trips(lake, arguments.period))
+        yield rides.settle(bronze) if arguments.settle else bronze
 
 
 def _parser() -> ArgumentParser:
@@ -123,21 +167,35 @@ def _parser() -> ArgumentParser:
         options.set_defaults(job=job)
         return options
 
-    for name, job in (("land", _land), ("ingest", _ingest), ("upsert", _upsert)):
-        command(name, job).add_argument("folder")
-
-    monthly = (("silver", _silver), ("run-month", _run_month), ("refresh-month", _refresh_month))
-    for name, job in monthly:
+    def monthly_command(name: str, job: Callable) -> ArgumentParser:
         options = command(name, job)
         options.add_argument("--year", help="four digits")
         options.add_argument("--month", help="01 to 12")
+        options.add_argument("--settle", action="store_true", help="net out resends and refunds")
         source = options.add_mutually_exclusive_group()
         source.add_argument("--bronze-table", help="read this catalog table, not the landed files")
         source.add_argument("--bronze-folders", help="read Parquet from YYYY/MM/ under this folder")
+        return options
+
+    for name, job in (("land", _land), ("ingest", _ingest), ("upsert", _upsert)):
+        command(name, job).add_argument("folder")
+
+    monthly_command("run-month", _run_month).set_defaults(months=1)
+    spans = (("silver", _silver), ("refresh-month", _refresh_month), ("quarantine", _quarantine))
+    for name, job in spans:
+        options = monthly_command(name, job)
+        options.add_argument("--months", type=int, default=1, help="how many, from that month on")
 
     command("gold", _gold).add_argument("--gapless-ids", action="store_true")
     command("repair", _repair)
     command("compact", _compact)
+    command("summarize", _summarize)
+    command("register", _register)
+
+    options = command("stream", _stream)
+    options.add_argument("name", choices=STREAMS)
+    options.add_argument("folder")
+    options.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
 
     options = command("query", _query)
     options.add_argument("name", choices=sorted(named_queries()), metavar="NAME")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.codes import is_cancellation
+from farehouse.operators.joins import Lookup
 
 
 @dataclass(frozen=True)
@@ -53,32 +54,47 @@ DIMENSIONS = (DATE, TIME, RATE_CODE, PAYMENT_TYPE)
 ROUTE = ["pickup_location_id", "dropoff_location_id"]
 
 
-def member_combinations(trips: DataFrame, wanted: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """The members that silver trips have in several dimensions, found in one pass over them."""
-    return trips.select(*(dimension.member for dimension in wanted)).distinct()
-
-
-def member_ids(dimension: Dimension, stored: DataFrame, trips: DataFrame) -> DataFrame:
-    """One row per stored or new member with the id that new facts use, and `is_new`.
+def member_ids(stored: Mapping[Dimension, DataFrame], trips: DataFrame) -> dict[Dimension, Lookup]:
+    """For each dimension: its `stored` members and those of `trips`, with an id and `is_new`.
 
     A member stored under several ids uses the smallest. New members are numbered in their own
     order after the largest stored id, so the outcome does not depend on how the input is split.
-    They are numbered in one task, since the calendar and the code lists bound their number.
+    The trips are read once for all dimensions. Only the members, which the calendar and the code
+    lists bound, meet in one task. The measure `extended` lists the tables that gain any.
     """
-    member, surrogate = dimension.member, dimension.id
+    columns = [dimension.member for dimension in stored]
+    tables = F.explode(F.lit([dimension.table for dimension in stored]))
     members = (
-        stored.select(member, surrogate)
-        .unionByName(trips.select(member), allowMissingColumns=True)
-        .where(F.col(member).isNotNull())
-        .groupBy(member)
-        .agg(F.min(surrogate).alias("smallest"), F.max(surrogate).alias("largest"))
-        .withColumn("is_new", F.col("smallest").isNull())
-        .coalesce(1)
+        trips.select(*columns)
+        .distinct()
+        .withColumn("table", tables)
+        .withColumns({each.member: F.when(_is_of(each), F.col(each.member)) for each in stored})
     )
-    stored_then_new = Window.orderBy("is_new", member)
+    for dimension, rows in stored.items():
+        rows = rows.select(dimension.member, F.col(dimension.id).alias("id"))
+        rows = rows.withColumn("table", F.lit(dimension.table))
+        members = members.unionByName(rows, allowMissingColumns=True)
+
+    stored_then_new = Window.partitionBy("table").orderBy("is_new", *columns)
     last_id = F.coalesce(F.max("largest").over(stored_then_new), F.lit(0))
     new_id = last_id + F.count_if("is_new").over(stored_then_new)
-    return members.select(member, F.coalesce("smallest", new_id).alias(surrogate), "is_new")
+    numbered = Lookup(
+        members.dropna("all", subset=columns)
+        .groupBy("table", *columns)
+        .agg(F.min("id").alias("smallest"), F.max("id").alias("largest"))
+        .withColumn("is_new", F.col("smallest").isNull())
+        .withColumn("id", F.coalesce("smallest", new_id)),
+        ["table", *columns],
+        extended=F.collect_set(F.when(F.col("is_new"), F.col("table"))),
+    )
+    return {
+        each: numbered.part(_is_of(each), each.member, F.col("id").alias(each.id), F.col("is_new"))
+        for each in stored
+    }
+
+
+def _is_of(dimension: Dimension) -> Column:
+    return F.col("table") == dimension.table
 
 
 def with_attributes(dimension: Dimension, members: DataFrame) -> DataFrame:
@@ -90,11 +106,20 @@ def with_attributes(dimension: Dimension, members: DataFrame) -> DataFrame:
     return members.withColumns(attributes)
 
 
-def merge_members(dimension: Dimension, stored: DataFrame, trips: DataFrame) -> DataFrame:
-    """The dimension after a load of `trips`: its distinct stored rows and one per new member."""
-    kept = with_attributes(dimension, stored).select(*dimension.columns).distinct()
-    added = with_attributes(dimension, member_ids(dimension, stored, trips).where("is_new"))
-    return kept.unionByName(added.select(*dimension.columns))
+def new_rows(dimension: Dimension, ids: Lookup) -> DataFrame:
+    """The rows that the table of `dimension` gains by its `member_ids`."""
+    return with_attributes(dimension, ids.rows.where("is_new")).select(*dimension.columns)
+
+
+def merge_members(
+    stored: Mapping[Dimension, DataFrame], trips: DataFrame
+) -> dict[Dimension, DataFrame]:
+    """Each dimension after a load of `trips`: its distinct stored rows and one per new member."""
+    merged = {}
+    for dimension, ids in member_ids(stored, trips).items():
+        kept = with_attributes(dimension, stored[dimension]).select(*dimension.columns).distinct()
+        merged[dimension] = kept.unionByName(new_rows(dimension, ids))
+    return merged
 
 
 def _zone_visits(trips: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from farehouse import schemas
 from farehouse.operators.dimensions import DIMENSIONS, PAYMENT_TYPE, RATE_CODE, TIME, Dimension
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import checkpoint
-from farehouse.operators.multisets import possible_repeats
+from farehouse.operators.multisets import split_repeats
 from farehouse.operators.star import Star
 
 DIMENSION_IDS = [dimension.id for dimension in DIMENSIONS]
@@ -63,13 +63,10 @@ def duplicate_trips(star: Star) -> DataFrame:
     for the same members.
     """
     labelled = (TIME, RATE_CODE, PAYMENT_TYPE)
-    identity = [name for name in FACT_VALUES if name not in DIMENSION_IDS]
-    identity += [dimension.member for dimension in labelled]
-    suspects = checkpoint(
-        possible_repeats(star.label(star.fact, *labelled), identity).select(
-            "trip_id", F.struct(*identity).alias("trip")
-        )
-    )
+    measures = [name for name in FACT_VALUES if name not in DIMENSION_IDS]
+    _, alike = split_repeats(star.fact, measures)
+    identity = F.struct(*measures, *(dimension.member for dimension in labelled))
+    suspects = checkpoint(star.label(alike, *labelled).select("trip_id", identity.alias("trip")))
     firsts = suspects.groupBy("trip").agg(F.min("trip_id").alias("kept_trip_id"))
     return (
         Lookup(firsts, ["trip"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,12 @@ class Lookup:
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.fits_in_memory = (self.measures["size"] or 0) <= int(limit)
 
+    def part(self, condition: Column, key: str, *columns: Column) -> Lookup:
+        """Some of the rows and columns as a lookup by `key`, which needs no measuring again."""
+        part = copy.copy(self)
+        part.rows, part.keys = self.rows.where(condition).select(key, *columns), [key]
+        return part
+
     def join(
         self, large: DataFrame, how: str = "left", columns: Sequence[str] | None = None
     ) -> DataFrame:

@@ -12,15 +12,19 @@ from farehouse.operators.joins import Lookup
 COPIES_PER_CHUNK = 10_000
 
 
-def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All rows that share `columns` with another row, and by chance a very few that do not.
+def split_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are alone with their `columns`, and the others along with, by chance, a very few.
 
-    Only an eight-byte fingerprint per row is shuffled to find them, so the exact comparison that
-    follows has just these rows to look at.
+    Only an eight-byte fingerprint per row is shuffled to part them, so the exact comparison that
+    follows has just the second kind to look at.
     """
     marked = rows.withColumn("_fingerprint", F.xxhash64(*columns))
-    repeated = marked.groupBy("_fingerprint").count().where(F.col("count") > 1).drop("count")
-    return Lookup(repeated, ["_fingerprint"]).join(marked, "left_semi").drop("_fingerprint")
+    counts = marked.groupBy("_fingerprint").count()
+    repeated = Lookup(counts.where(F.col("count") > 1).drop("count"), ["_fingerprint"])
+    return (
+        repeated.join(marked, "left_anti").drop("_fingerprint"),
+        repeated.join(marked, "left_semi").drop("_fingerprint"),
+    )
 
 
 def count_sides(left: DataFrame, right: DataFrame) -> DataFrame:

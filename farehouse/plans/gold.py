@@ -20,7 +20,7 @@ from farehouse.operators.dimensions import DIMENSIONS, Dimension
 from farehouse.operators.facts import FACT_VALUES, TRIP_ORDER, newer_than, with_dimension_ids
 from farehouse.operators.joins import Lookup
 from farehouse.operators.keys import largest_id, with_gapless_ids, with_unique_ids
-from farehouse.operators.lineage import checkpoint, measured_checkpoint, observe
+from farehouse.operators.lineage import measured_checkpoint, observe
 from farehouse.operators.multisets import without
 from farehouse.operators.star import Star
 from farehouse.plans.months import Month
@@ -109,15 +109,20 @@ def import_star(lake: Lakehouse, star: Star) -> None:
 
 
 def stored_mark(lake: Lakehouse) -> Mark:
-    """Where the next load starts. Ids of trips that were removed since count as used."""
-    table, last_date, used_ids = lake.fact_trips, None, []
-    table.recover()
-    if table.exists():
-        last_date, stored_id = table.largest_values("trip_id")
-        used_ids.append(stored_id or 0)
-    if reserved := table.journal("used_ids").last():
-        used_ids.append(reserved.details["last_trip_id"])
-    return Mark(last_date, max(used_ids, default=0))
+    """Where the next load starts. Ids of trips that were removed since count as used.
+
+    Only ids above those that earlier runs have noted are looked for, so the files' statistics rule
+    out all but the latest loads. Dates are folder names and need no column to be read.
+    """
+    table = lake.fact_trips
+    fact = table.read_for_update()
+    entries = filter(None, (table.journal(job).last() for job in ("loads", "used_ids")))
+    noted = max((entry.details["last_trip_id"] for entry in entries), default=0)
+    if not table.exists():
+        return Mark(None, noted)
+    later_ids = fact.where(F.col("trip_id") > noted).select("trip_id")
+    found = Mark.of(fact.select("pickup_date").unionByName(later_ids, allowMissingColumns=True))
+    return Mark(found.last_date, max(found.last_trip_id, noted))
 
 
 def reserve_trip_ids(lake: Lakehouse, last_trip_id: int) -> None:
@@ -165,27 +170,22 @@ def append_trips(
 
 def extend_dimensions(lake: Lakehouse, trips: DataFrame) -> dict[Dimension, Lookup]:
     """Store the members and airport flags that `trips` bring, and return every member's id."""
-
-    def extend_members() -> list[Lookup]:
-        members = checkpoint(dimensions.member_combinations(trips))
-        jobs = (partial(_extend, lake, dimension, members) for dimension in DIMENSIONS)
-        return run_together(lake.spark, *jobs)
-
-    ids, _ = run_together(lake.spark, extend_members, partial(_extend_zones, lake, trips))
-    return dict(zip(DIMENSIONS, ids, strict=True))
+    jobs = (partial(extend, lake, trips) for extend in (_extend_members, _extend_zones))
+    ids, _ = run_together(lake.spark, *jobs)
+    return ids
 
 
-def _extend(lake: Lakehouse, dimension: Dimension, members: DataFrame) -> Lookup:
-    """The table and the fact take their ids from one stored result, so they cannot disagree."""
-    table = lake.dimensions[dimension.table]
-    ids = Lookup(
-        dimensions.member_ids(dimension, table.read_for_update(), members),
-        [dimension.member],
-        added=F.count_if("is_new"),
-    )
-    if ids.measures["added"]:
-        added = dimensions.with_attributes(dimension, ids.rows.where("is_new"))
-        table.append(added, clustered=True)
+def _extend_members(lake: Lakehouse, trips: DataFrame) -> dict[Dimension, Lookup]:
+    """The tables and the fact take their ids from one stored result, so they cannot disagree."""
+    tables = {dimension: lake.dimensions[dimension.table] for dimension in DIMENSIONS}
+    stored = {dimension: table.read_for_update() for dimension, table in tables.items()}
+    ids = dimensions.member_ids(stored, trips)
+    appends = [
+        partial(table.append, dimensions.new_rows(dimension, ids[dimension]), clustered=True)
+        for dimension, table in tables.items()
+        if table.name in ids[dimension].measures["extended"]
+    ]
+    run_together(lake.spark, *appends)
     return ids
 
 

@@ -54,7 +54,8 @@ def landed_trips(lake: Lakehouse, months: Collection[Month]) -> Iterator[DataFra
     """
     wanted = in_folders(months, "year", "month")
     folder_names = dict(zip(schemas.MONTH_FOLDER.names, cleaning.FOLDER, strict=True))
-    as_delivered = lake.landed_files.read().where(wanted).withColumnsRenamed(folder_names)
+    as_delivered = lake.landed_files.read().where(wanted).drop("file_id", "extras")
+    as_delivered = as_delivered.withColumnsRenamed(folder_names)
     if not lake.landed_records.exists():
         yield as_delivered
         return

@@ -38,6 +38,13 @@ class Month:
             DEFAULT_YEAR if year is None else year, DEFAULT_MONTH if month is None else month
         )
 
+    def and_following(self, count: int) -> list[Month]:
+        """`count` consecutive months, of which this is the first."""
+        if count < 1:
+            raise ValueError(f"expected at least one month, got {count}")
+        first = int(self.year) * 12 + int(self.month) - 1
+        return [Month(f"{at // 12:04}", f"{at % 12 + 1:02}") for at in range(first, first + count)]
+
     @property
     def partition(self) -> str:
         """The month's partition in a table stored by year and month."""

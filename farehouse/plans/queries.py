@@ -15,13 +15,13 @@ from farehouse import schemas
 from farehouse.functions import measures
 from farehouse.functions.clock import folder_month_start
 from farehouse.functions.money import total
-from farehouse.operators import cleaning, deliveries, dimensions, facts
+from farehouse.operators import cleaning, deliveries, dimensions, facts, rides
 from farehouse.operators.dimensions import DATE, PAYMENT_TYPE, RATE_CODE, ROUTE, TIME, Dimension
 from farehouse.operators.joins import Lookup
 from farehouse.operators.keys import with_gapless_ids
 from farehouse.operators.lineage import checkpoint
 from farehouse.operators.star import Star
-from farehouse.plans import corrections, drills, gold, landing, runs, silver
+from farehouse.plans import corrections, drills, gold, landing, runs, silver, summaries
 from farehouse.plans.months import VALID, Month, classify_requests
 from farehouse.quality.silver import silver_inventory
 from farehouse.quality.star import load_audit
@@ -107,6 +107,13 @@ def misfiled_trips_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_inventory(lake.silver_trips.read())
 
 
+def settled_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver without resent copies and refunded charges; what each month then holds."""
+    lake = Lakehouse.scratch(spark)
+    silver.load_months(lake, rides.settle(read_table(spark, data_dir, "bronze_trips")))
+    return silver_inventory(lake.silver_trips.read())
+
+
 def gold_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a star from silver alone; every fact row with what its ids lead to."""
     lake = Lakehouse.scratch(spark)
@@ -176,17 +183,12 @@ def gold_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension after merging silver's dates into it, with `is_new`."""
-    trips = read_table(spark, data_dir, "silver_trips")
-    return _merge_dimension(Lakehouse.scratch(spark), data_dir, trips, DATE)
+    return _merge_dimensions(spark, data_dir, DATE)[DATE]
 
 
 def dim_lookup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour, rate code and payment dimensions after merging silver into them, as one list."""
-    lookups = (TIME, RATE_CODE, PAYMENT_TYPE)
-    trips = read_table(spark, data_dir, "silver_trips")
-    members = checkpoint(dimensions.member_combinations(trips, lookups))
-    merge = partial(_merge_dimension, Lakehouse.scratch(spark), data_dir, members)
-    merged = run_together(spark, *(partial(merge, dimension) for dimension in lookups))
+    merged = _merge_dimensions(spark, data_dir, TIME, RATE_CODE, PAYMENT_TYPE)
     listed = [
         rows.select(
             F.lit(dimension.table).alias("table_name"),
@@ -195,7 +197,7 @@ def dim_lookup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
             *dimension.attributes,
             "is_new",
         )
-        for dimension, rows in zip(lookups, merged, strict=True)
+        for dimension, rows in merged.items()
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listed).select(
         "table_name", "member", "member_id", "is_cancellation", "is_new"
@@ -229,6 +231,16 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.join(lake.fact_trips.read()).fillna({"action": "kept"})
 
 
+def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up the fact, upsert the waiting updates and refresh; the totals per date and zone."""
+    lake = Lakehouse.scratch(spark)
+    lake.fact_trips.replace(read_optional_table(spark, data_dir, "fact_trips"))
+    summaries.refresh(lake)
+    corrections.apply_updates(lake, read_table(spark, data_dir, "fact_updates"))
+    table, refreshed = summaries.zone_days_table(lake), summaries.refresh(lake)
+    return table.read().withColumn("refreshed", table.within(refreshed)).drop("pickup_month")
+
+
 def star_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every dimension member one id; each trip's new ids and how many of them changed."""
     lake, broken = Lakehouse.scratch(spark), read_star(spark, data_dir)
@@ -324,12 +336,19 @@ def _with_members(star: Star, fact_rows: DataFrame) -> DataFrame:
     return star.label(fact_rows, TIME, RATE_CODE, PAYMENT_TYPE).join(dates, DATE.id, "left")
 
 
-def _merge_dimension(
-    lake: Lakehouse, data_dir: str, trips: DataFrame, dimension: Dimension
-) -> DataFrame:
-    """Write the snapshot's dimension, merged with `trips`, to `lake`; its rows with `is_new`."""
-    stored = read_optional_table(lake.spark, data_dir, dimension.table)
-    table = lake.dimensions[dimension.table]
-    table.replace(dimensions.merge_members(dimension, stored, trips))
-    known = stored.select(dimension.id, F.lit(False).alias("is_new")).distinct()
-    return table.read().join(known, dimension.id, "left").fillna({"is_new": True})
+def _merge_dimensions(
+    spark: SparkSession, data_dir: str, *wanted: Dimension
+) -> dict[Dimension, DataFrame]:
+    """Write the snapshot's dimensions merged with its silver trips; their rows with `is_new`."""
+    lake = Lakehouse.scratch(spark)
+    stored = {each: read_optional_table(spark, data_dir, each.table) for each in wanted}
+    merged = dimensions.merge_members(stored, read_table(spark, data_dir, "silver_trips"))
+
+    def write(dimension: Dimension) -> DataFrame:
+        table = lake.dimensions[dimension.table]
+        table.replace(merged[dimension])
+        known = stored[dimension].select(dimension.id, F.lit(False).alias("is_new")).distinct()
+        return table.read().join(known, dimension.id, "left").fillna({"is_new": True})
+
+    written = run_together(spark, *(partial(write, dimension) for dimension in wanted))
+    return dict(zip(wanted, written, strict=True))

@@ -266,6 +266,27 @@ WITH homed AS (
 SELECT {INVENTORY_COLUMNS} FROM kept GROUP BY pickup_month
 """
 
+SETTLED_TRIPS_LOAD = f"""
+WITH priced AS (
+    SELECT *, (
+            partition_0, partition_1, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+            PULocationID, DOLocationID
+        )::VARCHAR AS ride,
+        CASE WHEN abs(total_amount) < 1e9 THEN round(total_amount * 100) END AS cents
+    FROM bronze_trips
+), settled AS (
+    SELECT * FROM priced p
+    ANTI JOIN (FROM priced WHERE cents < 0) r ON r.ride = p.ride AND -r.cents = abs(p.cents)
+    QUALIFY row_number() OVER (
+        PARTITION BY ride ORDER BY cents DESC, passenger_count DESC, trip_distance DESC,
+            RatecodeID DESC, store_and_fwd_flag DESC, payment_type DESC, fare_amount DESC,
+            extra DESC, mta_tax DESC, tip_amount DESC, tolls_amount DESC,
+            improvement_surcharge DESC, total_amount DESC
+    ) = 1
+), {JUDGED_BRONZE_CTE.replace("FROM bronze_trips", "FROM settled")}
+SELECT {INVENTORY_COLUMNS} FROM kept GROUP BY pickup_month
+"""
+
 # The two gold loads are stated without their surrogate ids, whose values are free.
 FIRST_LOAD_WITHOUT_IDS = f"""
 WITH {AIRPORT_FLAGS_CTE}
@@ -364,6 +385,19 @@ SELECT * EXCLUDE (update_id, revised_at),
 FROM winners
 """
 
+DAILY_SUMMARY_REFRESH = f"""
+WITH upserted AS ({FACT_UPSERT}),
+touched AS (
+    SELECT pickup_date FROM upserted WHERE action <> 'kept'
+    UNION SELECT pickup_date FROM fact_trips SEMI JOIN fact_updates USING (trip_id)
+)
+SELECT pickup_date, pickup_location_id, count(*) AS trips,
+    sum(passenger_count)::BIGINT AS passengers, sum(trip_distance) AS distance,
+    sum(total_amount) AS revenue, sum(tip_amount) AS tips,
+    last_day(pickup_date) IN (SELECT last_day(pickup_date) FROM touched) AS refreshed
+FROM upserted GROUP BY pickup_date, pickup_location_id
+"""
+
 STAR_KEY_REPAIR = """
 WITH dates AS (
     SELECT DISTINCT date_id AS id, min(date_id) OVER (PARTITION BY pickup_date) AS kept

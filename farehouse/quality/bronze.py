@@ -10,15 +10,11 @@ from farehouse.functions.casts import finite
 from farehouse.functions.clock import folder_month_start, month_start
 from farehouse.functions.money import total, usable_cents
 from farehouse.operators.cleaning import FOLDER, rename_columns
-from farehouse.operators.dimensions import ROUTE
 from farehouse.operators.groups import share_within
-from farehouse.operators.multisets import possible_repeats
+from farehouse.operators.multisets import split_repeats
+from farehouse.operators.rides import RIDE, TIMES_AND_ZONES
 from farehouse.plans.months import VALID, classify_requests
 
-# Records that agree in these columns and in their meter supplier describe the same ride.
-TIMES_AND_ZONES = ["pickup_datetime", "dropoff_datetime", *ROUTE]
-RIDE = ["vendor_id", *TIMES_AND_ZONES]
-
 # The amounts that a total is meant to be the sum of.
 CHARGES = [
     name for name in (*schemas.AMOUNTS.names, "cbd_congestion_fee") if name != "total_amount"
@@ -96,9 +92,9 @@ def resent_trips(bronze: DataFrame) -> DataFrame:
     records = rename_columns(bronze).dropna(subset=TIMES_AND_ZONES)
     details = [name for name in records.columns if name not in (*RIDE, *FOLDER)]
     amount = finite(F.col("total_amount"))
+    _, repeated = split_repeats(records, RIDE)
     return (
-        possible_repeats(records, RIDE)
-        .groupBy(*RIDE)
+        repeated.groupBy(*RIDE)
         .agg(
             F.count("*").alias("records"),
             F.count_distinct(F.struct(*details)).alias("versions"),

@@ -8,7 +8,48 @@ from pyspark.sql import functions as F
 from farehouse import schemas
 from farehouse.functions.casts import parse
 from farehouse.functions.names import canonical_name, canonical_name_of
-from farehouse.operators.deliveries import cells_by_type, with_ordered_cells
+from farehouse.operators import cleaning
+from farehouse.operators.deliveries import (
+    LANDED,
+    cells_by_type,
+    classify_downloads,
+    typed_records,
+    with_ordered_cells,
+)
+from farehouse.operators.groups import share_within
+from farehouse.operators.joins import Lookup
+from farehouse.operators.lineage import checkpoint, columnar_checkpoint
+
+
+def missing_files(files: DataFrame) -> DataFrame:
+    """The monthly files of which every download failed, with what is needed to try again."""
+    last = F.max(F.struct("fetched_at", "file_id", "http_status", "url"))
+    return (
+        classify_downloads(files)
+        .where(F.col("year").isNotNull())
+        .groupBy("file_name", "year", "month")
+        .agg(
+            F.count("*").alias("attempts"),
+            *(last[name].alias(f"last_{name}") for name in ("fetched_at", "http_status", "url")),
+            F.bool_or(F.col("status") == LANDED).alias("is_landed"),
+        )
+        .where(~F.col("is_landed"))
+        .drop("is_landed")
+    )
+
+
+def file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per landed file, the records that silver has `kept` and those it drops for each reason."""
+    landed = checkpoint(classify_downloads(files).where(F.col("status") == LANDED))
+    folders = landed.select("file_id", "year", "month").toDF("file_id", *cleaning.FOLDER)
+    filed = Lookup(folders, ["file_id"]).join(records, "inner")
+    trips = cleaning.standardize(columnar_checkpoint(typed_records(landed, filed)), ["file_id"])
+    return (
+        cleaning.with_reasons(trips)
+        .groupBy("file_id", F.coalesce("reason", F.lit("kept")).alias("outcome"))
+        .agg(F.count("*").alias("records"))
+        .withColumn("share", share_within("records", "file_id"))
+    )
 
 
 def _named_fields(files: DataFrame) -> DataFrame:

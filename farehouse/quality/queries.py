@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.quality import bronze, deliveries, silver, star
+from farehouse.quality import bronze, deliveries, drift, silver, star
 from farehouse.sources.snapshot import read_optional_table, read_star, read_table, read_tables
 
 
@@ -23,6 +23,16 @@ def cast_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.cast_failures(*read_tables(spark, data_dir, "source_files", "source_rows"))
 
 
+def download_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly files that never arrived, with their attempts and the last address tried."""
+    return deliveries.missing_files(read_table(spark, data_dir, "source_files"))
+
+
+def landed_file_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each landed file reach silver, and why the others do not."""
+    return deliveries.file_outcomes(*read_tables(spark, data_dir, "source_files", "source_rows"))
+
+
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run request is valid, and how many bronze rows it would read."""
     return bronze.request_preview(*read_tables(spark, data_dir, "run_requests", "bronze_trips"))
@@ -38,6 +48,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.column_profile(read_table(spark, data_dir, "bronze_trips"))
 
 
+def bronze_month_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column's distribution moved from one bronze month to the next."""
+    return drift.month_drift(read_table(spark, data_dir, "bronze_trips"))
+
+
 def bronze_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides that meters reported more than once."""
     return bronze.resent_trips(read_table(spark, data_dir, "bronze_trips"))
@@ -68,6 +83,11 @@ def silver_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.reject_counts(read_table(spark, data_dir, "bronze_trips"))
 
 
+def silver_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bronze folder's revenue, split into what silver keeps and what each check drops."""
+    return silver.revenue_bridge(read_table(spark, data_dir, "bronze_trips"))
+
+
 def zone_fare_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare bound that the silver job applies to each zone and month."""
     return silver.fare_bounds(read_table(spark, data_dir, "bronze_trips"))
@@ -109,6 +129,11 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.integrity(read_star(spark, data_dir))
 
 
+def fact_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that the waiting updates would change, per month and column."""
+    return star.update_impact(*read_tables(spark, data_dir, "fact_trips", "fact_updates"))
+
+
 def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five trips with the lowest ids, with their labels."""
     return star.preview(read_star(spark, data_dir))

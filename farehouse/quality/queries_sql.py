@@ -1,12 +1,17 @@
 """What the checks and audits return, stated independently in DuckDB SQL for the tests."""
 
+from farehouse import schemas
 from farehouse.plans.queries_sql import (
     CELLS_CTE,
+    DOWNLOADS_CTE,
     FIELDS_CTE,
     INVENTORY_COLUMNS,
     JUDGED_BRONZE_CTE,
     LABELLED_FACT_CTE,
     REQUESTS_CTE,
+    RULES_CTE,
+    TYPED_RECORDS_CTE,
+    WINNING_UPDATES_CTE,
 )
 
 COLUMN_NAME_NORMALIZATION = f"""
@@ -321,3 +326,88 @@ SELECT (row_number() OVER (ORDER BY trip_id))::INT AS position, trip_id, pickup_
     pickup_location_id, dropoff_location_id, rate_code, payment_type, total_amount
 FROM labelled QUALIFY position <= 5
 """
+
+DOWNLOAD_RETRY_LIST = f"""
+WITH {DOWNLOADS_CTE}
+SELECT file_name, year, month, count(*) OVER (PARTITION BY file_name) AS attempts,
+    fetched_at AS last_fetched_at, http_status AS last_http_status, url AS last_url
+FROM downloads JOIN source_files USING (file_id)
+WHERE status = 'download_failed'
+    AND file_name NOT IN (SELECT file_name FROM downloads WHERE status = 'landed')
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY fetched_at DESC, file_id DESC) = 1
+"""
+
+_OUTCOME = """CASE WHEN NOT time_ordered THEN 'time_order' WHEN NOT complete THEN 'missing_key'
+    WHEN NOT in_month THEN 'wrong_month' ELSE coalesce(broken[1], 'kept') END AS outcome"""
+
+LANDED_FILE_YIELD = f"""
+WITH {DOWNLOADS_CTE}, {TYPED_RECORDS_CTE},
+typed AS (
+    SELECT year AS partition_0, month AS partition_1, typed_records.*
+    FROM typed_records JOIN downloads USING (file_id) WHERE status = 'landed'
+), {RULES_CTE}
+SELECT file_id, {_OUTCOME}, count(*) AS records,
+    count(*) / sum(count(*)) OVER (PARTITION BY file_id) AS share
+FROM judged GROUP BY file_id, outcome
+"""
+
+SILVER_REVENUE_BRIDGE = f"""
+WITH {JUDGED_BRONZE_CTE}
+SELECT partition_0, partition_1, {_OUTCOME}, count(*) AS records,
+    coalesce(sum(round(total_amount * 100)) FILTER (abs(total_amount) < 1e9), 0)::BIGINT AS cents
+FROM judged GROUP BY ALL
+"""
+
+_BAND = "list_max([edge FOR edge IN [0, 1, 2, 5, 10, 20, 50, 100] IF edge <= {}])"
+_DRIFTING_VALUES = " UNION ALL ".join(
+    f"SELECT date_trunc('month', pickup_datetime)::DATE, '{name}', {value} "
+    "FROM staged WHERE in_month"
+    for name, value in {
+        "trip_distance": _BAND.format("trip_distance"),
+        "trip_duration_minutes": _BAND.format("minutes"),
+        "fare_amount": _BAND.format("fare_amount"),
+        "passenger_count": "passenger_count",
+        "rate_code": "TRY_CAST(trunc(rate_code) AS BIGINT)",
+        "payment_type": "TRY_CAST(payment_type AS INT)",
+        "pickup_hour": "hour(pickup_datetime)",
+        "pickup_location_id": "pickup_location_id",
+    }.items()
+)
+
+BRONZE_MONTH_DRIFT = f"""
+WITH {JUDGED_BRONZE_CTE},
+observed(pickup_month, column_name, value) AS ({_DRIFTING_VALUES}),
+counts AS (SELECT *, count(*) AS n FROM observed GROUP BY ALL),
+sizes AS (SELECT pickup_month, column_name, count(*) AS size FROM observed GROUP BY ALL),
+changes AS (
+    SELECT a.pickup_month, a.column_name, a.size AS trips, b.size AS trips_before, c.value,
+        sum(if(c.pickup_month = a.pickup_month, n, 0)) / a.size
+            - sum(if(c.pickup_month = b.pickup_month, n, 0)) / b.size AS change
+    FROM sizes a
+    JOIN sizes b ON b.column_name = a.column_name
+        AND b.pickup_month = a.pickup_month - INTERVAL 1 MONTH
+    JOIN counts c ON c.column_name = a.column_name
+        AND c.pickup_month IN (a.pickup_month, b.pickup_month)
+    GROUP BY a.pickup_month, a.column_name, a.size, b.size, c.value
+)
+SELECT pickup_month, column_name, trips, trips_before,
+    sum(abs(change)) OVER (PARTITION BY pickup_month, column_name) / 2 AS shifted_share,
+    value AS top_value, change AS top_change
+FROM changes
+QUALIFY row_number() OVER (
+    PARTITION BY pickup_month, column_name ORDER BY abs(change) DESC, value DESC
+) = 1
+"""
+
+_NET_CHANGE = "sum(coalesce(w.{0}, 0) - coalesce(f.{0}, 0))"
+
+FACT_UPDATE_IMPACT = f"WITH {WINNING_UPDATES_CTE} " + " UNION ALL ".join(
+    f"""
+    SELECT date_trunc('month', f.pickup_date)::DATE AS pickup_month, '{name}' AS column_name,
+        count(*) AS trips, count(*) - count(w.{name}) AS erased,
+        {_NET_CHANGE.format(name) if name in schemas.AMOUNTS.names else "NULL"} AS net_change
+    FROM fact_trips f JOIN winners w USING (trip_id)
+    WHERE f.{name} IS DISTINCT FROM w.{name} GROUP BY pickup_month
+    """
+    for name in schemas.FACT_TRIPS.names[1:]
+)

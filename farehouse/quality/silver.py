@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.checks import fails
 from farehouse.functions.clock import folder_month_start, month_start
+from farehouse.functions.money import total, usable_cents
 from farehouse.operators import cleaning
 from farehouse.operators.cleaning import FOLDER, STAGES, ZONE_MONTH
 from farehouse.operators.dimensions import ROUTE
@@ -54,6 +55,18 @@ def reject_counts(bronze: DataFrame) -> DataFrame:
     return tallies.select(*FOLDER, F.inline("tallies"))
 
 
+def revenue_bridge(bronze: DataFrame) -> DataFrame:
+    """Per folder, the records and cents that silver has `kept` and that it drops for each reason.
+
+    A folder's rows add up to all its usable totals, so finance can tie silver back to the meters.
+    """
+    return (
+        cleaning.with_reasons(cleaning.standardize(bronze))
+        .groupBy(*FOLDER, F.coalesce("reason", F.lit("kept")).alias("outcome"))
+        .agg(F.count("*").alias("records"), total(usable_cents("total_amount")).alias("cents"))
+    )
+
+
 def fare_bounds(bronze: DataFrame) -> DataFrame:
     """Each zone's monthly fare statistics and bound, with the number of fares above it."""
     trips = cleaning.standardize(bronze)

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.checks import passes_all
+from farehouse.functions.measures import pickup_month, revenue, trips
 from farehouse.functions.money import total
 from farehouse.operators.dimensions import DIMENSIONS, PAYMENT_TYPE, RATE_CODE, ROUTE, TIME
+from farehouse.operators.facts import FACT_VALUES, latest_versions
 from farehouse.operators.groups import overall
+from farehouse.operators.joins import Lookup
 from farehouse.operators.keys import largest_id
 from farehouse.operators.multisets import count_sides
 from farehouse.operators.star import Star
@@ -165,13 +168,39 @@ def load_audit(star: Star, after_trip_id: int) -> DataFrame:
     fresh = F.col("trip_id") > after_trip_id
     linked = passes_all(F.col(dimension.table) for dimension in DIMENSIONS)
     return fact.groupBy("pickup_date").agg(
-        F.count("*").alias("trips"),
-        F.sum("total_amount").alias("revenue"),
+        trips(),
+        revenue(),
         F.count_distinct(F.when(fresh, F.col("trip_id"))).alias("fresh_ids"),
         F.count_if(fresh & linked).alias("linked"),
     )
 
 
+def update_impact(fact: DataFrame, updates: DataFrame) -> DataFrame:
+    """What upserting `updates` would do to stored trips, for review before anything is written.
+
+    One row per month and column that would change: the `trips`, those whose value would be `erased`
+    to null, and for an amount its `net_change`.
+    """
+    newest = latest_versions(updates).select("trip_id", *FACT_VALUES)
+    newest = newest.withColumnsRenamed({name: f"new_{name}" for name in FACT_VALUES})
+
+    def change(name: str) -> str:
+        net = f"nvl(new_{name}, 0) - nvl({name}, 0)" if name in schemas.AMOUNTS.names else "NULL"
+        return (
+            f"struct('{name}' AS column_name, {name} <=> new_{name} AS same, "
+            f"new_{name} IS NULL AS erased, double({net}) AS net)"
+        )
+
+    return (
+        Lookup(newest, ["trip_id"], salts=1)
+        .join(fact, "inner")
+        .select(pickup_month(), F.inline(F.array(*(F.expr(change(name)) for name in FACT_VALUES))))
+        .where(~F.col("same"))
+        .groupBy("pickup_month", "column_name")
+        .agg(trips(), F.count_if("erased").alias("erased"), F.sum("net").alias("net_change"))
+    )
+
+
 def preview(star: Star, rows: int = 5) -> DataFrame:
     """The trips with the lowest ids and their labels: the same few rows on every look."""
     first = star.fact.orderBy("trip_id").limit(rows)

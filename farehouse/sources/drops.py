@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -35,21 +36,26 @@ _LISTING = StructType([field for field in schemas.SOURCE_FILES if field.name !=
 _RECORDS = schemas.schema(schemas.METER_RECORD, schemas.EXTRAS, url=schemas.STRING)
 
 
-def read_month_folder(spark: SparkSession, root: str, year: str, month: str) -> DataFrame:
-    """One month of an existing archive with plain `<root>/YYYY/MM/` folders, as bronze rows."""
-    folder = DropFolder(spark, f"{root}/{year}/{month}")
-    if folder.unreadable:
-        raise ValueError(f"cannot read {', '.join(folder.unreadable)}")
-    records = folder.records().select(*schemas.METER_RECORD.names)
-    return records.withColumns({"partition_0": F.lit(year), "partition_1": F.lit(month)})
+def read_month_folders(
+    spark: SparkSession, root: str, months: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Some years and months of an archive with plain `<root>/YYYY/MM/` folders, as bronze rows."""
+    archive = DropFolder(spark, *(f"{root}/{year}/{month}" for year, month in months))
+    if archive.unreadable:
+        raise ValueError(f"cannot read {', '.join(archive.unreadable)}")
+    year, month = (F.split_part("url", F.lit("/"), F.lit(at)) for at in (-3, -2))
+    records = archive.records().withColumns({"partition_0": year, "partition_1": month})
+    return records.select(*schemas.BRONZE_TRIPS.names)
 
 
 class DropFolder:
-    """The deliveries that `folder` holds now. Only their names and footers are read up front."""
+    """The deliveries that `folders` hold now. Only their names and footers are read up front."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, *folders: str):
         self.spark = spark
-        self._modified = files.list_entries(spark, folder)
+        self._modified = {}
+        for folder in folders:
+            self._modified |= files.list_entries(spark, folder)
         layouts = run_together(spark, *(partial(self._layout, path) for path in self._modified))
         self._layouts = dict(zip(self._modified, layouts, strict=True))
 

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path`, which must exist, is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make sure that a folder exists and return its full address."""
     system, location = _locate(spark, path)

@@ -87,17 +87,9 @@ def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) ->
 
 def compact(table: ParquetTable, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
     """Rewrite the partitions that appends have left with several small files, and return them."""
-    stored = table.read_for_update()
-    if not table.exists():
-        return set()
-    crowded = table.partitions_of(
-        stored.where(F.col("_metadata.file_size") < small_bytes)
-        .select(*table.partition_by, "_metadata.file_name")
-        .distinct()
-        .groupBy(*table.partition_by)
-        .count()
-        .where(F.col("count") > 1)
-    )
+    table.recover()
+    small_files = table.files().where(F.col("length") < small_bytes).groupBy(*table.partition_by)
+    crowded = table.partitions_of(small_files.count().where(F.col("count") > 1))
     if crowded:
-        table.rewrite(stored.where(table.within(crowded)))
+        table.rewrite(table.read().where(table.within(crowded)))
     return crowded

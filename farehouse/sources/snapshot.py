@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse import schemas
 from farehouse.operators.star import Star
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.sources.tables import read_or_empty, read_parquet
+from farehouse.sources.tables import read_or_empty, read_parquet, stream_parquet
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,9 +45,7 @@ def read_star(spark: SparkSession, folder: str, missing_ok: bool = False) -> Sta
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table as a stream of its files."""
-    # A file stream wants a folder or a pattern; the braces make one that also fits a single file.
-    parent, _, entry = _path(spark, folder, name).rpartition("/")
-    return spark.readStream.schema(schemas.TABLES[name]).parquet(f"{parent}/{{{entry}}}")
+    return stream_parquet(spark, _path(spark, folder, name), schemas.TABLES[name])
 
 
 def _path(spark: SparkSession, folder: str, name: str) -> str:

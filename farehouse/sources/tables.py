@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
+from farehouse import schemas
 from farehouse.operators.lineage import observe
 from farehouse.session import default_setting, run_together, shared_folder
 from farehouse.sources import files
@@ -24,8 +25,13 @@ _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
-# Spark's default list without Parquet, whose newer reader alone can aggregate from footers.
-_V1_SOURCES = "avro,csv,json,kafka,orc,text"
+# The columns of Spark's binary file source, which opens a file only if its content is asked for.
+_FILE = schemas.schema(
+    path=schemas.STRING,
+    modificationTime=TimestampType(),
+    length=schemas.BIGINT,
+    content=BinaryType(),
+)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,10 +39,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """By default Spark lists a partitioned table with one task per folder."""
+    return default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read `path` with a declared schema; a column that the files lack is null."""
-    # By default Spark lists a partitioned table with one task per folder.
-    with default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+    with _few_listing_tasks(spark):
         rows = spark.read.schema(schema).parquet(path)
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
@@ -48,6 +58,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return no_rows(spark, schema)
 
 
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = 64 * 1024**3
+) -> DataFrame:
+    """The files that are or arrive in `path`, in batches of at most `batch_bytes`.
+
+    A backlog is thus worked off in steps, of which a restart repeats only the last.
+    """
+    # A file stream wants a folder or a pattern; braces make a pattern of a single file's name.
+    parent, _, entry = path.rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path if files.is_folder(spark, path) else f"{parent}/{{{entry}}}")
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once into a new folder in the shared one, for use inside the block only."""
@@ -93,17 +116,14 @@ class ParquetTable:
         self.recover()
         return self.read()
 
-    def largest_values(self, column: str) -> Row:
-        """The largest value of each partition column and of the integer `column`, if any.
-
-        They come from folder names and from the statistics in the files' footers; no row is read.
-        """
-        with (
-            default_setting(self.spark, "spark.sql.sources.useV1SourceList", _V1_SOURCES),
-            default_setting(self.spark, "spark.sql.parquet.aggregatePushdown", "true"),
-        ):
-            partitions = self.read().groupBy(*self.partition_by).agg(F.max(column).alias(column))
-            return partitions.agg(*(F.max(name).alias(name) for name in partitions.columns)).first()
+    def files(self) -> DataFrame:
+        """The `path`, `length` and partition columns of each file; none for an empty table."""
+        folders = StructType([self.schema[name] for name in self.partition_by])
+        listing = schemas.schema(_FILE, folders)
+        if self.read().isEmpty():
+            return no_rows(self.spark, listing).drop("content")
+        with _few_listing_tasks(self.spark):
+            return self.spark.read.load(self.path, "binaryFile", listing).drop("content")
 
     def partition_name(self) -> Column:
         """The name of a row's partition."""

@@ -14,6 +14,9 @@ from farehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tests import odd_tables
 from tests.building import write_snapshot
 
+# Tests run many tiny plans, for which the JVM's optimizing compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,9 +25,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.driver.memory": "4g",
-        # Tests run many tiny plans, which are compiled far longer than they run.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.extraJavaOptions": QUICK_START,
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

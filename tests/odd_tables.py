@@ -80,6 +80,8 @@ def _source_files() -> list[dict]:
         {"name": "a_２０１９-01.parquet", "fields": fields[::-1]},
         {"name": "a_2019-01.PARQUET"},
         {"name": "a_2019-01.parquet/"},
+        {"name": "lost_2019-02.parquet", "http_status": 503},
+        {"name": "lost_2019-02.parquet", "http_status": None},
     ]
     return [download(file_id, **changes) for file_id, changes in enumerate(variations, 1)]
 

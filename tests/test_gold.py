@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farehouse import Lakehouse, schemas
 from farehouse.operators.dimensions import DIMENSIONS, PAYMENT_TYPE, merge_members
 from farehouse.operators.facts import DIMENSION_IDS
-from farehouse.plans import corrections, gold, queries, queries_sql
+from farehouse.plans import corrections, gold, queries, queries_sql, summaries
 from farehouse.quality.star import integrity, reconciliation
 from farehouse.sources.snapshot import read_star
 from tests.building import (
@@ -155,7 +155,7 @@ def test_a_trip_without_a_label_is_kept_with_a_null_id(lake):
 def test_a_stored_dimension_may_lack_an_attribute(spark, lake):
     stored = frame(spark, "dim_payment_type", [{"payment_type_id": 7, "payment_type": "no_charge"}])
     trips = silver(lake, silver_trip(payment_type="voided"))
-    merged = merge_members(PAYMENT_TYPE, stored.drop("is_cancellation"), trips)
+    merged = merge_members({PAYMENT_TYPE: stored.drop("is_cancellation")}, trips)[PAYMENT_TYPE]
     assert values(merged, *PAYMENT_TYPE.columns) == [(7, "no_charge", True), (8, "voided", False)]
 
 
@@ -209,3 +209,33 @@ def test_the_id_of_a_removed_duplicate_is_not_given_again(spark, lake):
     gold.load_new_dates(lake, silver(lake, silver_trip(NOON), silver_trip(LATE)), gapless_ids=True)
     assert values(lake.fact_trips.read(), "trip_id") == [1, 3]
     assert spark.read.parquet(lake.fact_trips.path).schema == schemas.FACT_TRIPS
+
+
+def test_a_star_that_another_job_wrote_is_continued(spark, lake):
+    earlier = simple_star(spark, [fact_trip(2**33, EARLY.date())])
+    for table in lake.gold_tables:
+        rows = earlier.table(table.name)
+        narrow = {name: F.col(name).cast("int") for name in rows.columns if "location" in name}
+        rows = rows.withColumns(narrow).select(*reversed(rows.columns))
+        rows.write.partitionBy(*table.partition_by).parquet(table.path)
+
+    loaded = gold.load_new_dates(lake, silver(lake, silver_trip(EARLY), silver_trip(LATE)))
+
+    assert (loaded.trips, loaded.after_trip_id) == (1, 2**33)
+    assert_star_holds(lake, silver_trip(EARLY), silver_trip(LATE))
+
+
+def test_summaries_follow_the_fact_month_by_month(spark, lake):
+    table, march = summaries.zone_days_table(lake), datetime(2019, 3, 1).date()
+    assert summaries.refresh(lake) == set()
+    trips = [fact_trip(1, EARLY.date()), fact_trip(2, LATE.date()), fact_trip(3, march)]
+    lake.fact_trips.replace(frame(spark, "fact_trips", trips))
+    assert len(summaries.refresh(lake)) == 3
+    assert summaries.refresh(lake) == set()
+
+    corrections.apply_updates(lake, frame(spark, "fact_updates", [fact_update(1, 1, day=march)]))
+    with stopping_at(table.name):
+        summaries.refresh(lake)
+
+    assert summaries.refresh(lake) == {"2019-01-01", "2019-03-01"}
+    assert values(table.read(), "pickup_date", "trips") == [(LATE.date(), 1), (march, 2)]

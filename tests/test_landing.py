@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse import Month, schemas
 from farehouse.plans import landing, runs
-from farehouse.sources.drops import read_month_folder
+from farehouse.sources.drops import read_month_folders
 from tests.building import (
     NOON,
     arrow_table,
@@ -170,4 +170,4 @@ def test_an_archive_month_with_an_unreadable_file_is_refused(spark, tmp_path):
     twice = pa.table({"Airport_fee": [1.0], "airport_fee": [2.0]})
     pq.write_table(twice, tmp_path / "2019/01/fleet.parquet")
     with pytest.raises(ValueError, match="cannot read"):
-        read_month_folder(spark, str(tmp_path), "2019", "01")
+        read_month_folders(spark, str(tmp_path), [("2019", "01")])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from farehouse.plans import queries_sql as plans_sql
@@ -20,15 +23,33 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample, odd, empty) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results that the selected tests need, computed side by side: one leaves cores idle."""
+    snapshots = {"sample": sample, "odd": odd, "empty": empty}
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark, snapshots[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, tables):
-    snapshot = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, snapshot).toArrow()
+def test_query_matches_its_statement(results, request, name, tables):
+    result = results[name, tables].result()
     assert result.num_rows or tables == "empty"
-    assert_matches_sql(result, STATEMENTS[name], snapshot)
+    assert_matches_sql(result, STATEMENTS[name], request.getfixturevalue(tables))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_query_without_statement_accepts_empty_tables(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
+def test_query_without_statement_accepts_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

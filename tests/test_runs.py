@@ -40,6 +40,10 @@ def test_parameters_left_out_take_their_defaults():
     assert Month.requested(None, "02") == FEBRUARY
 
 
+def test_a_span_of_months_runs_on_into_the_next_year():
+    assert Month("2018", "12").and_following(3) == [Month("2018", "12"), JANUARY, FEBRUARY]
+
+
 @pytest.mark.parametrize(
     ("year", "month"),
     [("", "01"), ("2019", ""), ("19", "01"), ("2019", "1"), ("2019", "13"), ("2019\n", "01")],
@@ -118,6 +122,12 @@ def test_the_command_line_runs_a_lakehouse(lake, tmp_path, capsys):
     assert "'fact_trips': 1" in run("compact")
     assert "'removed': 2" in run("repair")
     assert "2019-02-01" in run("query", "silver_months")
+    assert "['2019-01-01', '2019-02-01']" in run("summarize")
+    assert "'landed_files', 'silver_trips', 'fact_trips'" in run("register")
+    assert "{'fare_bound': 1}" in run("quarantine", "--settle", "--months", 2)
+
+    run("stream", "upsert", tmp_path / "updates")
+    assert 99 in values(lake.fact_trips.read(), "trip_id")
 
     run("query", "peak_hours", "--output", tmp_path / "report")
     report = lake.spark.read.parquet(str(tmp_path / "report"))

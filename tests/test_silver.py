@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse import Month, schemas
-from farehouse.operators import cleaning
+from farehouse.operators import cleaning, rides
 from farehouse.plans import silver
 from farehouse.quality import queries as quality
+from farehouse.quality.drift import month_drift
 from tests.building import bronze_trip, data_files, frame, silver_trip, values
 
 JANUARY, FEBRUARY = Month("2019", "01"), Month("2019", "02")
@@ -139,3 +140,33 @@ def test_refiling_recovers_strays_but_not_copies_or_wrong_clocks(spark):
     wrong_clock = bronze_trip(datetime(2076, 1, 1), extra=3.0, partition_0="2019")
     refiled = silver.refile(bronze(spark, [at_home, at_home, late, late, copy, wrong_clock]))
     assert values(refiled, "extra", "partition_1") == [(1.0, "01"), (1.0, "01"), (2.0, "01")]
+
+
+def test_settling_leaves_the_charge_that_stands(spark, either_size):
+    totals_by_ride = {
+        1: ([13.3], 13.3),
+        2: ([13.3, 13.3], 13.3),
+        3: ([15.0, 13.3, None], 15.0),
+        4: ([13.3, 13.3, -13.3], None),
+        5: ([13.3, 15.0, -15.0], 13.3),
+        6: ([13.3, -9.0], 13.3),
+        7: ([-13.3], None),
+    }
+    rows = [
+        bronze_trip(DOLocationID=ride, total_amount=total, VendorID=None)
+        for ride, (totals, _) in totals_by_ride.items()
+        for total in totals
+    ]
+    assert values(rides.settle(bronze(spark, rows)), "dropoff_location_id", "total_amount") == [
+        (ride, standing) for ride, (_, standing) in totals_by_ride.items() if standing
+    ]
+
+
+def test_a_change_of_units_shows_as_drift_in_that_column_only(spark):
+    in_miles = [bronze_trip(day, trip_distance=4.0) for day in (datetime(2019, 1, 1), IN_FEBRUARY)]
+    in_kilometres = [bronze_trip(IN_FEBRUARY, trip_distance=6.4)] * 3
+    rows = bronze(spark, in_miles + in_kilometres)
+    drifted = month_drift(rows).where("shifted_share > 0")
+    assert values(drifted, "column_name", "shifted_share", "top_value") == [
+        ("trip_distance", 0.75, 5)
+    ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -144,3 +145,22 @@ def test_jobs_run_together_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
     assert counted == [3]
+
+
+def test_a_default_setting_lasts_until_its_last_block_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as later:
+        with default_setting(spark, key, "5"):
+            later.enter_context(default_setting(spark, key, "5"))
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None
+
+
+def test_a_journal_finds_its_last_entry_at_every_length(lake):
+    journal = lake.fact_trips.journal("loads")
+    assert journal.last() is None
+    for number in range(1, 19):
+        entry = journal.begin(batch=number)
+        assert (entry.number, journal.unfinished()) == (number, entry)
+        journal.finish(entry)
+        assert journal.unfinished() is None
