@@ -102,7 +102,8 @@ def _repair(lake: Lakehouse, _: Namespace) -> object:
 
 def _compact(lake: Lakehouse, _: Namespace) -> object:
     """Merge the small files that appends have left in the gold tables."""
-    rewritten = {table.name: len(compact(table)) for table in lake.gold_tables}
+    tables = [*lake.gold_tables, lake.applied_updates]
+    rewritten = {table.name: len(compact(table)) for table in tables}
     lake.register(*lake.gold_tables)
     return rewritten
 

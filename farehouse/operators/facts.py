@@ -56,6 +56,21 @@ def latest_versions(updates: DataFrame) -> DataFrame:
     return updates.groupBy("trip_id").agg(newest.alias("newest")).select("newest.*")
 
 
+def unless_outdated(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """The newest update of each trip, unless `applied` lists a still newer version of it.
+
+    The ever longer list is sifted by the trips concerned before any of it is shuffled.
+    """
+    concerned = Lookup(updates.select("trip_id").distinct(), ["trip_id"], salts=1)
+    current = concerned.join(applied, "left_semi").groupBy("trip_id")
+    return (
+        latest_versions(updates)
+        .join(current.agg(F.max(version()).alias("applied")), "trip_id", "left")
+        .where(F.col("applied").isNull() | (version() >= F.col("applied")))
+        .drop("applied")
+    )
+
+
 def duplicate_trips(star: Star) -> DataFrame:
     """The fact rows that repeat a trip stored under a smaller id, which is `kept_trip_id`.
 

@@ -54,3 +54,15 @@ def without(rows: DataFrame, taken: DataFrame, chunk: int = COPIES_PER_CHUNK) ->
     return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(
         *rows.columns
     )
+
+
+def absent_from(rows: DataFrame, large: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose `key` no row of `large` has. Null equals null.
+
+    `large` is first sifted by the fingerprints of `rows`. A plain anti join could not broadcast its
+    left side, and would shuffle all of `large` however few the rows.
+    """
+    fingerprint = F.xxhash64(*key).alias("_fingerprint")
+    sought = Lookup(rows.select(fingerprint).distinct(), ["_fingerprint"])
+    alike = sought.join(large.select(fingerprint, F.struct(*key).alias("_key")), "left_semi")
+    return rows.join(alike.select("_key").distinct(), F.struct(*key) == F.col("_key"), "left_anti")

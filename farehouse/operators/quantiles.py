@@ -9,21 +9,13 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.lineage import checkpoint
 
-# Values are put in bands that are each about 1/256 wider than the one before.
-BANDS_PER_LOG_UNIT = 256
-
 
 def histogram(
     rows: DataFrame, keys: Sequence[str], value: Column, sums: Sequence[str] = ()
 ) -> DataFrame:
-    """Each group's distinct values, as `value`, with their number of `copies` and any `sums`.
-
-    The result is stored, so that `rows` are read once however often it is used.
-    """
+    """Each group's distinct values, as `value`, with their number of `copies` and any `sums`."""
     grouped = rows.groupBy(*keys, value.alias("value"))
-    return checkpoint(
-        grouped.agg(F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in sums))
-    )
+    return grouped.agg(F.count("*").alias("copies"), *(F.sum(name).alias(name) for name in sums))
 
 
 def exact_quantiles(
@@ -38,11 +30,13 @@ def exact_quantiles(
     Quantile q lies at position q * (size - 1) of the sorted values. Between two values it is
     interpolated, or is the lower one if `interpolate` is false. Keys and values must not be null.
 
-    Counts per band of values show which bands hold the wanted positions; only those are sorted.
+    The histogram is cut into bands of about equal length along keys and values, so a large group
+    spans many, however close its values lie. Counts per band show which bands hold the wanted
+    positions, and only those are sorted.
     """
     value = F.col("value")
-    band = F.signum(value) * F.floor(F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
-    banded = counts.withColumn("band", band)
+    in_ranges = counts.repartitionByRange(*keys, value)
+    banded = checkpoint(in_ranges.withColumn("band", F.spark_partition_id()))
     positions = {name: (F.col("size") - 1) * q for name, q in quantiles.items()}
 
     def holds(position: Column) -> Column:

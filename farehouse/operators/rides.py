@@ -1,4 +1,4 @@
-"""Rides that meters report more than once: as copies, as changed versions and as reversals."""
+"""Putting right the rides that were filed under the wrong month or reported more than once."""
 
 from __future__ import annotations
 
@@ -6,16 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.money import usable_cents
-from farehouse.operators.cleaning import FOLDER, rename_columns
+from farehouse.operators.cleaning import FOLDER, home_folder, is_at_home, rename_columns
 from farehouse.operators.dimensions import ROUTE
+from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import checkpoint
-from farehouse.operators.multisets import split_repeats
+from farehouse.operators.multisets import absent_from, split_repeats
 
 # Records that agree in these columns and in their meter supplier describe the same ride.
 TIMES_AND_ZONES = ["pickup_datetime", "dropoff_datetime", *ROUTE]
 RIDE = ["vendor_id", *TIMES_AND_ZONES]
 
 
+def refile(bronze: DataFrame) -> DataFrame:
+    """`bronze` with late, early and misfiled records moved to the folder of their pickup month.
+
+    A monthly load loses such records. One is moved only to a month that has a folder, which leaves
+    out clocks that are years off, and only if that folder lacks it: many are mere copies. Several
+    stray copies of one record count once.
+    """
+    records, at_home = rename_columns(bronze), is_at_home("pickup_datetime")
+    moved = records.where(~at_home).withColumns(home_folder("pickup_datetime"))
+    folders = Lookup(records.select(*FOLDER).distinct(), FOLDER)
+    strays = checkpoint(folders.join(moved, "left_semi").distinct())
+    filed = records.where(at_home)
+    return filed.unionByName(checkpoint(absent_from(strays, filed, records.columns)))
+
+
 def settle(bronze: DataFrame) -> DataFrame:
     """`bronze` with at most one record per ride and folder: the charge that stands.
 

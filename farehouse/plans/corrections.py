@@ -11,27 +11,30 @@ from farehouse.operators import facts
 from farehouse.operators.dimensions import DIMENSIONS, Dimension
 from farehouse.operators.joins import Lookup
 from farehouse.operators.keys import largest_id
-from farehouse.operators.lineage import columnar_checkpoint
 from farehouse.operators.star import Star
 from farehouse.plans import gold
 from farehouse.session import run_together
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import upsert
+from farehouse.sources.tables import staged
 
 
 def apply_updates(lake: Lakehouse, updates: DataFrame) -> DataFrame:
     """Upsert the newest version of each trip in `updates`, whatever their order.
 
-    Only dates that gain, lose or change a row are rewritten. Returns each `trip_id` with its
-    `action`, `inserted` or `updated`.
+    Only dates that gain, lose or change a row are rewritten. The fact has no version column, so the
+    versions applied are listed beside it, and an older one in a later run is ignored. Returns each
+    `trip_id` written with its `action`, `inserted` or `updated`.
     """
-    winners = columnar_checkpoint(facts.latest_versions(updates))
-    replaced = upsert(lake.fact_trips, winners, "trip_id")
-    return (
-        winners.select("trip_id")
-        .join(replaced.withColumn("action", F.lit("updated")), "trip_id", "left")
-        .fillna({"action": "inserted"})
-    )
+    if lake.applied_updates.exists():
+        newest = facts.unless_outdated(updates, lake.applied_updates.read_for_update())
+    else:
+        newest = facts.latest_versions(updates)
+    with staged(lake.spark, newest) as winners:
+        lake.applied_updates.append(winners)
+        written = upsert(lake.fact_trips, winners, "trip_id")
+    action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    return written.select("trip_id", action.alias("action"))
 
 
 def repair_keys(lake: Lakehouse, source: Star | None = None) -> None:

@@ -103,7 +103,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def misfiled_trips_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver with misfiled records put back in their months; what each month then holds."""
     lake = Lakehouse.scratch(spark)
-    silver.load_months(lake, silver.refile(read_raw_bronze(spark, data_dir)))
+    silver.load_months(lake, rides.refile(read_raw_bronze(spark, data_dir)))
     return silver_inventory(lake.silver_trips.read())
 
 
@@ -263,7 +263,7 @@ def bronze_to_gold_month(
     run_together(
         spark,
         partial(gold.import_star, lake, read_star(spark, data_dir, missing_ok=True)),
-        partial(lake.silver_trips.replace, stored_silver, clustered=True),
+        partial(lake.silver_trips.replace, stored_silver),
     )
     report = runs.run_month(lake, wanted.year, wanted.month, read_raw_bronze(spark, data_dir))
     star = lake.registered_star()

@@ -14,8 +14,7 @@ from farehouse.functions import clock
 from farehouse.operators import cleaning
 from farehouse.operators.cleaning import FOLDER, STAGES
 from farehouse.operators.joins import Lookup
-from farehouse.operators.lineage import checkpoint
-from farehouse.plans.months import Month, during, in_folders, months_in
+from farehouse.plans.months import Month, during, in_folders
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.tables import ParquetTable
 
@@ -58,7 +57,7 @@ def load_months(
         return []
 
     cleaned = cleaning.silver_trips(trips.where(during(months, "pickup_datetime")), statistics)
-    lake.silver_trips.replace(cleaned, [month.partition for month in months], clustered=True)
+    lake.silver_trips.replace(cleaned, [month.partition for month in months])
 
     kept = count_stored_trips(lake, months)
     report = [StageCounts(month, **counts.get(month, {}), kept=kept[month]) for month in months]
@@ -102,25 +101,6 @@ def quarantine(lake: Lakehouse, bronze: DataFrame) -> ParquetTable:
     return table
 
 
-def refile(bronze: DataFrame) -> DataFrame:
-    """`bronze` with late, early and misfiled records moved to the folder of their pickup month.
-
-    A monthly load loses such records. One is moved only to a month that has a folder, which leaves
-    out clocks that are years off, and only if that folder lacks it: many are mere copies. Several
-    stray copies of one record count once.
-    """
-    records = cleaning.rename_columns(bronze)
-    home, at_home = cleaning.home_folder("pickup_datetime"), cleaning.is_at_home("pickup_datetime")
-    landed = in_folders(months_in(records, *FOLDER), *FOLDER)
-
-    whole = F.struct(*records.columns).alias("record")
-    moved = records.where(~at_home).withColumns(home).where(landed)
-    strays = Lookup(moved.select(whole).distinct(), ["record"])
-    copies = strays.join(records.where(at_home).select(whole), "left_semi").distinct()
-    recovered = strays.rows.join(copies, "record", "left_anti").select("record.*")
-    return records.where(at_home).unionByName(checkpoint(recovered))
-
-
 def _counts_by_month(statistics: Lookup) -> dict[Month, dict[str, int]]:
     folders = (
         statistics.rows.where(clock.names_a_month(*map(F.col, FOLDER)))

@@ -10,6 +10,7 @@ from farehouse.functions.money import cents, total
 from farehouse.operators.dimensions import PAYMENT_TYPE, RATE_CODE, ROUTE
 from farehouse.operators.groups import share_within
 from farehouse.operators.joins import Lookup
+from farehouse.operators.lineage import checkpoint
 from farehouse.operators.quantiles import exact_quantiles, histogram
 from farehouse.operators.star import Star
 
@@ -91,7 +92,7 @@ def overcharges(star: Star) -> DataFrame:
     priced = star.label(star.fact, RATE_CODE, how="inner").select(
         "trip_id", *keys, cents("fare_amount").alias("fare_cents")
     )
-    fares = histogram(priced, keys, fare)
+    fares = checkpoint(histogram(priced, keys, fare))
     medians = Lookup(
         exact_quantiles(fares, keys, {"median_cents": 0.5})
         .where(F.col("size") >= FEWEST_ROUTE_TRIPS)

@@ -158,6 +158,8 @@ FACT_TRIPS = schema(
 
 FACT_UPDATES = schema(schema(update_id=BIGINT, revised_at=TIMESTAMP), FACT_TRIPS)
 
+TRIP_VERSIONS = schema(trip_id=BIGINT, revised_at=TIMESTAMP, update_id=BIGINT)
+
 RUN_REQUESTS = schema(
     run_id=BIGINT,
     requested_at=TIMESTAMP,

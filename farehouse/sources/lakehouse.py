@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,13 @@ from farehouse.session import shared_folder, unique_name
 from farehouse.sources import catalog
 from farehouse.sources.tables import ParquetTable
 
+_DOWNLOAD = schema(schemas.SOURCE_FILES, schema(file_name=STRING, status=STRING), MONTH_FOLDER)
+_TEXT_RECORD = schema(schemas.SOURCE_ROWS, MONTH_FOLDER)
+_REJECTED_RECORD = schema(_TEXT_RECORD, status=STRING)
+_FILE_RECORD = schema(schemas.METER_RECORD, schemas.EXTRAS, MONTH_FOLDER, file_id=BIGINT)
+_SILVER_TRIP = schema(schemas.SILVER_TRIPS, MONTH_FOLDER)
+_REQUEST = schema(schemas.RUN_REQUESTS, MONTH_FOLDER, status=STRING)
+
 
 class Lakehouse:
     """The bronze, silver and gold tables under `root`, known to SQL as `database`."""
@@ -22,28 +31,22 @@ class Lakehouse:
         self.root = str(root).rstrip("/")
         self.database = database
 
-        verdict = schema(file_name=STRING, status=STRING)
-        download = schema(schemas.SOURCE_FILES, verdict, MONTH_FOLDER)
-        record = schema(schemas.SOURCE_ROWS, MONTH_FOLDER)
-        meter_record = schema(schemas.METER_RECORD, schemas.EXTRAS, MONTH_FOLDER, file_id=BIGINT)
-        request = schema(schemas.RUN_REQUESTS, MONTH_FOLDER, status=STRING)
-        silver_trip = schema(schemas.SILVER_TRIPS, MONTH_FOLDER)
         by_month, by_folder = MONTH_FOLDER.names, BRONZE_FOLDER.names
-
-        self.downloads = self.table("bronze", "downloads", download, *by_month)
-        self.landed_records = self.table("bronze", "landed_records", record, *by_month)
-        self.landed_files = self.table("bronze", "landed_files", meter_record, *by_month, "file_id")
-        self.rejected_records = self.table(
-            "bronze", "rejected_records", schema(record, status=STRING), "status"
-        )
-        self.bronze_trips = self.table("bronze", "bronze_trips", schemas.BRONZE_TRIPS, *by_folder)
-        self.silver_trips = self.table("silver", "silver_trips", silver_trip, *by_month)
+        monthly = partial(self.table, prearranged=True)
+
+        self.downloads = self.table("bronze", "downloads", _DOWNLOAD, *by_month)
+        self.landed_records = monthly("bronze", "landed_records", _TEXT_RECORD, *by_month)
+        self.landed_files = monthly("bronze", "landed_files", _FILE_RECORD, *by_month, "file_id")
+        self.rejected_records = monthly("bronze", "rejected_records", _REJECTED_RECORD, "status")
+        self.bronze_trips = monthly("bronze", "bronze_trips", schemas.BRONZE_TRIPS, *by_folder)
+        self.silver_trips = monthly("silver", "silver_trips", _SILVER_TRIP, *by_month)
         self.fact_trips = self.table("gold", "fact_trips", schemas.FACT_TRIPS, "pickup_date")
         self.dimensions = {
             name: self.table("gold", name, columns)
             for name, columns in schemas.DIMENSION_TABLES.items()
         }
-        self.refused_requests = self.table("control", "refused_requests", request, "status")
+        self.applied_updates = self.table("control", "applied_updates", schemas.TRIP_VERSIONS)
+        self.refused_requests = self.table("control", "refused_requests", _REQUEST, "status")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -66,9 +69,11 @@ class Lakehouse:
         """The typed bronze table, the silver table and the gold tables."""
         return [self.bronze_trips, self.silver_trips, *self.gold_tables]
 
-    def table(self, layer: str, name: str, columns: StructType, *partition_by: str) -> ParquetTable:
-        """A table in one of the lakehouse's folders."""
-        return ParquetTable(self.spark, f"{self.root}/{layer}", name, columns, partition_by)
+    def table(
+        self, layer: str, name: str, columns: StructType, *folders: str, prearranged: bool = False
+    ) -> ParquetTable:
+        """A table in one of the lakehouse's layers, partitioned by the columns `folders`."""
+        return ParquetTable(self.spark, f"{self.root}/{layer}", name, columns, folders, prearranged)
 
     def star(self) -> Star:
         """The gold layer, read from its folders."""

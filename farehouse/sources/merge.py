@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import measured_checkpoint
+from farehouse.operators.multisets import absent_from
 from farehouse.sources.tables import ParquetTable
 
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 def upsert(table: ParquetTable, rows: DataFrame, id_column: str) -> DataFrame:
-    """Insert or replace `rows` by their unique integer id; return the ids that were stored.
+    """Insert or replace `rows` by their unique integer id; return each id with `was_stored`.
 
     A row may move to another partition, so all are searched. Only the id column is read, and not
     even that where a file's statistics show its ids to lie outside the range of the new ones.
@@ -29,7 +30,8 @@ def upsert(table: ParquetTable, rows: DataFrame, id_column: str) -> DataFrame:
         highest=F.max(id_column),
     )
     in_range = F.col(id_column).between(ids.measures["lowest"], ids.measures["highest"])
-    return _replace(table, ids, rows, in_range)
+    replaced = _replace(table, ids, rows, in_range).withColumn("was_stored", F.lit(True))
+    return ids.rows.select(id_column).join(replaced, id_column, "left").fillna(False)
 
 
 def replace_keys(table: ParquetTable, keys: DataFrame, rows: DataFrame) -> None:
@@ -65,23 +67,10 @@ def _replace(table: ParquetTable, keys: Lookup, rows: DataFrame, searched: Colum
 
 
 def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows whose `key` their partition does not hold yet. Null equals null.
-
-    The stored rows are first sifted by the fingerprints of the new ones, so that a small batch does
-    not cause a shuffle of the large partitions into which it falls.
-    """
+    """Append the rows whose `key` their partition does not hold yet. Null equals null."""
     if table.exists():
-        fingerprint = F.xxhash64(*key).alias("fingerprint")
-        arriving = Lookup(
-            rows.select(fingerprint, *table.partition_by).distinct(),
-            ["fingerprint"],
-            salts=1,
-            partitions=F.collect_set(table.partition_name()),
-        )
-        stored = table.read_for_update().where(table.within(arriving.measures["partitions"]))
-        stored_keys = stored.select(fingerprint, F.struct(*key).alias("stored_key"))
-        alike = arriving.join(stored_keys, "left_semi", columns=[])
-        rows = rows.join(alike, F.struct(*key) == F.col("stored_key"), "left_anti")
+        stored = table.read_for_update().where(table.within(table.partitions_of(rows)))
+        rows = absent_from(rows, stored, key)
     table.append(rows)
 
 

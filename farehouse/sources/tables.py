@@ -86,6 +86,9 @@ class ParquetTable:
     A partition is named by its values joined with slashes, such as `2019/01` or `2019-01-31`. Lists
     of partitions are collected; they are as long as the folder listing that Spark keeps anyway.
     One job may write to a table at a time.
+
+    New rows are shuffled into their partitions, unless they arrive `prearranged`: where they come
+    from monthly files, each task holds few months and can write its own rows.
     """
 
     spark: SparkSession
@@ -93,6 +96,7 @@ class ParquetTable:
     name: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    prearranged: bool = False
 
     @property
     def path(self) -> str:
@@ -146,7 +150,7 @@ class ParquetTable:
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add `rows`; `clustered` says that they are already arranged by partition."""
         self.recover()
-        self._write(rows if clustered else self.cluster(rows), "append")
+        self._write(rows if clustered or self.prearranged else self.cluster(rows), "append")
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] = (), clustered: bool = False
@@ -157,7 +161,7 @@ class ParquetTable:
         with the same rows; for rows that were read from this table use `rewrite`.
         """
         self.recover()
-        self._overwrite(rows if clustered else self.cluster(rows), partitions)
+        self._overwrite(rows if clustered or self.prearranged else self.cluster(rows), partitions)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """`replace` with rows that derive from this very table.
@@ -191,7 +195,11 @@ class ParquetTable:
         self.journal("rewrites").finish(entry)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        if not partitions or not self.exists():
+        if not self.exists():
+            # This spares the second move of every file, which an object store does by copying.
+            self._write(rows, "append")
+            return
+        if not partitions:
             self._write(rows, "overwrite")
             return
         rows, observation = observe(rows, filled=F.collect_set(self.partition_name()))

@@ -3,21 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse import schemas
-from farehouse.operators.facts import latest_versions, version
-from farehouse.operators.joins import Lookup
-from farehouse.plans import gold
-from farehouse.schemas import BIGINT, TIMESTAMP
+from farehouse.plans import corrections, gold
 from farehouse.sources.lakehouse import Lakehouse
-from farehouse.sources.merge import upsert
-from farehouse.sources.tables import ParquetTable, staged
 from farehouse.streaming.runner import Batch, start
 
-_VERSIONS = schemas.schema(trip_id=BIGINT, revised_at=TIMESTAMP, update_id=BIGINT, batch=BIGINT)
-
 
 def grow_star(lake: Lakehouse, silver: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add every streamed silver trip to the star, however old its date. Ids never change.
@@ -42,38 +33,9 @@ def grow_star(lake: Lakehouse, silver: DataFrame, every: str | None = None) -> S
 
 
 def apply_updates(lake: Lakehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert a stream of trip corrections. An older version never overwrites a newer one.
-
-    The fact has no version column, so the versions applied are kept in a narrow table beside it.
-    A batch looks only at those of earlier batches, and so decides the same when it is repeated.
-    """
-    versions = _versions_table(lake)
-
-    def unless_outdated(newest: DataFrame, batch: Batch) -> DataFrame:
-        trips = Lookup(batch.rows.select("trip_id").distinct(), ["trip_id"], salts=1)
-        applied = (
-            trips.join(versions.read().where(F.col("batch") < batch.number), "left_semi")
-            .groupBy("trip_id")
-            .agg(F.max(version()).alias("applied"))
-        )
-        is_newer = F.col("applied").isNull() | (version() > F.col("applied"))
-        return newest.join(applied, "trip_id", "left").where(is_newer).drop("applied")
+    """Upsert a stream of trip corrections. An older version never overwrites a newer one."""
 
     def write(batch: Batch) -> None:
-        newest = latest_versions(batch.rows)
-        if versions.exists():
-            newest = unless_outdated(newest, batch)
-        with staged(lake.spark, newest) as winners:
-            upsert(lake.fact_trips, winners, "trip_id")
-            versions.replace(winners.withColumn("batch", F.lit(batch.number).cast("bigint")))
+        corrections.apply_updates(lake, batch.rows)
 
     return start(lake, "updates", updates, write, every)
-
-
-def applied_versions(lake: Lakehouse) -> DataFrame:
-    """The `revised_at` and `update_id` that each corrected trip now shows."""
-    return latest_versions(_versions_table(lake).read().drop("batch"))
-
-
-def _versions_table(lake: Lakehouse) -> ParquetTable:
-    return lake.table("gold", "applied_updates", _VERSIONS, "batch")

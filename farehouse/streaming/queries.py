@@ -14,6 +14,7 @@ from farehouse.functions.casts import finite
 from farehouse.functions.measures import revenue, trips
 from farehouse.functions.money import total
 from farehouse.operators.dimensions import DIMENSIONS
+from farehouse.operators.facts import latest_versions
 from farehouse.operators.joins import Lookup
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.snapshot import read_optional_table, read_table, stream_table
@@ -76,7 +77,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     lake.fact_trips.replace(read_optional_table(spark, data_dir, "fact_trips"))
     gold.apply_updates(lake, stream_table(spark, data_dir, "fact_updates")).awaitTermination()
-    winners = gold.applied_versions(lake).select("trip_id", "update_id")
+    winners = latest_versions(lake.applied_updates.read()).select("trip_id", "update_id")
     return Lookup(winners, ["trip_id"], salts=1).join(lake.fact_trips.read(), "inner")
 
 

@@ -24,12 +24,11 @@ def refine(lake: Lakehouse, bronze: DataFrame, every: str | None = None) -> Stre
     all candidates are kept, and each month that receives any is loaded again from them. They are
     stored under their batch's number, which lets a repeated batch overwrite itself.
     """
-    candidates = lake.table("silver", "candidates", _CANDIDATES, *FOLDER, "batch")
+    candidates = lake.table("silver", "candidates", _CANDIDATES, *FOLDER, "batch", prearranged=True)
 
     def write(batch: Batch) -> None:
         arrived = cleaning.candidates(cleaning.standardize(batch.rows))
-        arrived = arrived.withColumn("batch", F.lit(batch.number).cast("bigint"))
-        candidates.replace(arrived, clustered=True)
+        candidates.replace(arrived.withColumn("batch", F.lit(batch.number).cast("bigint")))
         stored = candidates.read()
         if months := months_in(stored.where(F.col("batch") == batch.number), *FOLDER):
             silver.load_months(lake, stored, months)

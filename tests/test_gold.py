@@ -183,6 +183,9 @@ def test_updates_move_trips_and_leave_other_dates_alone(spark, lake, either_size
         assert_same_rows(lake.fact_trips.read(), expected)
     assert untouched <= data_files(lake.fact_trips.path)
 
+    assert corrections.apply_updates(lake, frame(spark, "fact_updates", losers)).collect() == []
+    assert_same_rows(lake.fact_trips.read(), expected)
+
 
 def test_repairs_in_place_leave_a_sound_star_and_nothing_to_do(spark, lake, odd, either_size):
     gold.import_star(lake, read_star(spark, odd))

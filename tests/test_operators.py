@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import statistics
 from collections import Counter
@@ -69,14 +70,23 @@ def test_without_takes_away_one_copy_per_row(spark):
     assert Counter(map(tuple, left.collect())) == Counter(rows) - Counter(taken)
 
 
-def test_exact_quantiles_equal_numpys(spark):
+def test_absent_from_treats_nulls_and_both_zeros_as_equal(spark, either_size):
+    few = [(1, None), (2, 0.0), (3, math.nan), (4, None), (4, None), (None, 5.0)]
+    many = [(1, None), (1, None), (2, -0.0), (3, math.nan), (4, math.nan), (5, None)]
+    absent = multisets.absent_from(table(spark, "a b", few), table(spark, "a b", many), ["a", "b"])
+    assert values(absent, "a") == [4, 4, None]
+
+
+@pytest.mark.parametrize("one_band", [True, False])
+def test_exact_quantiles_equal_numpys(spark, setting, one_band):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", one_band)
     chance = random.Random(2)
     groups = {
         "single": [4.0],
         "pair": [-1.0, 1e300],
         "copies": [2.5] * 30 + [7.0] * 3,
         "signs": [chance.uniform(-50, 50) for _ in range(301)] + [0.0, -0.0],
-        "one band": [1000 + chance.random() for _ in range(200)],
+        "close together": [1000 + chance.random() for _ in range(200)],
     }
     rows = table(spark, "key x", [(key, x) for key, numbers in groups.items() for x in numbers])
     counts = histogram(rows, ["key"], F.col("x"), ["x"])

@@ -138,7 +138,7 @@ def test_refiling_recovers_strays_but_not_copies_or_wrong_clocks(spark):
     at_home, late = bronze_trip(extra=1.0), bronze_trip(extra=2.0, partition_1="02")
     copy = at_home | {"partition_1": "1"}
     wrong_clock = bronze_trip(datetime(2076, 1, 1), extra=3.0, partition_0="2019")
-    refiled = silver.refile(bronze(spark, [at_home, at_home, late, late, copy, wrong_clock]))
+    refiled = rides.refile(bronze(spark, [at_home, at_home, late, late, copy, wrong_clock]))
     assert values(refiled, "extra", "partition_1") == [(1.0, "01"), (1.0, "01"), (2.0, "01")]
 
 

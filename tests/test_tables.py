@@ -90,7 +90,7 @@ def test_upserting_only_new_keys_rewrites_nothing(spark, lake):
     table = lake.fact_trips
     table.replace(trips(spark, {1: MONDAY}))
     before = data_files(table.path)
-    assert merge.upsert(table, trips(spark, {2: MONDAY}), "trip_id").collect() == []
+    assert merge.upsert(table, trips(spark, {2: MONDAY}), "trip_id").collect() == [(2, False)]
     assert stored(table) == {1: MONDAY, 2: MONDAY}
     assert before < data_files(table.path)
 
