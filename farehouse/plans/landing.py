@@ -19,8 +19,6 @@ from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import replace_keys
 from farehouse.sources.tables import ParquetTable, no_rows, staged
 
-_FILE = ["year", "month", "file_id"]
-
 
 def land(lake: Lakehouse, files: DataFrame, records: DataFrame) -> DataFrame:
     """Land `files` with all their text `records` and return the files with their status.
@@ -52,13 +50,13 @@ def landed_trips(lake: Lakehouse, months: Collection[Month]) -> Iterator[DataFra
 
     Text is parsed once, into a staged table, because the silver job reads its input twice.
     """
-    wanted = in_folders(months, "year", "month")
-    folder_names = dict(zip(schemas.MONTH_FOLDER.names, cleaning.FOLDER, strict=True))
-    as_delivered = lake.landed_files.read().where(wanted).drop("file_id", "extras")
-    as_delivered = as_delivered.withColumnsRenamed(folder_names)
+    as_delivered = lake.landed_files.read().select(*schemas.BRONZE_TRIPS.names)
+    as_delivered = as_delivered.where(in_folders(months, *cleaning.FOLDER))
     if not lake.landed_records.exists():
         yield as_delivered
         return
+    wanted = in_folders(months, "year", "month")
+    folder_names = dict(zip(schemas.MONTH_FOLDER.names, cleaning.FOLDER, strict=True))
     files = lake.downloads.read().where(wanted & (F.col("status") == LANDED))
     with staged(lake.spark, typed_records(files, lake.landed_records.read().where(wanted))) as text:
         trips = text.withColumnsRenamed(folder_names).drop("file_id", "row_no")
@@ -74,9 +72,9 @@ def _land(
     downloads = _classify_among_stored(lake, files)
     delivered, status = F.col("is_delivered"), F.col("status")
     landing = delivered & (status == LANDED)
-    folders = Lookup(downloads.where(landing).select(*dict.fromkeys([key, *_FILE])), [key])
-    outdated = downloads.where(landing | (status == REPLACED)).select(*_FILE)
-    replace_keys(table, outdated, folders.join(records, "inner"))
+    places = Lookup(_places(table, downloads.where(landing), key), [key])
+    outdated = _places(table, downloads.where(landing | (status == REPLACED)))
+    replace_keys(table, outdated, places.join(records, "inner"))
     for other in {lake.landed_records, lake.landed_files} - {table}:
         _drop_replaced(other, downloads)
     lake.downloads.rewrite(downloads)
@@ -96,7 +94,13 @@ def _classify_among_stored(lake: Lakehouse, files: DataFrame) -> DataFrame:
     return checkpoint(classify_downloads(known))
 
 
+def _places(table: ParquetTable, downloads: DataFrame, key: str = "file_id") -> DataFrame:
+    """The year and month of `downloads`, named as in `table`, with their `file_id` and `key`."""
+    keys = dict.fromkeys(["file_id", key])
+    return downloads.select("year", "month", *keys).toDF(*table.partition_by[:2], *keys)
+
+
 def _drop_replaced(table: ParquetTable, downloads: DataFrame) -> None:
     if table.exists():
-        replaced = downloads.where(F.col("status") == REPLACED).select(*_FILE)
+        replaced = _places(table, downloads.where(F.col("status") == REPLACED))
         replace_keys(table, replaced, no_rows(table.spark, table.schema))

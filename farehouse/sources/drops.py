@@ -29,8 +29,15 @@ log = logging.getLogger(__name__)
 
 HTTP_OK = 200
 
-# Spark's errors for a delivery that is cut off, has no files, or spells one column in two cases.
-_UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "COLUMN_ALREADY_EXISTS")
+# Spark's errors for a delivery that is cut off, has no files, spells one column in two cases, or
+# has a type that Spark lacks, such as times in nanoseconds.
+_UNREADABLE = (
+    "CANNOT_READ_FILE_FOOTER",
+    "UNABLE_TO_INFER_SCHEMA",
+    "COLUMN_ALREADY_EXISTS",
+    "PARQUET_TYPE_ILLEGAL",
+    "PARQUET_TYPE_NOT_SUPPORTED",
+)
 
 _LISTING = StructType([field for field in schemas.SOURCE_FILES if field.name != "file_id"])
 _RECORDS = schemas.schema(schemas.METER_RECORD, schemas.EXTRAS, url=schemas.STRING)

@@ -18,7 +18,7 @@ from farehouse.sources.tables import ParquetTable
 _DOWNLOAD = schema(schemas.SOURCE_FILES, schema(file_name=STRING, status=STRING), MONTH_FOLDER)
 _TEXT_RECORD = schema(schemas.SOURCE_ROWS, MONTH_FOLDER)
 _REJECTED_RECORD = schema(_TEXT_RECORD, status=STRING)
-_FILE_RECORD = schema(schemas.METER_RECORD, schemas.EXTRAS, MONTH_FOLDER, file_id=BIGINT)
+_FILE_RECORD = schema(schemas.METER_RECORD, schemas.EXTRAS, BRONZE_FOLDER, file_id=BIGINT)
 _SILVER_TRIP = schema(schemas.SILVER_TRIPS, MONTH_FOLDER)
 _REQUEST = schema(schemas.RUN_REQUESTS, MONTH_FOLDER, status=STRING)
 
@@ -36,7 +36,7 @@ class Lakehouse:
 
         self.downloads = self.table("bronze", "downloads", _DOWNLOAD, *by_month)
         self.landed_records = monthly("bronze", "landed_records", _TEXT_RECORD, *by_month)
-        self.landed_files = monthly("bronze", "landed_files", _FILE_RECORD, *by_month, "file_id")
+        self.landed_files = monthly("bronze", "landed_files", _FILE_RECORD, *by_folder, "file_id")
         self.rejected_records = monthly("bronze", "rejected_records", _REJECTED_RECORD, "status")
         self.bronze_trips = monthly("bronze", "bronze_trips", schemas.BRONZE_TRIPS, *by_folder)
         self.silver_trips = monthly("silver", "silver_trips", _SILVER_TRIP, *by_month)

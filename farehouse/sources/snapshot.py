@@ -1,7 +1,7 @@
 """Reading a snapshot: a folder that holds each table as `<name>.parquet`, a file or a folder.
 
-The root of a lakehouse serves as a snapshot of its trip and dimension tables too. Snapshots are
-never written to: a job that changes tables works on a copy in a lakehouse of its own.
+The root of a lakehouse serves as a snapshot of its three layers too. Snapshots are never written
+to: a job that changes tables works on a copy in a lakehouse of its own.
 """
 
 from __future__ import annotations
@@ -49,7 +49,13 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _path(spark: SparkSession, folder: str, name: str) -> str:
-    for table in Lakehouse(spark, folder).layer_tables:
-        if table.name == name and table.exists():
-            return table.path
+    lake = Lakehouse(spark, folder)
+    landed = {
+        "source_files": lake.downloads,
+        "source_rows": lake.landed_records,
+        "bronze_trips": lake.landed_files,
+    }
+    for tables in ({table.name: table for table in lake.layer_tables}, landed):
+        if name in tables and tables[name].exists():
+            return tables[name].path
     return f"{folder}/{name}.parquet"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farehouse import Month, schemas
 from farehouse.plans import landing, runs
+from farehouse.quality import queries as audits
 from farehouse.sources.drops import read_month_folders
 from tests.building import (
     NOON,
@@ -110,6 +111,7 @@ def test_parquet_files_of_drifting_layouts_reach_gold(spark, lake, tmp_path):
         "parts_2019-01.parquet/a.parquet": fares(14, 15),
         "parts_2019-01.parquet/b.parquet": fares(16),
         "undated.parquet": fares(99),
+        "nanos_2019-01.parquet": pa.table({"at": pa.array([NOON], pa.timestamp("ns"))}),
     }.items():
         pq.write_table(table, drop / name)
     (drop / "cut_2019-01.parquet").write_text("made up for the test: a transfer that broke off")
@@ -121,8 +123,12 @@ def test_parquet_files_of_drifting_layouts_reach_gold(spark, lake, tmp_path):
     assert values(per_file, "count") == [1, 1, 2, 3]
     assert values(lake.downloads.read().where("status != 'landed'"), "file_name", "status") == [
         ("cut_2019-01.parquet", "download_failed"),
+        ("nanos_2019-01.parquet", "download_failed"),
         ("undated.parquet", "bad_name"),
     ]
+    stages = audits.silver_stage_counts(spark, lake.root)
+    assert values(stages, "partition_1", "kept") == [("01", 7)]
+    assert audits.download_retry_list(spark, lake.root).count() == 2
 
     corrected = drop / "plain_2019-01.parquet"
     pq.write_table(fares(9), corrected)
