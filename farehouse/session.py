@@ -19,8 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM interprets longer methods; Spark's fallback to smaller ones is several times faster.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One load generates more than the 100 classes kept by default, and a stream repeats it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,15 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+_PARTITIONED_WRITE_SETTINGS = {
+    # Opening a file per folder is slow however few the rows, so keep all cores at work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    # A task that meets no more folders than this need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The JVM is slow to optimize one long method for wide rows; several short ones do better.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
+}
 
 # The columns of Spark's binary file source, which opens a file only if its content is asked for.
 _FILE = schemas.schema(
@@ -180,7 +188,7 @@ class ParquetTable:
             rows = self.cluster(self._conform(rows))
             if self.partition_by:
                 rows = rows.sortWithinPartitions(*self.partition_by)
-            with default_setting(rows.sparkSession, _SMALLEST_TASK, "1KB"):
+            with self._tuning(rows):
                 rows.write.parquet(staged)
             self._publish(journal.begin(staged=staged, partitions=sorted(partitions)))
 
@@ -218,13 +226,18 @@ class ParquetTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = self._conform(rows).write.partitionBy(*self.partition_by)
         writer = writer.options(compression="snappy", partitionOverwriteMode="dynamic")
-        if not self.partition_by:
-            writer.parquet(self.path, mode)
-            return
-        # Opening a file per folder is slow however few the rows, so keep all cores at work.
-        with default_setting(rows.sparkSession, _SMALLEST_TASK, "1KB"):
+        with self._tuning(rows):
             writer.parquet(self.path, mode)
 
+    @contextmanager
+    def _tuning(self, rows: DataFrame) -> Iterator[None]:
+        """Tune the session of `rows` for writing them; a stream's batches have their own."""
+        with ExitStack() as settings:
+            if self.partition_by:
+                for key, value in _PARTITIONED_WRITE_SETTINGS.items():
+                    settings.enter_context(default_setting(rows.sparkSession, key, value))
+            yield
+
     def _write_no_rows(self, partition: str) -> None:
         """Overwrite one partition with an empty file, which a dynamic overwrite never does."""
         path = self.path
