@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
+    FloatType,
     NumericType,
     StringType,
     TimestampNTZType,
@@ -70,8 +71,9 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     if isinstance(source, StringType):
         return parse(value, target)
     if isinstance(source, NumericType) and isinstance(target, NumericType):
-        value = value if source == target else value.try_cast(target)
-        return finite(value) if isinstance(target, DoubleType) else value
+        # A cast of NaN throws and catches an exception, which costs far more than this test.
+        value = finite(value) if isinstance(source, DoubleType | FloatType) else value
+        return value if source == target else value.try_cast(target)
     if isinstance(source, TimestampType) and isinstance(target, TimestampNTZType):
         # Writers that know no zoneless type store the clock time as if it were UTC.
         return F.timestamp_add("microsecond", F.unix_micros(value), F.expr(EPOCH))

@@ -83,7 +83,7 @@ def typed_records(files: DataFrame, records: DataFrame) -> DataFrame:
     """The records of known files as typed trips; an absent or unreadable cell is null.
 
     There is one parser per type, mapped over its cells. With one per column, the generated code
-    would be too large for the JVM to compile, and three times as slow.
+    would be too large for the JVM to compile, and more than twice as slow.
     """
     arrays, columns = {}, {}
     for kind, indexes in cells_by_type().items():
