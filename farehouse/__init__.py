@@ -1,7 +1,7 @@
 """A bronze, silver and gold lakehouse for cab trips on PySpark."""
 
 from farehouse.operators.star import Star
-from farehouse.plans.months import Month
+from farehouse.months import Month
 from farehouse.session import build_session
 from farehouse.sources.lakehouse import Lakehouse
 

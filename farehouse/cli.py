@@ -10,9 +10,11 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 
 from farehouse import schemas
+from farehouse.months import Month, in_folders, months_in
 from farehouse.operators import rides
+from farehouse.operators.cleaning import FOLDER
 from farehouse.plans import corrections, gold, landing, runs, silver, summaries
-from farehouse.plans.months import Month, in_folders
+from farehouse.quality.star import faults
 from farehouse.queries import named_queries
 from farehouse.session import build_session
 from farehouse.sources.drops import read_month_folders
@@ -92,6 +94,13 @@ def _upsert(lake: Lakehouse, arguments: Namespace) -> object:
     return _tally(changes, "action")
 
 
+def _check(lake: Lakehouse, _: Namespace) -> object:
+    """Fail unless the star is sound and holds exactly silver's trips on each of silver's dates."""
+    if found := faults(lake.star(), lake.silver_trips.read()):
+        raise SystemExit("\n".join(found))
+    return "no faults"
+
+
 def _repair(lake: Lakehouse, _: Namespace) -> object:
     """Remove trips that were loaded twice and give each dimension member one id."""
     removed = corrections.remove_duplicates(lake)
@@ -146,13 +155,17 @@ def _tally(rows: DataFrame, column: str) -> dict[str, int]:
 def _bronze(lake: Lakehouse, arguments: Namespace) -> Iterator[DataFrame]:
     with ExitStack() as stack:
         if arguments.bronze_table:
-            wanted = in_folders(arguments.period, *schemas.BRONZE_FOLDER.names)
+            wanted = in_folders(arguments.period, *FOLDER)
             bronze = lake.spark.table(arguments.bronze_table).where(wanted)
         elif arguments.bronze_folders:
             months = [(each.year, each.month) for each in arguments.period]
             bronze = read_month_folders(lake.spark, arguments.bronze_folders, months)
         else:
             bronze = stack.enter_context(landing.landed_trips(lake, arguments.period))
+        absent = set(arguments.period) - set(months_in(bronze, *FOLDER))
+        if absent and not arguments.allow_empty:
+            names = ", ".join(month.partition for month in sorted(absent))
+            raise SystemExit(f"bronze has nothing for {names}; --allow-empty loads that as empty")
         yield rides.settle(bronze) if arguments.settle else bronze
 
 
@@ -173,6 +186,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--year", help="four digits")
         options.add_argument("--month", help="01 to 12")
         options.add_argument("--settle", action="store_true", help="net out resends and refunds")
+        options.add_argument("--allow-empty", action="store_true", help="accept absent months")
         source = options.add_mutually_exclusive_group()
         source.add_argument("--bronze-table", help="read this catalog table, not the landed files")
         source.add_argument("--bronze-folders", help="read Parquet from YYYY/MM/ under this folder")
@@ -188,6 +202,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--months", type=int, default=1, help="how many, from that month on")
 
     command("gold", _gold).add_argument("--gapless-ids", action="store_true")
+    command("check", _check)
     command("repair", _repair)
     command("compact", _compact)
     command("summarize", _summarize)

@@ -60,4 +60,5 @@ class Lookup:
         # The input partition is a salt that parts identical rows and is the same on a retry.
         large = large.withColumn(_SALT, F.spark_partition_id() % self.salts)
         small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        return large.join(small, [*self.keys, _SALT], how).drop(_SALT)
+        # Without the hint, Spark could still broadcast it on a low guess of its own.
+        return large.join(small.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)

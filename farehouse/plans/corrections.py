@@ -40,11 +40,15 @@ def apply_updates(lake: Lakehouse, updates: DataFrame) -> DataFrame:
 def repair_keys(lake: Lakehouse, source: Star | None = None) -> None:
     """Keep each member's smallest id only, point the fact at it and clear dangling ids.
 
-    Works on the lakehouse's own star, or writes the repaired tables of `source` into it. The fact
-    goes first: its new ids are valid in the old dimensions too, so a stop in between does no harm.
+    Rewrites the affected dates of the lakehouse's own star, or writes all of `source` into it. The
+    fact goes first: its new ids are valid in the old dimensions too, so a stop between is harmless.
     """
-    star = source or lake.star_for_update()
-    lake.fact_trips.rewrite(facts.repointed_facts(star))
+    star, table = source or lake.star_for_update(), lake.fact_trips
+    repointed = facts.repointed_facts(star)
+    if source:
+        table.replace(repointed)
+    elif dates := table.partitions_of(repointed.where(F.col("ids_changed") > 0)):
+        table.rewrite(repointed.where(table.within(dates)))
 
     def thin_out(dimension: Dimension) -> None:
         kept = facts.smallest_ids(star, dimension).where(F.col(dimension.id) == F.col("kept_id"))

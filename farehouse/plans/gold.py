@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from farehouse.months import Month
 from farehouse.operators import dimensions
 from farehouse.operators.dimensions import DIMENSIONS, Dimension
 from farehouse.operators.facts import FACT_VALUES, TRIP_ORDER, newer_than, with_dimension_ids
@@ -23,7 +24,6 @@ from farehouse.operators.keys import largest_id, with_gapless_ids, with_unique_i
 from farehouse.operators.lineage import measured_checkpoint, observe
 from farehouse.operators.multisets import without
 from farehouse.operators.star import Star
-from farehouse.plans.months import Month
 from farehouse.plans.silver import read_months
 from farehouse.session import run_together
 from farehouse.sources.journal import Entry

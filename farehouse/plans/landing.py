@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse import schemas
+from farehouse.months import Month, in_folders
 from farehouse.operators import cleaning
 from farehouse.operators.deliveries import LANDED, REPLACED, classify_downloads, typed_records
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import checkpoint
-from farehouse.plans.months import Month, in_folders
 from farehouse.sources.drops import DropFolder
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import replace_keys

@@ -15,6 +15,7 @@ from farehouse import schemas
 from farehouse.functions import measures
 from farehouse.functions.clock import folder_month_start
 from farehouse.functions.money import total
+from farehouse.months import VALID, Month, classify_requests
 from farehouse.operators import cleaning, deliveries, dimensions, facts, rides
 from farehouse.operators.dimensions import DATE, PAYMENT_TYPE, RATE_CODE, ROUTE, TIME, Dimension
 from farehouse.operators.joins import Lookup
@@ -22,7 +23,6 @@ from farehouse.operators.keys import with_gapless_ids
 from farehouse.operators.lineage import checkpoint
 from farehouse.operators.star import Star
 from farehouse.plans import corrections, drills, gold, landing, runs, silver, summaries
-from farehouse.plans.months import VALID, Month, classify_requests
 from farehouse.quality.silver import silver_inventory
 from farehouse.quality.star import load_audit
 from farehouse.session import run_together

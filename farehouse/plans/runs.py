@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.months import VALID, Month, classify_requests, months_in
 from farehouse.operators.deliveries import LANDED
 from farehouse.plans import gold, landing, silver
-from farehouse.plans.months import VALID, Month, classify_requests, months_in
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import append_missing
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions import clock
+from farehouse.months import Month, during, in_folders
 from farehouse.operators import cleaning
 from farehouse.operators.cleaning import FOLDER, STAGES
 from farehouse.operators.joins import Lookup
-from farehouse.plans.months import Month, during, in_folders
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.tables import ParquetTable
 

@@ -9,11 +9,11 @@ from farehouse import schemas
 from farehouse.functions.casts import finite
 from farehouse.functions.clock import folder_month_start, month_start
 from farehouse.functions.money import total, usable_cents
+from farehouse.months import VALID, classify_requests
 from farehouse.operators.cleaning import FOLDER, rename_columns
 from farehouse.operators.groups import share_within
 from farehouse.operators.multisets import split_repeats
 from farehouse.operators.rides import RIDE, TIMES_AND_ZONES
-from farehouse.plans.months import VALID, classify_requests
 
 # The amounts that a total is meant to be the sum of.
 CHARGES = [

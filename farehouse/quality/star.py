@@ -155,6 +155,22 @@ def integrity(star: Star) -> DataFrame:
     )
 
 
+def faults(star: Star, silver: DataFrame) -> list[str]:
+    """What `integrity` and `reconciliation` find wrong, in a few lines for an alert."""
+    keys = integrity(star)
+    counts = keys.unpivot("fact_column", keys.columns[1:], "fault", "count").where("count > 0")
+    dates = (
+        reconciliation(silver, star.fact)
+        .where(F.col("status").isin("not_loaded", "different"))
+        .groupBy("status")
+        .agg(F.count("*"), F.min("pickup_date"))
+    )
+    return sorted(
+        [f"{column}: {count} {fault}" for column, fault, count in counts.collect()]
+        + [f"pickup_date: {days} {status}, first {day}" for status, days, day in dates.collect()]
+    )
+
+
 def load_audit(star: Star, after_trip_id: int) -> DataFrame:
     """Per date: `trips`, `revenue`, and checks of the rows with ids above `after_trip_id`.
 

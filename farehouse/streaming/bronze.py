@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse import schemas
-from farehouse.functions.clock import month_start
 from farehouse.operators.deliveries import LANDED
 from farehouse.operators.joins import Lookup
 from farehouse.plans import landing
@@ -49,21 +48,21 @@ def land_records(
 
 def distinct_records_table(lake: Lakehouse) -> ParquetTable:
     """The table that `deduplicate` fills."""
-    columns = schemas.schema(schemas.METER_RECORD, pickup_month=schemas.DATE)
-    return lake.table("bronze", "distinct_records", columns, "pickup_month")
+    columns = schemas.schema(schemas.METER_RECORD, pickup_date=schemas.DATE)
+    return lake.table("bronze", "distinct_records", columns, "pickup_date")
 
 
 def deduplicate(lake: Lakehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store each distinct meter record of the stream once, whichever folders its copies came in.
 
     A copy may come any time later, so a state store would have to keep every record for ever. The
-    written table is the memory instead: a batch is compared only with its own pickup months.
+    written table is the memory instead: a batch is compared only with its own pickup dates.
     """
     table, columns = distinct_records_table(lake), schemas.METER_RECORD.names
 
     def write(batch: Batch) -> None:
         rows = batch.rows.select(*columns).distinct()
-        rows = rows.withColumn("pickup_month", month_start("tpep_pickup_datetime"))
+        rows = rows.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
         append_missing(table, rows, columns)
 
     return start(lake, "deduplicate", bronze, write, every)

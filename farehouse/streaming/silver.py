@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse import schemas
+from farehouse.months import months_in
 from farehouse.operators import cleaning
 from farehouse.operators.cleaning import FOLDER
 from farehouse.plans import silver
-from farehouse.plans.months import months_in
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.streaming.runner import Batch, start
 

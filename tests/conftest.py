@@ -28,7 +28,8 @@ def spark() -> SparkSession:
         "spark.driver.extraJavaOptions": QUICK_START,
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets two attempts, as it would get several on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen write, as a lost cluster would."""
+"""Failures at a chosen write: of the whole cluster, or of single tasks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -36,3 +37,22 @@ def stopping_at(
         pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"),
     ):
         yield
+
+
+@contextmanager
+def losing_every_task_once(table_name: str) -> Iterator[None]:
+    """Fail the first attempt of each task that writes to a table, after it has passed its rows."""
+    write = ParquetTable._write
+
+    def pass_on_and_fail(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    def write_with_losses(table: ParquetTable, rows: DataFrame, mode: str) -> None:
+        if table.name == table_name:
+            rows = rows.mapInArrow(pass_on_and_fail, rows.schema)
+        write(table, rows, mode)
+
+    with mock.patch.object(ParquetTable, "_write", write_with_losses):
+        yield

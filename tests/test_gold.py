@@ -25,7 +25,7 @@ from tests.building import (
     write_snapshot,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.faults import stopping_at
+from tests.faults import losing_every_task_once, stopping_at
 
 EARLY, LATE, LAST = datetime(2019, 1, 3, 8), datetime(2019, 2, 7, 20), datetime(2019, 2, 9, 20)
 
@@ -133,6 +133,13 @@ def test_a_load_stopped_among_the_dimensions_can_be_run_again(lake):
     assert_star_holds(lake, *trips)
 
 
+def test_tasks_that_are_lost_while_writing_neither_drop_nor_double_trips(lake):
+    trips = [silver_trip(day, minutes) for day in (EARLY, LATE) for minutes in range(1, 200)]
+    with losing_every_task_once("fact_trips"):
+        assert gold.load_new_dates(lake, silver(lake, *trips)).trips == len(trips)
+    assert_star_holds(lake, *trips)
+
+
 def test_gapless_loads_are_the_same_however_they_are_run(spark, setting, tmp_path):
     trips = [silver_trip(day, minutes) for day in (LATE, EARLY) for minutes in (9, 3, 3, 5)]
     facts = []
@@ -201,9 +208,11 @@ def test_repairs_in_place_leave_a_sound_star_and_nothing_to_do(spark, lake, odd,
     faults = integrity(lake.star()).where(F.col("fact_column").isin(DIMENSION_IDS))
     assert not any(any(row) for row in faults.drop("fact_column", "null_refs").collect())
 
+    files = data_files(lake.fact_trips.path)
     assert corrections.remove_duplicates(lake).collect() == []
     corrections.repair_keys(lake)
     assert_same_rows(lake.fact_trips.read(), repaired)
+    assert data_files(lake.fact_trips.path) == files
 
 
 def test_the_id_of_a_removed_duplicate_is_not_given_again(spark, lake):

@@ -39,15 +39,16 @@ def test_lookup_counts_text_toward_its_size(spark, setting):
     assert not Lookup(table(spark, "key label", [(1, "a" * 1000)]), ["key"]).fits_in_memory
 
 
-def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, setting):
+def test_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, setting, capsys):
     setting(BROADCAST_LIMIT_SETTING, -1)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.enabled", False)
     copies = spark.range(3200, numPartitions=32).select(F.lit(1).alias("key"))
     joined = Lookup(table(spark, "key label", [(1, "a")]), ["key"]).join(copies)
     per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 3200
     assert max(per_task) < 3200 / 2
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("partitions", "adaptive"), [(1, True), (7, False)])

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse import Month
+from farehouse.months import during
 from farehouse.operators import cleaning
 from farehouse.plans import gold, queries, silver
-from farehouse.plans.months import during
 from farehouse.reports import queries as reports
 from farehouse.sources.snapshot import read_table
 from farehouse.sources.tables import ParquetTable

@@ -118,13 +118,18 @@ def test_the_command_line_runs_a_lakehouse(lake, tmp_path, capsys):
     assert "last_trip_id=2" in run("gold", "--gapless-ids")
     assert "trips=2" in run("run-month", "--month", "02", "--bronze-folders", tmp_path / "archive")
     assert "trips=2" in run("refresh-month", "--month", "01")
+    with pytest.raises(SystemExit, match="nothing for 2019/02"):
+        run("refresh-month", "--month", "02")
+    assert "no faults" in run("check")
     assert "'inserted': 1" in run("upsert", tmp_path / "updates")
+    with pytest.raises(SystemExit, match="date_id: 1 orphan_refs\npickup_date: 1 different"):
+        run("check")
     assert "'fact_trips': 1" in run("compact")
     assert "'removed': 2" in run("repair")
     assert "2019-02-01" in run("query", "silver_months")
     assert "['2019-01-01', '2019-02-01']" in run("summarize")
     assert "'landed_files', 'silver_trips', 'fact_trips'" in run("register")
-    assert "{'fare_bound': 1}" in run("quarantine", "--settle", "--months", 2)
+    assert "{'fare_bound': 1}" in run("quarantine", "--settle", "--months", 2, "--allow-empty")
 
     run("stream", "upsert", tmp_path / "updates")
     assert 99 in values(lake.fact_trips.read(), "trip_id")
