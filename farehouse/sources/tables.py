@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,25 +14,14 @@ from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from farehouse import schemas
 from farehouse.operators.lineage import observe
-from farehouse.session import default_setting, run_together, shared_folder
-from farehouse.sources import files
+from farehouse.session import run_together, shared_folder
+from farehouse.sources import files, tuning
 from farehouse.sources.journal import Entry, Journal
 
 # How Spark spells a null and special characters in the name of a partition folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-_PARTITIONED_WRITE_SETTINGS = {
-    # Opening a file per folder is slow however few the rows, so keep all cores at work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
-    # A task that meets no more folders than this need not sort its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # The JVM is slow to optimize one long method for wide rows; several short ones do better.
-    "spark.sql.codegen.hugeMethodLimit": "3000",
-}
-
 # The columns of Spark's binary file source, which opens a file only if its content is asked for.
 _FILE = schemas.schema(
     path=schemas.STRING,
@@ -47,14 +36,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
-    """By default Spark lists a partitioned table with one task per folder."""
-    return default_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read `path` with a declared schema; a column that the files lack is null."""
-    with _few_listing_tasks(spark):
+    with tuning.for_listing(spark):
         rows = spark.read.schema(schema).parquet(path)
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
@@ -134,7 +118,7 @@ class ParquetTable:
         listing = schemas.schema(_FILE, folders)
         if self.read().isEmpty():
             return no_rows(self.spark, listing).drop("content")
-        with _few_listing_tasks(self.spark):
+        with tuning.for_listing(self.spark):
             return self.spark.read.load(self.path, "binaryFile", listing).drop("content")
 
     def partition_name(self) -> Column:
@@ -184,13 +168,13 @@ class ParquetTable:
             return
         journal = self.journal("rewrites")
         with files.staging_folder(self.spark, journal.folder) as folder:
-            staged = f"{folder}/rows"
+            path = f"{folder}/rows"
             rows = self.cluster(self._conform(rows))
             if self.partition_by:
                 rows = rows.sortWithinPartitions(*self.partition_by)
             with self._tuning(rows):
-                rows.write.parquet(staged)
-            self._publish(journal.begin(staged=staged, partitions=sorted(partitions)))
+                rows.write.parquet(path)
+            self._publish(journal.begin(staged=path, partitions=sorted(partitions)))
 
     def recover(self) -> None:
         """Complete a rewrite that was stopped halfway, if there is one."""
@@ -198,8 +182,8 @@ class ParquetTable:
             self._publish(entry)
 
     def _publish(self, entry: Entry) -> None:
-        staged = read_parquet(self.spark, entry.details["staged"], self.schema)
-        self._overwrite(staged, entry.details["partitions"])
+        rows = read_parquet(self.spark, entry.details["staged"], self.schema)
+        self._overwrite(rows, entry.details["partitions"])
         self.journal("rewrites").finish(entry)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -229,14 +213,9 @@ class ParquetTable:
         with self._tuning(rows):
             writer.parquet(self.path, mode)
 
-    @contextmanager
-    def _tuning(self, rows: DataFrame) -> Iterator[None]:
+    def _tuning(self, rows: DataFrame) -> AbstractContextManager:
         """Tune the session of `rows` for writing them; a stream's batches have their own."""
-        with ExitStack() as settings:
-            if self.partition_by:
-                for key, value in _PARTITIONED_WRITE_SETTINGS.items():
-                    settings.enter_context(default_setting(rows.sparkSession, key, value))
-            yield
+        return tuning.for_writing(rows.sparkSession) if self.partition_by else nullcontext()
 
     def _write_no_rows(self, partition: str) -> None:
         """Overwrite one partition with an empty file, which a dynamic overwrite never does."""
