@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from farehouse import schemas
 from farehouse.months import Month, in_folders, months_in
 from farehouse.operators import rides
 from farehouse.operators.cleaning import FOLDER
+from farehouse.operators.facts import newer_than
 from farehouse.plans import corrections, gold, landing, runs, silver, summaries
 from farehouse.quality.star import faults
 from farehouse.queries import named_queries
@@ -94,9 +96,13 @@ def _upsert(lake: Lakehouse, arguments: Namespace) -> object:
     return _tally(changes, "action")
 
 
-def _check(lake: Lakehouse, _: Namespace) -> object:
+def _check(lake: Lakehouse, arguments: Namespace) -> object:
     """Fail unless the star is sound and holds exactly silver's trips on each of silver's dates."""
-    if found := faults(lake.star(), lake.silver_trips.read()):
+    star, trips = lake.star(), lake.silver_trips.read()
+    if arguments.since:
+        star = star.between(arguments.since, date.max)
+        trips = newer_than(trips, arguments.since - timedelta(days=1))
+    if found := faults(star, trips):
         raise SystemExit("\n".join(found))
     return "no faults"
 
@@ -202,7 +208,7 @@ def _parser() -> ArgumentParser:
         options.add_argument("--months", type=int, default=1, help="how many, from that month on")
 
     command("gold", _gold).add_argument("--gapless-ids", action="store_true")
-    command("check", _check)
+    command("check", _check).add_argument("--since", type=date.fromisoformat, help="YYYY-MM-DD")
     command("repair", _repair)
     command("compact", _compact)
     command("summarize", _summarize)

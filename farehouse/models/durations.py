@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import HOURS_PER_DAY, is_weekend
 from farehouse.models.additive import Category, Design
 from farehouse.operators.dimensions import ROUTE, TIME
+from farehouse.operators.lineage import measured_checkpoint
 from farehouse.operators.star import Star
 
 # Miles at which the curve of duration over distance may bend.
 BENDS = (1.0, 4.0)
 
+# Distances are told apart in steps of about five percent.
+STEPS_PER_LOG_UNIT = 20
+
 # Zone effects per trip end. Zone numbers are folded into this range, so the model's size is fixed.
 ZONE_SLOTS = 300
 
@@ -29,7 +33,8 @@ LONGEST_MINUTES = 24 * 60.0
 
 
 def _design() -> Design:
-    log_miles = F.log1p(F.greatest("trip_distance", F.lit(0.0)))
+    steps = F.rint(F.log1p(F.greatest("trip_distance", F.lit(0.0))) * STEPS_PER_LOG_UNIT)
+    log_miles = steps / STEPS_PER_LOG_UNIT
     # Scaled up so that the penalty, which is meant for the categories, leaves the curve alone.
     curve = [10 * F.greatest(log_miles - math.log1p(bend), F.lit(0.0)) for bend in (0.0, *BENDS)]
     hours = HOURS_PER_DAY + 1
@@ -43,17 +48,25 @@ def learn_duration(history: DataFrame) -> Column:
     """Fit trips that have a `pickup_hour` column; returns the expression for predicted minutes.
 
     The logarithm of the duration is a curve in distance plus effects of the hour, on working days
-    and weekends, and of both zones. It is solved exactly from one pass over the trips.
+    and weekends, and of both zones. Trips with equal inputs are averaged first, which gives the
+    same least-squares problem on a table of bounded size.
     """
     design = _design()
-    examples = history.where(F.col("trip_duration_minutes") > 0).select(
-        *design.inputs(), F.log("trip_duration_minutes").alias("label")
+    cells, measured = measured_checkpoint(
+        history.where(F.col("trip_duration_minutes") > 0)
+        .groupBy(*design.inputs())
+        .agg(F.count("*").alias("trips"), F.avg(F.log("trip_duration_minutes")).alias("label")),
+        trips=F.sum("trips"),
     )
-    size = examples.count()
-    if not size:
+    if not measured["trips"]:
         return F.lit(DEFAULT_MINUTES)
-    ridge = LinearRegression(solver="normal", regParam=PRIOR_TRIPS / size, standardization=False)
-    model = ridge.fit(design.with_features(examples))
+    ridge = LinearRegression(
+        solver="normal",
+        weightCol="trips",
+        regParam=PRIOR_TRIPS / measured["trips"],
+        standardization=False,
+    )
+    model = ridge.fit(design.with_features(cells))
     longest = math.log(LONGEST_MINUTES)
     log_minutes = design.score(model.intercept, model.coefficients.toArray())
     return F.exp(F.greatest(F.least(log_minutes, F.lit(longest)), F.lit(-longest)))

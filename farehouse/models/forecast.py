@@ -104,7 +104,8 @@ def backtest_last_week(star: Star) -> DataFrame:
         last_day=F.max("pickup_date").cast("string"),
     )
     counts = counts.where(F.col("pickup_hour").isNotNull())
-    last_day = date.fromisoformat(measured["last_day"]) if measured["last_day"] else date.today()
+    # An empty fact has no zones and so no forecasts, whichever week is taken.
+    last_day = date.fromisoformat(measured["last_day"] or "1970-01-01")
     first_day = last_day - timedelta(DAYS_PER_WEEK - 1)
 
     day, trips = F.col("pickup_date"), F.col("trips")

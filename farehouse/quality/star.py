@@ -41,26 +41,38 @@ _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True
 
 
 def reconciliation(silver: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per date, the trips that are in silver or in the fact only. Each row matches at most one."""
-    in_silver, in_fact = F.col("in_left"), F.col("in_right")
-    matched = F.least(in_silver, in_fact)
-    dates = (
-        count_sides(silver.select(*MATCHED_COLUMNS), fact.select(*MATCHED_COLUMNS))
+    """Per date, the trips that are in silver or in the fact only. Each row matches at most one.
+
+    Dates are counted first, and only the trips of those that both tables have are compared.
+    """
+    in_silver, in_fact, matched = F.col("in_left"), F.col("in_right"), F.col("matched")
+    sizes = count_sides(silver.select("pickup_date"), fact.select("pickup_date"))
+    dates = Lookup(sizes, ["pickup_date"])
+    shared = dates.part((in_silver > 0) & (in_fact > 0), "pickup_date")
+    compared = (shared.join(side.select(*MATCHED_COLUMNS), "left_semi") for side in (silver, fact))
+    matches = (
+        count_sides(*compared)
         .groupBy("pickup_date")
-        .agg(
-            F.sum(in_silver).alias("silver_rows"),
-            F.sum(in_fact).alias("fact_rows"),
-            F.sum(in_silver - matched).alias("only_in_silver"),
-            F.sum(in_fact - matched).alias("only_in_fact"),
-        )
+        .agg(F.sum(F.least(in_silver, in_fact)).alias("matched"))
     )
     status = (
-        F.when(F.col("fact_rows") == 0, "not_loaded")
-        .when(F.col("silver_rows") == 0, "not_in_silver")
-        .when(F.col("only_in_silver") + F.col("only_in_fact") == 0, "equal")
+        F.when(in_fact == 0, "not_loaded")
+        .when(in_silver == 0, "not_in_silver")
+        .when((in_silver == matched) & (in_fact == matched), "equal")
         .otherwise("different")
     )
-    return dates.withColumn("status", status)
+    return (
+        dates.rows.join(matches, "pickup_date", "left")
+        .fillna({"matched": 0})
+        .select(
+            "pickup_date",
+            in_silver.alias("silver_rows"),
+            in_fact.alias("fact_rows"),
+            (in_silver - matched).alias("only_in_silver"),
+            (in_fact - matched).alias("only_in_fact"),
+            status.alias("status"),
+        )
+    )
 
 
 def date_gaps(fact: DataFrame, silver: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from farehouse.plans import gold, queries, silver
 from farehouse.reports import queries as reports
 from farehouse.sources.snapshot import read_table
 from farehouse.sources.tables import ParquetTable
-from tests.building import NOON, data_files, fact_trip, frame
+from tests.building import NOON, data_files, fact_trip, frame, silver_trip
 
 # The JVM does not compile a method with more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -88,6 +89,15 @@ def test_a_load_reads_no_row_that_was_stored_before_the_previous_load(spark, lak
     assert gold.stored_mark(lake) == gold.Mark(NOON.date(), 2**40)
 
 
+def test_a_load_opens_no_file_of_an_earlier_silver_month(spark, lake):
+    trips = [silver_trip(NOON + timedelta(days=days)) for days in (-30, 0, 1)]
+    lake.silver_trips.replace(silver.with_month_folders(frame(spark, "silver_trips", trips)))
+    lake.fact_trips.replace(frame(spark, "fact_trips", [fact_trip(1)]))
+    (december,) = data_files(f"{lake.silver_trips.path}/year=2018")
+    december.write_text("made up for the test: unreadable")
+    assert gold.load_new_dates(lake, lake.silver_trips.read()).trips == 1
+
+
 def test_a_date_with_most_of_the_trips_is_written_by_several_tasks(spark, lake, setting):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16KB")
     one_trip = frame(spark, "fact_trips", [fact_trip(0)]).drop("trip_id")

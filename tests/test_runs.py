@@ -124,6 +124,7 @@ def test_the_command_line_runs_a_lakehouse(lake, tmp_path, capsys):
     assert "'inserted': 1" in run("upsert", tmp_path / "updates")
     with pytest.raises(SystemExit, match="date_id: 1 orphan_refs\npickup_date: 1 different"):
         run("check")
+    assert "no faults" in run("check", "--since", "2019-02-01")
     assert "'fact_trips': 1" in run("compact")
     assert "'removed': 2" in run("repair")
     assert "2019-02-01" in run("query", "silver_months")
