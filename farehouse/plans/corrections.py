@@ -26,6 +26,7 @@ def apply_updates(lake: Lakehouse, updates: DataFrame) -> DataFrame:
     versions applied are listed beside it, and an older one in a later run is ignored. Returns each
     `trip_id` written with its `action`, `inserted` or `updated`.
     """
+    gold.refuse_during_load(lake)
     if lake.applied_updates.exists():
         newest = facts.unless_outdated(updates, lake.applied_updates.read_for_update())
     else:
@@ -62,6 +63,7 @@ def remove_duplicates(lake: Lakehouse, source: Star | None = None) -> DataFrame:
 
     Rewrites the affected dates of the lakehouse's own fact, or writes all of `source`'s into it.
     """
+    gold.refuse_during_load(lake)
     star, table = source or lake.star_for_update(), lake.fact_trips
     removed = Lookup(
         facts.duplicate_trips(star),

@@ -31,6 +31,11 @@ from farehouse.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
+# The fact's journals. Each entry notes the last trip id that was in use when it was begun.
+LOADS = "loads"
+STREAMED_LOADS = "stream"
+USED_IDS = "used_ids"
+
 
 @dataclass(frozen=True)
 class Mark:
@@ -77,7 +82,7 @@ def load_new_dates(lake: Lakehouse, silver: DataFrame, gapless_ids: bool = False
     load = open_load(lake)
     trips = newer_than(silver, load.start.last_date)
     loaded = append_trips(lake, trips, load.start.last_trip_id, load.last_trip_id, gapless_ids)
-    lake.fact_trips.journal("loads").finish(load.entry)
+    lake.fact_trips.journal(LOADS).finish(load.entry)
     return loaded
 
 
@@ -116,8 +121,8 @@ def stored_mark(lake: Lakehouse) -> Mark:
     """
     table = lake.fact_trips
     fact = table.read_for_update()
-    entries = filter(None, (table.journal(job).last() for job in ("loads", "used_ids")))
-    noted = max((entry.details["last_trip_id"] for entry in entries), default=0)
+    entries = (table.journal(job).last() for job in (LOADS, STREAMED_LOADS, USED_IDS))
+    noted = max((entry.details["last_trip_id"] for entry in entries if entry), default=0)
     if not table.exists():
         return Mark(None, noted)
     later_ids = fact.where(F.col("trip_id") > noted).select("trip_id")
@@ -127,7 +132,7 @@ def stored_mark(lake: Lakehouse) -> Mark:
 
 def reserve_trip_ids(lake: Lakehouse, last_trip_id: int) -> None:
     """Before trips are removed, make sure that no id up to `last_trip_id` is given again."""
-    journal = lake.fact_trips.journal("used_ids")
+    journal = lake.fact_trips.journal(USED_IDS)
     reserved = journal.last()
     if not reserved or reserved.details["last_trip_id"] < last_trip_id:
         journal.finish(journal.begin(last_trip_id=last_trip_id))
@@ -139,7 +144,7 @@ def open_load(lake: Lakehouse) -> OpenLoad:
     A stopped load may have written its latest date but not the earlier ones. The fact's last date
     would then hide the hole, so where a load begins is noted before anything is written.
     """
-    journal, now = lake.fact_trips.journal("loads"), stored_mark(lake)
+    journal, now = lake.fact_trips.journal(LOADS), stored_mark(lake)
     entry = journal.unfinished() or journal.begin(
         last_date=now.last_date and now.last_date.isoformat(), last_trip_id=now.last_trip_id
     )
@@ -148,6 +153,15 @@ def open_load(lake: Lakehouse) -> OpenLoad:
     return OpenLoad(entry, start, now.last_trip_id)
 
 
+def refuse_during_load(lake: Lakehouse) -> None:
+    """Fail if a stopped load is waiting to be resumed.
+
+    It will know the trips that it has written by their values, so until then none may be changed.
+    """
+    if any(lake.fact_trips.journal(job).unfinished() for job in (LOADS, STREAMED_LOADS)):
+        raise RuntimeError("a load of the fact was stopped; run it again before changing trips")
+
+
 def append_trips(
     lake: Lakehouse, trips: DataFrame, began_at: int, last_trip_id: int, gapless_ids: bool = False
 ) -> Loaded:

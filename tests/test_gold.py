@@ -124,6 +124,19 @@ def test_a_load_stopped_within_a_date_keeps_what_it_wrote_and_adds_the_rest(lake
     assert written < set(lake.fact_trips.read().collect())
 
 
+def test_trips_cannot_be_changed_until_a_stopped_load_is_finished(spark, lake):
+    trips, updates = [silver_trip()] * 2, frame(spark, "fact_updates", [fact_update(1, 1)])
+    with stopping_at("fact_trips", lambda rows: rows.limit(1)):
+        gold.load_new_dates(lake, silver(lake, *trips))
+    with pytest.raises(RuntimeError, match="run it again"):
+        corrections.apply_updates(lake, updates)
+    with pytest.raises(RuntimeError, match="run it again"):
+        corrections.remove_duplicates(lake)
+
+    gold.load_new_dates(lake, silver(lake, *trips))
+    assert corrections.remove_duplicates(lake).count() == 1
+
+
 def test_a_load_stopped_among_the_dimensions_can_be_run_again(lake):
     trips = [silver_trip(EARLY), silver_trip(LATE)]
     with stopping_at("dim_date", lambda rows: rows.where("month = 2")):
