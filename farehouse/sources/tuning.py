@@ -24,8 +24,6 @@ def for_writing(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
         # A filter may leave rows in only a few of the input's splits.
         "spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism),
-        # A task that meets no more folders than this need not sort its rows.
-        "spark.sql.maxConcurrentOutputFileWriters": "4",
         # The JVM is slow to optimize one long generated method; several short ones do better.
         "spark.sql.codegen.hugeMethodLimit": "3000",
     }
