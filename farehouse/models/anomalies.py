@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from farehouse.functions.clock import is_weekend
 from farehouse.operators.dimensions import RATE_CODE, ROUTE, TIME
 from farehouse.operators.joins import Lookup
+from farehouse.operators.lineage import checkpoint
 from farehouse.operators.star import Star
 
-# Trips that a context needs before anything counts as unusual in it.
+# A trip whose context has fewer trips than this is compared within a wider one.
 FEWEST_PEERS = 8
 
 # Trips from this score on are flagged.
@@ -29,6 +30,7 @@ NORMAL_IQR = 1.349
 class Aspect:
     """A logarithmic `value` that is compared among the trips with the same `context`.
 
+    Wider contexts leave out more and more of its last columns, up to the whole city.
     `least_spread` keeps a context of nearly equal trips from making every difference huge.
     """
 
@@ -36,9 +38,10 @@ class Aspect:
     context: list[Column | str]
     least_spread: float
 
-    def context_key(self) -> Column:
-        """One number for the context."""
-        return F.xxhash64(*self.context)
+    def context_keys(self, name: str) -> list[Column]:
+        """One number for each context, from the narrowest to the widest."""
+        widths = range(len(self.context), -1, -1)
+        return [F.xxhash64(F.lit(f"{name} {width}"), *self.context[:width]) for width in widths]
 
 
 def _aspects() -> dict[str, Aspect]:
@@ -47,49 +50,63 @@ def _aspects() -> dict[str, Aspect]:
 
     miles, fare = log("trip_distance"), log("fare_amount")
     charges = log(F.col("total_amount") - F.col("fare_amount") - F.col("tip_amount"))
+    stays_in_zone = F.col("pickup_location_id") == F.col("dropoff_location_id")
     when = [is_weekend("pickup_date"), F.floor(F.col("pickup_hour") / 2)]
     return {
-        "distance": Aspect(miles, ROUTE, 0.2),
-        "duration": Aspect(log("trip_duration_minutes"), [F.floor(miles * 3), *when], 0.15),
-        "fare": Aspect(fare, [F.floor(miles * 8), "rate_code"], 0.1),
-        "charges": Aspect(charges, [F.floor(miles), "rate_code", F.year("pickup_date")], 0.5),
+        "distance": Aspect(miles, [stays_in_zone, *ROUTE], 0.2),
+        "duration": Aspect(log("trip_duration_minutes") - miles, [F.floor(miles * 3), *when], 0.15),
+        "fare": Aspect(fare - miles, ["rate_code", F.floor(miles * 2), F.floor(miles * 8)], 0.1),
+        "charges": Aspect(charges, ["rate_code", F.floor(miles), F.year("pickup_date")], 0.5),
         "tip": Aspect(log(F.col("fare_amount") + F.col("tip_amount")) - fare, ["rate_code"], 0.15),
     }
 
 
 def _learn_norms(trips: DataFrame, aspects: dict[str, Aspect]) -> Lookup:
-    """The median and robust spread of every aspect in every context, from one pass."""
+    """For every narrowest context, the median and robust spread of the first one with enough trips.
+
+    The trips are read once; the wider contexts are summed up from the counts of the narrowest.
+    """
     observations = [
         F.struct(
-            F.xxhash64(F.lit(name), aspect.context_key()).alias("context"),
+            F.array(*aspect.context_keys(name)).alias("contexts"),
             F.floor(aspect.value * STEPS_PER_LOG_UNIT + 0.5).alias("step"),
         )
         for name, aspect in aspects.items()
     ]
-    counts = trips.select(F.inline(F.array(*observations))).groupBy("context", "step").count()
+    counts = trips.select(F.inline(F.array(*observations))).groupBy("contexts", "step").count()
+    counts = checkpoint(counts).select("*", F.posexplode("contexts").alias("width", "wider"))
     quartiles = F.percentile(F.col("step") / STEPS_PER_LOG_UNIT, [0.25, 0.5, 0.75], F.col("count"))
-    norms = counts.groupBy("context").agg(
-        F.sum("count").alias("peers"),
-        quartiles[1].alias("usual"),
-        ((quartiles[2] - quartiles[0]) / NORMAL_IQR).alias("spread"),
+    spread = (quartiles[2] - quartiles[0]) / NORMAL_IQR
+    is_city = F.max(F.col("width") == F.size("contexts") - 1)
+    norms = counts.groupBy("wider").agg(
+        (is_city | (F.sum("count") >= FEWEST_PEERS)).alias("is_usable"),
+        F.struct(quartiles[1].alias("usual"), spread.alias("spread")).alias("norm"),
+    )
+    narrowest = (
+        counts.select(F.get("contexts", 0).alias("context"), "width", "wider")
+        .distinct()
+        .join(norms.where("is_usable"), "wider")
+        .groupBy("context")
+        .agg(F.min_by("norm", "width").alias("norm"))
     )
-    return Lookup(norms.where(F.col("peers") >= FEWEST_PEERS).drop("peers"), ["context"])
+    return Lookup(narrowest.select("context", "norm.*"), ["context"])
 
 
 def score_trips(star: Star) -> DataFrame:
     """Every trip with a robust z-score per aspect, their combined `score` and its `main_reason`.
 
-    The aspects are distance for the route, duration for distance and hour, fare for distance and
-    rate, other charges, and the tip for the fare. Medians and quartiles define what is normal, so
-    the odd trips themselves do not distort it.
+    The aspects are distance for the route, minutes per mile for distance and hour, fare per mile for
+    rate and distance, other charges, and the tip for the fare. Medians and quartiles define what is
+    normal, so the odd trips themselves do not distort it. Every aspect of every trip is judged: a
+    rare route by its pickup zone, and a rare zone by the city.
     """
     aspects = _aspects()
     trips = star.label(star.fact, TIME, RATE_CODE)
     norms = _learn_norms(trips, aspects)
     for name, aspect in aspects.items():
         spread = F.greatest("spread", F.lit(aspect.least_spread))
-        z_score = F.coalesce((aspect.value - F.col("usual")) / spread, F.lit(0.0))
-        keyed = trips.withColumn("context", F.xxhash64(F.lit(name), aspect.context_key()))
+        z_score = (aspect.value - F.col("usual")) / spread
+        keyed = trips.withColumn("context", aspect.context_keys(name)[0])
         trips = norms.join(keyed).withColumn(f"{name}_z", z_score).drop("usual", "spread")
 
     z_scores = {name: F.col(f"{name}_z") for name in aspects}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.arrays import constant_array
 from farehouse.functions.clock import HOURS_PER_DAY, is_weekend
 from farehouse.models.additive import Category, Design
 from farehouse.operators.dimensions import ROUTE, TIME
@@ -21,18 +23,17 @@ BENDS = (1.0, 4.0)
 # Distances are told apart in steps of about five percent.
 STEPS_PER_LOG_UNIT = 20
 
-# Zone effects per trip end. Zone numbers are folded into this range, so the model's size is fixed.
-ZONE_SLOTS = 300
-
 # An effect backed by this many trips is halved, which keeps rare zones near the average.
 PRIOR_TRIPS = 4.0
 
-# The prediction when there is nothing to learn from, and the longest one made.
+# The prediction when there is nothing to learn from.
 DEFAULT_MINUTES = 10.0
-LONGEST_MINUTES = 24 * 60.0
+
+# Beyond this, the exponential of a double is no longer finite and positive.
+_LARGEST_EXPONENT = 700.0
 
 
-def _design() -> Design:
+def _design(seen_zones: Sequence[int]) -> Design:
     steps = F.rint(F.log1p(F.greatest("trip_distance", F.lit(0.0))) * STEPS_PER_LOG_UNIT)
     log_miles = steps / STEPS_PER_LOG_UNIT
     # Scaled up so that the penalty, which is meant for the categories, leaves the curve alone.
@@ -40,7 +41,9 @@ def _design() -> Design:
     hours = HOURS_PER_DAY + 1
     hour_or_unknown = F.coalesce("pickup_hour", F.lit(HOURS_PER_DAY))
     slot = Category(is_weekend("pickup_date").cast("int") * hours + hour_or_unknown, 2 * hours)
-    zones = [Category(F.pmod(end, ZONE_SLOTS), ZONE_SLOTS) for end in ROUTE]
+    # Level 0 stands for the zones never seen. No trip teaches it anything, so it has no effect.
+    places = (F.array_position(constant_array(seen_zones, "bigint"), F.col(end)) for end in ROUTE)
+    zones = [Category(F.coalesce(place, F.lit(0)), len(seen_zones) + 1) for place in places]
     return Design(curve, [slot, *zones])
 
 
@@ -51,7 +54,8 @@ def learn_duration(history: DataFrame) -> Column:
     and weekends, and of both zones. Trips with equal inputs are averaged first, which gives the
     same least-squares problem on a table of bounded size.
     """
-    design = _design()
+    seen = history.select(F.explode(F.array(*ROUTE))).dropna().distinct()
+    design = _design(sorted(zone for (zone,) in seen.collect()))
     cells, measured = measured_checkpoint(
         history.where(F.col("trip_duration_minutes") > 0)
         .groupBy(*design.inputs())
@@ -61,15 +65,13 @@ def learn_duration(history: DataFrame) -> Column:
     if not measured["trips"]:
         return F.lit(DEFAULT_MINUTES)
     ridge = LinearRegression(
-        solver="normal",
         weightCol="trips",
         regParam=PRIOR_TRIPS / measured["trips"],
         standardization=False,
     )
     model = ridge.fit(design.with_features(cells))
-    longest = math.log(LONGEST_MINUTES)
     log_minutes = design.score(model.intercept, model.coefficients.toArray())
-    return F.exp(F.greatest(F.least(log_minutes, F.lit(longest)), F.lit(-longest)))
+    return F.exp(F.greatest(F.least(log_minutes, F.lit(_LARGEST_EXPONENT)), F.lit(-_LARGEST_EXPONENT)))
 
 
 def predict_durations(star: Star, first_day: date) -> DataFrame:

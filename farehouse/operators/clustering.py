@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.arrays import constant_array, squared_distance
-from farehouse.operators.groups import task_row_limit
 from farehouse.operators.lineage import measured_checkpoint
 
-# Random starts that are tried, side by side, on points few enough for one task.
+# Random starts that are tried side by side, and the most points that they are tried on.
 STARTS = 16
+START_POINTS = 20_000
 
 # A centre that moves less than this has only been rounded differently.
 SETTLED = 1e-12
@@ -29,12 +29,11 @@ def k_means(rows: DataFrame, key: str, clusters: int) -> DataFrame:
     """Cluster `rows` by their array `point`; with fewer distinct points, one cluster for each.
 
     Adds `cluster_id`, the smallest `key` in the cluster, and the `squared_distance` to its centre.
+    At every size, the best of several starts on a sample is then iterated over all points.
     """
-    rows, measured = measured_checkpoint(rows, points=F.count("*"), width=F.max(F.size("point")))
+    rows, measured = measured_checkpoint(rows, points=F.count("*"))
     centres, names = [], []
-    if measured["points"] > task_row_limit(rows.sparkSession):
-        centres, names = _settle(rows, key, [[0.0] * measured["width"]], clusters)
-    elif measured["points"]:
+    if measured["points"]:
         centres, names = _settle(rows, key, _best_start(rows, key, clusters), clusters)
     name = F.element_at(constant_array(names, "bigint"), F.col("cluster"))
     return _assign(rows, centres).withColumn("cluster_id", name).drop("cluster")
@@ -59,7 +58,9 @@ def _best_start(rows: DataFrame, key: str, clusters: int) -> Centres:
             centres = [points[nearest == each].mean(axis=0) for each in np.unique(nearest)]
         return pd.DataFrame({"cost": [cost], "centres": [np.stack(centres).tolist()]})
 
-    runs = rows.select(key, "point", F.explode(F.sequence(F.lit(1), F.lit(STARTS))).alias("seed"))
+    sample = rows.select(key, "point").orderBy(F.xxhash64(key)).limit(START_POINTS)
+    runs = sample.withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(STARTS))))
+    runs = runs.repartition(STARTS, "seed")
     found = runs.groupBy("seed").applyInPandas(search, "cost double, centres array<array<double>>")
     return min(found.collect()).centres
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farehouse import Star
 from farehouse.models import anomalies, cancellations, durations, forecast, rhythms, tariffs
 from farehouse.models.queries import FIRST_PREDICTED_DAY
+from farehouse.operators.groups import TASK_ROWS_SETTING
 from farehouse.plans.queries_sql import LABELLED_FACT_CTE
 from farehouse.sources.snapshot import read_star
 from tests.building import NOON, fact_trip, simple_star, values
@@ -203,3 +204,41 @@ def test_every_odd_trip_gets_a_finite_score(spark, odd):
     scores = values(anomalies.score_trips(read_star(spark, odd)), "score")
     assert len(scores) == len(labelled_trips(odd))
     assert all(0 <= score < math.inf for score in scores)
+
+
+def test_an_absurd_trip_is_flagged_although_its_route_has_no_other(spark, sample):
+    star = read_star(spark, sample)
+    absurd = {
+        **dict.fromkeys(["trip_id", "pickup_location_id", "dropoff_location_id"], -1),
+        "trip_distance": 99.0,
+        "trip_duration_minutes": 1.0,
+        "fare_amount": 0.5,
+        "total_amount": 900.0,
+    }
+    planted = star.fact.limit(1).withColumns({name: F.lit(v) for name, v in absurd.items()})
+    scored = anomalies.score_trips(with_fact(star, star.fact.union(planted)))
+    trip = scored.where("trip_id = -1").first()
+    assert trip.is_anomaly
+    assert min(trip.distance_z, -trip.duration_z, -trip.fare_z, trip.charges_z) > 5
+
+
+def test_clusters_do_not_depend_on_what_fits_one_task(spark, sample, setting):
+    def clusters() -> list[tuple]:
+        found = rhythms.cluster_zones(read_star(spark, sample))
+        return values(found, "pickup_location_id", "cluster_id")
+
+    expected = clusters()
+    setting(TASK_ROWS_SETTING, 3)
+    assert clusters() == expected
+
+
+def test_every_zone_has_its_own_effect_and_an_unseen_one_has_none(spark):
+    today = NOON.date()
+    past = [
+        fact_trip(0, today - timedelta(1), pickup_location_id=zone, trip_duration_minutes=minutes)
+        for zone, minutes in [(1, 5.0), (301, 20.0)] * 200
+    ]
+    later = [fact_trip(zone, today, pickup_location_id=zone) for zone in (1, 301, 601)]
+    predicted = durations.predict_durations(simple_star(spark, past + later), today)
+    minutes = dict(values(predicted, "trip_id", "predicted_minutes"))
+    assert minutes == pytest.approx({1: 5, 301: 20, 601: 10}, rel=0.05)
