@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse import schemas
+from farehouse.operators.bloom import sift
 from farehouse.operators.dimensions import DIMENSIONS, PAYMENT_TYPE, RATE_CODE, TIME, Dimension
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import checkpoint
@@ -61,8 +62,7 @@ def unless_outdated(updates: DataFrame, applied: DataFrame) -> DataFrame:
 
     The ever longer list is sifted by the trips concerned before any of it is shuffled.
     """
-    concerned = Lookup(updates.select("trip_id").distinct(), ["trip_id"], salts=1)
-    current = concerned.join(applied, "left_semi").groupBy("trip_id")
+    current = sift(applied, updates, ["trip_id"]).groupBy("trip_id")
     return (
         latest_versions(updates)
         .join(current.agg(F.max(version()).alias("applied")), "trip_id", "left")

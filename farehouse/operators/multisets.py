@@ -7,24 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import Lookup
+from farehouse.operators.bloom import BloomFilter, sift
 
 COPIES_PER_CHUNK = 10_000
 
 
 def split_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows that are alone with their `columns`, and the others along with, by chance, a very few.
+    """Rows that are alone with their `columns`, and the others along with, by chance, a few more.
 
-    Only an eight-byte fingerprint per row is shuffled to part them, so the exact comparison that
-    follows has just the second kind to look at.
+    Only an eight-byte fingerprint per row is shuffled. The repeated ones make a Bloom filter that
+    parts the rows where they are, so the exact comparison has just the second kind to look at.
     """
-    marked = rows.withColumn("_fingerprint", F.xxhash64(*columns))
-    counts = marked.groupBy("_fingerprint").count()
-    repeated = Lookup(counts.where(F.col("count") > 1).drop("count"), ["_fingerprint"])
-    return (
-        repeated.join(marked, "left_anti").drop("_fingerprint"),
-        repeated.join(marked, "left_semi").drop("_fingerprint"),
-    )
+    fingerprint = F.xxhash64(*columns)
+    repeated = rows.groupBy(fingerprint).count().where(F.col("count") > 1).drop("count")
+    return BloomFilter(repeated).split(rows, fingerprint)
 
 
 def count_sides(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -62,7 +58,5 @@ def absent_from(rows: DataFrame, large: DataFrame, key: Sequence[str]) -> DataFr
     `large` is first sifted by the fingerprints of `rows`. A plain anti join could not broadcast its
     left side, and would shuffle all of `large` however few the rows.
     """
-    fingerprint = F.xxhash64(*key).alias("_fingerprint")
-    sought = Lookup(rows.select(fingerprint).distinct(), ["_fingerprint"])
-    alike = sought.join(large.select(fingerprint, F.struct(*key).alias("_key")), "left_semi")
-    return rows.join(alike.select("_key").distinct(), F.struct(*key) == F.col("_key"), "left_anti")
+    alike = sift(large, rows, key).select(F.struct(*key).alias("_key")).distinct()
+    return rows.join(alike, F.struct(*key) == F.col("_key"), "left_anti")

@@ -10,6 +10,7 @@ from farehouse.functions.casts import finite
 from farehouse.functions.clock import folder_month_start, month_start
 from farehouse.functions.money import total, usable_cents
 from farehouse.months import VALID, classify_requests
+from farehouse.operators.bloom import sift
 from farehouse.operators.cleaning import FOLDER, rename_columns
 from farehouse.operators.groups import share_within
 from farehouse.operators.multisets import split_repeats
@@ -110,15 +111,20 @@ def reversal_matches(bronze: DataFrame) -> DataFrame:
     """Per date, the negative records that cancel a charge and those that find none.
 
     Records of one ride and amount are interchangeable, so the number of pairs is the smaller of two
-    counts and no record is ever joined to another.
+    counts and no record is ever joined to another. Charges are first sifted by the few reversals,
+    so that hardly any others are shuffled.
     """
     cents = F.col("cents")
-    amounts = (
+    records = (
         rename_columns(bronze)
         .dropna(subset=TIMES_AND_ZONES)
         .withColumn("cents", usable_cents("total_amount"))
         .where(cents != 0)
-        .groupBy(*RIDE, F.abs(cents).alias("size"))
+        .withColumn("size", F.abs(cents))
+    )
+    amounts = (
+        sift(records, records.where(F.col("total_amount") < 0), [*RIDE, "size"])
+        .groupBy(*RIDE, "size")
         .agg(F.count_if(cents > 0).alias("charges"), F.count_if(cents < 0).alias("reversals"))
         .where(F.col("reversals") > 0)
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from farehouse import Lakehouse, build_session
+from farehouse.operators.bloom import FILTER_WORDS_SETTING
 from farehouse.operators.groups import TASK_ROWS_SETTING
 from farehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tests import odd_tables
@@ -36,6 +37,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -76,5 +79,6 @@ def either_size(request, setting) -> None:
     """Run a test as it is, and again as if nothing could be broadcast or held by one task."""
     if request.param == "too large":
         setting(BROADCAST_LIMIT_SETTING, -1)
+        setting(FILTER_WORDS_SETTING, 1)
         setting(TASK_ROWS_SETTING, 3)
         setting("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators import graphs, keys, multisets
+from farehouse.operators.bloom import FILTER_WORDS_SETTING, sift
 from farehouse.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
 from farehouse.operators.outliers import stable_bounds
 from farehouse.operators.quantiles import exact_quantiles, histogram
@@ -151,3 +152,11 @@ def test_tree_roots_follow_long_chains_into_pairs_and_loops(spark):
     chain = [(node, node + 1) for node in range(40)] + [(40, 39)]
     roots = graphs.tree_roots(table(spark, "source target", [*chain, (50, 50), (51, 50)]))
     assert dict(roots.collect()) == dict.fromkeys(range(41), 39) | {50: 50, 51: 50}
+
+
+@pytest.mark.parametrize(("words", "most_strangers"), [(10_000, 0.01), (100, 0.5), (1, 1)])
+def test_a_bloom_filter_passes_every_key_and_few_others(spark, setting, words, most_strangers):
+    setting(FILTER_WORDS_SETTING, words)
+    passed = values(sift(spark.range(20_000), spark.range(2000), ["id"]), "id")
+    assert passed[:2000] == list(range(2000))
+    assert len(passed[2000:]) <= 18_000 * most_strangers
