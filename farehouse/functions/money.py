@@ -27,6 +27,11 @@ def usable_cents(amount: str) -> Column:
     return F.when(F.abs(amount) < LARGEST_USABLE_AMOUNT, cents(amount))
 
 
+def decimal_cents(amount: str) -> Column:
+    """A raw amount in cents, exact up to the 38 digits of a decimal; null if it is no number."""
+    return F.round(F.col(amount) * 100).try_cast("decimal(38, 0)")
+
+
 def total(amount: Column | str) -> Column:
     """The sum of an amount in which nulls count as 0."""
     return F.coalesce(F.sum(amount), F.lit(0))

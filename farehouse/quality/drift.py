@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse import schemas
 from farehouse.functions.measures import pickup_month, trips
 from farehouse.functions.money import total
 from farehouse.operators import cleaning
+from farehouse.operators.dimensions import ROUTE
 from farehouse.operators.groups import share_within
 
-# The values at which the bands of miles, minutes and fares begin.
+# The values at which the bands of miles, minutes and amounts begin.
 BAND_STARTS = (0, 1, 2, 5, 10, 20, 50, 100)
 
-BANDED = ("trip_distance", "trip_duration_minutes", "fare_amount")
-DISCRETE = ("passenger_count", "rate_code", "payment_type", "pickup_hour", "pickup_location_id")
+# Together these are all columns of silver; its times are seen as hour and duration.
+BANDED = ("trip_distance", "trip_duration_minutes", *schemas.AMOUNTS.names, "cbd_congestion_fee")
+DISCRETE = ("passenger_count", "rate_code", "payment_type", "pickup_hour", *ROUTE)
 
 
 def _band(amount: str) -> Column:

@@ -354,7 +354,8 @@ FROM judged GROUP BY file_id, outcome
 SILVER_REVENUE_BRIDGE = f"""
 WITH {JUDGED_BRONZE_CTE}
 SELECT partition_0, partition_1, {_OUTCOME}, count(*) AS records,
-    coalesce(sum(round(total_amount * 100)) FILTER (abs(total_amount) < 1e9), 0)::BIGINT AS cents
+    coalesce(sum(TRY_CAST(round(total_amount * 100) AS DECIMAL(38, 0))), 0) AS cents,
+    coalesce(sum(total_amount), 0) AS revenue
 FROM judged GROUP BY ALL
 """
 
@@ -365,12 +366,13 @@ _DRIFTING_VALUES = " UNION ALL ".join(
     for name, value in {
         "trip_distance": _BAND.format("trip_distance"),
         "trip_duration_minutes": _BAND.format("minutes"),
-        "fare_amount": _BAND.format("fare_amount"),
+        **{name: _BAND.format(name) for name in (*schemas.AMOUNTS.names, "cbd_congestion_fee")},
         "passenger_count": "passenger_count",
         "rate_code": "TRY_CAST(trunc(rate_code) AS BIGINT)",
         "payment_type": "TRY_CAST(payment_type AS INT)",
         "pickup_hour": "hour(pickup_datetime)",
         "pickup_location_id": "pickup_location_id",
+        "dropoff_location_id": "dropoff_location_id",
     }.items()
 )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.checks import fails
 from farehouse.functions.clock import folder_month_start, month_start
-from farehouse.functions.money import total, usable_cents
+from farehouse.functions.money import decimal_cents, total
 from farehouse.operators import cleaning
 from farehouse.operators.cleaning import FOLDER, STAGES, ZONE_MONTH
 from farehouse.operators.dimensions import ROUTE
@@ -58,12 +58,17 @@ def reject_counts(bronze: DataFrame) -> DataFrame:
 def revenue_bridge(bronze: DataFrame) -> DataFrame:
     """Per folder, the records and cents that silver has `kept` and that it drops for each reason.
 
-    A folder's rows add up to all its usable totals, so finance can tie silver back to the meters.
+    A folder's rows add up to all its totals, so finance can tie silver back to the meters. `cents`
+    is exact, and `revenue` is summed as silver's own revenue is.
     """
     return (
         cleaning.with_reasons(cleaning.standardize(bronze))
         .groupBy(*FOLDER, F.coalesce("reason", F.lit("kept")).alias("outcome"))
-        .agg(F.count("*").alias("records"), total(usable_cents("total_amount")).alias("cents"))
+        .agg(
+            F.count("*").alias("records"),
+            total(decimal_cents("total_amount")).alias("cents"),
+            total("total_amount").alias("revenue"),
+        )
     )
 
 
