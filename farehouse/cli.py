@@ -11,11 +11,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from farehouse import schemas
-from farehouse.months import Month, in_folders, months_in
+from farehouse.months import Month, during, in_folders, months_in
 from farehouse.operators import rides
-from farehouse.operators.cleaning import FOLDER
+from farehouse.operators.cleaning import FOLDER, rename_columns
 from farehouse.operators.facts import newer_than
-from farehouse.plans import corrections, gold, landing, runs, silver, summaries
+from farehouse.plans import corrections, gold, history, landing, runs, silver, summaries, withdrawals
 from farehouse.quality.star import faults
 from farehouse.queries import named_queries
 from farehouse.session import build_session
@@ -83,7 +83,7 @@ def _quarantine(lake: Lakehouse, arguments: Namespace) -> object:
 
 def _gold(lake: Lakehouse, arguments: Namespace) -> object:
     """Append silver's new dates to gold, or finish a load that was stopped."""
-    loaded = gold.load_new_dates(lake, lake.silver_trips.read(), arguments.gapless_ids)
+    loaded = gold.load_new_dates(lake, lake.silver_trips.read_for_update(), arguments.gapless_ids)
     lake.register(*lake.gold_tables)
     return loaded
 
@@ -91,11 +91,24 @@ def _gold(lake: Lakehouse, arguments: Namespace) -> object:
 def _upsert(lake: Lakehouse, arguments: Namespace) -> object:
     """Upsert a Parquet folder of corrected and new trips into the fact."""
     updates = read_parquet(lake.spark, arguments.folder, schemas.FACT_UPDATES)
+    if arguments.keep_history:
+        history.record(lake, updates)
+        lake.register(history.history_table(lake))
     changes = corrections.apply_updates(lake, updates)
     lake.register(lake.fact_trips)
     return _tally(changes, "action")
 
 
+def _withdraw(lake: Lakehouse, arguments: Namespace) -> None:
+    """Take a wrongly loaded month out of silver and gold, and set its rows aside."""
+    withdrawals.withdraw(lake, *arguments.period)
+
+
+def _restore(lake: Lakehouse, arguments: Namespace) -> None:
+    """Put a withdrawn month back with the same trip ids."""
+    withdrawals.restore(lake, *arguments.period)
+
+
 def _check(lake: Lakehouse, arguments: Namespace) -> object:
     """Fail unless the star is sound and holds exactly silver's trips on each of silver's dates."""
     star, trips = lake.star(), lake.silver_trips.read()
@@ -133,7 +146,7 @@ def _summarize(lake: Lakehouse, _: Namespace) -> object:
 def _register(lake: Lakehouse, _: Namespace) -> object:
     """Make all three layers, with their current partitions, visible to SQL."""
     tables = [table for table in (*lake.landing_tables, *lake.layer_tables) if table.exists()]
-    lake.register(*tables)
+    lake.register(*tables, discover=True)
     return [table.name for table in tables]
 
 
@@ -159,20 +172,26 @@ def _tally(rows: DataFrame, column: str) -> dict[str, int]:
 
 @contextmanager
 def _bronze(lake: Lakehouse, arguments: Namespace) -> Iterator[DataFrame]:
+    """The months' records. To settle or refile, their rides are looked for in all folders."""
+    folders = None if arguments.settle or arguments.refile else arguments.period
+    wanted = in_folders(arguments.period, *FOLDER)
     with ExitStack() as stack:
         if arguments.bronze_table:
-            wanted = in_folders(arguments.period, *FOLDER)
-            bronze = lake.spark.table(arguments.bronze_table).where(wanted)
+            bronze = lake.spark.table(arguments.bronze_table)
         elif arguments.bronze_folders:
-            months = [(each.year, each.month) for each in arguments.period]
+            months = folders and [(each.year, each.month) for each in folders]
             bronze = read_month_folders(lake.spark, arguments.bronze_folders, months)
         else:
-            bronze = stack.enter_context(landing.landed_trips(lake, arguments.period))
-        absent = set(arguments.period) - set(months_in(bronze, *FOLDER))
+            bronze = stack.enter_context(landing.landed_trips(lake, folders))
+        absent = set(arguments.period) - set(months_in(bronze.where(wanted), *FOLDER))
         if absent and not arguments.allow_empty:
             names = ", ".join(month.partition for month in sorted(absent))
             raise SystemExit(f"bronze has nothing for {names}; --allow-empty loads that as empty")
-        yield rides.settle(bronze) if arguments.settle else bronze
+        if folders is None:
+            bronze = rename_columns(bronze).where(wanted | during(arguments.period, "pickup_datetime"))
+            bronze = rides.refile(bronze) if arguments.refile else bronze
+            bronze = rides.settle(bronze) if arguments.settle else bronze
+        yield bronze.where(wanted)
 
 
 def _parser() -> ArgumentParser:
@@ -192,15 +211,26 @@ def _parser() -> ArgumentParser:
         options.add_argument("--year", help="four digits")
         options.add_argument("--month", help="01 to 12")
         options.add_argument("--settle", action="store_true", help="net out resends and refunds")
+        options.add_argument("--refile", action="store_true", help="fetch misfiled records")
         options.add_argument("--allow-empty", action="store_true", help="accept absent months")
         source = options.add_mutually_exclusive_group()
         source.add_argument("--bronze-table", help="read this catalog table, not the landed files")
         source.add_argument("--bronze-folders", help="read Parquet from YYYY/MM/ under this folder")
         return options
 
-    for name, job in (("land", _land), ("ingest", _ingest), ("upsert", _upsert)):
+    for name, job in (("land", _land), ("ingest", _ingest)):
         command(name, job).add_argument("folder")
 
+    options = command("upsert", _upsert)
+    options.add_argument("folder")
+    options.add_argument("--keep-history", action="store_true", help="record every version")
+
+    for name, job in (("withdraw", _withdraw), ("restore", _restore)):
+        options = command(name, job)
+        options.add_argument("--year", required=True, help="four digits")
+        options.add_argument("--month", required=True, help="01 to 12")
+        options.set_defaults(months=1)
+
     monthly_command("run-month", _run_month).set_defaults(months=1)
     spans = (("silver", _silver), ("refresh-month", _refresh_month), ("quarantine", _quarantine))
     for name, job in spans:

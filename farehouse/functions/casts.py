@@ -59,6 +59,8 @@ def parse_integer(text: Column, target: DataType) -> Column:
 
 def parse(text: Column, target: DataType) -> Column:
     """Read `text`, which may be padded with spaces, as a timestamp, double or integer type."""
+    if isinstance(target, StringType):
+        return text
     if isinstance(target, TimestampNTZType):
         return parse_timestamp(text)
     if isinstance(target, DoubleType):

@@ -12,10 +12,11 @@ from farehouse.functions.casts import convert, parse
 from farehouse.functions.clock import MONTH_PATTERN, YEAR_PATTERN
 from farehouse.functions.names import canonical_name, canonical_name_of, quoted
 from farehouse.operators.joins import Lookup
-from farehouse.schemas import EXTRAS, METER_RECORD, TYPED_TRIP
+from farehouse.schemas import METER_RECORD, TYPED_TRIP
 
 LANDED = "landed"
 REPLACED = "replaced"
+UNREADABLE = "unreadable"
 FIRST_HTTP_ERROR = 400
 
 _MONTHLY_FILE = rf"_({YEAR_PATTERN})-({MONTH_PATTERN})\.parquet\z"
@@ -24,15 +25,16 @@ _MONTHLY_FILE = rf"_({YEAR_PATTERN})-({MONTH_PATTERN})\.parquet\z"
 def classify_downloads(files: DataFrame) -> DataFrame:
     """Add each download's `file_name`, `year`, `month` and `status`.
 
-    The status is the first that applies of `bad_name`, `download_failed`, `replaced` (a later
-    sound download has the same name) and `landed`.
+    The status is the first that applies of `bad_name`, `download_failed`, `unreadable` (it has a
+    `fault`), `replaced` (a later sound download has the same name) and `landed`.
     """
     name = F.substring_index("url", "/", -1)
     well_named = name.rlike(_MONTHLY_FILE)
     arrived = F.coalesce(F.col("http_status") < FIRST_HTTP_ERROR, F.lit(False))
+    readable = F.col("fault").isNull() if "fault" in files.columns else F.lit(True)
     recency = F.struct("fetched_at", "file_id")
     latest = (
-        files.where(well_named & arrived)
+        files.where(well_named & arrived & readable)
         .groupBy(name)
         .agg(F.max(recency)["file_id"].alias("file_id"))
         .select("file_id", F.lit(True).alias("is_latest"))
@@ -40,6 +42,7 @@ def classify_downloads(files: DataFrame) -> DataFrame:
     status = (
         F.when(~well_named, "bad_name")
         .when(~arrived, "download_failed")
+        .when(~readable, UNREADABLE)
         .when(F.col("is_latest"), LANDED)
         .otherwise(REPLACED)
     )
@@ -57,12 +60,14 @@ def canonical_fields(fields: Column) -> Column:
     return F.transform(fields, lambda field: canonical_name_of(field["name"]))
 
 
-def with_ordered_cells(files: DataFrame, records: DataFrame) -> DataFrame:
-    """The records of known files with one of their `cells` for each column of `TYPED_TRIP`.
+def with_ordered_cells(
+    files: DataFrame, records: DataFrame, target: StructType = TYPED_TRIP
+) -> DataFrame:
+    """The records of known files with one of their `cells` for each column of `target`.
 
     Positions are worked out once per file, so a record costs one array access per column.
     """
-    positions = F.array(*(F.array_position("names", name) for name in TYPED_TRIP.names))
+    positions = F.array(*(F.array_position("names", canonical_name(n)) for n in target.names))
     layouts = files.select("file_id", canonical_fields(F.col("fields")).alias("names")).select(
         "file_id", positions.cast("array<int>").alias("positions")
     )
@@ -71,29 +76,31 @@ def with_ordered_cells(files: DataFrame, records: DataFrame) -> DataFrame:
     return located.withColumn("cells", cells).drop("positions")
 
 
-def cells_by_type() -> dict[DataType, list[int]]:
+def cells_by_type(target: StructType = TYPED_TRIP) -> dict[DataType, list[int]]:
     """The indexes of the ordered cells that are read as each type."""
     indexes = defaultdict(list)
-    for at, field in enumerate(TYPED_TRIP):
+    for at, field in enumerate(target):
         indexes[field.dataType].append(at)
     return indexes
 
 
-def typed_records(files: DataFrame, records: DataFrame) -> DataFrame:
+def typed_records(
+    files: DataFrame, records: DataFrame, target: StructType = TYPED_TRIP
+) -> DataFrame:
     """The records of known files as typed trips; an absent or unreadable cell is null.
 
     There is one parser per type, mapped over its cells. With one per column, the generated code
     would be too large for the JVM to compile, and more than twice as slow.
     """
     arrays, columns = {}, {}
-    for kind, indexes in cells_by_type().items():
+    for kind, indexes in cells_by_type(target).items():
         array = f"as_{kind.simpleString()}"
         texts = F.array(*(F.get("cells", at) for at in indexes))
         arrays[array] = _parse_each(texts, kind)
-        columns |= {TYPED_TRIP[at].name: F.get(array, place) for place, at in enumerate(indexes)}
-    parsed = with_ordered_cells(files, records).withColumns(arrays)
+        columns |= {target[at].name: F.get(array, place) for place, at in enumerate(indexes)}
+    parsed = with_ordered_cells(files, records, target).withColumns(arrays)
     kept = records.drop("cells").columns
-    return parsed.select(*kept, *(columns[name].alias(name) for name in TYPED_TRIP.names))
+    return parsed.select(*kept, *(columns[name].alias(name) for name in target.names))
 
 
 def _parse_each(texts: Column, kind: DataType) -> Column:
@@ -101,23 +108,32 @@ def _parse_each(texts: Column, kind: DataType) -> Column:
 
 
 def meter_columns(layout: StructType) -> list[Column]:
-    """What makes the rows of a Parquet file with `layout` meter records, followed by `extras`.
-
-    Values are not cleaned, and none is lost. Those of unknown columns, of a second spelling of a
-    known one, and those that do not fit their column's type go to `extras` as text.
-    """
+    """What makes rows with `layout` meter records. Of two spellings of a column the first counts."""
     unfilled = {canonical_name(field.name): field for field in METER_RECORD}
     columns = {field.name: F.lit(None).cast(field.dataType) for field in METER_RECORD}
-    extras = []
     for delivered in layout:
-        value = spare = F.col(quoted(delivered.name))
         if field := unfilled.pop(canonical_name(delivered.name), None):
-            if field.dataType == delivered.dataType:
-                columns[field.name] = value
-                continue
-            columns[field.name] = convert(value, delivered.dataType, field.dataType)
-            spare = F.when(columns[field.name].isNull(), value)
-        extras += [F.lit(delivered.name), spare.cast("string")]
-    filled = F.map_filter(F.create_map(*extras), lambda _, text: text.isNotNull())
-    columns["extras"] = (filled if extras else F.create_map()).cast(EXTRAS["extras"].dataType)
+            columns[field.name] = value = F.col(quoted(delivered.name))
+            if field.dataType != delivered.dataType:
+                columns[field.name] = convert(value, delivered.dataType, field.dataType)
     return [column.alias(name) for name, column in columns.items()]
+
+
+def as_text_records(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Landed rows of Parquet files as `file_id`, `row_no` and `cells` in their file's own order."""
+    known = F.lit([canonical_name(name) for name in METER_RECORD.names])
+
+    def position(name: Column, index: Column) -> Column:
+        is_first = F.array_position("canonical", name) == index + 1
+        return F.when(is_first, F.array_position(known, name).cast("int") - 1)
+
+    layouts = files.withColumn("canonical", canonical_fields(F.col("fields"))).select(
+        "file_id", F.col("fields.name").alias("names"), F.transform("canonical", position).alias("at")
+    )
+    cells = F.zip_with(
+        "names", "at", lambda name, at: F.coalesce(F.try_element_at("extras", name), F.get("all", at))
+    )
+    texts = F.array(*(F.col(name).cast("string") for name in METER_RECORD.names)).alias("all")
+    rows = records.select("file_id", "row_no", "extras", texts)
+    rows = Lookup(layouts, ["file_id"]).join(rows, "inner")
+    return rows.select("file_id", "row_no", cells.alias("cells"))

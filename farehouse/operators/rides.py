@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.money import usable_cents
+from farehouse.functions.casts import finite
 from farehouse.operators.cleaning import FOLDER, home_folder, is_at_home, rename_columns
 from farehouse.operators.dimensions import ROUTE
 from farehouse.operators.joins import Lookup
@@ -33,23 +33,37 @@ def refile(bronze: DataFrame) -> DataFrame:
 
 
 def settle(bronze: DataFrame) -> DataFrame:
-    """`bronze` with at most one record per ride and folder: the charge that stands.
+    """`bronze` with at most one record per ride: the charge that stands.
 
-    A reversal cancels the ride's charge of the same amount, however often either was sent. Of the
-    versions left the dearest stands, since a meter sends a ride again when a tip is added. Only the
-    few rides with several records are grouped; all others pass straight through.
+    A reversal cancels the ride's charge of the same amount, however often and in whichever folders
+    they were sent. Of the versions left the dearest stands, since a meter sends a ride again when a
+    tip is added. It goes to the folder of the ride's month if any of the ride's records lay there.
+    Only the few rides with several records are grouped; all others pass straight through.
     """
     records = rename_columns(bronze)
-    ride = [name for name in (*FOLDER, *RIDE) if name in records.columns]
+    ride = [name for name in RIDE if name in records.columns]
     single, repeated = split_repeats(records, ride)
-    cents = usable_cents("total_amount")
+    cents = F.round(finite(F.col("total_amount")) * 100)
     is_reversal = F.coalesce(cents < 0, F.lit(False))
+    folder = {
+        name: F.when(F.col("came_home"), home).otherwise(F.col(name))
+        for name, home in home_folder("pickup_datetime").items()
+    }
     standing = (
         repeated.groupBy(*ride, F.abs(cents).alias("amount"))
-        .agg(F.max(F.struct(*records.columns)).alias("record"), F.max(is_reversal).alias("undone"))
-        .where(~F.col("undone"))
+        .agg(
+            F.max(F.struct(*records.columns)).alias("record"),
+            F.max(is_reversal).alias("undone"),
+            F.max(is_at_home("pickup_datetime")).alias("came_home"),
+        )
         .groupBy(*ride)
-        .agg(F.max(F.struct("amount", "record")).alias("dearest"))
-        .select("dearest.record.*")
+        .agg(
+            F.max(F.when(~F.col("undone"), F.struct("amount", "record"))).alias("dearest"),
+            F.max("came_home").alias("came_home"),
+        )
+        .where(F.col("dearest").isNotNull())
+        .select("dearest.record.*", "came_home")
+        .withColumns(folder)
+        .drop("came_home")
     )
     return single.where(~is_reversal).unionByName(checkpoint(standing))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse import schemas
 from farehouse.operators import facts
 from farehouse.operators.dimensions import DIMENSIONS, Dimension
 from farehouse.operators.joins import Lookup
-from farehouse.operators.keys import largest_id
 from farehouse.operators.star import Star
 from farehouse.plans import gold
 from farehouse.session import run_together
@@ -33,29 +34,35 @@ def apply_updates(lake: Lakehouse, updates: DataFrame) -> DataFrame:
         newest = facts.latest_versions(updates)
     with staged(lake.spark, newest) as winners:
         lake.applied_updates.append(winners)
-        written = upsert(lake.fact_trips, winners, "trip_id")
+        written = upsert(lake.fact_trips, winners)
     action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
     return written.select("trip_id", action.alias("action"))
 
 
-def repair_keys(lake: Lakehouse, source: Star | None = None) -> None:
+def repair_keys(lake: Lakehouse, source: Star | None = None) -> DataFrame:
     """Keep each member's smallest id only, point the fact at it and clear dangling ids.
 
     Rewrites the affected dates of the lakehouse's own star, or writes all of `source` into it. The
     fact goes first: its new ids are valid in the old dimensions too, so a stop between is harmless.
+
+    Returns the rows written with their `ids_changed`. Their files keep that count, which readers of
+    the fact do not see, so the old fact need not be joined to the new one for it.
     """
-    star, table = source or lake.star_for_update(), lake.fact_trips
+    star = source or lake.star_for_update()
+    audited = schemas.schema(schemas.schema(ids_changed=schemas.INT), schemas.FACT_TRIPS)
+    table, dates = replace(lake.fact_trips, schema=audited), None
     repointed = facts.repointed_facts(star)
     if source:
         table.replace(repointed)
     elif dates := table.partitions_of(repointed.where(F.col("ids_changed") > 0)):
-        table.rewrite(repointed.where(table.within(dates)))
+        table.replace(repointed.where(table.within(dates)))
 
     def thin_out(dimension: Dimension) -> None:
         kept = facts.smallest_ids(star, dimension).where(F.col(dimension.id) == F.col("kept_id"))
-        lake.dimensions[dimension.table].rewrite(kept)
+        lake.dimensions[dimension.table].replace(kept)
 
     run_together(lake.spark, *(partial(thin_out, dimension) for dimension in DIMENSIONS))
+    return table.read(dates)
 
 
 def remove_duplicates(lake: Lakehouse, source: Star | None = None) -> DataFrame:
@@ -70,12 +77,10 @@ def remove_duplicates(lake: Lakehouse, source: Star | None = None) -> DataFrame:
         ["trip_id"],
         salts=1,
         dates=F.collect_set(table.partition_name()),
-        last_trip_id=largest_id("trip_id"),
     )
     dates = removed.measures["dates"]
-    gold.reserve_trip_ids(lake, removed.measures["last_trip_id"])
     if source:
         table.replace(removed.join(star.fact, "left_anti", columns=[]))
     elif dates:
-        table.rewrite(removed.join(star.fact.where(table.within(dates)), "left_anti", columns=[]))
+        table.replace(removed.join(star.fact.where(table.within(dates)), "left_anti", columns=[]))
     return removed.rows

@@ -28,13 +28,13 @@ from farehouse.plans.silver import read_months
 from farehouse.session import run_together
 from farehouse.sources.journal import Entry
 from farehouse.sources.lakehouse import Lakehouse
+from farehouse.sources.tables import NULL_PARTITION, ParquetTable
 
 log = logging.getLogger(__name__)
 
 # The fact's journals. Each entry notes the last trip id that was in use when it was begun.
 LOADS = "loads"
 STREAMED_LOADS = "stream"
-USED_IDS = "used_ids"
 
 
 @dataclass(frozen=True)
@@ -93,8 +93,8 @@ def reload_dates(
 
     Those of the ISO dates in `also` that have no trip in `silver` end up empty.
     """
+    refuse_during_load(lake)
     after_trip_id = stored_mark(lake).last_trip_id
-    reserve_trip_ids(lake, after_trip_id)
     facts = with_dimension_ids(silver, extend_dimensions(lake, silver))
     facts, written = _number(lake, facts, after_trip_id, gapless_ids)
     lake.fact_trips.replace(facts, also, clustered=True)
@@ -116,26 +116,19 @@ def import_star(lake: Lakehouse, star: Star) -> None:
 def stored_mark(lake: Lakehouse) -> Mark:
     """Where the next load starts. Ids of trips that were removed since count as used.
 
-    Only ids above those that earlier runs have noted are looked for, so the files' statistics rule
-    out all but the latest loads. Dates are folder names and need no column to be read.
+    The largest id is in the fact's journal and the dates are its folders' names, so only the newest
+    folder that has a trip is opened.
     """
     table = lake.fact_trips
-    fact = table.read_for_update()
-    entries = (table.journal(job).last() for job in (LOADS, STREAMED_LOADS, USED_IDS))
-    noted = max((entry.details["last_trip_id"] for entry in entries if entry), default=0)
-    if not table.exists():
-        return Mark(None, noted)
-    later_ids = fact.where(F.col("trip_id") > noted).select("trip_id")
-    found = Mark.of(fact.select("pickup_date").unionByName(later_ids, allowMissingColumns=True))
-    return Mark(found.last_date, max(found.last_trip_id, noted))
-
-
-def reserve_trip_ids(lake: Lakehouse, last_trip_id: int) -> None:
-    """Before trips are removed, make sure that no id up to `last_trip_id` is given again."""
-    journal = lake.fact_trips.journal(USED_IDS)
-    reserved = journal.last()
-    if not reserved or reserved.details["last_trip_id"] < last_trip_id:
-        journal.finish(journal.begin(last_trip_id=last_trip_id))
+    table.recover()
+    noted = table.largest_id()
+    for day in sorted(table.partitions() - {NULL_PARTITION}, reverse=True):
+        fact = table.read([day])
+        later_ids = fact.where(F.col("trip_id") > noted).select("trip_id")
+        found = Mark.of(fact.select("pickup_date").unionByName(later_ids, allowMissingColumns=True))
+        if found.last_date:
+            return Mark(found.last_date, max(found.last_trip_id, noted))
+    return Mark(None, noted)
 
 
 def open_load(lake: Lakehouse) -> OpenLoad:
@@ -144,6 +137,7 @@ def open_load(lake: Lakehouse) -> OpenLoad:
     A stopped load may have written its latest date but not the earlier ones. The fact's last date
     would then hide the hole, so where a load begins is noted before anything is written.
     """
+    refuse_during_load(lake, [STREAMED_LOADS])
     journal, now = lake.fact_trips.journal(LOADS), stored_mark(lake)
     entry = journal.unfinished() or journal.begin(
         last_date=now.last_date and now.last_date.isoformat(), last_trip_id=now.last_trip_id
@@ -153,12 +147,12 @@ def open_load(lake: Lakehouse) -> OpenLoad:
     return OpenLoad(entry, start, now.last_trip_id)
 
 
-def refuse_during_load(lake: Lakehouse) -> None:
+def refuse_during_load(lake: Lakehouse, jobs: Collection[str] = (LOADS, STREAMED_LOADS)) -> None:
     """Fail if a stopped load is waiting to be resumed.
 
-    It will know the trips that it has written by their values, so until then none may be changed.
+    It will take all ids above its start for its own, so until then no other job may write trips.
     """
-    if any(lake.fact_trips.journal(job).unfinished() for job in (LOADS, STREAMED_LOADS)):
+    if any(lake.fact_trips.journal(job).unfinished() for job in jobs):
         raise RuntimeError("a load of the fact was stopped; run it again before changing trips")
 
 
@@ -168,20 +162,32 @@ def append_trips(
     """Add silver `trips` to the star, with ids above `last_trip_id`.
 
     Stored rows with ids above `began_at` come from an earlier attempt to add the same trips. They
-    stay as they are, and only the rest is added.
+    stay as they are, and only the rest is added. A date of which silver has since changed or lost a
+    trip is begun again.
     """
     table = lake.fact_trips
     facts = with_dimension_ids(trips, extend_dimensions(lake, trips))
     if last_trip_id > began_at:
-        earlier = table.read().where(F.col("trip_id") > began_at).select(*FACT_VALUES)
-        started = table.within(table.partitions_of(earlier))
-        facts = facts.select(*FACT_VALUES)
-        facts = facts.where(~started).union(without(facts.where(started), earlier.where(started)))
+        facts = _still_to_write(table, facts.select(*FACT_VALUES), began_at)
     facts, written = _number(lake, facts, last_trip_id, gapless_ids)
     table.append(facts, clustered=True)
     return _report(written, last_trip_id)
 
 
+def _still_to_write(table: ParquetTable, facts: DataFrame, began_at: int) -> DataFrame:
+    """`facts` less what an earlier attempt wrote, once its outdated dates are taken back."""
+    is_own = F.col("trip_id") > began_at
+    dates = table.partitions_of(table.read().where(is_own))
+    started = facts.where(table.within(dates))
+
+    def written() -> DataFrame:
+        return table.read(dates).where(is_own).select(*FACT_VALUES)
+
+    if outdated := table.partitions_of(without(written(), started)):
+        table.replace(table.read(outdated).where(~is_own), outdated)
+    return facts.where(~table.within(dates)).union(without(started, written()))
+
+
 def extend_dimensions(lake: Lakehouse, trips: DataFrame) -> dict[Dimension, Lookup]:
     """Store the members and airport flags that `trips` bring, and return every member's id."""
     jobs = (partial(extend, lake, trips) for extend in (_extend_members, _extend_zones))
@@ -210,7 +216,7 @@ def _extend_zones(lake: Lakehouse, trips: DataFrame) -> None:
         changed=F.count_if((F.col("action") != "kept") | (F.col("stored_rows") > 1)),
     )
     if measured["changed"]:
-        table.rewrite(zones)
+        table.replace(zones)
 
 
 def _number(

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse import schemas
-from farehouse.months import Month, in_folders
-from farehouse.operators import cleaning
-from farehouse.operators.deliveries import LANDED, REPLACED, classify_downloads, typed_records
+from farehouse.months import Month
+from farehouse.operators.deliveries import LANDED, REPLACED, classify_downloads
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import checkpoint
-from farehouse.sources.drops import DropFolder
+from farehouse.sources import drops
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import replace_keys
 from farehouse.sources.tables import ParquetTable, no_rows, staged
@@ -25,82 +24,92 @@ def land(lake: Lakehouse, files: DataFrame, records: DataFrame) -> DataFrame:
 
     Records are stored as delivered. A file replaces any earlier copy with the same name, also one
     from an earlier run. Every download is kept in `lake.downloads` with its fields and its status,
-    which for a rejected one is the reason.
+    which for a rejected one is the reason. A `file_id` that is listed there is not landed again.
     """
-    return _land(lake, files, lake.landed_records, records, "file_id")
+    downloads = _classify_among_stored(lake, files)
+    _land(lake, downloads, lake.landed_records, records)
+    return _delivered(downloads)
 
 
 def land_folder(lake: Lakehouse, folder: str) -> DataFrame:
-    """`land` for a folder of Parquet files. Their values stay typed and columnar all the way."""
-    drop = DropFolder(lake.spark, folder)
-    return _land(lake, drop.downloads(), lake.landed_files, drop.records(), "url")
+    """`land` for a folder of Parquet files, whatever their types and spellings.
+
+    Only files that are new or have changed are opened. Each one with a sound name is also kept byte
+    for byte in `lake.originals`, the unreadable ones apart from the others.
+    """
+    listed = drops.list_deliveries(lake.spark, folder)
+    known = lake.downloads.read_for_update().select("file_id")
+    new = drops.inspect(listed.join(known, "file_id", "left_anti"))
+    old = listed.join(new, "file_id", "left_anti")
+    downloads = _classify_among_stored(lake, new.unionByName(old, allowMissingColumns=True))
+    well_named = downloads.where(F.col("year").isNotNull())
+    well_named = well_named.join(new.select("file_id", "parts", "groups"), "file_id")
+    if not new.isEmpty():
+        drops.keep_originals(lake.originals, well_named)
+    records = drops.records(well_named.where(F.col("status") == LANDED), "file_id")
+    _land(lake, downloads, lake.landed_files, records)
+    return _delivered(downloads)
 
 
 def announce(lake: Lakehouse, files: DataFrame) -> None:
     """Record downloads whose records will arrive later, and drop the copies that they replace."""
-    downloads = _classify_among_stored(lake, files)
-    for table in (lake.landed_records, lake.landed_files):
-        _drop_replaced(table, downloads)
-    lake.downloads.rewrite(downloads)
+    land(lake, files, no_rows(lake.spark, schemas.SOURCE_ROWS))
 
 
 @contextmanager
-def landed_trips(lake: Lakehouse, months: Collection[Month]) -> Iterator[DataFrame]:
-    """All that was landed for `months` as typed bronze rows, for use inside the block.
+def landed_trips(lake: Lakehouse, months: Collection[Month] | None) -> Iterator[DataFrame]:
+    """All that was landed for `months`, or for any, as bronze rows for use inside the block.
 
     Text is parsed once, into a staged table, because the silver job reads its input twice.
     """
-    as_delivered = lake.landed_files.read().select(*schemas.BRONZE_TRIPS.names)
-    as_delivered = as_delivered.where(in_folders(months, *cleaning.FOLDER))
-    if not lake.landed_records.exists():
-        yield as_delivered
+    for table in lake.landing_tables:
+        table.recover()
+    wanted = None if months is None else [month.partition for month in months]
+    if not lake.landed_records.partitions(wanted):
+        yield lake.landed_parquet(wanted)
         return
-    wanted = in_folders(months, "year", "month")
-    folder_names = dict(zip(schemas.MONTH_FOLDER.names, cleaning.FOLDER, strict=True))
-    files = lake.downloads.read().where(wanted & (F.col("status") == LANDED))
-    with staged(lake.spark, typed_records(files, lake.landed_records.read().where(wanted))) as text:
-        trips = text.withColumnsRenamed(folder_names).drop("file_id", "row_no")
-        if lake.landed_files.exists():
-            trips = trips.unionByName(cleaning.cast_columns(cleaning.rename_columns(as_delivered)))
-        yield trips
-
-
-def _land(
-    lake: Lakehouse, files: DataFrame, table: ParquetTable, records: DataFrame, key: str
-) -> DataFrame:
-    """Store in `table` those `records` whose file, found by `key`, is landed; then the files."""
-    downloads = _classify_among_stored(lake, files)
-    delivered, status = F.col("is_delivered"), F.col("status")
-    landing = delivered & (status == LANDED)
-    places = Lookup(_places(table, downloads.where(landing), key), [key])
-    outdated = _places(table, downloads.where(landing | (status == REPLACED)))
+    with staged(lake.spark, lake.landed_text(wanted)) as text:
+        yield text.union(lake.landed_parquet(wanted))
+
+
+def _land(lake: Lakehouse, downloads: DataFrame, table: ParquetTable, records: DataFrame) -> None:
+    """Store in `table` the `records` of new, landed files. Listing the files comes last."""
+    if downloads.where("is_new").isEmpty():
+        return
+    landing = F.col("is_new") & (F.col("status") == LANDED)
+    replaced = F.col("status") == REPLACED
+    places = Lookup(_places(table, downloads.where(landing)), ["file_id"])
+    outdated = _places(table, downloads.where(landing | replaced))
     replace_keys(table, outdated, places.join(records, "inner"))
     for other in {lake.landed_records, lake.landed_files} - {table}:
-        _drop_replaced(other, downloads)
-    lake.downloads.rewrite(downloads)
-    return downloads.where(delivered).drop("is_delivered")
+        if other.exists():
+            nothing = no_rows(lake.spark, other.schema)
+            replace_keys(other, _places(other, downloads.where(replaced)), nothing)
+    changed = lake.downloads.partitions_of(downloads.where("is_new"))
+    lake.downloads.replace(downloads.where(lake.downloads.within(changed)))
 
 
 def _classify_among_stored(lake: Lakehouse, files: DataFrame) -> DataFrame:
-    """Classify `files`, marked `is_delivered`, along with earlier downloads of their months."""
-    known = files.select(*schemas.SOURCE_FILES.names, F.lit(True).alias("is_delivered"))
-    stored = lake.downloads.read_for_update()
+    """Classify `files` along with the earlier downloads of their months.
+
+    The `files` are marked `is_delivered`, and those among them that were not known `is_new`.
+    """
+    columns, yes = schemas.CHECKED_FILES.names, F.lit(True)
+    files = files.unionByName(no_rows(lake.spark, schemas.CHECKED_FILES), allowMissingColumns=True)
+    known = files.select(*columns, yes.alias("is_delivered"), yes.alias("is_new"))
     if lake.downloads.exists():
         months = lake.downloads.partitions_of(classify_downloads(known))
-        earlier = stored.where(lake.downloads.within(months)).join(files, "file_id", "left_anti")
-        known = known.unionByName(
-            earlier.select(*schemas.SOURCE_FILES.names, F.lit(False).alias("is_delivered"))
-        )
+        stored = lake.downloads.read_for_update(months).select(*columns)
+        earlier = stored.join(known.select("file_id", "is_delivered"), "file_id", "left")
+        known = known.join(stored, "file_id", "left_anti")
+        known = known.unionByName(earlier, allowMissingColumns=True).fillna(False)
     return checkpoint(classify_downloads(known))
 
 
-def _places(table: ParquetTable, downloads: DataFrame, key: str = "file_id") -> DataFrame:
-    """The year and month of `downloads`, named as in `table`, with their `file_id` and `key`."""
-    keys = dict.fromkeys(["file_id", key])
-    return downloads.select("year", "month", *keys).toDF(*table.partition_by[:2], *keys)
+def _delivered(downloads: DataFrame) -> DataFrame:
+    return downloads.where("is_delivered").drop("is_delivered")
 
 
-def _drop_replaced(table: ParquetTable, downloads: DataFrame) -> None:
-    if table.exists():
-        replaced = _places(table, downloads.where(F.col("status") == REPLACED))
-        replace_keys(table, replaced, no_rows(table.spark, table.schema))
+def _places(table: ParquetTable, downloads: DataFrame) -> DataFrame:
+    """The year and month of `downloads`, named as in `table`, with their `file_id`."""
+    return downloads.select("year", "month", "file_id").toDF(*table.partition_by[:2], "file_id")

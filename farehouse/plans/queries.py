@@ -6,6 +6,7 @@ any table that it changes, and its result is read back from what it wrote.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,26 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions import measures
-from farehouse.functions.clock import folder_month_start
+from farehouse.functions.clock import folder_month_start, month_start
 from farehouse.functions.money import total
-from farehouse.months import VALID, Month, classify_requests
+from farehouse.months import VALID, Month, classify_requests, months_in
 from farehouse.operators import cleaning, deliveries, dimensions, facts, rides
 from farehouse.operators.dimensions import DATE, PAYMENT_TYPE, RATE_CODE, ROUTE, TIME, Dimension
 from farehouse.operators.joins import Lookup
 from farehouse.operators.keys import with_gapless_ids
 from farehouse.operators.lineage import checkpoint
 from farehouse.operators.star import Star
-from farehouse.plans import corrections, drills, gold, landing, runs, silver, summaries
+from farehouse.plans import (
+    corrections,
+    drills,
+    gold,
+    history,
+    landing,
+    runs,
+    silver,
+    summaries,
+    withdrawals,
+)
 from farehouse.quality.silver import silver_inventory
 from farehouse.quality.star import load_audit
 from farehouse.session import run_together
@@ -35,6 +46,7 @@ from farehouse.sources.snapshot import (
     read_table,
     read_tables,
 )
+from farehouse.sources.tables import ParquetTable
 
 
 def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +84,7 @@ def silver_month_load(
 ) -> DataFrame:
     """Load one bronze month into silver; the month's trips."""
     lake, wanted = Lakehouse.scratch(spark), Month.requested(year, month)
-    silver.load_month(lake, read_raw_bronze(spark, data_dir), wanted)
+    silver.load_month(lake, read_raw_bronze(spark, data_dir, [wanted]), wanted)
     return silver.read_months(lake, [wanted]).select(*schemas.SILVER_TRIPS.names)
 
 
@@ -226,9 +238,49 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the waiting updates; every row of the resulting fact with what happened to it."""
     lake = Lakehouse.scratch(spark)
     lake.fact_trips.replace(read_optional_table(spark, data_dir, "fact_trips"))
-    changes = corrections.apply_updates(lake, read_table(spark, data_dir, "fact_updates"))
-    actions = Lookup(changes, ["trip_id"], salts=1)
-    return actions.join(lake.fact_trips.read()).fillna({"action": "kept"})
+    updates = read_table(spark, data_dir, "fact_updates")
+    actions = Lookup(corrections.apply_updates(lake, updates), ["trip_id"], salts=1)
+    fact, touched = lake.fact_trips.read(), lake.fact_trips.partitions_of(updates)
+    is_touched = lake.fact_trips.within(touched)
+    changed, others = actions.join(fact.where(is_touched)), fact.where(~is_touched)
+    return changed.unionByName(others, allowMissingColumns=True).fillna({"action": "kept"})
+
+
+def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the stored trips and their updates; every version with its period of validity."""
+    lake, updates = Lakehouse.scratch(spark), read_table(spark, data_dir, "fact_updates")
+    history.record(lake, updates, read_optional_table(spark, data_dir, "fact_trips"))
+    return history.history_table(lake).read()
+
+
+def month_withdrawal(
+    spark: SparkSession, data_dir: str, year: str = "2018", month: str = "09"
+) -> DataFrame:
+    """Withdraw a month and restore it; what SQL sees of each month, and what is aside, after each."""
+    wanted, lake = Month(year, month), Lakehouse.scratch(spark)
+    tables = (lake.silver_trips, lake.fact_trips)
+    before = {table: read_optional_table(spark, data_dir, table.name) for table in tables}
+    copies = (partial(t.replace, silver.with_month_folders(rows)) for t, rows in before.items())
+    run_together(spark, *copies)
+    lake.register(*tables)
+
+    def months_of(table: ParquetTable, stage: str) -> DataFrame:
+        seen = spark.table(lake.sql_name(table.name)).groupBy(measures.pickup_month())
+        aside = withdrawals.set_aside(lake, table).read().groupBy(measures.pickup_month())
+        return checkpoint(
+            before[table]
+            .select(measures.pickup_month())
+            .distinct()
+            .join(seen.agg(measures.trips(), measures.revenue()), "pickup_month", "left")
+            .join(aside.agg(F.count("*").alias("set_aside")), "pickup_month", "left")
+            .select(F.lit(stage).alias("stage"), F.lit(table.name).alias("table_name"), "*")
+        )
+
+    reports = []
+    for stage, step in (("withdrawn", withdrawals.withdraw), ("restored", withdrawals.restore)):
+        step(lake, wanted)
+        reports += run_together(spark, *(partial(months_of, table, stage) for table in tables))
+    return reduce(DataFrame.union, reports).fillna(0)
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,10 +295,8 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every dimension member one id; each trip's new ids and how many of them changed."""
-    lake, broken = Lakehouse.scratch(spark), read_star(spark, data_dir)
-    corrections.repair_keys(lake, broken)
-    changes = facts.repointed_facts(broken).select("trip_id", "ids_changed")
-    return lake.fact_trips.read().select("trip_id", *facts.DIMENSION_IDS).join(changes, "trip_id")
+    repaired = corrections.repair_keys(Lakehouse.scratch(spark), read_star(spark, data_dir))
+    return repaired.select("trip_id", *facts.DIMENSION_IDS, "ids_changed")
 
 
 def fact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +315,8 @@ def bronze_to_gold_month(
         partial(gold.import_star, lake, read_star(spark, data_dir, missing_ok=True)),
         partial(lake.silver_trips.replace, stored_silver),
     )
-    report = runs.run_month(lake, wanted.year, wanted.month, read_raw_bronze(spark, data_dir))
+    bronze = read_raw_bronze(spark, data_dir, [wanted])
+    report = runs.run_month(lake, wanted.year, wanted.month, bronze)
     star = lake.registered_star()
     return (
         star.label(report.gold.rows_of(star.fact), RATE_CODE, PAYMENT_TYPE)
@@ -277,11 +328,10 @@ def bronze_to_gold_month(
 def requested_months_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the queue of run requests; what gold holds for each validly requested month."""
     lake, requests = Lakehouse.scratch(spark), read_table(spark, data_dir, "run_requests")
-    runs.serve_requests(lake, requests, read_raw_bronze(spark, data_dir))
+    valid = classify_requests(requests).where(F.col("status") == VALID)
+    runs.serve_requests(lake, requests, read_raw_bronze(spark, data_dir, months_in(valid)))
     requested = (
-        classify_requests(requests)
-        .where(F.col("status") == VALID)
-        .groupBy("year", "month")
+        valid.groupBy("year", "month")
         .agg(F.count("*").alias("requests"))
         .withColumn("pickup_month", folder_month_start(F.col("year"), F.col("month")))
     )
@@ -315,6 +365,35 @@ def source_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_arrival_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the downloads month by month as they came; what gold holds after each arrival."""
+    lake, arrival_month = Lakehouse.scratch(spark), month_start("fetched_at")
+    files, records = read_tables(spark, data_dir, "source_files", "source_rows")
+    reports = [_months_after_arrival(lake, None, 0)]
+    for (arrival,) in sorted(files.select(arrival_month).distinct().collect()):
+        loaded = runs.ingest(lake, files.where(arrival_month <= arrival), records).gold
+        reports.append(checkpoint(_months_after_arrival(lake, arrival, loaded.after_trip_id)))
+    return reduce(DataFrame.union, reports)
+
+
+def _months_after_arrival(lake: Lakehouse, arrival: date | None, last_old_id: int) -> DataFrame:
+    is_new, is_fresh = month_start("fetched_at") == arrival, F.col("trip_id") > last_old_id
+    trips = (
+        silver.with_month_folders(lake.fact_trips.read())
+        .groupBy("year", "month")
+        .agg(measures.trips(), measures.revenue(), F.count_if(is_fresh).alias("fresh_ids"))
+    )
+    return (
+        lake.downloads.read()
+        .where(F.col("status") == deliveries.LANDED)
+        .groupBy("year", "month")
+        .agg(F.count("*").alias("files"), F.count_if(is_new).alias("new_files"))
+        .join(trips, ["year", "month"], "left")
+        .select(F.lit(arrival).cast("date").alias("arrival_month"), "*")
+        .fillna(0)
+    )
+
+
 def catalog_register_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and register all layers, some partitions late; the row counts that SQL then sees."""
     lake = Lakehouse.scratch(spark)

@@ -269,13 +269,19 @@ SELECT {INVENTORY_COLUMNS} FROM kept GROUP BY pickup_month
 SETTLED_TRIPS_LOAD = f"""
 WITH priced AS (
     SELECT *, (
-            partition_0, partition_1, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
-            PULocationID, DOLocationID
+            VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID
         )::VARCHAR AS ride,
-        CASE WHEN abs(total_amount) < 1e9 THEN round(total_amount * 100) END AS cents
+        CASE WHEN isfinite(total_amount) THEN round(total_amount * 100) END AS cents,
+        strftime(tpep_pickup_datetime, '%Y') AS own_year,
+        strftime(tpep_pickup_datetime, '%m') AS own_month,
+        bool_or(partition_0 = own_year AND partition_1 = own_month) OVER (PARTITION BY ride) AS home
     FROM bronze_trips
 ), settled AS (
-    SELECT * FROM priced p
+    SELECT * REPLACE (
+        if(home, own_year, partition_0) AS partition_0,
+        if(home, own_month, partition_1) AS partition_1
+    )
+    FROM priced p
     ANTI JOIN (FROM priced WHERE cents < 0) r ON r.ride = p.ride AND -r.cents = abs(p.cents)
     QUALIFY row_number() OVER (
         PARTITION BY ride ORDER BY cents DESC, passenger_count DESC, trip_distance DESC,
@@ -468,6 +474,59 @@ SELECT pickup_date, rate_code, payment_type, count(*) AS trips, sum(trip_distanc
 FROM kept GROUP BY ALL
 """
 
+# Each arrival month is treated as a lakehouse of its own, with the downloads made until then.
+FILE_ARRIVAL_LOAD = f"""
+WITH {DOWNLOADS_CTE}, {TYPED_RECORDS_CTE},
+arrivals AS (SELECT DISTINCT date_trunc('month', fetched_at)::DATE AS arrival_month FROM named),
+standing AS (
+    SELECT arrival_month, file_id, year, month, fetched_at >= arrival_month AS is_new
+    FROM named JOIN downloads USING (file_id, file_name)
+    JOIN arrivals ON date_trunc('month', fetched_at) <= arrival_month
+    WHERE well_named AND arrived
+    QUALIFY row_number() OVER (
+        PARTITION BY arrival_month, file_name ORDER BY fetched_at DESC, file_id DESC
+    ) = 1
+), typed AS (
+    SELECT arrival_month, year AS partition_0, month AS partition_1, typed_records.*
+    FROM typed_records JOIN standing USING (file_id)
+), {RULES_CTE.replace("PARTITION BY partition_0", "PARTITION BY arrival_month, partition_0")},
+loaded(arrival_month, year, month, trips, revenue) AS (
+    SELECT arrival_month, partition_0, partition_1, count(*), sum(total_amount)
+    FROM judged WHERE in_month AND len(broken) = 0 GROUP BY ALL
+), landed AS (
+    SELECT arrival_month, year, month, count(*) AS files, count(*) FILTER (is_new) AS new_files
+    FROM standing GROUP BY ALL
+)
+SELECT landed.*, coalesce(loaded.trips, 0) AS trips, coalesce(loaded.revenue, 0) AS revenue,
+    if(new_files > 0, coalesce(loaded.trips, 0), 0) AS fresh_ids
+FROM landed LEFT JOIN loaded USING (arrival_month, year, month)
+"""
+
+FACT_VERSION_HISTORY = """
+WITH versions AS (FROM fact_trips UNION ALL BY NAME (SELECT DISTINCT * FROM fact_updates))
+SELECT trip_id, (row_number() OVER trip)::INT AS version_no, update_id, revised_at AS valid_from,
+    lead(revised_at) OVER trip AS valid_to, lead(trip_id) OVER trip IS NULL AS is_current,
+    * EXCLUDE (trip_id, update_id, revised_at)
+FROM versions WINDOW trip AS (PARTITION BY trip_id ORDER BY revised_at NULLS FIRST, update_id)
+"""
+
+MONTH_WITHDRAWAL = """
+WITH months AS (
+    SELECT table_name, date_trunc('month', pickup_date)::DATE AS pickup_month, count(*) AS n,
+        sum(total_amount) AS amount
+    FROM (
+        SELECT 'silver_trips' AS table_name, pickup_date, total_amount FROM silver_trips
+        UNION ALL SELECT 'fact_trips', pickup_date, total_amount FROM fact_trips
+    ) GROUP BY ALL
+), stages AS (
+    SELECT *, stage = 'withdrawn' AND pickup_month = '2018-09-01' AS is_out
+    FROM (SELECT *, unnest(['withdrawn', 'restored']) AS stage FROM months)
+)
+SELECT stage, table_name, pickup_month, if(is_out, 0, n) AS trips,
+    if(is_out, 0, amount) AS revenue, if(is_out, n, 0) AS set_aside
+FROM stages
+"""
+
 CATALOG_REGISTER_LAYERS = """
 SELECT table_name, partition_name, count(*) AS row_count
 FROM (

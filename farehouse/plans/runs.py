@@ -55,6 +55,9 @@ def refresh_months(
     counts = load_silver(lake, months, bronze)
     loaded = gold.reload_months(lake, months)
     lake.register(*lake.gold_tables)
+    if bronze is None:
+        downloads = lake.downloads.read([month.partition for month in months])
+        lake.loaded_files.replace(downloads.where(F.col("status") == LANDED))
     return RunReport(counts, loaded)
 
 
@@ -73,7 +76,11 @@ def serve_requests(
 
 
 def ingest(lake: Lakehouse, files: DataFrame, records: DataFrame) -> RunReport:
-    """Land downloaded files and bring every month that gained one through silver into gold."""
+    """Land downloaded files and bring every month that gained one through silver into gold.
+
+    Other months keep their trips, ids and corrections. A file counts as loaded only once its month
+    has reached gold, so a retry after a stop finishes the months still due.
+    """
     return _refresh_landed(lake, landing.land(lake, files, records))
 
 
@@ -84,4 +91,9 @@ def ingest_folder(lake: Lakehouse, folder: str) -> RunReport:
 
 def _refresh_landed(lake: Lakehouse, downloads: DataFrame) -> RunReport:
     lake.register(*(table for table in lake.landing_tables if table.exists()))
-    return refresh_months(lake, months_in(downloads.where(F.col("status") == LANDED)))
+    landed = downloads.where(F.col("status") == LANDED)
+    due = months_in(landed.join(lake.loaded_files.read_for_update(), "file_id", "left_anti"))
+    if due:
+        return refresh_months(lake, due)
+    last_trip_id = lake.fact_trips.largest_id()
+    return RunReport([], gold.Loaded(0, None, last_trip_id, last_trip_id))

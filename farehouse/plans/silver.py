@@ -75,7 +75,7 @@ def with_month_folders(trips: DataFrame) -> DataFrame:
 
 def read_months(lake: Lakehouse, months: Collection[Month]) -> DataFrame:
     """The silver trips of `months`."""
-    return lake.silver_trips.read().where(in_folders(months, "year", "month"))
+    return lake.silver_trips.read_for_update([month.partition for month in months])
 
 
 def count_stored_trips(lake: Lakehouse, months: Collection[Month]) -> dict[Month, int]:

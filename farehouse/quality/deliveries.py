@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse import schemas
 from farehouse.functions.casts import parse
+from farehouse.functions.money import total
 from farehouse.functions.names import canonical_name, canonical_name_of
 from farehouse.operators import cleaning
 from farehouse.operators.deliveries import (
@@ -22,7 +23,7 @@ from farehouse.operators.lineage import checkpoint, columnar_checkpoint
 
 
 def missing_files(files: DataFrame) -> DataFrame:
-    """The monthly files of which every download failed, with what is needed to try again."""
+    """The monthly files of which every download failed or is unreadable, to try them again."""
     last = F.max(F.struct("fetched_at", "file_id", "http_status", "url"))
     return (
         classify_downloads(files)
@@ -52,6 +53,20 @@ def file_outcomes(files: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def file_totals(downloads: DataFrame, records: DataFrame) -> DataFrame:
+    """Each classified download with the count, pickup times and amounts of its landed `records`."""
+    trips = cleaning.cast_columns(cleaning.rename_columns(records), ["file_id"])
+    totals = trips.groupBy("file_id").agg(
+        F.count("*").alias("records"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
+        total("total_amount").alias("revenue"),
+        total("airport_fee").alias("airport_fees"),
+    )
+    named = downloads.select("file_id", "file_name", "status")
+    return named.join(totals, "file_id", "left").drop("file_id").fillna(0)
+
+
 def _named_fields(files: DataFrame) -> DataFrame:
     fields = files.select("file_id", F.posexplode("fields").alias("index", "field"))
     return fields.where(F.col("field.name").isNotNull()).select(

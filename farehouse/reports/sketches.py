@@ -58,7 +58,7 @@ def store_route_sketches(lake: Lakehouse, star: Star) -> ParquetTable:
         .withColumn("year", F.year("pickup_date"))
     )
     earlier = table.read_for_update().join(sketches, "pickup_date", "left_anti")
-    table.rewrite(sketches.unionByName(earlier))
+    table.replace(sketches.unionByName(earlier))
     return table
 
 

@@ -52,6 +52,9 @@ SOURCE_FILES = schema(
     file_id=BIGINT, url=STRING, fetched_at=TIMESTAMP, http_status=INT, fields=FILE_FIELDS
 )
 
+# A download with the reason why its file cannot be read, if it was tried and cannot.
+CHECKED_FILES = schema(SOURCE_FILES, fault=STRING)
+
 SOURCE_ROWS = schema(file_id=BIGINT, row_no=BIGINT, cells=ArrayType(STRING))
 
 # A meter record, spelled as the fleets deliver it.
@@ -78,8 +81,8 @@ METER_RECORD = schema(
     cbd_congestion_fee=DOUBLE,
 )
 
-# By delivered name, the values of a Parquet file that have no place in a meter record.
-EXTRAS = schema(extras=MapType(STRING, STRING))
+# A row of a Parquet file. `extras` holds, by delivered name, what has no place in a meter record.
+FILE_RECORD = schema(METER_RECORD, extras=MapType(STRING, STRING), row_no=BIGINT)
 
 # Folder names are text, so that '01' and '1' stay apart.
 BRONZE_FOLDER = schema(partition_0=STRING, partition_1=STRING)

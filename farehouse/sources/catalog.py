@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.functions.names import quoted
 from farehouse.session import default_setting, run_together
 from farehouse.sources import files
-from farehouse.sources.tables import ParquetTable
+from farehouse.sources.tables import NULL_PARTITION, ParquetTable
+
+# The table property that tells how many of a table's writes the catalog knows of.
+_WRITES_KNOWN = "farehouse.writes"
 
 
 def _text(value: str) -> str:
@@ -23,13 +26,15 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
 
 
-def register(database: str, *tables: ParquetTable) -> None:
+def register(database: str, *tables: ParquetTable, discover: bool = False) -> None:
     """Register `tables` as external tables and bring their partitions up to date.
 
-    Call it after every load: the catalog does not notice new folders by itself.
+    Call it after every load: the catalog does not notice new folders by itself. Only partitions
+    written since the last call are looked at, unless `discover` asks for a listing of all.
     """
     if tables:
-        run_together(tables[0].spark, *(partial(_register, database, table) for table in tables))
+        jobs = (partial(_register, database, table, discover) for table in tables)
+        run_together(tables[0].spark, *jobs)
 
 
 def partition_counts(database: str, *tables: ParquetTable) -> DataFrame:
@@ -47,10 +52,13 @@ def partition_counts(database: str, *tables: ParquetTable) -> DataFrame:
     return tables[0].spark.sql(" UNION ALL ".join(selects)).where("row_count > 0")
 
 
-def _register(database: str, table: ParquetTable) -> None:
+def _register(database: str, table: ParquetTable, discover: bool) -> None:
     spark, name = table.spark, quoted(database, table.name)
+    table.recover()
     location = files.make_folder(spark, table.path)
     description = f"farehouse table at {location}"
+    properties = f"TBLPROPERTIES ({_text(_WRITES_KNOWN)} = '{table.writes.length()}')"
+    changed = None
     if not spark.catalog.tableExists(name):
         partition_columns = ", ".join(map(quoted, table.partition_by))
         partitioning = f"PARTITIONED BY ({partition_columns})" if partition_columns else ""
@@ -60,8 +68,35 @@ def _register(database: str, table: ParquetTable) -> None:
         )
     elif spark.catalog.getTable(name).description != description:
         raise ValueError(f"{name} already stands for a table other than {location}")
+    elif table.partition_by and not discover:
+        changed = _changed_partitions(name, table)
     if table.partition_by:
-        # File statistics would cost a Spark task per folder, and Parquet scans do not use them.
-        with default_setting(spark, "spark.sql.hive.gatherFastStats", "false"):
-            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        _synchronize(name, table, changed)
+        spark.sql(f"ALTER TABLE {name} SET {properties}")
     spark.catalog.refreshTable(name)
+
+
+def _changed_partitions(name: str, table: ParquetTable) -> set[str] | None:
+    """The partitions written since the table was last registered; None if that is not known."""
+    known = dict(table.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_WRITES_KNOWN)
+    if known is None:
+        return None
+    noted = [entry.details["partitions"] for entry in table.writes.since(int(known))]
+    return None if None in noted else set().union(*noted)
+
+
+def _synchronize(name: str, table: ParquetTable, changed: set[str] | None) -> None:
+    def clause(partition: str) -> str:
+        values = ("NULL" if each == NULL_PARTITION else _text(each) for each in partition.split("/"))
+        pairs = map(" = ".join, zip(map(quoted, table.partition_by), values, strict=True))
+        return f"PARTITION ({', '.join(pairs)})"
+
+    if changed is None:
+        # File statistics would cost a Spark task per folder, and Parquet scans do not use them.
+        with default_setting(table.spark, "spark.sql.hive.gatherFastStats", "false"):
+            table.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        return
+    if present := table.partitions(among=changed):
+        table.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, present))}")
+    if gone := changed - present:
+        table.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(clause, gone))}")

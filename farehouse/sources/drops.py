@@ -1,114 +1,137 @@
 """Reading monthly Parquet files where a download job has left them.
 
 A delivery is a Parquet file or a folder of part files. Deliveries may differ in column names, order
-and types.
+and types. Tasks list, inspect, copy and read them, so the number of Spark jobs is the same for one
+file and for a million.
 """
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial, reduce
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from farehouse import schemas
-from farehouse.operators.deliveries import meter_columns
-from farehouse.session import run_together
-from farehouse.sources import files
-from farehouse.sources.tables import no_rows
-
-log = logging.getLogger(__name__)
+from farehouse.functions.casts import parse
+from farehouse.operators.lineage import checkpoint
+from farehouse.schemas import BIGINT, INT, METER_RECORD, STRING, TIMESTAMP, schema
+from farehouse.sources import files, foreign
+from farehouse.sources.publishing import Publisher
 
 HTTP_OK = 200
 
-# Spark's errors for a delivery that is cut off, has no files, spells one column in two cases, or
-# has a type that Spark lacks, such as times in nanoseconds.
-_UNREADABLE = (
-    "CANNOT_READ_FILE_FOOTER",
-    "UNABLE_TO_INFER_SCHEMA",
-    "COLUMN_ALREADY_EXISTS",
-    "PARQUET_TYPE_ILLEGAL",
-    "PARQUET_TYPE_NOT_SUPPORTED",
-)
-
-_LISTING = StructType([field for field in schemas.SOURCE_FILES if field.name != "file_id"])
-_RECORDS = schemas.schema(schemas.METER_RECORD, schemas.EXTRAS, url=schemas.STRING)
+_LISTING = schema(url=STRING, fetched_at=TIMESTAMP, parts=ArrayType(STRING))
+_GROUPS = ArrayType(schema(part=STRING, index=INT, rows_before=BIGINT))
+_FINDINGS = schema(fields=schemas.FILE_FIELDS, fault=STRING, groups=_GROUPS)
+_SPELLINGS = schema(**dict.fromkeys(METER_RECORD.names, STRING))
+_AS_READ = schema(METER_RECORD, texts=MapType(STRING, STRING), spellings=_SPELLINGS, row_no=BIGINT)
+
+
+def list_deliveries(spark: SparkSession, *folders: str) -> DataFrame:
+    """`file_id`, `url`, `fetched_at` and `parts` of what the `folders` hold now; no file is opened."""
+    addresses = F.lit([files.full_address(spark, folder) for folder in folders])
+    listing = _map_rows(
+        spark.range(1).select(F.explode(addresses.cast("array<string>")).alias("folder")),
+        lambda row: foreign.list_deliveries(row["folder"]),
+        _LISTING,
+    )
+    # The id stays the same until the file is downloaded again.
+    return checkpoint(listing.select(F.xxhash64("url", "fetched_at").alias("file_id"), "*"))
+
+
+def inspect(deliveries: DataFrame) -> DataFrame:
+    """Make downloads of listed deliveries: with `fields` and row `groups`, or with a `fault`."""
+    inspected = _map_rows(
+        _spread(deliveries, "file_id"),
+        lambda row: [row | foreign.inspect(row["parts"])],
+        schema(deliveries.schema, _FINDINGS),
+    )
+    return checkpoint(inspected.withColumn("http_status", F.lit(HTTP_OK)))
+
+
+def records(inspected: DataFrame, *keys: str) -> DataFrame:
+    """The rows of all readable deliveries as `FILE_RECORD`s, with the columns `keys` of their file."""
+    record, as_read = to_arrow_schema(METER_RECORD), schema(_AS_READ, inspected.select(*keys).schema)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, group in enumerate(batch["group"].to_pylist()):
+                for columns in foreign.read_group(group, record):
+                    size = len(columns["row_no"])
+                    yield pa.record_batch(columns | {k: pa.repeat(batch[k][at], size) for k in keys})
+
+    groups = _spread(inspected.select(*keys, F.explode("groups").alias("group")), "group")
+    parsed, used = {}, []
+    for field in METER_RECORD:
+        spelling = F.col("spellings")[field.name]
+        from_text = parse(F.try_element_at("texts", spelling), field.dataType)
+        parsed[field.name] = F.when(spelling.isNull(), F.col(field.name)).otherwise(from_text)
+        used.append(F.when(F.col(field.name).isNotNull(), spelling))
+    # No value is lost: what did not go into a column of the record stays as text.
+    extras = F.map_filter("texts", lambda name, _: ~F.array_contains("used", name))
+    return (
+        groups.mapInArrow(read, as_read)
+        .withColumns(parsed)
+        .withColumn("used", F.array_compact(F.array(*used)))
+        .withColumn("extras", extras)
+        .select(*schemas.FILE_RECORD.names, *keys)
+    )
+
+
+def keep_originals(originals: Publisher, downloads: DataFrame) -> None:
+    """Copy deliveries byte for byte to `status=/year=/month=/<name>`, in place of earlier copies."""
+    spark = downloads.sparkSession
+    place = F.format_string("status=%s/year=%s/month=%s/%s", "status", "year", "month", "file_name")
+    with originals.staging() as staged:
+
+        def copy(row: dict) -> list[dict]:
+            target = f"{staged}/{row['place']}{row['part'].removeprefix(row['url'])}"
+            foreign.copy(row["part"], target, f"{staged}-{uuid.uuid4().hex}")
+            return []
+
+        parts = downloads.select("url", place.alias("place"), F.explode("parts").alias("part"))
+        _map_rows(_spread(parts, "part"), copy, parts.schema).write.format("noop").save(mode="append")
+        copies = [()]
+        for _ in ("status", "year", "month", "name"):
+            listed = {above: files.list_names(spark, "/".join([staged, *above])) for above in copies}
+            copies = [(*above, name) for above, names in listed.items() for name in names]
+        originals.publish(staged, ["/".join(steps) for steps in copies])
 
 
 def read_month_folders(
-    spark: SparkSession, root: str, months: Sequence[tuple[str, str]]
+    spark: SparkSession, root: str, months: Sequence[tuple[str, str]] | None = None
 ) -> DataFrame:
-    """Some years and months of an archive with plain `<root>/YYYY/MM/` folders, as bronze rows."""
-    archive = DropFolder(spark, *(f"{root}/{year}/{month}" for year, month in months))
-    if archive.unreadable:
-        raise ValueError(f"cannot read {', '.join(archive.unreadable)}")
+    """An archive with plain `<root>/YYYY/MM/` folders as bronze rows: some months of it, or all."""
+    if months is None:
+        years = filter(str.isdigit, files.list_names(spark, root))
+        months = [(y, m) for y in years for m in files.list_names(spark, f"{root}/{y}") if m.isdigit()]
+    archive = inspect(list_deliveries(spark, *(f"{root}/{year}/{month}" for year, month in months)))
+    if damaged := archive.where(F.col("fault").isNotNull()).select("url", "fault").first():
+        raise ValueError(f"cannot read {damaged.url}: {damaged.fault}")
     year, month = (F.split_part("url", F.lit("/"), F.lit(at)) for at in (-3, -2))
-    records = archive.records().withColumns({"partition_0": year, "partition_1": month})
-    return records.select(*schemas.BRONZE_TRIPS.names)
-
-
-class DropFolder:
-    """The deliveries that `folders` hold now. Only their names and footers are read up front."""
-
-    def __init__(self, spark: SparkSession, *folders: str):
-        self.spark = spark
-        self._modified = {}
-        for folder in folders:
-            self._modified |= files.list_entries(spark, folder)
-        layouts = run_together(spark, *(partial(self._layout, path) for path in self._modified))
-        self._layouts = dict(zip(self._modified, layouts, strict=True))
-
-    @property
-    def unreadable(self) -> list[str]:
-        """The deliveries that have no usable schema."""
-        return [path for path, layout in self._layouts.items() if layout is None]
-
-    def downloads(self) -> DataFrame:
-        """One download per delivery; an unreadable one counts as a transfer that broke off."""
-        listing = []
-        for path, layout in self._layouts.items():
-            listing.append({"url": path, "fetched_at": self._modified[path]})
-            if layout is not None:
-                fields = [(field.name, schemas.delivered_type(field.dataType)) for field in layout]
-                listing[-1] |= {"http_status": HTTP_OK, "fields": fields}
-        table = pa.Table.from_pylist(listing, to_arrow_schema(_LISTING))
-        # The id stays the same until the file is downloaded again.
-        file_id = F.xxhash64("url", "fetched_at").alias("file_id")
-        return self.spark.createDataFrame(table, _LISTING).select(file_id, "*")
-
-    def records(self) -> DataFrame:
-        """The rows of all readable deliveries as meter records, with `extras` and their `url`.
-
-        Deliveries with the same layout are read in one scan.
-        """
-        alike = defaultdict(list)
-        for path, layout in self._layouts.items():
-            if layout is not None:
-                alike[layout].append(path)
-        scans = [self._scan(layout, paths) for layout, paths in alike.items()]
-        return reduce(DataFrame.unionByName, scans, no_rows(self.spark, _RECORDS))
-
-    def _layout(self, path: str) -> StructType | None:
-        try:
-            return self.spark.read.parquet(files.without_wildcards(path)).schema
-        except (AnalysisException, Py4JJavaError) as error:
-            faults = [fault for fault in _UNREADABLE if fault in str(error)]
-            if not faults:
-                raise
-            log.warning("%s is unreadable: %s", path, faults[0])
-            return None
-
-    def _scan(self, layout: StructType, paths: list[str]) -> DataFrame:
-        # Spark reports paths URL-encoded, except for plus signs.
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        delivery = F.substring_index(path, "/", paths[0].count("/") + 1)
-        rows = self.spark.read.schema(layout).parquet(*map(files.without_wildcards, paths))
-        return rows.select(*meter_columns(layout), delivery.alias("url"))
+    archive = archive.withColumns({"partition_0": year, "partition_1": month})
+    return records(archive, *schemas.BRONZE_FOLDER.names).select(*schemas.BRONZE_TRIPS.names)
+
+
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that are small but stand for much work, which Spark would give to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def _map_rows(
+    rows: DataFrame, convert: Callable[[dict], Iterable[dict]], result: StructType
+) -> DataFrame:
+    """Apply `convert` to rows that each describe a file or a folder."""
+    arrow_result = to_arrow_schema(result)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            converted = [each for row in batch.to_pylist() for each in convert(row)]
+            yield pa.RecordBatch.from_pylist(converted, arrow_result)
+
+    return rows.mapInArrow(apply, result)

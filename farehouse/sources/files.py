@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import datetime, timedelta
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from farehouse.session import unique_name
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -39,14 +36,51 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def list_entries(spark: SparkSession, folder: str) -> dict[str, datetime]:
-    """The address and UTC time of last change of each visible file and folder in `folder`."""
+def full_address(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme of its file system, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the visible files and folders in `folder`; none if it does not exist."""
     system, location = _locate(spark, folder)
-    return {
-        entry.getPath().toString(): _EPOCH + timedelta(milliseconds=entry.getModificationTime())
-        for entry in system.listStatus(location)
-        if not entry.getPath().getName().startswith(("_", "."))
-    }
+    if not system.exists(location):
+        return []
+    # Joined in the JVM, since every call into it is a round trip.
+    statuses = system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in joined.split("\0"))
+    return [name for name in names if name and not name.startswith(("_", "."))]
+
+
+def move_entries(spark: SparkSession, source: str, target: str, entries: Iterable[str]) -> None:
+    """Move those `entries` that are still in the folder `source` to the same place in `target`."""
+    system, _ = _locate(spark, source)
+    path, parents = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), set()
+    for entry in entries:
+        if (parent := f"{target}/{entry}".rpartition("/")[0]) not in parents:
+            system.mkdirs(path(parent))
+            parents.add(parent)
+        _rename(system, path(f"{source}/{entry}"), path(f"{target}/{entry}"))
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move the content of `source` into `target`, merging folders. It can be repeated."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if not system.exists(destination):
+        _rename(system, origin, destination)
+    elif system.getFileStatus(destination).isDirectory():
+        names, taken = set(list_names(spark, source)), set(list_names(spark, target))
+        move_entries(spark, source, target, sorted(names - taken))
+        for name in sorted(names & taken):
+            move_folder(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def _rename(system: JavaObject, origin: JavaObject, destination: JavaObject) -> None:
+    if system.exists(origin) and not system.rename(origin, destination):
+        raise OSError(f"cannot move {origin.toString()} to {destination.toString()}")
 
 
 def without_wildcards(path: str) -> str:

@@ -30,11 +30,12 @@ class Journal:
 
     def last(self) -> Entry | None:
         """The work begun last, if any."""
-        number = self._entries()
-        if not number:
-            return None
-        details = json.loads(files.read_text(self.spark, self._marker("begun", number)))
-        return Entry(number, details, files.exists(self.spark, self._marker("finished", number)))
+        number = self.length()
+        return self._entry(number) if number else None
+
+    def since(self, number: int) -> list[Entry]:
+        """The work begun after the entry `number`."""
+        return [self._entry(later) for later in range(number + 1, self.length() + 1)]
 
     def unfinished(self) -> Entry | None:
         """The work that a stopped job left open, if any."""
@@ -43,17 +44,25 @@ class Journal:
 
     def begin(self, **details: Any) -> Entry:
         """Note new work before its first write."""
-        entry = Entry(self._entries() + 1, details)
+        entry = Entry(self.length() + 1, details)
         marker = self._marker("begun", entry.number)
         files.write_text(self.spark, marker, json.dumps(details), self.folder)
         return entry
 
     def finish(self, entry: Entry) -> None:
         """Note that all writes of `entry` are done."""
-        files.write_text(self.spark, self._marker("finished", entry.number), "{}", self.folder)
+        self.reach(entry, "finished")
+
+    def reach(self, entry: Entry, step: str) -> None:
+        """Note that `entry` has come as far as `step`."""
+        files.write_text(self.spark, self._marker(step, entry.number), "{}", self.folder)
 
-    def _entries(self) -> int:
-        """Found by bisection, since a listing would grow with every batch of a stream."""
+    def has_reached(self, entry: Entry, step: str) -> bool:
+        """Whether `entry` was noted to have come as far as `step`."""
+        return files.exists(self.spark, self._marker(step, entry.number))
+
+    def length(self) -> int:
+        """The number of entries, by bisection: a listing would grow with every batch of a stream."""
 
         def is_free(number: int) -> bool:
             return not files.exists(self.spark, self._marker("begun", number))
@@ -63,5 +72,9 @@ class Journal:
             free *= 2
         return bisect_left(range(1, free), True, lo=free // 2, key=is_free)
 
+    def _entry(self, number: int) -> Entry:
+        details = json.loads(files.read_text(self.spark, self._marker("begun", number)))
+        return Entry(number, details, files.exists(self.spark, self._marker("finished", number)))
+
     def _marker(self, state: str, number: int) -> str:
         return f"{self.folder}/{state}/{number:08}.json"

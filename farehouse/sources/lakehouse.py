@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse import schemas
 from farehouse.functions.names import quoted
+from farehouse.operators.deliveries import typed_records
 from farehouse.operators.star import Star
 from farehouse.schemas import BIGINT, BRONZE_FOLDER, MONTH_FOLDER, STRING, schema
 from farehouse.session import shared_folder, unique_name
 from farehouse.sources import catalog
+from farehouse.sources.publishing import Publisher
 from farehouse.sources.tables import ParquetTable
 
-_DOWNLOAD = schema(schemas.SOURCE_FILES, schema(file_name=STRING, status=STRING), MONTH_FOLDER)
+_DOWNLOAD = schema(schemas.CHECKED_FILES, schema(file_name=STRING, status=STRING), MONTH_FOLDER)
 _TEXT_RECORD = schema(schemas.SOURCE_ROWS, MONTH_FOLDER)
 _REJECTED_RECORD = schema(_TEXT_RECORD, status=STRING)
-_FILE_RECORD = schema(schemas.METER_RECORD, schemas.EXTRAS, BRONZE_FOLDER, file_id=BIGINT)
+_FILE_RECORD = schema(schemas.FILE_RECORD, BRONZE_FOLDER, file_id=BIGINT)
+_LOADED_FILE = schema(schema(file_id=BIGINT), MONTH_FOLDER)
 _SILVER_TRIP = schema(schemas.SILVER_TRIPS, MONTH_FOLDER)
 _REQUEST = schema(schemas.RUN_REQUESTS, MONTH_FOLDER, status=STRING)
 
@@ -35,17 +39,21 @@ class Lakehouse:
         monthly = partial(self.table, prearranged=True)
 
         self.downloads = self.table("bronze", "downloads", _DOWNLOAD, *by_month)
+        self.originals = Publisher(spark, f"{self.root}/bronze", "originals")
         self.landed_records = monthly("bronze", "landed_records", _TEXT_RECORD, *by_month)
         self.landed_files = monthly("bronze", "landed_files", _FILE_RECORD, *by_folder, "file_id")
         self.rejected_records = monthly("bronze", "rejected_records", _REJECTED_RECORD, "status")
         self.bronze_trips = monthly("bronze", "bronze_trips", schemas.BRONZE_TRIPS, *by_folder)
         self.silver_trips = monthly("silver", "silver_trips", _SILVER_TRIP, *by_month)
-        self.fact_trips = self.table("gold", "fact_trips", schemas.FACT_TRIPS, "pickup_date")
+        self.fact_trips = self.table(
+            "gold", "fact_trips", schemas.FACT_TRIPS, "pickup_date", id_column="trip_id"
+        )
         self.dimensions = {
             name: self.table("gold", name, columns)
             for name, columns in schemas.DIMENSION_TABLES.items()
         }
         self.applied_updates = self.table("control", "applied_updates", schemas.TRIP_VERSIONS)
+        self.loaded_files = self.table("control", "loaded_files", _LOADED_FILE, *by_month)
         self.refused_requests = self.table("control", "refused_requests", _REQUEST, "status")
 
     @classmethod
@@ -70,10 +78,24 @@ class Lakehouse:
         return [self.bronze_trips, self.silver_trips, *self.gold_tables]
 
     def table(
-        self, layer: str, name: str, columns: StructType, *folders: str, prearranged: bool = False
+        self, layer: str, name: str, columns: StructType, *folders: str, **options: str | bool
     ) -> ParquetTable:
         """A table in one of the lakehouse's layers, partitioned by the columns `folders`."""
-        return ParquetTable(self.spark, f"{self.root}/{layer}", name, columns, folders, prearranged)
+        return ParquetTable(self.spark, f"{self.root}/{layer}", name, columns, folders, **options)
+
+    def landed_parquet(self, months: Collection[str] | None = None) -> DataFrame:
+        """The records that came as Parquet, as bronze rows: all, or months such as `2019/01`."""
+        table, wanted = self.landed_files, None
+        if months is not None:
+            wanted = [name for name in table.partitions() if name.rpartition("/")[0] in months]
+        return table.read(wanted).select(*schemas.BRONZE_TRIPS.names)
+
+    def landed_text(self, months: Collection[str] | None = None) -> DataFrame:
+        """As `landed_parquet`, for the records that came as text. Each read parses them anew."""
+        files, records = self.downloads.read(months), self.landed_records.read(months)
+        typed = typed_records(files, records, schemas.METER_RECORD)
+        typed = typed.select(*schemas.METER_RECORD.names, *MONTH_FOLDER.names)
+        return typed.toDF(*schemas.BRONZE_TRIPS.names)
 
     def star(self) -> Star:
         """The gold layer, read from its folders."""
@@ -81,7 +103,7 @@ class Lakehouse:
         return Star(lambda name: tables[name].read())
 
     def star_for_update(self) -> Star:
-        """`star`, after completing any rewrite that was stopped halfway."""
+        """`star`, after completing any write that was stopped halfway."""
         for table in self.gold_tables:
             table.recover()
         return self.star()
@@ -90,10 +112,10 @@ class Lakehouse:
         """The gold layer, read through the catalog."""
         return Star(lambda name: self.spark.table(self.sql_name(name)))
 
-    def register(self, *tables: ParquetTable) -> None:
-        """Make `tables`, with all their current partitions, visible to SQL."""
+    def register(self, *tables: ParquetTable, discover: bool = False) -> None:
+        """Show SQL the current partitions of `tables`; with `discover`, also other jobs' ones."""
         catalog.create_database(self.spark, self.database, f"{self.root}/_catalog")
-        catalog.register(self.database, *tables)
+        catalog.register(self.database, *tables, discover=discover)
 
     def sql_name(self, table: str) -> str:
         """The name by which SQL finds a registered table."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.bloom import sift
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import measured_checkpoint
 from farehouse.operators.multisets import absent_from
@@ -15,23 +16,27 @@ from farehouse.sources.tables import ParquetTable
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
-def upsert(table: ParquetTable, rows: DataFrame, id_column: str) -> DataFrame:
-    """Insert or replace `rows` by their unique integer id; return each id with `was_stored`.
+def upsert(table: ParquetTable, rows: DataFrame) -> DataFrame:
+    """Insert or replace `rows` by the table's unique id; return each id with `was_stored`.
 
-    A row may move to another partition, so all are searched. Only the id column is read, and not
-    even that where a file's statistics show its ids to lie outside the range of the new ones.
+    A row is looked for in its own partition first. Other partitions are opened only for ids that
+    are not found there and are not above every id ever stored. Then just their id column is read,
+    and not even that where a file's statistics rule those ids out.
     """
-    ids = Lookup(
-        rows.select(id_column, *table.partition_by),
-        [id_column],
-        salts=1,
-        partitions=F.collect_set(table.partition_name()),
-        lowest=F.min(id_column),
-        highest=F.max(id_column),
-    )
-    in_range = F.col(id_column).between(ids.measures["lowest"], ids.measures["highest"])
-    replaced = _replace(table, ids, rows, in_range).withColumn("was_stored", F.lit(True))
-    return ids.rows.select(id_column).join(replaced, id_column, "left").fillna(False)
+    key = table.id_column
+    ids = _keys(table, rows.select(key, *table.partition_by), [key], salts=1)
+    own = ids.measures["partitions"]
+    found, losing = _find(table, ids, table.read_for_update(own))
+    if table.partitions() - set(own):
+        missing = ids.rows.where(F.col(key) <= table.largest_id()).join(found, key, "left_anti")
+        moved = Lookup(missing.select(key), [key], salts=1, lowest=F.min(key), highest=F.max(key))
+        if moved.measures["lowest"] is not None:
+            in_range = F.col(key).between(moved.measures["lowest"], moved.measures["highest"])
+            elsewhere, left = _find(table, moved, table.read().where(~table.within(own) & in_range))
+            found, losing = found.union(elsewhere), losing | left
+    _put(table, ids, rows, losing)
+    replaced = found.withColumn("was_stored", F.lit(True))
+    return ids.rows.select(key).join(replaced, key, "left").fillna(False)
 
 
 def replace_keys(table: ParquetTable, keys: DataFrame, rows: DataFrame) -> None:
@@ -42,43 +47,57 @@ def replace_keys(table: ParquetTable, keys: DataFrame, rows: DataFrame) -> None:
     if not table.exists():
         table.append(rows)
         return
-    wanted = Lookup(keys, keys.columns, partitions=F.collect_set(table.partition_name()))
-    _replace(table, wanted, rows, table.within(wanted.measures["partitions"]))
+    wanted = _keys(table, keys, keys.columns)
+    _, losing = _find(table, wanted, table.read_for_update(wanted.measures["partitions"]))
+    _put(table, wanted, rows, losing)
 
 
-def _replace(table: ParquetTable, keys: Lookup, rows: DataFrame, searched: Column) -> DataFrame:
-    """Write only the partitions that gain or lose rows; if none loses any, simply append."""
-    stored, gaining = table.read_for_update(), keys.measures["partitions"]
-    displaced, losing = stored, []
-    if table.exists():
-        found = keys.join(stored.where(searched), "left_semi", columns=[])
-        displaced, measured = measured_checkpoint(
-            found.select(*dict.fromkeys([*keys.keys, *table.partition_by])).distinct(),
-            losing=F.collect_set(table.partition_name()),
-        )
-        losing = measured["losing"]
+def _keys(table: ParquetTable, rows: DataFrame, key: Sequence[str], **options: int) -> Lookup:
+    return Lookup(rows, key, **options, partitions=F.collect_set(table.partition_name()))
+
+
+def _find(table: ParquetTable, keys: Lookup, stored: DataFrame) -> tuple[DataFrame, set[str]]:
+    """Those of the `keys` that are among the `stored` rows, and the partitions that hold them."""
+    if not keys.fits_in_memory:
+        stored = sift(stored, keys.rows, keys.keys)
+    found = keys.join(stored, "left_semi", columns=[])
+    found, measured = measured_checkpoint(
+        found.select(*dict.fromkeys([*keys.keys, *table.partition_by])).distinct(),
+        partitions=F.collect_set(table.partition_name()),
+    )
+    return found.select(*keys.keys), set(measured["partitions"])
+
+
+def _put(table: ParquetTable, keys: Lookup, rows: DataFrame, losing: set[str]) -> None:
+    """Write again the partitions that are `losing` rows; the others only gain a file."""
     if losing:
-        touched = {*gaining, *losing}
-        kept = keys.join(stored.where(table.within(touched)), "left_anti", columns=[])
-        table.rewrite(kept.unionByName(rows.select(*kept.columns)), touched)
-    elif gaining:
+        kept = keys.join(table.read(losing), "left_anti", columns=[])
+        table.exchange(kept.unionByName(rows.select(*kept.columns)), losing)
+    elif keys.measures["partitions"]:
         table.append(rows)
-    return displaced.select(*keys.keys)
 
 
-def append_missing(table: ParquetTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows whose `key` their partition does not hold yet. Null equals null."""
+def append_missing(
+    table: ParquetTable, rows: DataFrame, key: Sequence[str], also_in: Collection[str] = ()
+) -> None:
+    """Append the rows whose `key` is not yet in their partitions or `also_in`. Null equals null."""
     if table.exists():
-        stored = table.read_for_update().where(table.within(table.partitions_of(rows)))
+        stored = table.read_for_update({*table.partitions_of(rows), *also_in})
         rows = absent_from(rows, stored, key)
     table.append(rows)
 
 
 def compact(table: ParquetTable, small_bytes: int = SMALL_FILE_BYTES) -> set[str]:
-    """Rewrite the partitions that appends have left with several small files, and return them."""
+    """Merge the small files of each partition that has several, and return those partitions."""
     table.recover()
-    small_files = table.files().where(F.col("length") < small_bytes).groupBy(*table.partition_by)
-    crowded = table.partitions_of(small_files.count().where(F.col("count") > 1))
-    if crowded:
-        table.rewrite(table.read().where(table.within(crowded)))
-    return crowded
+    crowded = (
+        table.files()
+        .where(F.col("length") < small_bytes)
+        .groupBy(table.partition_name())
+        .agg(F.collect_list(F.substring_index("path", "/", -1)).alias("names"))
+        .where(F.size("names") > 1)
+    )
+    small = [(partition, name) for partition, names in crowded.collect() for name in names]
+    if small:
+        table.exchange(table.cluster(table.read_files(small)), data_files=small, clustered=True)
+    return {partition for partition, _ in small}

@@ -6,16 +6,24 @@ to: a job that changes tables works on a copy in a lakehouse of its own.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse import schemas
+from farehouse.months import Month
+from farehouse.operators.deliveries import as_text_records
 from farehouse.operators.star import Star
+from farehouse.session import shared_folder, unique_name
+from farehouse.sources.bronze import read_bronze
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.tables import read_or_empty, read_parquet, stream_parquet
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table in its declared schema."""
+    if (landed := _landed(spark, folder, name)) is not None:
+        return landed
     return read_parquet(spark, _path(spark, folder, name), schemas.TABLES[name])
 
 
@@ -29,12 +37,13 @@ def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFram
     return read_or_empty(spark, _path(spark, folder, name), schemas.TABLES[name])
 
 
-def read_raw_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Bronze with the columns and types its files really have, for the silver job to sort out."""
-    path = _path(spark, folder, "bronze_trips")
-    found = spark.read.option("mergeSchema", True).parquet(path)
-    record = found.drop(*schemas.BRONZE_FOLDER.names).schema
-    return read_parquet(spark, path, schemas.schema(record, schemas.BRONZE_FOLDER))
+def read_raw_bronze(
+    spark: SparkSession, folder: str, months: Collection[Month] | None = None
+) -> DataFrame:
+    """Bronze as its files have it, if possible without opening any but those of the `months`."""
+    if (landed := _landed(spark, folder, "bronze_trips")) is not None:
+        return landed
+    return read_bronze(spark, _path(spark, folder, "bronze_trips"), months)
 
 
 def read_star(spark: SparkSession, folder: str, missing_ok: bool = False) -> Star:
@@ -45,17 +54,26 @@ def read_star(spark: SparkSession, folder: str, missing_ok: bool = False) -> Sta
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table as a stream of its files."""
-    return stream_parquet(spark, _path(spark, folder, name), schemas.TABLES[name])
+    path = _path(spark, folder, name)
+    if (landed := _landed(spark, folder, name)) is not None:
+        path = f"{shared_folder(spark)}/{unique_name(name)}"
+        landed.write.parquet(path)
+    return stream_parquet(spark, path, schemas.TABLES[name])
 
 
 def _path(spark: SparkSession, folder: str, name: str) -> str:
+    stored = {table.name: table for table in Lakehouse(spark, folder).layer_tables}.get(name)
+    return stored.path if stored and stored.exists() else f"{folder}/{name}.parquet"
+
+
+def _landed(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """What a lakehouse has landed, whether it came as text or as Parquet, as the table `name`."""
     lake = Lakehouse(spark, folder)
-    landed = {
-        "source_files": lake.downloads,
-        "source_rows": lake.landed_records,
-        "bronze_trips": lake.landed_files,
-    }
-    for tables in ({table.name: table for table in lake.layer_tables}, landed):
-        if name in tables and tables[name].exists():
-            return tables[name].path
-    return f"{folder}/{name}.parquet"
+    if name not in ("source_files", "source_rows", "bronze_trips") or not lake.downloads.exists():
+        return None
+    if name == "source_files":
+        return lake.downloads.read().select(*schemas.CHECKED_FILES.names)
+    if name == "source_rows":
+        from_parquet = as_text_records(lake.downloads.read(), lake.landed_files.read())
+        return lake.landed_records.read().select(*from_parquet.columns).union(from_parquet)
+    return lake.bronze_trips.read().union(lake.landed_parquet()).union(lake.landed_text())

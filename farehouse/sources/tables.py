@@ -6,7 +6,7 @@ import re
 from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
-from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,20 @@ from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from farehouse import schemas
 from farehouse.operators.lineage import observe
-from farehouse.session import run_together, shared_folder
+from farehouse.session import shared_folder
 from farehouse.sources import files, tuning
-from farehouse.sources.journal import Entry, Journal
+from farehouse.sources.journal import Journal
+from farehouse.sources.publishing import Publisher
+
+# A file of a table: the name of its partition and its own.
+DataFile = tuple[str, str]
 
 # How Spark spells a null and special characters in the name of a partition folder.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+_FILE_NAME = "_file_name"
+
 # The columns of Spark's binary file source, which opens a file only if its content is asked for.
 _FILE = schemas.schema(
     path=schemas.STRING,
@@ -71,6 +77,17 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield read_parquet(spark, f"{folder}/rows", rows.schema)
 
 
+@dataclass(frozen=True)
+class _Change:
+    """What a write takes out: the partitions it writes if it `replaces`, and those named."""
+
+    clustered: bool
+    replaces: bool = False
+    partitions: Collection[str] = ()
+    data_files: Collection[DataFile] = ()
+    label: str | None = None
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """The table `name` in `folder`, in subfolders by the last columns of its schema.
@@ -81,6 +98,10 @@ class ParquetTable:
 
     New rows are shuffled into their partitions, unless they arrive `prearranged`: where they come
     from monthly files, each task holds few months and can write its own rows.
+
+    Every write is staged and then published, so it takes effect whole or not at all, and its rows
+    may derive from the table itself. It notes the partitions that it changes and, if the table has
+    an `id_column`, the largest id so far.
     """
 
     spark: SparkSession
@@ -89,28 +110,44 @@ class ParquetTable:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     prearranged: bool = False
+    id_column: str | None = None
 
     @property
     def path(self) -> str:
         """The folder that holds the rows."""
         return f"{self.folder}/{self.name}"
 
+    @property
+    def writes(self) -> Journal:
+        """The journal of all writes."""
+        return self._publisher.journal
+
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return files.exists(self.spark, self.path)
+        return files.exists(self.spark, self.path) or self.writes.length() > 0
 
     def journal(self, job: str) -> Journal:
         """The journal in which `job` notes its work on this table."""
         return Journal(self.spark, f"{self.folder}/_journal/{self.name}/{job}")
 
-    def read(self) -> DataFrame:
-        """The stored rows; none if the table does not exist yet."""
-        return read_or_empty(self.spark, self.path, self.schema)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, if any. Given `partitions`, no other folder is even listed."""
+        if partitions is None or not self.partition_by:
+            return read_or_empty(self.spark, self.path, self.schema)
+        return self.read_with_file_names(partitions).drop(_FILE_NAME)
+
+    def read_with_file_names(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of `partitions` with a further column, by which `files_of` finds their files."""
+        return self._read_entries(self._folders(self.path, partitions))
 
-    def read_for_update(self) -> DataFrame:
-        """`read`, after completing a rewrite that was stopped halfway."""
+    def read_for_update(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """`read`, after completing a write that was stopped halfway."""
         self.recover()
-        return self.read()
+        return self.read(partitions)
+
+    def read_files(self, data_files: Collection[DataFile]) -> DataFrame:
+        """The rows of some of the table's files."""
+        return self._read_entries([self._entry(*each) for each in data_files]).drop(_FILE_NAME)
 
     def files(self) -> DataFrame:
         """The `path`, `length` and partition columns of each file; none for an empty table."""
@@ -124,13 +161,26 @@ class ParquetTable:
     def partition_name(self) -> Column:
         """The name of a row's partition."""
         values = [F.col(column).cast("string") for column in self.partition_by]
-        return F.concat_ws("/", *(F.coalesce(value, F.lit(_NULL_PARTITION)) for value in values))
+        return F.concat_ws("/", *(F.coalesce(value, F.lit(NULL_PARTITION)) for value in values))
+
+    def partitions(self, among: Collection[str] | None = None) -> set[str]:
+        """The partitions that have a folder, which no file is opened to find."""
+        return set(map(_partition_in, self._folders(self.path, among)))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions to which `rows` belong."""
         names = rows.select(*self.partition_by).distinct().select(self.partition_name())
         return {name for (name,) in names.collect()}
 
+    def files_of(self, rows: DataFrame) -> list[DataFile]:
+        """The files that hold some rows of `read_with_file_names`."""
+        found = rows.select(self.partition_name(), _FILE_NAME).distinct()
+        return [(partition, unquote(name)) for partition, name in found.collect()]
+
+    def folder_of(self, partition: str) -> str:
+        """The folder that holds a partition's rows."""
+        return f"{self.path}/{self._entry(partition)}"
+
     def within(self, partitions: Collection[str]) -> Column:
         """A filter for `partitions`, by which a scan skips all other folders."""
         return self.partition_name().isin(sorted(partitions))
@@ -141,63 +191,100 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add `rows`; `clustered` says that they are already arranged by partition."""
-        self.recover()
-        self._write(rows if clustered or self.prearranged else self.cluster(rows), "append")
+        self._write(rows, _Change(clustered))
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] = (), clustered: bool = False
     ) -> None:
         """Replace the partitions found in `rows`, or all of an unpartitioned table.
 
-        Those of `partitions` for which there are no rows end up empty. After a stop, call it again
-        with the same rows; for rows that were read from this table use `rewrite`.
+        Those of `partitions` for which there are no rows end up empty.
         """
-        self.recover()
-        self._overwrite(rows if clustered or self.prearranged else self.cluster(rows), partitions)
-
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """`replace` with rows that derive from this very table.
+        self._write(rows, _Change(clustered, replaces=True, partitions=partitions))
+
+    def exchange(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        data_files: Collection[DataFile] = (),
+        clustered: bool = False,
+        label: str | None = None,
+    ) -> None:
+        """Take out just these `partitions` and `data_files` and add `rows`, in one write.
 
-        Spark drops a partition's old files before the new ones are in place, and a stop at that
-        moment would lose the only copy. So the new content is staged and noted in a journal first,
-        from which the next writer completes the job.
+        By the `label` in the journal, a restart can tell whether the write took place.
         """
-        self.recover()
-        if not self.exists():
-            self.replace(rows)
-            return
-        journal = self.journal("rewrites")
-        with files.staging_folder(self.spark, journal.folder) as folder:
-            path = f"{folder}/rows"
-            rows = self.cluster(self._conform(rows))
-            if self.partition_by:
-                rows = rows.sortWithinPartitions(*self.partition_by)
-            with self._tuning(rows):
-                rows.write.parquet(path)
-            self._publish(journal.begin(staged=path, partitions=sorted(partitions)))
+        self._write(rows, _Change(clustered, False, partitions, data_files, label))
 
     def recover(self) -> None:
-        """Complete a rewrite that was stopped halfway, if there is one."""
-        if entry := self.journal("rewrites").unfinished():
-            self._publish(entry)
-
-    def _publish(self, entry: Entry) -> None:
-        rows = read_parquet(self.spark, entry.details["staged"], self.schema)
-        self._overwrite(rows, entry.details["partitions"])
-        self.journal("rewrites").finish(entry)
-
-    def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        if not self.exists():
-            # This spares the second move of every file, which an object store does by copying.
-            self._write(rows, "append")
-            return
-        if not partitions:
-            self._write(rows, "overwrite")
-            return
-        rows, observation = observe(rows, filled=F.collect_set(self.partition_name()))
-        self._write(rows, "overwrite")
-        vacated = set(partitions) - set(observation.get["filled"])
-        run_together(self.spark, *(partial(self._write_no_rows, name) for name in vacated))
+        """Complete a write that was stopped halfway, if there is one."""
+        self._publisher.recover()
+
+    def largest_id(self) -> int:
+        """The largest id ever stored, or 0. Only a table that other jobs made is read for it."""
+        if entry := self.writes.last():
+            return entry.details["largest_id"]
+        return max(self.read().agg(F.max(self.id_column)).first()[0] or 0, 0)
+
+    @property
+    def _publisher(self) -> Publisher:
+        return Publisher(self.spark, self.folder, self.name)
+
+    def _write(self, rows: DataFrame, change: _Change) -> None:
+        rows = self._conform(rows)
+        rows = rows if change.clustered or self.prearranged else self.cluster(rows)
+        notes = {"label": change.label, "partitions": None}
+        if self.id_column:
+            rows, ids = observe(rows, largest=F.max(self.id_column))
+        with self._publisher.staging() as staged:
+            self._stage(rows, staged)
+            if self.id_column:
+                notes["largest_id"] = max(self.largest_id(), ids.get["largest"] or 0)
+            outdated = []
+            if files.exists(self.spark, self.path):
+                outdated, notes["partitions"] = self._effects(change, staged)
+            self._publisher.publish(staged, outdated, **notes)
+
+    def _stage(self, rows: DataFrame, path: str) -> None:
+        with self._tuning(rows):
+            rows.write.partitionBy(*self.partition_by).parquet(path, compression="snappy")
+
+    def _effects(self, change: _Change, staged: str) -> tuple[list[str], list[str]]:
+        """The entries of the table's folder that a write supersedes, and the partitions changed."""
+        outdated = [self._entry(*each) for each in change.data_files]
+        if not self.partition_by:
+            return files.list_names(self.spark, self.path) if change.replaces else outdated, []
+        written = set(map(_partition_in, self._folders(staged)))
+        emptied = self._folders(self.path, {*change.partitions, *(written if change.replaces else ())})
+        changed = {*written, *map(_partition_in, emptied), *(name for name, _ in change.data_files)}
+        return outdated + emptied, sorted(changed)
+
+    def _entry(self, partition: str, *file_name: str) -> str:
+        """The path of a partition's folder, or of one of its files, within the table's."""
+        values = (_ESCAPED_IN_FOLDERS.sub(_escape, value) for value in partition.split("/"))
+        return "/".join([*map("=".join, zip(self.partition_by, values)), *file_name])
+
+    def _folders(self, root: str, among: Collection[str] | None = None) -> list[str]:
+        """The partition folders that exist under `root`."""
+        wanted = [tuple(self._entry(partition).split("/")) for partition in among or ()]
+        found = [()]
+        for depth, column in enumerate(self.partition_by, 1):
+            on_the_way = {folder[:depth] for folder in wanted}
+            found = [
+                (*parent, name)
+                for parent in found
+                for name in files.list_names(self.spark, "/".join([root, *parent]))
+                if name.startswith(f"{column}=") and (among is None or (*parent, name) in on_the_way)
+            ]
+        return ["/".join(folder) for folder in found]
+
+    def _read_entries(self, entries: Collection[str]) -> DataFrame:
+        if not entries:
+            return no_rows(self.spark, self.schema).withColumn(_FILE_NAME, F.lit(""))
+        paths = [files.without_wildcards(f"{self.path}/{entry}") for entry in entries]
+        with tuning.for_listing(self.spark):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*self.schema.names, F.col("_metadata.file_name").alias(_FILE_NAME))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`. Other types would make the table unreadable."""
@@ -207,22 +294,14 @@ class ParquetTable:
             raise TypeError(f"{self.name} holds {declared}, not {found}")
         return rows
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = self._conform(rows).write.partitionBy(*self.partition_by)
-        writer = writer.options(compression="snappy", partitionOverwriteMode="dynamic")
-        with self._tuning(rows):
-            writer.parquet(self.path, mode)
-
     def _tuning(self, rows: DataFrame) -> AbstractContextManager:
         """Tune the session of `rows` for writing them; a stream's batches have their own."""
         return tuning.for_writing(rows.sparkSession) if self.partition_by else nullcontext()
 
-    def _write_no_rows(self, partition: str) -> None:
-        """Overwrite one partition with an empty file, which a dynamic overwrite never does."""
-        path = self.path
-        for column, value in zip(self.partition_by, partition.split("/"), strict=True):
-            escaped = _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", value)
-            path = f"{path}/{column}={escaped}"
-        if files.exists(self.spark, path):
-            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-            nothing.write.parquet(path, "overwrite")
+
+def _escape(character: re.Match) -> str:
+    return f"%{ord(character[0]):02X}"
+
+
+def _partition_in(folder: str) -> str:
+    return "/".join(unquote(level.partition("=")[2]) for level in folder.split("/"))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse import schemas
+from farehouse.operators.cleaning import is_at_home
 from farehouse.operators.deliveries import LANDED
 from farehouse.operators.joins import Lookup
 from farehouse.plans import landing
 from farehouse.session import run_together
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import append_missing
-from farehouse.sources.tables import ParquetTable
+from farehouse.sources.tables import NULL_PARTITION, ParquetTable
 from farehouse.streaming.runner import Batch, start
 
 
@@ -48,8 +49,8 @@ def land_records(
 
 def distinct_records_table(lake: Lakehouse) -> ParquetTable:
     """The table that `deduplicate` fills."""
-    columns = schemas.schema(schemas.METER_RECORD, pickup_date=schemas.DATE)
-    return lake.table("bronze", "distinct_records", columns, "pickup_date")
+    columns = schemas.schema(schemas.METER_RECORD, pickup_date=schemas.DATE, day=schemas.DATE)
+    return lake.table("bronze", "distinct_records", columns, "day")
 
 
 def deduplicate(lake: Lakehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -57,12 +58,18 @@ def deduplicate(lake: Lakehouse, bronze: DataFrame, every: str | None = None) ->
 
     A copy may come any time later, so a state store would have to keep every record for ever. The
     written table is the memory instead: a batch is compared only with its own pickup dates.
+
+    A date gets a folder once a record of it has come under its own month. Until then, which for a
+    wrong clock is for ever, its records share one overflow folder that every batch is compared with.
     """
     table, columns = distinct_records_table(lake), schemas.METER_RECORD.names
 
     def write(batch: Batch) -> None:
-        rows = batch.rows.select(*columns).distinct()
-        rows = rows.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
-        append_missing(table, rows, columns)
+        day = F.to_date("tpep_pickup_datetime")
+        at_home = batch.rows.where(is_at_home("tpep_pickup_datetime")).select(day.alias("day"))
+        is_plausible = table.within(table.partitions() | table.partitions_of(at_home))
+        rows = batch.rows.select(*columns).distinct().withColumns({"pickup_date": day, "day": day})
+        rows = rows.withColumn("day", F.when(is_plausible, day))
+        append_missing(table, rows, columns, also_in=[NULL_PARTITION])
 
     return start(lake, "deduplicate", bronze, write, every)

@@ -16,6 +16,7 @@ def grow_star(lake: Lakehouse, silver: DataFrame, every: str | None = None) -> S
     Each batch notes the last trip id before it writes. If it is repeated, the rows above that id
     are known to be its own, and only the rest is added.
     """
+    gold.refuse_during_load(lake, [gold.LOADS])
     journal = lake.fact_trips.journal(gold.STREAMED_LOADS)
     last_trip_id = gold.stored_mark(lake).last_trip_id
 

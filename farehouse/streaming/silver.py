@@ -1,36 +1,155 @@
-"""Keeping silver current while bronze records stream in."""
+"""Keeping silver current while bronze records stream in.
+
+A new record moves its zone's fare bound, which can admit an earlier trip or push one out. So all
+candidates are kept, and beside them a small table of fares: per batch and zone, the running moments
+with their bound, and the distinct fares that the batch brought. That table tells whether a bound has
+moved across any fare, so earlier trips are read only when one of them changes sides.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from farehouse import schemas
-from farehouse.months import months_in
+from farehouse.functions.checks import first_failure
 from farehouse.operators import cleaning
-from farehouse.operators.cleaning import FOLDER
-from farehouse.plans import silver
+from farehouse.operators.cleaning import FOLDER, ZONE_MONTH
+from farehouse.operators.joins import Lookup
+from farehouse.operators.lineage import measured_checkpoint
+from farehouse.operators.outliers import upper_bound
+from farehouse.schemas import BIGINT, BRONZE_FOLDER, DOUBLE, schema
 from farehouse.sources.lakehouse import Lakehouse
+from farehouse.sources.tables import DataFile
 from farehouse.streaming.runner import Batch, start
 
-_CANDIDATES = schemas.schema(schemas.TYPED_TRIP, schemas.BRONZE_FOLDER, batch=schemas.BIGINT)
+# `squares` is the sum of squared differences from the mean.
+_MOMENTS = schema(count=BIGINT, mean=DOUBLE, squares=DOUBLE, lowest=DOUBLE, highest=DOUBLE)
+_BATCH = schema(BRONZE_FOLDER, batch=BIGINT)
+_ZONE_FARES = schema(
+    pickup_location_id=BIGINT, moments=_MOMENTS, fare_upper_bound=DOUBLE, fares=ArrayType(DOUBLE)
+)
 
 
 def refine(lake: Lakehouse, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Make silver equal to a batch load of all the bronze records streamed so far.
+    """Make silver equal to a batch load of all the bronze records streamed so far."""
+    return start(lake, "silver", bronze, _Refinery(lake).write, every)
+
+
+class _Refinery:
+    """Candidates and fares are stored under their batch's number, so a repeat overwrites itself."""
 
-    A new record moves its zone's fare bound, which can admit an earlier trip or push one out. So
-    all candidates are kept, and each month that receives any is loaded again from them. They are
-    stored under their batch's number, which lets a repeated batch overwrite itself.
-    """
-    candidates = lake.table("silver", "candidates", _CANDIDATES, *FOLDER, "batch", prearranged=True)
+    def __init__(self, lake: Lakehouse):
+        self.silver = lake.silver_trips
+        self.candidates, self.fares = (
+            lake.table("silver", name, schema(columns, _BATCH), *_BATCH.names, prearranged=True)
+            for name, columns in (("candidates", schemas.TYPED_TRIP), ("zone_fares", _ZONE_FARES))
+        )
 
-    def write(batch: Batch) -> None:
+    def write(self, batch: Batch) -> None:
+        journal, label = self.silver.journal("stream"), f"streamed batch {batch.number}"
+        self.silver.recover()
+        if batch.may_repeat and (begun := journal.last()):
+            later = self.silver.writes.since(begun.details["writes"])
+            if any(entry.details["label"] == label for entry in later):
+                return
+        journal.begin(writes=self.silver.writes.length())
+
+        number = F.lit(batch.number).cast("bigint")
         arrived = cleaning.candidates(cleaning.standardize(batch.rows))
-        candidates.replace(arrived.withColumn("batch", F.lit(batch.number).cast("bigint")))
-        stored = candidates.read()
-        if months := months_in(stored.where(F.col("batch") == batch.number), *FOLDER):
-            silver.load_months(lake, stored, months)
+        self.candidates.replace(arrived.withColumn("batch", number))
+        own = {name for name in self.candidates.partitions() if name.endswith(f"/{batch.number}")}
+        if not own:
+            return
+        months = set(map(_month, own))
+        before = {name for name in self.fares.partitions() - own if _month(name) in months}
+        arrived, earlier = self._candidates(own), self.fares.read_for_update(before)
+        bounds = Lookup(_zone_fares(arrived, earlier), ZONE_MONTH)
+        self.fares.replace(bounds.rows.withColumn("batch", number))
+
+        trips, outdated = cleaning.silver_trips(arrived, bounds), []
+        if before:
+            revised, outdated = self._revise(earlier, bounds)
+            trips = trips.unionByName(revised)
+        new_months = months - set(map(_month, before))
+        self.silver.exchange(trips, new_months, outdated, label=label)
+
+    def _candidates(self, partitions: set[str]) -> DataFrame:
+        return cleaning.with_time_attributes(self.candidates.read(partitions))
+
+    def _revise(self, earlier: DataFrame, bounds: Lookup) -> tuple[DataFrame, list[DataFile]]:
+        """The files that hold a trip which must go; their other trips and those now admitted."""
+        stays, stayed = _is_within("fare_upper_bound"), _is_within("earlier_bound")
+        limits = ["fare_upper_bound", "earlier_bound"]
+        fares = earlier.select(*ZONE_MONTH, "batch", F.explode("fares").alias("fare_amount"))
+        _, crossing = measured_checkpoint(
+            bounds.join(fares, "inner", limits).where(stays != stayed),
+            admitting=F.collect_set(F.when(stays, self.fares.partition_name())),
+            evicting=F.collect_set(F.when(stayed, F.concat_ws("/", *FOLDER))),
+            lowest=F.min("fare_amount"),
+        )
+        is_dear = F.col("fare_amount") >= crossing["lowest"]
+
+        waiting = self._candidates(set(crossing["admitting"])).where(is_dear)
+        waiting = bounds.join(waiting, "inner", ["earlier_bound"]).where(~stayed)
+        admitted = cleaning.silver_trips(waiting, bounds)
+
+        def judged(trips: DataFrame) -> DataFrame:
+            filed = trips.withColumns(dict(zip(FOLDER, map(F.col, self.silver.partition_by))))
+            return bounds.join(filed, columns=limits).withColumn("goes", stayed & ~stays)
+
+        stored = self.silver.read_with_file_names(crossing["evicting"]).where(is_dear)
+        outdated = self.silver.files_of(judged(stored).where("goes"))
+        others = judged(self.silver.read_files(outdated)).where(~F.col("goes"))
+        return admitted.unionByName(others.select(*admitted.columns)), outdated
+
+
+def _month(partition: str) -> str:
+    return partition.rpartition("/")[0]
+
+
+def _is_within(bound: str) -> Column:
+    return (F.col("fare_amount") <= F.col(bound)).eqNullSafe(True)
+
+
+def _zone_fares(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The batch's row of `_ZONE_FARES` for each of its zones, with the zone's `earlier_bound`."""
+    fare = F.col("fare_amount")
+    other_rules = {k: rule for k, rule in cleaning.plausibility_rules().items() if k != "fare_bound"}
+    moments = F.count(fare), F.avg(fare), F.var_pop(fare) * F.count(fare), F.min(fare), F.max(fare)
+    added = arrived.groupBy(*ZONE_MONTH).agg(
+        F.struct(*moments).cast(_MOMENTS).alias("added"),
+        F.collect_set(F.when(first_failure(other_rules).isNull(), fare)).alias("fares"),
+    )
+    so_far = earlier.groupBy(*ZONE_MONTH).agg(
+        F.max_by("moments", "batch").alias("so_far"),
+        F.max_by("fare_upper_bound", "batch").alias("earlier_bound"),
+    )
+    merged = added.join(so_far, ZONE_MONTH, "left")
+    merged = merged.withColumn("moments", _merge(F.col("so_far"), F.col("added")))
+    return merged.withColumn("fare_upper_bound", _bound(F.col("moments"))).drop("so_far", "added")
+
+
+def _merge(a: Column, b: Column) -> Column:
+    """The moments of two sets of fares together, by the pairwise formula of Chan and others."""
+    count, gap = a["count"] + b["count"], b["mean"] - a["mean"]
+    both = F.struct(
+        count,
+        a["mean"] + gap * b["count"] / count,
+        a["squares"] + b["squares"] + gap * gap * a["count"] * b["count"] / count,
+        F.least(a["lowest"], b["lowest"]),
+        F.greatest(a["highest"], b["highest"]),
+    )
+    return F.when(a["mean"].isNull(), b).when(b["mean"].isNull(), a).otherwise(both.cast(_MOMENTS))
+
 
-    return start(lake, "silver", bronze, write, every)
+def _bound(moments: Column) -> Column:
+    """As in `cleaning.zone_statistics`: none under two fares, and the fare itself if all are equal."""
+    spread = F.sqrt(moments["squares"] / (moments["count"] - 1))
+    return (
+        F.when(moments["count"] < 2, None)
+        .when(moments["lowest"] == moments["highest"], moments["lowest"])
+        .otherwise(upper_bound(moments["mean"], spread))
+    )

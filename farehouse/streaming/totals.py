@@ -2,6 +2,7 @@
 
 These are windowed aggregations without a watermark, since no trip may be dropped as late. Their
 state holds one row per window and zone or rate code: it grows with the calendar, not with trips.
+As it is never dropped, it is kept in RocksDB and not on the heap, unless the session says otherwise.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from farehouse import schemas
 from farehouse.functions.clock import month_start
 from farehouse.functions.codes import is_cancellation
 from farehouse.functions.measures import revenue, sums, trips
+from farehouse.session import default_setting
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.merge import replace_keys
 from farehouse.sources.tables import ParquetTable, no_rows, staged
@@ -25,6 +27,9 @@ from farehouse.streaming import runner
 # A pause longer than this between two pickups ends a zone's busy spell.
 SPELL_GAP = "30 minutes"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class LiveTotals:
@@ -44,7 +49,8 @@ class LiveTotals:
                 changed = changed.withColumn("month", month_start(self.time))
                 replace_keys(table, changed.select("month", self.time, *self.keys), changed)
 
-        return runner.start(lake, self.name, self.aggregate(silver), write, every, "update")
+        with default_setting(silver.sparkSession, _STATE_STORE, _ROCKSDB):
+            return runner.start(lake, self.name, self.aggregate(silver), write, every, "update")
 
     def read(self, lake: Lakehouse) -> DataFrame:
         """The current totals."""

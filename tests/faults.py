@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -11,48 +12,111 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from farehouse.sources import files
 from farehouse.sources.tables import ParquetTable
 
+# Where Spark keeps the output of a finished task until the whole job is committed.
+FINISHED_TASK = "_temporary/0/task_20190101000000_0001_m_000099"
+
 
 class Stopped(Exception):
     """The made-up failure."""
 
 
 @contextmanager
-def stopping_at(
-    table_name: str, reaches_storage: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> Iterator[None]:
-    """Expect the block to fail at its first write to a table, once a part of the rows is stored."""
-    write = ParquetTable._write
+def _failing_through(owner: object, name: str, replacement: Callable) -> Iterator[None]:
+    with (
+        mock.patch.object(owner, name, replacement),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"),
+    ):
+        yield
+
+
+@contextmanager
+def stopping_before_commit(table_name: str) -> Iterator[None]:
+    """Expect the block to die at its first write to a table, with tasks done but no job commit.
+
+    Their output is also left in the table's own folder, as by a job that wrote straight into it.
+    """
+    stage = ParquetTable._stage
 
-    def write_and_stop(table: ParquetTable, rows: DataFrame, mode: str) -> None:
+    def stage_and_stop(table: ParquetTable, rows: DataFrame, path: str) -> None:
         if table.name != table_name:
-            write(table, rows, mode)
+            stage(table, rows, path)
             return
-        write(table, reaches_storage(rows), mode)
+        for folder in (path, table.path):
+            stage(table, rows, f"{folder}/{FINISHED_TASK}")
         raise Stopped("stopped on purpose")
 
-    with (
-        mock.patch.object(ParquetTable, "_write", write_and_stop),
-        pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"),
-    ):
+    with _failing_through(ParquetTable, "_stage", stage_and_stop):
+        yield
+
+
+def _move_one_file_and_stop(table_name: str) -> Callable:
+    move_folder = files.move_folder
+
+    def move(spark, source: str, target: str) -> None:
+        if Path(target).name != table_name:
+            move_folder(spark, source, target)
+            return
+        staged = Path(source.removeprefix("file:"))
+        first = sorted(str(path.relative_to(staged)) for path in staged.rglob("*.parquet"))[:1]
+        files.move_entries(spark, source, target, first)
+        raise Stopped("stopped on purpose")
+
+    return move
+
+
+@contextmanager
+def stopping_while_publishing(table_name: str) -> Iterator[None]:
+    """Expect the block to die when a table's old files are gone and one new one is in place."""
+    with _failing_through(files, "move_folder", _move_one_file_and_stop(table_name)):
         yield
 
 
+@contextmanager
+def stopping_at(
+    table_name: str, reaches_storage: Callable[[DataFrame], DataFrame] | None = None
+) -> Iterator[None]:
+    """Expect the block to fail just after its first write to a table.
+
+    With `reaches_storage`, an append stores only that part of its rows, and any other write is
+    stopped while it is published.
+    """
+    write = ParquetTable._write
+
+    def write_and_stop(table: ParquetTable, rows: DataFrame, change) -> None:
+        if table.name != table_name or reaches_storage is None:
+            write(table, rows, change)
+        elif change == type(change)(change.clustered):
+            write(table, reaches_storage(rows), change)
+        else:
+            with mock.patch.object(files, "move_folder", _move_one_file_and_stop(table_name)):
+                write(table, rows, change)
+        if table.name == table_name:
+            raise Stopped("stopped on purpose")
+
+    with _failing_through(ParquetTable, "_write", write_and_stop):
+        yield
+
+
+STOPS = [stopping_before_commit, stopping_while_publishing, stopping_at]
+
+
 @contextmanager
 def losing_every_task_once(table_name: str) -> Iterator[None]:
     """Fail the first attempt of each task that writes to a table, after it has passed its rows."""
-    write = ParquetTable._write
+    stage = ParquetTable._stage
 
     def pass_on_and_fail(batches: Iterator) -> Iterator:
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("lost on purpose")
 
-    def write_with_losses(table: ParquetTable, rows: DataFrame, mode: str) -> None:
+    def stage_with_losses(table: ParquetTable, rows: DataFrame, path: str) -> None:
         if table.name == table_name:
             rows = rows.mapInArrow(pass_on_and_fail, rows.schema)
-        write(table, rows, mode)
+        stage(table, rows, path)
 
-    with mock.patch.object(ParquetTable, "_write", write_with_losses):
+    with mock.patch.object(ParquetTable, "_stage", stage_with_losses):
         yield

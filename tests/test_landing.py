@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,9 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse import Month, schemas
+from farehouse import Lakehouse, Month, schemas
 from farehouse.plans import landing, runs
 from farehouse.quality import queries as audits
+from farehouse.sources import foreign
 from farehouse.sources.drops import read_month_folders
 from tests.building import (
     NOON,
@@ -46,6 +48,14 @@ def meter_file(rows: list[dict]) -> pa.Table:
     return arrow_table("bronze_trips", rows).select(schemas.METER_RECORD.names)
 
 
+def in_nanoseconds(table: pa.Table) -> pa.Table:
+    for at, field in enumerate(table.schema):
+        if pa.types.is_timestamp(field.type):
+            nanos = table[at].cast(pa.int64()).to_numpy() * 1000 + 999
+            table = table.set_column(at, field.name, pa.array(nanos, pa.timestamp("ns")))
+    return table
+
+
 def drop_folder(parent: Path, table: pa.Table, **options) -> str:
     (parent / "drop").mkdir()
     pq.write_table(table, parent / "drop/fleet_2019-01.parquet", **options)
@@ -111,30 +121,36 @@ def test_parquet_files_of_drifting_layouts_reach_gold(spark, lake, tmp_path):
         "parts_2019-01.parquet/a.parquet": fares(14, 15),
         "parts_2019-01.parquet/b.parquet": fares(16),
         "undated.parquet": fares(99),
-        "nanos_2019-01.parquet": pa.table({"at": pa.array([NOON], pa.timestamp("ns"))}),
+        "nanos_2019-01.parquet": in_nanoseconds(fares(17)),
+        "twice_2019-01.parquet": fares(18).append_column("FARE_AMOUNT", pa.array([99.0])),
     }.items():
         pq.write_table(table, drop / name)
     (drop / "cut_2019-01.parquet").write_text("made up for the test: a transfer that broke off")
 
     runs.ingest_folder(lake, str(drop))
 
-    assert values(lake.registered_star().fact, "fare_amount") == [10, 11, 12, 13, 14, 15, 16]
+    assert values(lake.registered_star().fact, "fare_amount") == list(range(10, 19))
     per_file = spark.table(lake.sql_name("landed_files")).groupBy("file_id").count()
-    assert values(per_file, "count") == [1, 1, 2, 3]
+    assert values(per_file, "count") == [1, 1, 1, 1, 2, 3]
     assert values(lake.downloads.read().where("status != 'landed'"), "file_name", "status") == [
-        ("cut_2019-01.parquet", "download_failed"),
-        ("nanos_2019-01.parquet", "download_failed"),
+        ("cut_2019-01.parquet", "unreadable"),
         ("undated.parquet", "bad_name"),
     ]
     stages = audits.silver_stage_counts(spark, lake.root)
-    assert values(stages, "partition_1", "kept") == [("01", 7)]
-    assert audits.download_retry_list(spark, lake.root).count() == 2
+    assert values(stages, "partition_1", "kept") == [("01", 9)]
+    assert audits.download_retry_list(spark, lake.root).count() == 1
 
     corrected = drop / "plain_2019-01.parquet"
     pq.write_table(fares(9), corrected)
     os.utime(corrected, (0, corrected.stat().st_mtime + 60))
     runs.ingest_folder(lake, str(drop))
-    assert values(lake.registered_star().fact, "fare_amount") == [9, 12, 13, 14, 15, 16]
+    assert values(lake.registered_star().fact, "fare_amount") == [9, *range(12, 19)]
+    originals = Path(lake.originals.path)
+    for kept in filter(Path.is_file, originals.rglob("*.parquet")):
+        delivered = drop.joinpath(*kept.relative_to(originals).parts[3:])
+        assert kept.read_bytes() == delivered.read_bytes()
+    assert len(list(originals.glob("status=landed/year=2019/month=01/*"))) == 6
+    assert (originals / "status=unreadable/year=2019/month=01/cut_2019-01.parquet").exists()
 
 
 def test_values_without_a_place_are_kept_as_extras(lake, tmp_path):
@@ -173,7 +189,65 @@ def test_text_and_parquet_copies_of_a_file_replace_each_other(lake, tmp_path):
 
 def test_an_archive_month_with_an_unreadable_file_is_refused(spark, tmp_path):
     (tmp_path / "2019/01").mkdir(parents=True)
-    twice = pa.table({"Airport_fee": [1.0], "airport_fee": [2.0]})
-    pq.write_table(twice, tmp_path / "2019/01/fleet.parquet")
+    (tmp_path / "2019/01/fleet.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(ValueError, match="cannot read"):
         read_month_folders(spark, str(tmp_path), [("2019", "01")])
+
+
+def test_any_type_lands_and_nanoseconds_are_rounded_down(lake, tmp_path):
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59)
+    delivered = in_nanoseconds(pa.table({"tpep_pickup_datetime": [before_1970]}))
+    for name, cells in [
+        ("fare_amount", pa.array([Decimal("1.50")])),
+        ("fare_amount", pa.array([2], pa.uint8())),
+        ("passenger_count", pa.array([3], pa.int16())),
+        ("payment_type", pa.array([1.5], pa.float32())),
+        ("store_and_fwd_flag", pa.array(["Y"]).dictionary_encode()),
+        ("stops", pa.array([[1, 2]])),
+        ("signature", pa.array([b"\xff"])),
+    ]:
+        delivered = delivered.append_column(name, cells)
+    landing.land_folder(lake, drop_folder(tmp_path, delivered))
+
+    (row,) = lake.landed_files.read().collect()
+    assert (row.tpep_pickup_datetime, row.fare_amount) == (before_1970, 1.5)
+    assert (row.passenger_count, row.payment_type, row.store_and_fwd_flag) == (3, 1, "Y")
+    assert row.extras == {"fare_amount#3": "2", "stops": "[1, 2]", "signature": "b'\\xff'"}
+
+
+def test_damage_behind_a_sound_footer_is_found_but_a_missing_file_is_an_error(tmp_path):
+    path = tmp_path / "fleet.parquet"
+    pq.write_table(meter_file([bronze_trip()] * 100), path)
+    # Made up for the test: the first page is wiped.
+    path.write_bytes(b"PAR1" + bytes(40) + path.read_bytes()[44:])
+    assert foreign.inspect([f"file:{path}"])["fault"]
+    with pytest.raises(FileNotFoundError):
+        foreign.inspect([f"file:{tmp_path}/absent.parquet"])
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path):
+    def jobs(count: int) -> int:
+        drop = tmp_path / f"drop{count}"
+        drop.mkdir()
+        for number in range(count):
+            own_layout = meter_file([bronze_trip()]).append_column(f"n{number}", pa.array([1]))
+            pq.write_table(own_layout, drop / f"fleet{number}_2019-01.parquet")
+        spark.sparkContext.setJobGroup(str(drop), "landing")
+        landing.land_folder(Lakehouse(spark, str(tmp_path / f"lake{count}")), str(drop))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(drop)))
+
+    assert jobs(25) <= jobs(2) + 2
+
+
+def test_audits_of_a_lakehouse_see_text_and_parquet_records(spark, lake, tmp_path):
+    delivered = meter_file([bronze_trip()] * 3).drop_columns(["extra"])
+    delivered = delivered.append_column("Extra", pa.array(["0.5", "n/a", None]))
+    landing.land_folder(lake, drop_folder(tmp_path, delivered))
+    failures = audits.cast_failure_counts(spark, lake.root)
+    assert values(failures, "column_name", "first_row_no", "first_value") == [("extra", 2, "n/a")]
+
+    land(lake, [download(1, "b_2019-01.parquet")])
+    outcomes = audits.landed_file_yield(spark, lake.root)
+    assert values(outcomes, "outcome", "records") == [("kept", 2), ("kept", 3)]
+    assert values(audits.silver_stage_counts(spark, lake.root), "kept") == [5]

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from farehouse import Month
 from farehouse.months import during
 from farehouse.operators import cleaning
+from farehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from farehouse.plans import gold, queries, silver
+from farehouse.quality import queries as quality
 from farehouse.reports import queries as reports
 from farehouse.sources.snapshot import read_table
 from farehouse.sources.tables import ParquetTable
@@ -37,13 +39,13 @@ def explain(capsys, setting):
 @pytest.fixture
 def written(monkeypatch) -> dict[str, DataFrame]:
     """The rows last written to each table."""
-    found, write = {}, ParquetTable._write
+    found, write = {}, ParquetTable._stage
 
-    def note_and_write(table: ParquetTable, rows: DataFrame, mode: str) -> None:
+    def note_and_write(table: ParquetTable, rows: DataFrame, path: str) -> None:
         found[table.name] = rows
-        write(table, rows, mode)
+        write(table, rows, path)
 
-    monkeypatch.setattr(ParquetTable, "_write", note_and_write)
+    monkeypatch.setattr(ParquetTable, "_stage", note_and_write)
     return found
 
 
@@ -89,6 +91,28 @@ def test_a_load_reads_no_row_that_was_stored_before_the_previous_load(spark, lak
     assert gold.stored_mark(lake) == gold.Mark(NOON.date(), 2**40)
 
 
+def test_a_load_opens_only_the_newest_date_of_the_fact(spark, lake):
+    old = NOON.date() - timedelta(days=1)
+    lake.fact_trips.replace(frame(spark, "fact_trips", [fact_trip(9, old), fact_trip(1)]))
+    (path,) = data_files(lake.fact_trips.folder_of(str(old)))
+    path.write_text("made up for the test: unreadable")
+    trips = frame(spark, "silver_trips", [silver_trip(), silver_trip(NOON + timedelta(days=1))])
+    loaded = gold.load_new_dates(lake, trips)
+    assert (loaded.trips, loaded.after_trip_id) == (1, 9)
+
+
+@pytest.mark.parametrize("audit", [quality.bronze_resent_trips, quality.fare_reversal_matching])
+def test_only_suspects_are_shuffled_even_if_their_keys_cannot_be_broadcast(
+    spark, sample, setting, explain, audit
+):
+    setting(BROADCAST_LIMIT_SETTING, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    above_scan = explain(audit(spark, sample)).partition("FileScan parquet")[0]
+    assert "SortMergeJoin" not in above_scan
+    below_last_shuffle = above_scan.rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"_bits.*BroadcastHashJoin|BroadcastHashJoin.*_bits", below_last_shuffle, re.S)
+
+
 def test_a_load_opens_no_file_of_an_earlier_silver_month(spark, lake):
     trips = [silver_trip(NOON + timedelta(days=days)) for days in (-30, 0, 1)]
     lake.silver_trips.replace(silver.with_month_folders(frame(spark, "silver_trips", trips)))

@@ -121,7 +121,7 @@ def test_the_command_line_runs_a_lakehouse(lake, tmp_path, capsys):
     with pytest.raises(SystemExit, match="nothing for 2019/02"):
         run("refresh-month", "--month", "02")
     assert "no faults" in run("check")
-    assert "'inserted': 1" in run("upsert", tmp_path / "updates")
+    assert "'inserted': 1" in run("upsert", tmp_path / "updates", "--keep-history")
     with pytest.raises(SystemExit, match="date_id: 1 orphan_refs\npickup_date: 1 different"):
         run("check")
     assert "no faults" in run("check", "--since", "2019-02-01")
@@ -140,6 +140,25 @@ def test_the_command_line_runs_a_lakehouse(lake, tmp_path, capsys):
     assert values(report, "pickup_hour", "trips") == [(9, 1), (12, 1)]
 
 
+def test_the_command_line_settles_refiles_and_withdraws(spark, lake):
+    def run(*arguments: str) -> list[int]:
+        month = ["--year", "2019", "--month", "01"]
+        cli.main([*arguments, *month, "--root", lake.root, "--database", lake.database])
+        return values(spark.table(lake.sql_name("silver_trips")), "dropoff_location_id")
+
+    january = [bronze_trip(DOLocationID=zone) for zone in (1, 2, 3)]
+    refund = january[0] | {"total_amount": -13.3, "partition_1": "02"}
+    misfiled = bronze_trip(DOLocationID=4, partition_1="02")
+    lake.bronze_trips.replace(frame(spark, "bronze_trips", [*january, refund, misfiled]))
+    lake.register(lake.bronze_trips)
+    source = ["--bronze-table", lake.sql_name("bronze_trips")]
+
+    assert run("silver", *source, "--settle") == [2, 3]
+    assert run("silver", *source, "--settle", "--refile") == [2, 3, 4]
+    assert run("withdraw") == []
+    assert run("restore") == [2, 3, 4]
+
+
 def test_the_command_line_refuses_a_malformed_month(tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run-month", "--root", str(tmp_path), "--month", "1"])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from farehouse import Month, schemas
 from farehouse.operators import cleaning, rides
-from farehouse.plans import silver
+from farehouse.plans import queries, silver
 from farehouse.quality import queries as quality
 from farehouse.quality.drift import month_drift
+from farehouse.quality.silver import revenue_bridge
 from tests.building import bronze_trip, data_files, frame, silver_trip, values
 
 JANUARY, FEBRUARY = Month("2019", "01"), Month("2019", "02")
@@ -170,3 +171,48 @@ def test_a_change_of_units_shows_as_drift_in_that_column_only(spark):
     assert values(drifted, "column_name", "shifted_share", "top_value") == [
         ("trip_distance", 0.75, 5)
     ]
+
+
+def test_amounts_in_cents_show_as_drift(spark):
+    in_cents = bronze_trip(IN_FEBRUARY, tip_amount=200.0, total_amount=1330.0)
+    rows = bronze(spark, [bronze_trip(datetime(2019, 1, 1)), in_cents])
+    drifted = month_drift(rows).where("shifted_share = 1")
+    assert values(drifted, "column_name") == ["tip_amount", "total_amount"]
+
+
+def test_settling_looks_across_folders_and_has_no_largest_amount(spark):
+    rows = [
+        bronze_trip(DOLocationID=ride, total_amount=total, partition_1=folder)
+        for ride, total, folder in [
+            *((1, 13.3, "01"), (1, -13.3, "02")),
+            *((2, 13.3, "01"), (2, 15.0, "02")),
+            *((3, 2e9, "01"), (3, -2e9, "01"), (3, 5.0, "01")),
+            *((4, 13.3, "02"), (4, 13.3, "03")),
+        ]
+    ]
+    settled = rides.settle(bronze(spark, rows))
+    standing = values(settled, "dropoff_location_id", "total_amount", "partition_1")
+    assert standing == [(2, 15.0, "01"), (3, 5.0, "01"), (4, 13.3, "03")]
+
+
+def test_the_bridge_ties_out_with_silver_however_large_a_total(spark, lake):
+    rows = bronze(spark, [bronze_trip(total_amount=2e9), bronze_trip(total_amount=0.5)])
+    silver.load_month(lake, rows, JANUARY)
+    revenue = sum(values(lake.silver_trips.read(), "total_amount"))
+    bridge = values(revenue_bridge(rows), "outcome", "cents", "revenue")
+    assert bridge == [("kept", 200_000_000_050, revenue)]
+
+
+def test_a_month_loads_whatever_lies_in_the_folders_of_others(spark, tmp_path):
+    root = tmp_path / "bronze_trips.parquet/partition_0=2019"
+    for month, pickup, kind in (("01", datetime(2019, 1, 1), "double"), ("02", IN_FEBRUARY, "long")):
+        rows = bronze(spark, [bronze_trip(pickup)] * 2).drop(*cleaning.FOLDER)
+        rows = rows.withColumn("passenger_count", F.col("passenger_count").cast(kind))
+        rows.write.parquet(f"{root}/partition_1={month}")
+    assert values(queries.silver_backfill(spark, str(tmp_path)), "trips") == [2, 2]
+
+    for path in data_files(f"{root}/partition_1=02"):
+        path.write_text("made up for the test: unreadable")
+    assert queries.silver_month_load(spark, str(tmp_path)).count() == 2
+    assert values(queries.bronze_to_gold_month(spark, str(tmp_path)), "trips") == [2]
+    assert queries.silver_month_load(spark, str(tmp_path), "2019", "03").count() == 0

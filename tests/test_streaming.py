@@ -17,7 +17,7 @@ from farehouse.streaming import bronze, gold, queries_sql, silver, totals
 from tests import odd_tables
 from tests.building import NOON, arrow_table, bronze_trip, data_files, silver_trip, values
 from tests.comparing import assert_matches_sql
-from tests.faults import stopping_at
+from tests.faults import stopping_at, stopping_before_commit
 
 
 class Feed:
@@ -36,7 +36,10 @@ class Feed:
 
 @pytest.fixture
 def stream_with_a_stop(spark, tmp_path):
-    """Stream an awkward table, shuffled, in three batches. The second stops half written."""
+    """Stream an awkward table, shuffled, in three batches.
+
+    The second stops twice: with finished tasks but no commit, and then half written.
+    """
 
     def run(table: str, start, stop_at: str) -> None:
         rows = odd_tables.build()[table]
@@ -45,6 +48,8 @@ def stream_with_a_stop(spark, tmp_path):
         feed.send(rows[0::3])
         start(feed.stream).awaitTermination()
         feed.send(rows[1::3])
+        with stopping_before_commit(stop_at):
+            start(feed.stream).awaitTermination()
         with stopping_at(stop_at, lambda written: written.where(F.xxhash64("*") > 0)):
             start(feed.stream).awaitTermination()
         feed.send(rows[2::3])
@@ -76,6 +81,35 @@ def test_copies_in_later_batches_are_not_passed_on(lake, odd, stream_with_a_stop
     assert_matches_sql(written, expected, odd)
 
 
+def test_wrong_clocks_share_one_folder_and_their_copies_are_still_found(spark, lake, tmp_path):
+    feed, table = Feed(spark, tmp_path, "bronze_trips"), bronze.distinct_records_table(lake)
+    wrong = [bronze_trip(NOON.replace(year=year), partition_0="2019") for year in (2003, 2076)]
+    for rows in ([*wrong, bronze_trip(partition_1="02")], [*wrong, bronze_trip(), bronze_trip(extra=1)]):
+        feed.send(rows)
+        bronze.deduplicate(lake, feed.stream).awaitTermination()
+    assert values(table.read(), "day") == [NOON.date(), None, None, None]
+
+
+def test_a_batch_that_moves_no_trip_across_a_bound_opens_no_earlier_trip(spark, lake, tmp_path):
+    feed = Feed(spark, tmp_path, "bronze_trips")
+    feed.send([bronze_trip(fare_amount=fare) for fare in (*range(10, 40), 900)])
+    silver.refine(lake, feed.stream).awaitTermination()
+    earlier = data_files(lake.silver_trips.path) | data_files(f"{lake.root}/silver/candidates")
+    contents = {path: path.read_bytes() for path in earlier}
+    for path in earlier:
+        path.write_text("made up for the test: unreadable")
+
+    feed.send([bronze_trip(fare_amount=40)])
+    with stopping_at("silver_trips"):
+        silver.refine(lake, feed.stream).awaitTermination()
+    silver.refine(lake, feed.stream).awaitTermination()
+
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)
+    assert values(lake.silver_trips.read(), "fare_amount") == list(range(10, 41))
+
+
 def test_streamed_silver_equals_a_batch_load(lake, odd, stream_with_a_stop):
     stream_with_a_stop("bronze_trips", lambda rows: silver.refine(lake, rows), "silver_trips")
     trips = lake.silver_trips.read().drop("year", "month")

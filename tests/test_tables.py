@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
@@ -15,7 +14,7 @@ from farehouse import Lakehouse
 from farehouse.session import default_setting, run_together, shared_folder
 from farehouse.sources import merge
 from tests.building import bronze_trip, data_files, fact_trip, frame, values
-from tests.faults import stopping_at
+from tests.faults import stopping_while_publishing
 
 MONDAY, TUESDAY, WEDNESDAY = date(2019, 1, 14), date(2019, 1, 15), date(2019, 1, 16)
 
@@ -67,22 +66,23 @@ def test_a_partition_with_an_awkward_name_can_be_emptied(spark, lake):
 
 def test_a_rewrite_stopped_after_old_rows_are_gone_is_completed_by_the_next_writer(spark, lake):
     table = lake.fact_trips
-    table.replace(trips(spark, {1: MONDAY, 2: MONDAY, 3: TUESDAY}))
+    table.replace(trips(spark, {1: TUESDAY, 2: TUESDAY, 3: WEDNESDAY}))
 
-    with stopping_at("fact_trips", lambda rows: rows.where("trip_id = 3")):
-        merge.upsert(table, trips(spark, {3: MONDAY}), "trip_id")
+    with stopping_while_publishing("fact_trips"):
+        merge.upsert(table, trips(spark, {2: MONDAY, 3: TUESDAY}))
     assert 1 not in values(table.read(), "trip_id")
 
     table.append(trips(spark, {4: MONDAY}))
-    assert stored(table) == dict.fromkeys([1, 2, 3, 4], MONDAY)
+    assert stored(table) == {1: TUESDAY, 2: MONDAY, 3: TUESDAY, 4: MONDAY}
 
 
-def test_a_rewrite_removes_its_own_staging_folder(spark, lake):
+def test_a_rewrite_removes_its_own_staging_folder_and_keeps_the_old_files(spark, lake):
     table = lake.fact_trips
     table.replace(trips(spark, {1: MONDAY}))
-    table.rewrite(table.read())
-    (marker,) = Path(table.journal("rewrites").folder).glob("begun/*.json")
-    assert not Path(json.loads(marker.read_text())["staged"].removeprefix("file:")).parent.exists()
+    (old,) = data_files(table.path)
+    table.replace(table.read())
+    assert not Path(table.writes.last().details["staged"].removeprefix("file:")).parent.exists()
+    assert [path.name for path in data_files(f"{table.folder}/_retired")] == [old.name]
     assert stored(table) == {1: MONDAY}
 
 
@@ -90,7 +90,7 @@ def test_upserting_only_new_keys_rewrites_nothing(spark, lake):
     table = lake.fact_trips
     table.replace(trips(spark, {1: MONDAY}))
     before = data_files(table.path)
-    assert merge.upsert(table, trips(spark, {2: MONDAY}), "trip_id").collect() == [(2, False)]
+    assert merge.upsert(table, trips(spark, {2: MONDAY})).collect() == [(2, False)]
     assert stored(table) == {1: MONDAY, 2: MONDAY}
     assert before < data_files(table.path)
 
@@ -107,6 +107,44 @@ def test_compaction_merges_small_files_and_keeps_the_rows(spark, lake):
     assert merge.compact(table) == set()
 
 
+def test_compaction_leaves_large_files_alone(spark, lake):
+    table = lake.fact_trips
+    table.append(trips(spark, dict.fromkeys(range(2000), MONDAY)))
+    (large,) = data_files(table.path)
+    for trip_id in (2000, 2001):
+        table.append(trips(spark, {trip_id: MONDAY}))
+
+    merge.compact(table, small_bytes=large.stat().st_size)
+
+    assert len(data_files(table.path) - {large}) == 1
+    assert large.exists()
+    assert sorted(stored(table)) == list(range(2002))
+
+
+def test_a_correction_within_one_date_opens_no_other_date(spark, lake):
+    table = lake.fact_trips
+    table.replace(trips(spark, {1: MONDAY, 2: TUESDAY, 3: MONDAY}))
+    for path in data_files(table.folder_of(str(TUESDAY))):
+        path.write_text("made up for the test: unreadable")
+    changes = merge.upsert(table, trips(spark, {1: MONDAY, 3: MONDAY, 4: MONDAY}))
+    assert sorted(changes.collect()) == [(1, True), (3, True), (4, False)]
+
+
+def test_registering_looks_only_at_written_partitions_unless_told_to_discover(spark, lake):
+    table, name = lake.fact_trips, lake.sql_name("fact_trips")
+    table.append(trips(spark, {1: MONDAY}))
+    lake.register(table)
+    trips(spark, {2: TUESDAY}).write.partitionBy("pickup_date").parquet(table.path, "append")
+    table.replace(trips(spark, {3: WEDNESDAY}), [str(MONDAY)])
+    table.append(frame(spark, "fact_trips", [fact_trip(4, pickup_date=None)]))
+
+    lake.register(table)
+    assert values(spark.table(name), "trip_id") == [3, 4]
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2
+    lake.register(table, discover=True)
+    assert values(spark.table(name), "trip_id") == [2, 3, 4]
+
+
 def test_sql_sees_new_partitions_after_registering_again(spark, lake):
     count = f"SELECT count(*) FROM {lake.sql_name('fact_trips')}"
     lake.register(lake.fact_trips)
