@@ -1,8 +1 @@
 """Preparing text for language model training: filters, deduplication, mixing and formatting."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

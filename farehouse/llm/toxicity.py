@@ -149,7 +149,8 @@ def _learn_lexicon(
 
 def _features(lexicon: Lexicon, text: Column, own_label: Column) -> Column:
     def describe(texts: Texts, own_labels: pa.Array) -> pa.Array:
-        return matrix_array(lexicon.features(texts, own_labels.to_numpy()))
+        features = lexicon.features(texts, own_labels.to_numpy())
+        return matrix_array(np.column_stack(list(features.values())))
 
     return array_to_vector(text_function(describe, "array<double>")(text, own_label))
 

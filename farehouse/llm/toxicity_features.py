@@ -46,8 +46,8 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 # A token is looked up whole and by its first letters, which its inflected forms share.
 STEM_LENGTHS = (4, 6)
 
-# Log-likelihood ratios from which a learned term counts as suspect, likely and certain.
-GRADES = (4.0, 9.0, 30.0)
+# The log-likelihood ratios from which a learned term enters each of three ever surer lexicons.
+GRADES = {"suspect": 4.0, "likely": 9.0, "certain": 30.0}
 
 _NEAR_TOKENS = 5
 
@@ -115,8 +115,8 @@ class Lexicon:
         )
         return weights
 
-    def features(self, texts: Texts, own_labels: np.ndarray) -> np.ndarray:
-        """A row of features per text.
+    def features(self, texts: Texts, own_labels: np.ndarray) -> dict[str, np.ndarray]:
+        """The values of each feature for all texts.
 
         `own_labels` is 0 or 1 for a text that the lexicon was counted from, else -1. Such a text is
         taken out of the counts, so that it looks no more telling than a new one would.
@@ -134,10 +134,13 @@ class Lexicon:
         listed = find_sorted(self.listed, tokens.words) >= 0
         own_label = own_labels[tokens.owner]
         learned = np.maximum.reduce([self.weigh(terms, own_label) for terms in tokens.terms])
-        lexicons = [listed, *(listed | (learned >= grade) for grade in GRADES)]
-
         addresses = find_sorted(self.second_person, tokens.words) >= 0
-        hits = np.flatnonzero(lexicons[2])
+        # Pronouns come with insults so often that they would be learned as insults themselves.
+        learned[addresses] = 0
+        lexicons = {name: listed | (learned >= grade) for name, grade in GRADES.items()}
+        lexicons["listed"] = listed
+
+        hits = np.flatnonzero(lexicons["likely"])
         first = np.maximum(hits - _NEAR_TOKENS, spans.offsets[tokens.owner[hits]])
         end = np.minimum(hits + _NEAR_TOKENS + 1, spans.offsets[tokens.owner[hits] + 1])
         addressed = running_sum(addresses)
@@ -148,17 +151,18 @@ class Lexicon:
         disguised = (letters > 0) & (letters < spans.lengths)
 
         characters = count_kinds(kinds, texts.offsets)
-        return np.column_stack(
-            [
-                *(count(lexicon) / size for lexicon in lexicons),
-                *(variety(lexicon) for lexicon in lexicons),
-                count(addresses) / size,
-                count(aimed) / size,
-                characters[:, CAPITAL] / characters[:, [LETTER, CAPITAL]].sum(axis=1).clip(min=1),
-                characters[:, [STOP, EXCLAMATION, PUNCTUATION, SYMBOL]] / size[:, None],
-                count(disguised) / size,
-                count(disguised & lexicons[2]) / size,
-                count(spans.lengths == 1) / size,
-                np.log1p(spans.counts),
-            ]
-        )
+        n_letters = (characters[:, LETTER] + characters[:, CAPITAL]).clip(min=1)
+        return {
+            **{f"{name}_density": count(flags) / size for name, flags in lexicons.items()},
+            **{f"{name}_variety": variety(flags) for name, flags in lexicons.items()},
+            "second_person": count(addresses) / size,
+            "aimed_insults": count(aimed) / size,
+            "capitals": characters[:, CAPITAL] / n_letters,
+            "exclamations": characters[:, EXCLAMATION] / size,
+            "punctuation": (characters[:, STOP] + characters[:, PUNCTUATION]) / size,
+            "symbols": characters[:, SYMBOL] / size,
+            "disguised": count(disguised) / size,
+            "disguised_insults": count(disguised & lexicons["likely"]) / size,
+            "single_letters": count(spans.lengths == 1) / size,
+            "length": np.log1p(spans.counts),
+        }
