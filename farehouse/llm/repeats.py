@@ -13,7 +13,6 @@ Windows count as equal if they agree in both symbol and digest, which are 125 bi
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,11 +26,9 @@ from farehouse.llm.arrays import covered, group_sums, ranges, run_offsets, runni
 from farehouse.llm.columns import packed_row, unpack_row
 from farehouse.llm.hashing import SequenceNamer, repeated_within
 from farehouse.llm.recompression import anchor_windows
-from farehouse.llm.texts import Spans, Texts, sliced
+from farehouse.llm.texts import Spans, Texts, map_slices
 from farehouse.operators.lineage import columnar_checkpoint
 
-Batches = Iterable[pa.RecordBatch]
-
 # The hash of the text keeps apart documents that share an id or have none.
 _DOCUMENT = ["doc", "version"]
 _WINDOW = "doc bigint, version int, symbol bigint, digest bigint, first int"
@@ -71,12 +68,12 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
     # Both passes take the same columns, so Spark shuffles the texts once and reads them twice.
     verdicts = suspects.join(_unique_windows(suspects, window), _DOCUMENT, "left")
     schema = StructType([rows.schema["row"], *StructType.fromDDL(_RESULT)])
-    return verdicts.mapInArrow(partial(_cut_texts, width=window), schema)
+    return map_slices(verdicts, partial(_cut_texts, width=window), schema)
 
 
 def _shared_stretches(rows: DataFrame, width: int) -> DataFrame:
     """Per document, the stretches whose symbol occurs again; disputed ones keep their symbol."""
-    stretches = rows.mapInArrow(partial(_name_stretches, width=width), f"{_WINDOW}, count int")
+    stretches = map_slices(rows, partial(_name_stretches, width=width), f"{_WINDOW}, count int")
     # Stored first, so that adaptive execution can split a frequent symbol in the join.
     shared = columnar_checkpoint(
         stretches.groupBy("symbol")
@@ -97,7 +94,7 @@ def _unique_windows(suspects: DataFrame, width: int) -> DataFrame:
     disputed = suspects.where(F.exists("shared", lambda stretch: stretch["symbol"].isNotNull()))
     place = [F.min(name).alias(name) for name in (*_DOCUMENT, "first")]
     return (
-        disputed.mapInArrow(partial(_name_disputed_windows, width=width), _WINDOW)
+        map_slices(disputed, partial(_name_disputed_windows, width=width), _WINDOW)
         .groupBy("symbol", "digest")
         .agg(F.count("*").alias("uses"), *place)
         .where(F.col("uses") == 1)
@@ -106,22 +103,19 @@ def _unique_windows(suspects: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _name_stretches(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
-    for batch, texts in sliced(batches):
-        words = texts.words()
-        starts, owner = words.windows(width)
-        anchors, windows = anchor_windows(texts.names(words), starts, width)
-        offsets = run_offsets(anchors, owner)
-        heads = offsets[:-1]
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(owner[heads]) for name in _DOCUMENT},
-                "symbol": anchors[heads].view(np.int64),
-                "digest": np.diff(running_sum(windows, np.uint64)[offsets]).view(np.int64),
-                "first": (starts[heads] - words.offsets[owner[heads]]).astype(np.int32),
-                "count": np.diff(offsets).astype(np.int32),
-            }
-        )
+def _name_stretches(batch: pa.RecordBatch, texts: Texts, width: int) -> dict:
+    words = texts.words()
+    starts, owner = words.windows(width)
+    anchors, windows = anchor_windows(texts.names(words), starts, width)
+    offsets = run_offsets(anchors, owner)
+    heads = offsets[:-1]
+    return {
+        **{name: batch[name].take(owner[heads]) for name in _DOCUMENT},
+        "symbol": anchors[heads].view(np.int64),
+        "digest": np.diff(running_sum(windows, np.uint64)[offsets]).view(np.int64),
+        "first": (starts[heads] - words.offsets[owner[heads]]).astype(np.int32),
+        "count": np.diff(offsets).astype(np.int32),
+    }
 
 
 def _flatten(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
@@ -144,19 +138,16 @@ def _shared_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _name_disputed_windows(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
-    for batch, texts in sliced(batches):
-        words, windows = texts.words(), _shared_windows(batch).drop_null()
-        starts = words.offsets[windows["owner"].to_numpy()] + windows["first"].to_numpy()
-        names = SequenceNamer(texts.names(words)).between(starts, starts + width)
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(windows["owner"]) for name in _DOCUMENT},
-                "symbol": windows["symbol"],
-                "digest": names.view(np.int64),
-                "first": windows["first"],
-            }
-        )
+def _name_disputed_windows(batch: pa.RecordBatch, texts: Texts, width: int) -> dict:
+    words, windows = texts.words(), _shared_windows(batch).drop_null()
+    starts = words.offsets[windows["owner"].to_numpy()] + windows["first"].to_numpy()
+    names = SequenceNamer(texts.names(words)).between(starts, starts + width)
+    return {
+        **{name: batch[name].take(windows["owner"]) for name in _DOCUMENT},
+        "symbol": windows["symbol"],
+        "digest": names.view(np.int64),
+        "first": windows["first"],
+    }
 
 
 def _repeated_words(batch: pa.RecordBatch, texts: Texts, words: Spans, width: int) -> np.ndarray:
@@ -172,19 +163,16 @@ def _repeated_words(batch: pa.RecordBatch, texts: Texts, words: Spans, width: in
     return covered(np.flatnonzero(repeated), width, len(words))
 
 
-def _cut_texts(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
-    for batch, texts in sliced(batches):
-        words = texts.words()
-        removed = _repeated_words(batch, texts, words, width)
-        n_removed = group_sums(removed, words.offsets)
-        remainders = []
-        for row in np.flatnonzero(n_removed):
-            own, (begin, end) = slice(*words.offsets[row : row + 2]), texts.offsets[row : row + 2]
-            pieces = np.diff(words.starts[own], prepend=begin, append=end - 1)
-            stays = np.repeat(np.append(True, ~removed[own]), pieces)
-            remainders.append(texts.codes[begin : end - 1][stays].tobytes().decode("utf-32-le"))
-        text = batch["text"]
-        text = pc.replace_with_mask(text, n_removed > 0, pa.array(remainders, text.type))
-        yield pa.record_batch(
-            {"row": batch["row"], "text": text, "n_words": words.counts, "n_removed": n_removed}
-        )
+def _cut_texts(batch: pa.RecordBatch, texts: Texts, width: int) -> dict:
+    words = texts.words()
+    removed = _repeated_words(batch, texts, words, width)
+    n_removed = group_sums(removed, words.offsets)
+    remainders = []
+    for row in np.flatnonzero(n_removed):
+        own, (begin, end) = slice(*words.offsets[row : row + 2]), texts.offsets[row : row + 2]
+        pieces = np.diff(words.starts[own], prepend=begin, append=end - 1)
+        stays = np.repeat(np.append(True, ~removed[own]), pieces)
+        remainders.append(texts.codes[begin : end - 1][stays].tobytes().decode("utf-32-le"))
+    text = batch["text"]
+    text = pc.replace_with_mask(text, n_removed > 0, pa.array(remainders, text.type))
+    return {"row": batch["row"], "text": text, "n_words": words.counts, "n_removed": n_removed}

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farehouse.llm.arrays import owners, run_offsets, running_sum
 from farehouse.llm.hashing import StringNamer
@@ -22,6 +23,8 @@ from farehouse.llm.hashing import StringNamer
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 512
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Kinds of character. Letters come first, so that `kind <= CAPITAL` tests for one.
 LETTER, CAPITAL, DIGIT, BLANK, STOP, EXCLAMATION, PUNCTUATION, SYMBOL = KINDS = range(8)
 
@@ -127,11 +130,24 @@ def slices(column: pa.Array) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
-def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Each slice of the batches, with its column `text` as `Texts`."""
-    for batch in batches:
-        for part in slices(batch["text"]):
-            yield batch[part], Texts(batch["text"][part])
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a size of its own: batches lie outside the heap, on both sides."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4MB")
+
+
+def map_slices(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch, Texts], dict], schema: StructType | str
+) -> DataFrame:
+    """The columns that `kernel` makes of each slice of `rows` and of the `Texts` in its `text`."""
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                yield pa.record_batch(kernel(batch[part], Texts(batch["text"][part])))
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def text_function(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
@@ -144,6 +160,7 @@ def text_function(kernel: Callable[..., pa.Array], result_type: str) -> Callable
             [kernel(Texts(text[part]), *(other[part] for other in others)) for part in parts]
         )
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 

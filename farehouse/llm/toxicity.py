@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from farehouse.llm.columns import NOT_BLANK, packed_row, unpack_row
 from farehouse.llm.hashing import distinct_within
 from farehouse.llm.labels import labelled_sample
 from farehouse.llm.minhash import Similarity
-from farehouse.llm.texts import Texts, matrix_array, sliced, text_function
+from farehouse.llm.texts import Texts, map_slices, matrix_array, text_function
 from farehouse.llm.toxicity_features import (
     ABUSIVE_WORDS,
     SECOND_PERSON,
@@ -111,14 +111,13 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     )
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, texts in sliced(batches):
-        tokens, labels = Tokens(texts), batch["label"].to_numpy()
-        for terms in tokens.terms:
-            once = distinct_within(terms, tokens.owner)
-            names, term, uses = np.unique(terms[once], return_inverse=True, return_counts=True)
-            toxic = np.bincount(term[labels[tokens.owner[once]] == 1], minlength=len(names))
-            yield pa.record_batch({"term": names.view(np.int64), "toxic": toxic, "uses": uses})
+def _count_terms(batch: pa.RecordBatch, texts: Texts) -> dict:
+    tokens, labels = Tokens(texts), batch["label"].to_numpy()
+    terms, owner = np.concatenate(tokens.terms), np.tile(tokens.owner, len(tokens.terms))
+    once = distinct_within(terms, owner)
+    names, term, uses = np.unique(terms[once], return_inverse=True, return_counts=True)
+    toxic = np.bincount(term[labels[owner[once]] == 1], minlength=len(names))
+    return {"term": names.view(np.int64), "toxic": toxic, "uses": uses}
 
 
 def _learn_lexicon(
@@ -126,7 +125,7 @@ def _learn_lexicon(
 ) -> Lexicon:
     toxic, uses = F.col("toxic"), F.col("uses")
     learned = (
-        sample.mapInArrow(_count_terms, "term bigint, toxic bigint, uses bigint")
+        map_slices(sample, _count_terms, "term bigint, toxic bigint, uses bigint")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses"))
         # One use less: a clean document must find the terms that would count without it.
