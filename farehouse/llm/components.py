@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import product
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.groups import task_row_limit
 from farehouse.operators.lineage import columnar_checkpoint
 
 
@@ -26,18 +31,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node takes the name of its lowest neighbour or keeps its own, in an order
     drawn anew, which leaves a fraction of the nodes. The first order is that of the numbers, so
-    stars from `local_components` collapse at once. Each pass is stored in the shared folder.
-    Nodes whose only edge leads to themselves are left out.
+    stars from `local_components` collapse at once. Later passes first turn what each task sees of
+    the remaining edges into such stars. Each pass is stored in the shared folder. Nodes whose only
+    edge leads to themselves are left out.
     """
-    node, other = F.col("node"), F.col("other")
-    sights = [F.struct(a.alias("node"), b.alias("seen")) for a in (node, other) for b in (node, other)]
+    node, other, limit = F.col("node"), F.col("other"), task_row_limit(edges.sparkSession)
+    both_ways = product((node, other), repeat=2)
+    sights = [F.struct(a.alias("node"), b.alias("seen")) for a, b in both_ways]
     edges, renamings = edges.where(node != other), []
-    while not renamings or not edges.isEmpty():
-        order = F.xxhash64("seen", F.lit(len(renamings))) if renamings else F.col("seen")
+
+    def rank(end: Column) -> Column:
+        return F.xxhash64(end, F.lit(len(renamings))) if renamings else end
+
+    while True:
         renaming = columnar_checkpoint(
             edges.select(F.inline(F.array(*sights)))
             .groupBy("node")
-            .agg(F.min_by("seen", order).alias("component"))
+            .agg(F.min_by("seen", rank(F.col("seen"))).alias("component"))
         )
         renamings.append(renaming)
         for _ in ("one end", "the other end"):
@@ -45,6 +55,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = renamed.select(other.alias("node"), F.col("component").alias("other"))
         ends = F.least(node, other).alias("node"), F.greatest(node, other).alias("other")
         edges = columnar_checkpoint(edges.where(node != other).select(*ends).distinct())
+        if not (remaining := edges.count()):
+            break
+        ranked = edges.select(node, other, rank(node), rank(other))
+        edges = ranked.repartition(remaining // limit + 1).mapInArrow(_stars, edges.schema)
 
     components = renamings.pop()
     for renaming in reversed(renamings):
@@ -53,3 +67,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
+
+
+def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An edge from every node of a task's edges to the lowest one that they connect it to."""
+    if batches := list(batches):
+        node, other, *ranks = (end.to_numpy() for end in pa.Table.from_batches(batches).columns)
+        _, first, numbers = np.unique(np.concatenate(ranks), return_index=True, return_inverse=True)
+        nodes = np.concatenate([node, other])[first]
+        roots = local_components(len(nodes), numbers.reshape(2, -1).T)
+        yield pa.record_batch({"node": nodes, "other": nodes[roots]})

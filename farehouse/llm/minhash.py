@@ -19,17 +19,17 @@ _WORK = 1 << 18
 class Similarity:
     """When two texts are linked, and how hard to look for such pairs.
 
-    A pair at the threshold shares no band with probability `(1 - threshold ** band_size) ** bands`,
-    three in a million by default and far less above the threshold. Candidates are compared `step`
-    hashes at a time and dropped once the posterior probability that they reach the threshold is
-    below `tolerance`.
+    Candidates share `least_bands` of their signatures' bands. They are then compared `step` hashes
+    at a time, and dropped once the posterior probability that they reach the threshold is below
+    `tolerance`. A pair exactly at the threshold is lost about once in a million times, and one
+    above it far more rarely.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 32
-    band_size: int = 5
-    step: int = 32
+    bands: int = 48
+    band_size: int = 3
+    step: int = 24
     tolerance: float = 1e-6
 
     def __post_init__(self) -> None:
@@ -40,6 +40,12 @@ class Similarity:
     def hashes(self) -> int:
         return self.bands * self.band_size
 
+    @property
+    def least_bands(self) -> int:
+        """So many bands a pair at the threshold shares, except with probability `tolerance`."""
+        chances = binomial_cdf(self.bands, self.bands, self.threshold**self.band_size)
+        return max(int((chances < self.tolerance).sum()), 1)
+
     def shingles(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The names of all shingles and their number per text. A shorter text is one shingle."""
         words = texts.words()

@@ -1,13 +1,11 @@
 """The self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Exact copies are folded into one node, which remembers how many they are.
-2. Nodes that agree in a band of their MinHash signatures share a bucket and are candidates.
-3. Each candidate gets one block of bounded size, in which most of its partners are too.
-4. Blocks that share a bucket meet in a tile. A task prunes the tile's candidates by the posterior
-   of their similarity and verifies the rest exactly.
+2. Nodes that agree in bands of their MinHash signatures are candidates, and meet in `tiles`.
+3. A task prunes a tile's candidates by the posterior of their similarity, and verifies the rest.
 
-Each pair is judged in exactly one tile, which returns only a count and one edge per node. However
-large a group of near copies is, its pairs never become rows, and no task holds more than two blocks.
+Each pair is judged in one tile at most, which returns only a count and one edge per node. However
+large a group is, its pairs never become rows, and no task holds more than two blocks of it.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.llm import tiles
 from farehouse.llm.columns import fingerprint, packed_row, unpack_row
 from farehouse.llm.components import connected_components, local_components
 from farehouse.llm.minhash import ShingleSets, Similarity, prune
@@ -46,7 +45,9 @@ def similarity_classes(
     repeated or null; a class without any has a null id. Other columns are ignored, and no rows give
     no rows.
     """
-    classes = columnar_checkpoint(_classify_texts(docs, similarity, block_shingles))
+    # By the triangle inequality, texts that are this close to a third one are linked to each other.
+    closeness = (1 + similarity.threshold) / 2
+    classes = _classify_texts(docs, similarity, closeness, block_shingles)
     return (
         docs.select("doc_id", fingerprint("text").alias("key"))
         .join(classes, "key")
@@ -61,7 +62,8 @@ def drop_near_duplicates(
 
     The smallest `doc_id` stays, null last. Ties go by content, so reruns agree.
     """
-    classes = _classify_texts(docs, similarity, block_shingles)
+    # Links are not counted here, so a core may take in all that is linked to its centre.
+    classes = _classify_texts(docs, similarity, similarity.threshold, block_shingles)
     losers = classes.where(~F.col("is_first")).select("key")
     doc_id = F.col("row.doc_id")
     order = F.struct(doc_id.isNull(), doc_id, F.xxhash64(F.col("row").cast("string")))
@@ -73,11 +75,18 @@ def drop_near_duplicates(
     )
 
 
-def _classify_texts(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _classify_texts(
+    docs: DataFrame, similarity: Similarity, closeness: float, block_shingles: int
+) -> DataFrame:
     """Per distinct text: its class, its links, and whether it holds the class's first document."""
     keyed = docs.select("doc_id", "text", fingerprint("text").alias("key"))
     nodes = _distinct_texts(keyed, similarity)
-    verdicts = _verify(keyed, _place_candidates(nodes, block_shingles), similarity)
+    texts = keyed.groupBy("key").agg(F.first("text").alias("text"))
+    candidates = tiles.find_candidates(nodes, texts, similarity)
+    placed = tiles.place(candidates, similarity, closeness, block_shingles)
+    cores = placed.where(F.col("core").isNotNull())
+    cores = cores.select("node", "core", F.col("pile_copies") - F.col("copies"))
+    verdicts = columnar_checkpoint(_verify(tiles.deal_out(placed), similarity).union(cores))
     links = verdicts.groupBy("node").agg(F.sum("links").alias("links"))
     members = columnar_checkpoint(
         nodes.join(links, "node", "left")
@@ -126,45 +135,12 @@ def _distinct_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _place_candidates(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """For each node that shares a bucket: its `block`, and the `partners` among all blocks.
-
-    Aggregates are stored before they are joined back, so that adaptive execution can split the
-    rows of a large bucket or group.
-    """
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = columnar_checkpoint(
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    candidates = columnar_checkpoint(
-        entries.join(shared, "bucket")
-        .groupBy("node")
-        .agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
-        .join(nodes.select("node", "key", "copies", "weight"), "node")
-    )
-    parts = F.ceil(F.sum("weight") / block_shingles).alias("parts")
-    groups = columnar_checkpoint(candidates.groupBy("leader").agg(parts))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("block")
-    placed = columnar_checkpoint(
-        candidates.join(groups, "leader").select("node", "key", "copies", "buckets", block)
-    )
-    entries = placed.select("node", "block", F.explode("buckets").alias("bucket"))
-    met = columnar_checkpoint(entries.groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
-    return (
-        entries.join(met, "bucket")
-        .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"))
-        .join(placed.drop("buckets"), "node")
-    )
-
-
-def _verify(keyed: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(dealt: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked node: an `other` node of its class, and the documents linked to it."""
     least_matches = similarity.least_matches()
 
     def judge(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
         pairs = _linked_pairs(tile, similarity, least_matches)
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links = np.bincount(pairs.ravel(), copies[pairs[:, ::-1]].ravel(), len(nodes))
@@ -172,16 +148,8 @@ def _verify(keyed: DataFrame, placed: DataFrame, similarity: Similarity) -> Data
         verdicts = pa.table({"node": nodes, "other": other, "links": links.astype(np.int64)})
         return verdicts.filter(links > 0)
 
-    tiles = (
-        keyed.groupBy("key")
-        .agg(F.first("text").alias("text"))
-        .join(placed, "key")
-        .select("node", "copies", "text", "block", F.explode("partners").alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("low", "high")
-    )
     schema = "node bigint, other bigint, links bigint"
-    return columnar_checkpoint(tiles.applyInArrow(lambda tile: judge(tile.sort_by("node")), schema))
+    return dealt.groupBy("low", "high").applyInArrow(judge, schema)
 
 
 def _linked_pairs(

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farehouse.llm import queries, queries_sql
+from farehouse.llm import queries, queries_sql, tiles
 from farehouse.llm.components import connected_components
 from farehouse.llm.minhash import ShingleSets, Similarity, prune
 from farehouse.llm.near_duplicates import drop_near_duplicates, similarity_classes
@@ -66,6 +66,17 @@ def test_classes_and_links_are_exact(spark, tangle, block_shingles):
     assert values(kept, "doc_id") == sorted({class_id for _, class_id, *_ in expected})
 
 
+def test_neither_a_common_passage_nor_many_close_copies_fill_tiles(spark, monkeypatch, either_size):
+    chance, dealt, deal_out = random.Random(4), [], tiles.deal_out
+    page, passage = fresh_words(chance, 100), fresh_words(chance, 30)
+    texts = [[*page, f"visit{number}"] for number in range(600)]
+    texts += [passage + fresh_words(chance, 70) for _ in range(600)]
+    monkeypatch.setattr(tiles, "deal_out", lambda rows: dealt.append(deal_out(rows)) or dealt[-1])
+    found = similarity_classes(documents(spark, map(" ".join, texts)), block_shingles=5000)
+    assert Counter(values(found, "class_size", "n_links")) == {(600, 599): 600, (1, 0): 600}
+    assert dealt[0].count() < 10
+
+
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     chance, similarity = random.Random(2), Similarity()
     originals = [fresh_words(chance, 104) for _ in range(300)]
