@@ -166,7 +166,8 @@ def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame
     blocked = _matches(unlisted.withColumn("tokens", tokens("url")), mined).groupBy("url").agg(best)
     mined_verdict = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
     return unpack_row(
-        Lookup(blocked, ["url"], salts=4).join(rows),
+        # Stored first, so that adaptive execution can split a much-repeated URL in the join.
+        rows.join(columnar_checkpoint(blocked), "url", "left"),
         host=host("url"),
         path=path("url"),
         rule=F.col("listed.rule"),
