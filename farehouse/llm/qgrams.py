@@ -2,8 +2,8 @@
 
 A probe of `n` characters has `n - q + 1` q-grams, and one edit spoils at most `q` of them. Text
 within `k` edits of the probe therefore shares at least `n - q + 1 - k * q` q-grams with it, all on
-`k + 1` adjacent diagonals. Counting shared q-grams in overlapping bands of diagonals discards nearly
-all text and loses no match. Only the bands that reach the bound are aligned.
+`k + 1` adjacent diagonals. Counting shared q-grams in overlapping bands of diagonals discards
+nearly all text and loses no match. Only the bands that reach the bound are aligned.
 """
 
 from __future__ import annotations
@@ -148,7 +148,8 @@ class PassageIndex:
             found.append(self._full_bands(self._probes[entries].astype(np.int64) << 32 | lanes))
         probe, lane = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
         text = np.searchsorted(first_lanes, lane, side="right") - 1
-        return np.column_stack([text, probe, lane * self._lane - moves[text]])
+        # The band begins at a shared q-gram, but edits may take the alignment a lane below that.
+        return np.column_stack([text, probe, (lane - 1) * self._lane - moves[text]])
 
     def _full_bands(self, hits: np.ndarray) -> np.ndarray:
         """Of keys made of probe and lane, those that have enough hits together with the next."""
@@ -165,7 +166,7 @@ class PassageIndex:
         cost times the band's width plus the diagonal on which its alignment began.
         """
         text, probe, lowest = bands.T
-        width, lengths = 2 * self._lane, self._lengths[probe]
+        width, lengths = 3 * self._lane, self._lengths[probe]
         too_many = (self._tolerance.edits(lengths) + 1) * width
         begin, end = folded.starts[text], folded.starts[text] + folded.lengths[text]
         diagonals = np.arange(width)[:, None]

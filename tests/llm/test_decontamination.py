@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from farehouse.llm import qgrams, queries
@@ -51,6 +51,7 @@ def search(passages: list[str], texts: list[str], tolerance: Tolerance = Toleran
 
 @settings(deadline=None, max_examples=60)
 @given(st.integers())
+@example(255)
 def test_the_filter_loses_no_match_and_the_alignment_admits_no_other(seed):
     chance, tolerance = random.Random(seed), Tolerance(40, edit_rate=0.15, q=4, min_chars=10)
 
@@ -59,7 +60,7 @@ def test_the_filter_loses_no_match_and_the_alignment_admits_no_other(seed):
 
     passages = [noise(40, 10) for _ in range(3)] + [noise(3, 2) * 12]
     copies = [garbled(chance, passage, chance.randrange(9)) for passage in passages * 3]
-    texts = [noise(chance.choice([0, 30])) + copy + noise(chance.choice([0, 30])) for copy in copies]
+    texts = [noise(chance.choice([0, 30])) + own + noise(chance.choice([0, 30])) for own in copies]
     texts += [passages[0][:-5], passages[0][-5:]]
     expected = {
         (row, number)
@@ -109,7 +110,7 @@ def test_odd_rows_have_defined_results(spark):
     benchmark = with_clashing_columns(table(spark, BENCHMARK, items))
 
     found = find_contamination(docs, benchmark).collect()
-    assert [[match.item_id for match in row.matches] for row in found if row.matches] == [[None]] * 3
+    assert [[own.item_id for own in row.matches] for row in found if row.matches] == [[None]] * 3
     kept = drop_contaminated(docs, benchmark).collect()
     assert sorted(row.doc_id for row in kept) == [1, 1, 1, 2, 4]
     assert keeps_clashing_columns(found + kept)
@@ -119,7 +120,8 @@ def test_odd_rows_have_defined_results(spark):
 def test_either_table_may_be_empty(spark):
     text = prose(random.Random(3))
     assert drop_contaminated(documents(spark, [text]), table(spark, BENCHMARK, [])).count() == 1
-    assert not find_contamination(documents(spark, []), table(spark, BENCHMARK, [(1, text)])).count()
+    benchmark = table(spark, BENCHMARK, [(1, text)])
+    assert find_contamination(documents(spark, []), benchmark).collect() == []
 
 
 def test_a_void_bound_is_refused():
