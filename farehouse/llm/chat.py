@@ -32,7 +32,8 @@ _EXAMPLES_AT_ONCE = 64
 _EXAMPLE = """
     part bigint, piece int, text string, rewrites_history boolean,
     turns array<struct<
-        role: string, start: bigint, end: bigint, text_start: bigint, text_end: bigint, loss: boolean
+        role: string, start: bigint, end: bigint,
+        text_start: bigint, text_end: bigint, loss: boolean
     >>
 """
 
@@ -89,16 +90,16 @@ def format_conversations(
 ) -> DataFrame:
     """Training examples from rows of `conv_id`, `turn`, `role` and `text`.
 
-    An example has its `conv_id`, the formatted `text`, `rewrites_history`, and `turns` with the spans
-    of `locate_turns` in code points. The loss mask is the texts of the turns marked `loss`.
+    An example has its `conv_id`, the formatted `text`, `rewrites_history`, and `turns` with the
+    spans of `locate_turns` in code points. The loss mask is the texts of the turns marked `loss`.
 
-    A conversation of more than `max_turns` rows becomes several examples, in the order of `part` and
-    `piece`, each rendered on its own. No turn is lost and no text is cut. Parts are ranges of turn
-    numbers and go to different tasks.
+    A conversation of more than `max_turns` rows becomes several examples, in the order of `part`
+    and `piece`, each rendered on its own. No turn is lost and no text is cut. Parts are ranges of
+    turn numbers and go to different tasks.
 
     A null role or text counts as empty, and null ids form one conversation. Null turns come last,
-    and tied ones go by role and text. Repeated rows are all rendered, other columns are ignored, and
-    no rows give no rows.
+    and tied ones go by role and text. Repeated rows are all rendered, other columns are ignored,
+    and no rows give no rows.
     """
     conversation, turn = F.struct("conv_id").alias("conversation"), F.col("turn")
     rows = conversations.select(
@@ -148,11 +149,12 @@ def _examples(
         pieces = iter(lambda: list(islice(waiting, max_turns)), [])
         for piece, turns in enumerate(pieces):
             text, spans, rewrites_history = locate_turns(template, turns)
+            located = [(role, *span, role in loss_roles) for (role, _), span in zip(turns, spans)]
             yield {
                 "conv_id": conv_id,
                 "part": part,
                 "piece": piece,
                 "text": text,
                 "rewrites_history": rewrites_history,
-                "turns": [(role, *span, role in loss_roles) for (role, _), span in zip(turns, spans)],
+                "turns": located,
             }

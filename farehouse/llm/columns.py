@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.names import quoted
+
 BLANK = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
@@ -28,14 +30,22 @@ def null_safe_key(value: Column | str) -> Column:
     return F.named_struct(F.lit("value"), value)
 
 
-def packed_row() -> Column:
-    """All columns as one struct `row`, where their names cannot clash with working columns."""
-    return F.struct("*").alias("row")
+class Carried:
+    """The columns of a table, taken through an operator under names that cannot clash.
+
+    `doc_id` and `text` keep theirs, since no operator uses those for anything else.
+    """
 
+    def __init__(self, rows: DataFrame):
+        self._aliases = {
+            name: name.lower() if name.lower() in ("doc_id", "text") else f"_carried{at}"
+            for at, name in enumerate(rows.columns)
+        }
+        self.names = list(self._aliases.values())
+        self.columns = [F.col(quoted(name)).alias(alias) for name, alias in self._aliases.items()]
 
-def unpack_row(rows: DataFrame, **results: Column) -> DataFrame:
-    """The columns packed in `row`, and the `results`, which replace any of the same name."""
-    names = rows.schema["row"].dataType.names
-    columns = {name.lower(): F.col("row").getField(name).alias(name) for name in names}
-    columns.update({name.lower(): result.alias(name) for name, result in results.items()})
-    return rows.select(*columns.values())
+    def restore(self, rows: DataFrame, **results: Column) -> DataFrame:
+        """The columns under their own names, and the `results`, which replace their namesakes."""
+        columns = {name.lower(): F.col(alias).alias(name) for name, alias in self._aliases.items()}
+        columns |= {name: result.alias(name) for name, result in results.items()}
+        return rows.select(*columns.values())

@@ -25,7 +25,7 @@ class Chains:
         self._steps = [longest_first[:count] + place for place, count in enumerate(reaching)][1:-1]
 
     def with_neighbours(self, features: np.ndarray) -> np.ndarray:
-        """A constant, each item's features, and how those of its two neighbours differ from them."""
+        """A constant, each item's features, and how those of its two neighbours differ."""
         previous, following = np.zeros_like(features), np.zeros_like(features)
         previous[self.followers] = features[self.followers - 1] - features[self.followers]
         following[self.followers - 1] = -previous[self.followers]

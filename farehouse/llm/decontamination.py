@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, also where they were edited, reformatted or cut short.
 
-The benchmark is measured and broadcast in blocks of bounded size, and the corpus is scanned once for
-each block. A benchmark of one block needs no shuffle at all. See `qgrams` for the search itself.
+The benchmark is measured and broadcast in blocks of bounded size, and the corpus is scanned once
+for each block. A benchmark of one block needs no shuffle at all. See `qgrams` for the search
+itself.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.llm.columns import fingerprint, packed_row, unpack_row
+from farehouse.llm.columns import Carried, fingerprint
 from farehouse.llm.qgrams import PassageIndex, Tolerance
 from farehouse.llm.texts import Texts, list_array, struct_array, text_function
 from farehouse.operators.joins import Lookup
@@ -36,12 +37,12 @@ def find_contamination(
     A match has the `start` and `end` of the find in code points, and the `item_id`. The list is
     sorted, and replaces a column of the same name. It does not depend on `block_chars`.
 
-    Null and empty texts have no matches, and long ones are searched whole. Each row is judged by its
-    text alone, so repeated rows agree. Null and empty items match nothing, repeated items count
+    Null and empty texts have no matches, and long ones are searched whole. Each row is judged by
+    its text alone, so repeated rows agree. Null and empty items match nothing, repeated items count
     once, and `item_id` may be null. An empty benchmark finds nothing, and no rows give no rows.
     """
     rows, matches = _search(docs, benchmark, tolerance, block_chars)
-    return unpack_row(rows, matches=F.array_sort(F.array_distinct(matches)))
+    return Carried(docs).restore(rows, matches=F.array_sort(F.array_distinct(matches)))
 
 
 def drop_contaminated(
@@ -52,14 +53,14 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns unchanged."""
     rows, matches = _search(docs, benchmark, tolerance, block_chars)
-    return unpack_row(rows.where(F.size(matches).eqNullSafe(0)))
+    return Carried(docs).restore(rows.where(F.size(matches).eqNullSafe(0)))
 
 
 def _search(
     docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_chars: int
 ) -> tuple[DataFrame, Column]:
-    """The packed rows, and their matches: those of the first block and the stored ones of others."""
-    rows, text = docs.select(packed_row()), F.col("row.text")
+    """The carried rows, and their matches; those of all blocks but the first are stored."""
+    rows, text = docs.select(*Carried(docs).columns), F.col("text")
     blocks = _blocks(benchmark.where(F.length("text") >= tolerance.min_chars), block_chars)
     searches = (_block_search(docs.sparkSession, block, tolerance) for block in blocks)
     matches, key = next(searches)(text), fingerprint(text).alias("key")
@@ -69,14 +70,15 @@ def _search(
     ]
     if not further:
         return rows, matches
-    found = reduce(DataFrame.union, further).groupBy("key").agg(F.collect_set("match").alias("more"))
-    rows = Lookup(found, ["key"]).join(rows.select("row", key))
+    by_text = reduce(DataFrame.union, further).groupBy("key")
+    found = by_text.agg(F.collect_set("match").alias("more"))
+    rows = Lookup(found, ["key"]).join(rows.select("*", key))
     return rows, F.concat(matches, F.coalesce("more", F.array()))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
     """At least one block of items, each of about `block_chars`; only one is held at a time."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").toDF("item_id", "text").distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     count = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     for number in range(count):
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number).toArrow()

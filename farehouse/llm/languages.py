@@ -7,6 +7,7 @@ just what separates those two, and the machines vote. Each machine is trained in
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -51,11 +52,11 @@ _LOG_ODDS_PER_MARGIN = 4.0
 
 
 def _fold(character: str) -> int:
-    return ord(character.lower()[0]) if character.isalpha() or ord(character) > 0x2FF else _SPACE
+    return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else _SPACE
 
 
 def ngram_counts(texts: Texts, bits: int) -> np.ndarray:
-    """A row of `2 ** bits` counts per text, of its n-grams that do not begin with two non-letters."""
+    """A row of `2 ** bits` counts per text. Case is ignored, and words are one space apart."""
     codes = texts.translated(_fold)
     rows = np.repeat(np.arange(len(texts)) << bits, np.diff(texts.offsets))
     # Every text ends in a line break. Moved to its front, that marks the start of its first word.
@@ -144,8 +145,9 @@ def fit_language_model(
     per language and per pair within a family. More than `max_languages` are refused, which bounds
     what is collected and broadcast.
     """
-    rows = docs.select("lang", "text").dropna()
-    sizes = dict(rows.groupBy("lang").count().orderBy("lang").limit(max_languages + 1).collect())
+    rows = docs.select("lang", "text").dropna().where(F.col("text").rlike(_HAS_LETTER))
+    distinct_texts = rows.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.orderBy("lang").limit(max_languages + 1).collect())
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
     sample = columnar_checkpoint(_sample(rows, sizes, max_per_language, bits))
@@ -183,7 +185,7 @@ def _sample(rows: DataFrame, sizes: Mapping[str, int], per_language: int, bits:
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     return (
         rows.withColumn("draw", draw)
-        .where((F.col("draw") < F.coalesce(*shares, F.lit(0.0))) & F.col("text").rlike(_HAS_LETTER))
+        .where(F.col("draw") < F.coalesce(*shares, F.lit(0.0)))
         .dropDuplicates(["lang", "draw"])
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= per_language)

@@ -31,7 +31,7 @@ from farehouse.llm.texts import (
     to_matrix,
 )
 
-N_FEATURES = 17
+N_FEATURES = 18
 
 # Longer documents enter the training sample in pieces, so that none can crowd out the others.
 _PIECE_LINES = 200
@@ -61,6 +61,7 @@ def line_features(texts: Texts) -> tuple[Spans, np.ndarray]:
             np.log(group_sums(words.lengths, offsets) / n_words) / 2,
             share_of_words(kinds[words.starts] > DIGIT),
             share_of_words(stutters),
+            share_of_words(repeated_within(names, owners(offsets))),
             share_of_words(begins_repeated_phrase),
             share_of_words(words.lengths <= 3),
             repeated_within(texts.names(lines), owners(lines.offsets)),
@@ -126,7 +127,7 @@ def fit_quality_model(
     piece = F.xxhash64("document", F.floor(F.col("line") / _PIECE_LINES)).alias("piece")
     sample = (
         labelled_sample(docs, labels, max_documents)
-        .select("label", F.xxhash64("doc_id", "text").alias("document"), describe("text").alias("all"))
+        .withColumns({"document": F.xxhash64("doc_id", "text"), "all": describe("text")})
         .select("label", "document", F.posexplode_outer("all").alias("line", "features"))
         .where(F.col("line").isNotNull())
         .select(piece, "line", "label", "features")

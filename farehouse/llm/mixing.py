@@ -16,14 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.llm.columns import (
-    BLANK,
-    NOT_BLANK,
-    null_safe_key,
-    packed_row,
-    unpack_row,
-    word_count,
-)
+from farehouse.llm.columns import BLANK, NOT_BLANK, Carried, null_safe_key, word_count
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import checkpoint
 
@@ -71,7 +64,7 @@ def allocate(docs: DataFrame, mixture: Mixture) -> DataFrame:
     range_bits = (8 * partitions).bit_length()
     key = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
     rows = docs.select(
-        packed_row(),
+        *Carried(docs).columns,
         null_safe_key("source").alias("source"),
         F.shiftright(key, 64 - range_bits).alias("range"),
         key.alias("key"),
@@ -86,7 +79,7 @@ def allocate(docs: DataFrame, mixture: Mixture) -> DataFrame:
     budget, whole = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
     left = budget % whole - F.col("start") - _sum_before("key", "source", "range")
     last_epoch = F.least(F.greatest(left, F.lit(0)), F.col("size"))
-    return unpack_row(
+    return Carried(docs).restore(
         placed,
         size=F.col("size"),
         source_size=F.col("source_size"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm import tiles
-from farehouse.llm.columns import fingerprint, packed_row, unpack_row
+from farehouse.llm.columns import Carried, fingerprint
 from farehouse.llm.components import connected_components, local_components
 from farehouse.llm.minhash import ShingleSets, Similarity, prune
 from farehouse.llm.texts import Texts, matrix_array, slices, struct_array, text_function
@@ -41,9 +41,9 @@ def similarity_classes(
     on `block_shingles`, the expected size of a block.
 
     A text with fewer words than a shingle is a single shingle, so null, empty and blank texts form
-    one class. Long texts are compared whole. Repeated rows are copies of each other. `doc_id` may be
-    repeated or null; a class without any has a null id. Other columns are ignored, and no rows give
-    no rows.
+    one class. Long texts are compared whole. Repeated rows are copies of each other. `doc_id` may
+    be repeated or null; a class without any has a null id. Other columns are ignored, and no rows
+    give no rows.
     """
     # By the triangle inequality, texts that are this close to a third one are linked to each other.
     closeness = (1 + similarity.threshold) / 2
@@ -65,12 +65,14 @@ def drop_near_duplicates(
     # Links are not counted here, so a core may take in all that is linked to its centre.
     classes = _classify_texts(docs, similarity, similarity.threshold, block_shingles)
     losers = classes.where(~F.col("is_first")).select("key")
-    doc_id = F.col("row.doc_id")
-    order = F.struct(doc_id.isNull(), doc_id, F.xxhash64(F.col("row").cast("string")))
-    return unpack_row(
-        docs.select(fingerprint("text").alias("key"), packed_row())
+    own = Carried(docs)
+    row, doc_id = F.struct(*own.names), F.col("doc_id")
+    order = F.struct(doc_id.isNull(), doc_id, F.xxhash64(row.cast("string")))
+    return own.restore(
+        docs.select(fingerprint("text").alias("key"), *own.columns)
         .groupBy("key")
-        .agg(F.min_by("row", order).alias("row"))
+        .agg(F.min_by(row, order).alias("row"))
+        .select("key", "row.*")
         .join(losers, "key", "left_anti")
     )
 

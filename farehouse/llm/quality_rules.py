@@ -33,7 +33,8 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_letters n_capitals".split()
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = (*BASE_COUNTS, "n_lines", "n_letters", "n_capitals")
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class Risk:
-    """With probability `confidence`, no stratum loses more than this share of its good documents."""
+    """With probability `confidence`, no stratum loses more than this share of good documents."""
 
     false_rejection: float = 0.05
     confidence: float = 0.95
@@ -175,8 +176,8 @@ def apply_rules(
     stratum with too few labels to certify anything keeps all that passes the base rules. Null is a
     stratum like any other, and a value equal to a cutoff passes.
 
-    Null and empty texts count 0 of everything and fail the base rules. Long texts are counted whole.
-    Repeated rows are all returned, other columns are ignored, and no rows give no rows.
+    Null and empty texts count 0 of everything and fail the base rules. Long texts are counted
+    whole. Repeated rows are all returned, other columns are ignored, and no rows give no rows.
     """
     measures = columnar_checkpoint(measure(docs, stratum))
     key = null_safe_key("stratum").alias("key")

@@ -107,8 +107,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the rules as certified for its language."""
     docs, labels = read_table(spark, sf_dir, "documents"), _labels(spark, sf_dir, "quality")
-    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdicts = quality_rules.apply_rules(docs, labels, stratum="lang")
+    counts = quality_rules.BASE_COUNTS
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 

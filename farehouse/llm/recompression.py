@@ -27,7 +27,7 @@ _LENGTH_BITS = 3
 
 @dataclass(frozen=True)
 class _Level:
-    """Symbol `i` stands for the words `edges[i]:edges[i + 1]`, given those of `lows[i]:highs[i]`."""
+    """Symbol `i` stands for words `edges[i]:edges[i + 1]`; its context is `lows[i]:highs[i]`."""
 
     names: np.ndarray
     edges: np.ndarray

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.llm.arrays import covered, group_sums, ranges, run_offsets, running_sum
-from farehouse.llm.columns import packed_row, unpack_row
+from farehouse.llm.columns import Carried
 from farehouse.llm.hashing import SequenceNamer, repeated_within
 from farehouse.llm.recompression import anchor_windows
 from farehouse.llm.texts import Spans, Texts, map_slices
@@ -32,7 +32,7 @@ from farehouse.operators.lineage import columnar_checkpoint
 # The hash of the text keeps apart documents that share an id or have none.
 _DOCUMENT = ["doc", "version"]
 _WINDOW = "doc bigint, version int, symbol bigint, digest bigint, first int"
-_RESULT = "text string, n_words bigint, n_removed bigint"
+_COUNTS = "n_words bigint, n_removed bigint"
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -43,16 +43,17 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     `n_words` and `n_removed`, which replace columns of the same names.
 
     Null, empty and short texts are returned unchanged, and long ones are processed whole. Repeated
-    rows are copies of each other. `doc_id` may be null or repeated. No rows give no rows.
+    rows are copies of each other. The integer `doc_id` may be null or repeated. No rows give no
+    rows.
     """
-    results = {name: F.col(name) for name in ("text", "n_words", "n_removed")}
-    return unpack_row(_cut(docs, window), **results)
+    counts = {name: F.col(name) for name in ("n_words", "n_removed")}
+    return Carried(docs).restore(_cut(docs, window), **counts)
 
 
 def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """As `remove_repeats`, but with only the columns of `docs`, and less the rows that lose all."""
     has_remainder = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))
-    return unpack_row(_cut(docs, window).where(has_remainder), text=F.col("text"))
+    return Carried(docs).restore(_cut(docs, window).where(has_remainder))
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
@@ -61,13 +62,13 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
     rows = docs.select(
         F.coalesce("doc_id", F.xxhash64("text")).alias("doc"),
         F.hash("text").alias("version"),
-        F.col("text").alias("text"),
-        packed_row().withField("text", F.lit(False)).alias("row"),
+        *Carried(docs).columns,
     )
-    suspects = rows.join(_shared_stretches(rows.drop("row"), window), _DOCUMENT, "left")
+    shared = _shared_stretches(rows.select(*_DOCUMENT, "text"), window)
+    suspects = rows.join(shared, _DOCUMENT, "left")
     # Both passes take the same columns, so Spark shuffles the texts once and reads them twice.
     verdicts = suspects.join(_unique_windows(suspects, window), _DOCUMENT, "left")
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(_RESULT)])
+    schema = StructType([*rows.drop(*_DOCUMENT).schema, *StructType.fromDDL(_COUNTS)])
     return map_slices(verdicts, partial(_cut_texts, width=window), schema)
 
 
@@ -175,4 +176,6 @@ def _cut_texts(batch: pa.RecordBatch, texts: Texts, width: int) -> dict:
         remainders.append(texts.codes[begin : end - 1][stays].tobytes().decode("utf-32-le"))
     text = batch["text"]
     text = pc.replace_with_mask(text, n_removed > 0, pa.array(remainders, text.type))
-    return {"row": batch["row"], "text": text, "n_words": words.counts, "n_removed": n_removed}
+    carried = batch.drop_columns([*_DOCUMENT, "shared", "unique"])
+    results = {"text": text, "n_words": words.counts, "n_removed": n_removed}
+    return dict(zip(carried.column_names, carried.columns)) | results

@@ -1,14 +1,14 @@
 """Deciding which texts must meet, and dealing them out to tasks in portions of bounded size.
 
-Nodes that agree in a band of their signatures share a bucket. Those with a common bucket leader form
-a pile, which is cut into blocks, and blocks whose piles share a bucket meet in a tile. Every node is
-in one block, so every pair is in at most one tile. Two things keep large buckets from making many
-tiles:
+Nodes that agree in a band of their signatures share a bucket. Those with a common bucket leader
+form a pile, which is cut into blocks, and blocks whose piles share a bucket meet in a tile. Every
+node is in one block, so every pair is in at most one tile. Two things keep large buckets from
+making many tiles:
 
 - A passage that many texts have puts them all into the same few buckets. But similar texts share
   many buckets, and so also one that is not among the largest of either. Those are left out.
-- Of a large group of near copies, all that lie close to its most typical member are a core. They are
-  known to belong together, and meet only the nodes outside it.
+- Of a large group of near copies, all that lie close to its most typical member are a core. They
+  are known to belong together, and meet only the nodes outside it.
 
 Aggregates are stored before they are joined back, so that adaptive execution can split large keys.
 """
@@ -69,10 +69,11 @@ def place(
         jaccard = text_function(partial(_jaccard, similarity=similarity), "double")
         core = F.when(jaccard("text", "typical.text") >= closeness, F.col("typical.node"))
         placed = large.join(candidates).select(*candidates.columns, core.alias("core"))
-        placed = columnar_checkpoint(placed.withColumn("pile", F.coalesce(-1 - placed.core, "pile")))
-    sizes = placed.groupBy("pile").agg(
-        F.ceil(F.sum("weight") / block_shingles).alias("blocks"), F.sum("copies").alias("pile_copies")
-    )
+        # Nodes are numbered from 0, which leaves the negative numbers for the piles of cores.
+        pile = F.coalesce(-1 - F.col("core"), "pile")
+        placed = columnar_checkpoint(placed.withColumn("pile", pile))
+    blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
+    sizes = placed.groupBy("pile").agg(blocks, F.sum("copies").alias("pile_copies"))
     notable = Lookup(sizes.where((F.col("blocks") > 1) | (F.col("pile") < 0)), ["pile"])
     return notable.join(placed).fillna({"blocks": 1})
 
@@ -94,8 +95,8 @@ def deal_out(placed: DataFrame) -> DataFrame:
         .withColumn("partner", F.explode("partners"))
         .where(F.col("core").isNull() | (F.col("partner.pile") != F.col("pile")))
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("partner.blocks") - 1)))
-        .withColumns({"block": block, "low": F.least(block, other), "high": F.greatest(block, other)})
-        .select("node", "copies", "text", "block", "low", "high")
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .select("node", "copies", "text", block.alias("block"), "low", "high")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import running_sum
-from farehouse.llm.columns import NOT_BLANK, packed_row, unpack_row
+from farehouse.llm.columns import NOT_BLANK, Carried
 from farehouse.llm.hashing import distinct_within
 from farehouse.llm.labels import labelled_sample
 from farehouse.llm.minhash import Similarity
@@ -32,9 +32,6 @@ from farehouse.operators.lineage import checkpoint, columnar_checkpoint
 # One in so many sampled documents is kept from the trees, to calibrate them.
 _CALIBRATION_FOLD = 4
 
-# The features of a sample take a few megabytes, and every level of every tree is a Spark job.
-_TRAINING_PARTITIONS = 2
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -50,13 +47,14 @@ class ToxicityModel:
         It replaces a column of that name. Null, empty and blank texts score 0, and long ones are
         scored whole. A score depends on nothing but its text, and no rows give no rows.
         """
-        rows, text = docs.select(packed_row()), F.col("row.text")
+        own = Carried(docs)
+        rows, text = docs.select(*own.columns), F.col("text")
         if self.trees is None:
             rows = rows.withColumn("score", F.lit(self.lexicon.prior))
         else:
             rows = rows.withColumn("features", _features(self.lexicon, text, F.lit(-1)))
             rows = self.calibration.transform(_with_margin(self.trees, rows))
-        return unpack_row(rows, score=F.when(text.rlike(NOT_BLANK), F.col("score")).otherwise(0.0))
+        return own.restore(rows, score=F.when(text.rlike(NOT_BLANK), F.col("score")).otherwise(0.0))
 
 
 def fit_toxicity_model(
@@ -69,8 +67,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `label`: 1 is toxic).
 
-    The sample has at most `max_documents` ids and stays distributed. Only the lexicon is collected:
-    the `abusive_words`, and at most `max_terms` words and stems that the sample shows to be toxic.
+    The sample has at most `max_documents` ids and stays on the executors. Only the lexicon is
+    collected: the `abusive_words`, and at most `max_terms` words and stems that the sample shows to
+    be toxic.
 
     Copies and most near copies count once, or a much-copied insult would make all its words look
     toxic. Unlabelled and wordless documents and other columns are ignored; see `settled_labels` for
@@ -78,19 +77,24 @@ def fit_toxicity_model(
     """
     sample = columnar_checkpoint(_without_copies(labelled_sample(docs, labels, max_documents)))
     calibrates = F.pmod("family", F.lit(_CALIBRATION_FOLD)) == 0
-    sizes = {(fold, label): n for fold, label, n in sample.groupBy(calibrates, "label").count().collect()}
-    n_toxic = sum(n for (_, label), n in sizes.items() if label)
-    prior = (n_toxic + 1) / (sum(sizes.values()) + 2)
+    cells = sample.groupBy(calibrates, "label").agg(F.count("*").alias("size")).collect()
+    n_toxic = sum(cell.size for cell in cells if cell.label)
+    prior = (n_toxic + 1) / (sum(cell.size for cell in cells) + 2)
     lexicon = _learn_lexicon(sample, prior, max_terms, tuple(abusive_words))
-    if len({label for _, label in sizes}) < 2:
+    if len({cell.label for cell in cells}) < 2:
         return ToxicityModel(lexicon)
 
     features = _features(lexicon, F.col("text"), F.col("label")).alias("features")
-    rows = checkpoint(sample.select("family", "label", features))
-    rows = checkpoint(rows.coalesce(_TRAINING_PARTITIONS))
+    # The bounded sample's features take a few megabytes. In one sorted partition, they give the
+    # same trees however the corpus is split.
+    rows = sample.select("family", "label", features).repartition(1)
+    rows = checkpoint(rows.sortWithinPartitions("family", "label"))
     # A sample so small that a fold lacks a class has to serve both purposes.
-    training, holdout = (rows.where(~calibrates), rows.where(calibrates)) if len(sizes) == 4 else (rows, rows)
-    trees = GBTClassifier(maxIter=n_trees, maxDepth=3, maxBins=64, stepSize=0.3, seed=0).fit(training)
+    training = holdout = rows
+    if len(cells) == 4:
+        training, holdout = rows.where(~calibrates), rows.where(calibrates)
+    boosting = GBTClassifier(maxIter=n_trees, maxDepth=3, maxBins=64, stepSize=0.3, seed=0)
+    trees = boosting.fit(training)
     isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score")
     return ToxicityModel(lexicon, trees, isotonic.fit(_with_margin(trees, holdout)))
 

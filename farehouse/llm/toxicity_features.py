@@ -41,7 +41,8 @@ SECOND_PERSON = tuple(
 )
 
 # Characters that stand in for letters in disguised words.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "*": "*"}
+LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+BLANKED_LETTER = "*"
 
 # A token is looked up whole and by its first letters, which its inflected forms share.
 STEM_LENGTHS = (4, 6)
@@ -53,7 +54,7 @@ _NEAR_TOKENS = 5
 
 
 def _fold(character: str) -> int:
-    if character in LOOKALIKES or unicodedata.category(character)[0] in "LMN":
+    if character in (*LOOKALIKES, BLANKED_LETTER) or unicodedata.category(character)[0] in "LMN":
         return ord(LOOKALIKES.get(character, character.lower()[0]))
     return 0
 
@@ -154,6 +155,7 @@ class Lexicon:
         n_letters = (characters[:, LETTER] + characters[:, CAPITAL]).clip(min=1)
         return {
             **{f"{name}_density": count(flags) / size for name, flags in lexicons.items()},
+            **{f"{name}_hits": count(flags) for name, flags in lexicons.items()},
             **{f"{name}_variety": variety(flags) for name, flags in lexicons.items()},
             "second_person": count(addresses) / size,
             "aimed_insults": count(aimed) / size,

@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.columns import or_empty, packed_row, unpack_row
+from farehouse.llm.columns import Carried, or_empty
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import checkpoint, columnar_checkpoint
 
@@ -64,11 +64,11 @@ def listed_rule(url: Column | str, rules: Sequence[ListedRule]) -> Column:
     cases = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & path(url).startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    return F.coalesce(*cases, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return F.coalesce(*cases, F.lit(None)).cast("struct<rule: string, verdict: string>")
 
 
 def mine_rules(
@@ -90,13 +90,11 @@ def mine_rules(
     with more than `piece_tokens` proposes rules piece by piece. Support and confidence are then
     counted exactly, over whole URLs.
     """
-    examples = columnar_checkpoint(
-        labelled.select("url", "blocked").dropna().distinct().select(tokens("url").alias("tokens"), "blocked")
-    )
+    distinct = labelled.select("url", "blocked").dropna().distinct()
+    examples = columnar_checkpoint(distinct.select(tokens("url").alias("tokens"), "blocked"))
     piece = F.slice("tokens", F.col("start") + 1, piece_tokens)
-    last = F.greatest(F.size("tokens") - 1, F.lit(0))
-    baskets = examples.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(piece_tokens))))
-    baskets = baskets.select(
+    starts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - 1, F.lit(0)), F.lit(piece_tokens))
+    baskets = examples.withColumn("start", F.explode(starts)).select(
         F.when(F.col("blocked"), F.array_append(piece, BLOCK)).otherwise(piece).alias("items")
     )
     least = max(min_count, min_support * examples.count(), 1)
@@ -149,23 +147,24 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
-    """Every row of `pages` with the `host`, `path`, `rule`, `verdict` and `mined_rule` of its `url`.
+    """All `pages` with the `host`, `path`, `rule`, `verdict` and `mined_rule` of their `url`.
 
     A listed `rule` decides where one fits. Any other URL is blocked if it meets one of the `mined`
     rules, of which the most confident and then the best supported is given, and allowed otherwise.
     The results replace columns of the same names.
 
-    A null URL, or one without `://`, has an empty host and path and is allowed. Long URLs are matched
-    whole. Repeated rows are all returned, with equal verdicts, and no rows give no rows.
+    A null URL, or one without `://`, has an empty host and path and is allowed. Long URLs are
+    matched whole. Repeated rows are all returned, with equal verdicts, and no rows give no rows.
     """
+    own = Carried(pages)
     rows = pages.select(
-        packed_row(), or_empty("url").alias("url"), listed_rule("url", listed).alias("listed")
+        *own.columns, or_empty("url").alias("url"), listed_rule("url", listed).alias("listed")
     )
     unlisted = rows.where(F.col("listed").isNull()).select("url").distinct()
     best = F.max(F.struct("confidence", "support", "items"))["items"].alias("mined_rule")
     blocked = _matches(unlisted.withColumn("tokens", tokens("url")), mined).groupBy("url").agg(best)
     mined_verdict = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
-    return unpack_row(
+    return own.restore(
         # Stored first, so that adaptive execution can split a much-repeated URL in the join.
         rows.join(columnar_checkpoint(blocked), "url", "left"),
         host=host("url"),

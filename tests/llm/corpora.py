@@ -24,7 +24,7 @@ WORDLESS = [None, "", " \t\n\r\x0b\x0c"]
 # Names that the operators use for their working columns, and one that needs quoting.
 CLASHING = """
     row key doc version node bucket label features margin prediction shared unique range start count
-    stratum step draw part listed anchor more a.b`c
+    stratum step draw part listed anchor more left origin _carried0 a.b`c
 """.split()
 
 

@@ -27,6 +27,10 @@ def numbered(turns) -> str:
     return "BEGIN\n" + "".join(f"{n}. {role}: {text}\n" for n, (role, text) in enumerate(turns))
 
 
+def answers_only(turns) -> str:
+    return render([(role, text) for role, text in turns if role == "assistant"])
+
+
 def forgetful(turns) -> str:
     """Drops the thoughts in brackets from all turns but the last."""
     *earlier, last = turns
@@ -57,7 +61,7 @@ def test_only_control_strings_are_escaped():
     ("template", "texts", "rewrites_history"),
     [
         (numbered, ["hi", "(hm) a", "", "(so) b"], False),
-        (lambda turns: render([t for t in turns if t[0] != "user"]), ["", "(hm) a", "", "(so) b"], False),
+        (answers_only, ["", "(hm) a", "", "(so) b"], False),
         (lambda turns: numbered(turns) + "END", ["hi", "(hm) a", "", "(so) b"], True),
         (forgetful, ["hi", "a", "", "(so) b"], True),
         (lambda turns: render(turns[-1:]), ["", "", "", "(so) b"], True),
@@ -91,8 +95,8 @@ def test_odd_rows_have_defined_results(spark):
         (None, 2, "assistant", "a"),
         (None, 1, None, None),
     ]
-    examples = format_conversations(with_clashing_columns(table(spark, CONVERSATIONS, rows), "turns"))
-    (found,) = read_back(examples).collect()
+    conversations = with_clashing_columns(table(spark, CONVERSATIONS, rows), "turns")
+    (found,) = read_back(format_conversations(conversations)).collect()
     expected = "\n\n" + "".join(f"assistant\n{text}\n" for text in ("a", "b", "b", long))
     assert found[:5] == (None, 5, digest(expected), 3 + len(long), digest(f"abb{long}"))
 

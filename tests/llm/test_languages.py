@@ -80,9 +80,10 @@ def test_the_counts_of_a_text_do_not_depend_on_its_neighbours():
     assert ngram_counts(Texts(pa.array(texts)), 8).tolist() == alone
 
 
-@pytest.mark.parametrize(("rows", "answer"), [([], ("und", 0)), ([(1, "a", "de")], ("de", 1))])
+@pytest.mark.parametrize(("rows", "answer"), [([], ("und", 0)), ([(1, "a", "de")] * 99, ("de", 1))])
 def test_no_language_or_one_is_enough_for_a_model(spark, rows, answer):
-    assert identified(spark, fit_language_model(table(spark, DOCUMENTS, rows)), ["b"]) == [answer]
+    small = fit_language_model(table(spark, DOCUMENTS, rows), max_per_language=1)
+    assert identified(spark, small, ["b"]) == [answer]
 
 
 def test_too_many_languages_are_refused(spark):

@@ -55,7 +55,8 @@ def test_the_gradient_is_that_of_the_likelihood():
     def at(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         return negative_log_likelihood(parameters, FEATURES, FEATURES[:, 0] > 0, CHAINS)
 
-    slopes = [(at(PARAMETERS + step)[0] - at(PARAMETERS - step)[0]) / 2e-6 for step in np.eye(3) / 1e6]
+    steps = np.eye(3) * 1e-6
+    slopes = [(at(PARAMETERS + step)[0] - at(PARAMETERS - step)[0]) / 2e-6 for step in steps]
     assert at(PARAMETERS)[1] == pytest.approx(slopes, abs=1e-5)
 
 

@@ -77,7 +77,7 @@ def test_odd_rows_have_defined_results(spark):
     ]
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows), "SIZE", "taken", "epoch")
     mixture = Mixture({"empty": 1, None: 7, "long": 99_998}, scale=0.5)
-    found = allocate(docs, mixture).collect()
+    found = allocate(docs.repartition(4), mixture).collect()
     assert sorted(row.taken for row in found) == [0, 0, 0, 0, 1, 2, 2, 2, 99_998]
     mixed = mix(docs, mixture).collect()
     assert sorted(len(row.text) for row in mixed) == [3, 9, 9, 9, 6 * 99_998 - 1]

@@ -92,7 +92,7 @@ def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
 def test_the_pruning_bound_follows_the_posterior():
     grid = np.linspace(0, 1, 100_001)
     for seen, least in Similarity(tolerance=0.01).least_matches().items():
-        densities = [grid**matches * (1 - grid) ** (seen - matches) for matches in (least - 1, least)]
+        densities = [grid**equal * (1 - grid) ** (seen - equal) for equal in (least - 1, least)]
         below, enough = (density[grid >= 0.8].sum() / density.sum() for density in densities)
         assert below < 0.01 <= enough
 

@@ -99,7 +99,9 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, survivors):
         (queries.document_languages, "documents", "lang", 5, 0),
     ],
 )
-def test_held_out_answers_change_no_score(spark, sample, tmp_path, query, name, column, folds, fold):
+def test_held_out_answers_change_no_score(
+    spark, sample, tmp_path, query, name, column, folds, fold
+):
     rows = queries.read_table(spark, sample, name)
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % folds == fold
     wrong = F.lit(0).cast(rows.schema[column].dataType)
@@ -107,5 +109,5 @@ def test_held_out_answers_change_no_score(spark, sample, tmp_path, query, name,
     rows.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     (other,) = {"labels", "documents"} - {name}
     shutil.copy(f"{sample}/{other}.parquet", tmp_path)
-    scores, again = (values(query(spark, own), "doc_id", "score") for own in (sample, str(tmp_path)))
+    scores, again = (values(query(spark, own), "doc_id", "score") for own in (sample, tmp_path))
     assert dict(again) == pytest.approx(dict(scores), abs=1e-6)

@@ -36,7 +36,8 @@ def counts_by_hand(text: str | None) -> tuple:
     repeats = {at + n for at, window in enumerate(windows) if uses[window] > 1 for n in range(5)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * len(repeats) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeats), failed
 
 
 def test_counts_are_those_of_plain_python(spark):

@@ -33,7 +33,8 @@ def model(spark):
     texts = [prose(chance) + f" {chance.choice(insults)}" * (n % 4 == 0) for n in range(400)]
     rows = [*enumerate(texts), *[(0, texts[0])] * 50, (None, "x"), *((4, own) for own in WORDLESS)]
     labels = table(spark, LABELS, [*((n, int(n % 4 == 0)) for n in range(400)), (None, 1)])
-    return fit_toxicity_model(with_clashing_columns(table(spark, DOCUMENTS, rows)), labels, n_trees=5)
+    docs = with_clashing_columns(table(spark, DOCUMENTS, rows))
+    return fit_toxicity_model(docs, labels, n_trees=5)
 
 
 def features(lexicon: Lexicon, text: str, own_label: int = -1) -> dict[str, float]:
@@ -46,7 +47,7 @@ def test_features_see_through_disguises_and_notice_who_is_addressed():
     lexicon = Lexicon(word_names(("idiot",)), word_names(("you",)), nothing, nothing, nothing, 0.1)
     found = features(lexicon, "YOU 1d10t!! aa bb cc dd ee ff gg Idiot.")
     assert (found["listed_density"], found["listed_variety"]) == (0.2, 1)
-    assert (found["second_person"], found["aimed_insults"], found["disguised_insults"]) == (0.1,) * 3
+    assert found["second_person"] == found["aimed_insults"] == found["disguised_insults"] == 0.1
     assert (found["exclamations"], found["capitals"]) == (0.2, 4 / 24)
 
 

@@ -21,7 +21,7 @@ PAGES = "page_id bigint, url string"
 
 # A URL with its host, path, listed rule and verdict.
 LISTED = [
-    ("https://WWW.Example.COM/en/a?x=/y#z", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    ("http://WWW.Example.COM/en/a?/#z", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
     ("https://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
     ("https://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
     ("https://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -76,11 +76,12 @@ def test_mined_rules_and_their_matches_are_those_from_all_subsets(spark, either_
 def test_odd_rows_have_defined_results(spark):
     template = "/".join(f"step{n}" for n in range(60))
     rows = [(f"http://a.example/{template}/spam/{n}", True) for n in range(6)]
-    mined = mine_rules(table(spark, LABELLED, [*rows, (f"http://a.example/{template}", False)] ))
+    mined = mine_rules(table(spark, LABELLED, [*rows, (f"http://a.example/{template}", False)]))
     long = "http://b.example/" + "/".join(map(str, range(50_000))) + "/spam"
     pages = table(spark, PAGES, [*[(None, long)] * 2, (1, "http://x.com/spam"), (1, None)])
     found = filter_urls(with_clashing_columns(pages, "Verdict"), queries.URL_RULES, mined).collect()
-    assert Counter((row.page_id, row.verdict) for row in found) == {(None, "block"): 2, (1, "allow"): 2}
+    verdicts = Counter((row.page_id, row.verdict) for row in found)
+    assert verdicts == {(None, "block"): 2, (1, "allow"): 2}
     assert keeps_clashing_columns(found)
 
 
