@@ -4,8 +4,9 @@ Each source gets a budget of words. It is taken whole as often as the budget all
 partial epoch takes its documents in the order of a hash until the budget is spent.
 
 The running sums behind that cut are distributed. Hashes are uniform, so their leading bits cut a
-source into equal ranges without sampling. Only the totals of the ranges are summed in sequence, and
-each range is then sorted on its own, however large its source is.
+source into equal, ordered ranges without sampling. The prefix sums of the ranges' totals show which
+ranges the last epoch takes whole. Only the one in which the budget runs out has to be sorted, so
+the corpus is not shuffled, however large a source is.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.columns import BLANK, NOT_BLANK, Carried, null_safe_key, word_count
 from farehouse.operators.joins import Lookup
-from farehouse.operators.lineage import checkpoint
+from farehouse.operators.lineage import checkpoint, columnar_checkpoint
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,9 @@ class Mixture:
 def allocate(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row of `docs` (`doc_id`, `text`, `source`) with the words that the mix takes of it.
 
-    Adds `size` and `source_size` in words, the source's `target`, and `taken`, which counts repeats;
-    they replace columns of the same names. A source's taken words equal its rounded target, since
-    the document at the cut is taken in part.
+    Adds `size` and `source_size` in words, the source's `target`, and `taken`, which counts
+    repeats; they replace columns of the same names. A source's taken words equal its rounded
+    target, since the document at the cut is taken in part.
 
     Null and empty texts have size 0, and long ones are counted whole. Null is a source like any
     other. `doc_id` may be null or repeated, and repeated rows count each on its own. Reruns agree
@@ -62,29 +63,25 @@ def allocate(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = (8 * partitions).bit_length()
-    key = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
+    own, key = Carried(docs), F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
+    size = word_count("text")
     rows = docs.select(
-        *Carried(docs).columns,
+        *own.columns,
         null_safe_key("source").alias("source"),
         F.shiftright(key, 64 - range_bits).alias("range"),
         key.alias("key"),
-        word_count("text").alias("size"),
     )
-    ranges = checkpoint(rows.groupBy("source", "range").agg(F.sum("size").alias("size")))
-    ranges = ranges.select("source", "range", _sum_before("range", "source").alias("start")).join(
-        _targets(ranges, mixture), "source"
-    )
-    placed = Lookup(ranges, ["source", "range"]).join(rows, "inner")
-
-    budget, whole = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
-    left = budget % whole - F.col("start") - _sum_before("key", "source", "range")
-    last_epoch = F.least(F.greatest(left, F.lit(0)), F.col("size"))
-    return Carried(docs).restore(
-        placed,
+    ranges = checkpoint(rows.groupBy("source", "range").agg(F.sum(size).alias("size")))
+    placed = Lookup(_cuts(ranges, mixture), ["source"]).join(rows).withColumn("size", size)
+    is_at_cut, is_before = F.col("range").eqNullSafe(F.col("cut")), F.col("range") < F.col("cut")
+    elsewhere = placed.where(~is_at_cut).withColumn("left", F.when(is_before, F.col("size")))
+    last_epoch = F.least(F.greatest("left", F.lit(0)), "size")
+    return own.restore(
+        elsewhere.unionByName(_spend_in_order(placed.where(is_at_cut))),
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
-        taken=F.call_function("div", budget, whole) * F.col("size") + last_epoch,
+        taken=F.col("epochs") * F.col("size") + last_epoch,
     )
 
 
@@ -106,11 +103,39 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _sum_before(order: str, *group: str) -> Column:
-    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _sum_before(group: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(earlier) - F.col("size")
 
 
+def _cuts(ranges: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per source: its whole `epochs`, the range of the `cut`, and the words `left` for it."""
+    budget, whole = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
+    runs_out = F.when(F.col("left") < F.col("size"), F.struct(F.col("range").alias("cut"), "left"))
+    return (
+        ranges.join(_targets(ranges, mixture), "source")
+        .withColumn("left", budget % whole - _sum_before(["source"], ["range"]))
+        .withColumn("epochs", F.call_function("div", budget, whole))
+        .groupBy("source", "source_size", "target", "epochs")
+        .agg(F.min(runs_out).alias("end"))
+        .select("source", "source_size", "target", "epochs", "end.*")
+    )
+
+
+def _spend_in_order(at_cut: DataFrame) -> DataFrame:
+    """Reduce what is `left` for each row by the words of the rows before it.
+
+    Repeated rows have one key. They are told apart by the partition that they came from, so even a
+    mass of them does not meet in one task.
+    """
+    rows = columnar_checkpoint(at_cut.withColumn("origin", F.spark_partition_id()))
+    tie = ["source", "key", "origin"]
+    ties = rows.groupBy(*tie).agg(F.sum("size").alias("size"))
+    starts = ties.select(*tie, _sum_before(tie[:1], tie[1:]).alias("start"))
+    left = F.col("left") - F.col("start") - _sum_before(tie, ["key"])
+    return rows.join(starts, tie).withColumn("left", left).select(*at_cut.columns)
+
+
 def _targets(ranges: DataFrame, mixture: Mixture) -> DataFrame:
     """`source`, `source_size` and `target`. The windows here see one row per source.
 
