@@ -7,9 +7,12 @@ says, and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse import build_session
 from farehouse.llm import decontamination, mixing, near_duplicates, queries, repeats
 from farehouse.operators.lineage import columnar_checkpoint
 
@@ -26,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur twice. A text that loses all its words goes; wordless ones stay."""
+    """Cut out repeated passages. A text that loses all its words goes; wordless ones stay."""
     return _with_fresh_length(repeats.without_repeats(docs, queries.REPEAT_WINDOW))
 
 
@@ -56,8 +59,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, storing each result in the shared folder."""
+    """Take the folder's `documents` through all stages, storing each result as Parquet."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = columnar_checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("folder", help="holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
