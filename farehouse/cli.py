@@ -15,7 +15,16 @@ from farehouse.months import Month, during, in_folders, months_in
 from farehouse.operators import rides
 from farehouse.operators.cleaning import FOLDER, rename_columns
 from farehouse.operators.facts import newer_than
-from farehouse.plans import corrections, gold, history, landing, runs, silver, summaries, withdrawals
+from farehouse.plans import (
+    corrections,
+    gold,
+    history,
+    landing,
+    runs,
+    silver,
+    summaries,
+    withdrawals,
+)
 from farehouse.quality.star import faults
 from farehouse.queries import named_queries
 from farehouse.session import build_session
@@ -188,7 +197,8 @@ def _bronze(lake: Lakehouse, arguments: Namespace) -> Iterator[DataFrame]:
             names = ", ".join(month.partition for month in sorted(absent))
             raise SystemExit(f"bronze has nothing for {names}; --allow-empty loads that as empty")
         if folders is None:
-            bronze = rename_columns(bronze).where(wanted | during(arguments.period, "pickup_datetime"))
+            picked_up_then = during(arguments.period, "pickup_datetime")
+            bronze = rename_columns(bronze).where(wanted | picked_up_then)
             bronze = rides.refile(bronze) if arguments.refile else bronze
             bronze = rides.settle(bronze) if arguments.settle else bronze
         yield bronze.where(wanted)

@@ -95,10 +95,10 @@ def _learn_norms(trips: DataFrame, aspects: dict[str, Aspect]) -> Lookup:
 def score_trips(star: Star) -> DataFrame:
     """Every trip with a robust z-score per aspect, their combined `score` and its `main_reason`.
 
-    The aspects are distance for the route, minutes per mile for distance and hour, fare per mile for
-    rate and distance, other charges, and the tip for the fare. Medians and quartiles define what is
-    normal, so the odd trips themselves do not distort it. Every aspect of every trip is judged: a
-    rare route by its pickup zone, and a rare zone by the city.
+    The aspects are distance for the route, minutes per mile for distance and hour, fare per mile
+    for rate and distance, other charges, and the tip for the fare. Medians and quartiles define
+    what is normal, so the odd trips themselves do not distort it. Every aspect of every trip is
+    judged: a rare route by its pickup zone, and a rare zone by the city.
     """
     aspects = _aspects()
     trips = star.label(star.fact, TIME, RATE_CODE)

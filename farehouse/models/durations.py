@@ -71,7 +71,8 @@ def learn_duration(history: DataFrame) -> Column:
     )
     model = ridge.fit(design.with_features(cells))
     log_minutes = design.score(model.intercept, model.coefficients.toArray())
-    return F.exp(F.greatest(F.least(log_minutes, F.lit(_LARGEST_EXPONENT)), F.lit(-_LARGEST_EXPONENT)))
+    largest = F.lit(_LARGEST_EXPONENT)
+    return F.exp(F.greatest(F.least(log_minutes, largest), -largest))
 
 
 def predict_durations(star: Star, first_day: date) -> DataFrame:

@@ -49,8 +49,8 @@ class BloomFilter:
 
 
 def _mask(key_hash: Column) -> Column:
-    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at.cast("int")) for at in places)
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 

@@ -108,7 +108,7 @@ def _parse_each(texts: Column, kind: DataType) -> Column:
 
 
 def meter_columns(layout: StructType) -> list[Column]:
-    """What makes rows with `layout` meter records. Of two spellings of a column the first counts."""
+    """What makes rows with `layout` meter records. Of two spellings the first counts."""
     unfilled = {canonical_name(field.name): field for field in METER_RECORD}
     columns = {field.name: F.lit(None).cast(field.dataType) for field in METER_RECORD}
     for delivered in layout:
@@ -127,13 +127,15 @@ def as_text_records(files: DataFrame, records: DataFrame) -> DataFrame:
         is_first = F.array_position("canonical", name) == index + 1
         return F.when(is_first, F.array_position(known, name).cast("int") - 1)
 
+    def cell(name: Column, at: Column) -> Column:
+        return F.coalesce(F.try_element_at("extras", name), F.get("texts", at))
+
     layouts = files.withColumn("canonical", canonical_fields(F.col("fields"))).select(
-        "file_id", F.col("fields.name").alias("names"), F.transform("canonical", position).alias("at")
-    )
-    cells = F.zip_with(
-        "names", "at", lambda name, at: F.coalesce(F.try_element_at("extras", name), F.get("all", at))
+        "file_id",
+        F.col("fields.name").alias("names"),
+        F.transform("canonical", position).alias("positions"),
     )
-    texts = F.array(*(F.col(name).cast("string") for name in METER_RECORD.names)).alias("all")
+    texts = F.array(*(F.col(name).cast("string") for name in METER_RECORD.names)).alias("texts")
     rows = records.select("file_id", "row_no", "extras", texts)
     rows = Lookup(layouts, ["file_id"]).join(rows, "inner")
-    return rows.select("file_id", "row_no", cells.alias("cells"))
+    return rows.select("file_id", "row_no", F.zip_with("names", "positions", cell).alias("cells"))

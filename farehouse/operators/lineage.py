@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 
 from farehouse.session import shared_folder, unique_name
+from farehouse.sources.files import working_path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -32,6 +33,6 @@ def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
 def columnar_checkpoint(rows: DataFrame) -> DataFrame:
     """Store `rows` as Parquet; suits large results of which later passes need few columns."""
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/{unique_name('rows')}"
+    path = working_path(spark, unique_name("rows"))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Every version of every trip with its period of validity, to reproduce figures and audit changes."""
+"""Every version of every trip with its period of validity, to reproduce earlier figures."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def record(lake: Lakehouse, updates: DataFrame, fact: DataFrame | None = None) -
     is_recent = F.lit(True) if seen is None else F.col("trip_id") > seen
     (last_trip_id,) = fact.where(is_recent).agg(F.max("trip_id")).first()
     loaded = fact.where(is_recent).join(stored.where(is_recent), "trip_id", "left_anti")
-    loaded = loaded.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _VALIDITY})
+    loaded = loaded.withColumns({each.name: F.lit(None).cast(each.dataType) for each in _VALIDITY})
 
     known = columnar_checkpoint(sift(stored, updates, ["trip_id"]).select(*_VERSION))
     fresh = updates.withColumnRenamed("revised_at", "valid_from").select(*_VERSION).distinct()
@@ -52,7 +52,8 @@ def record(lake: Lakehouse, updates: DataFrame, fact: DataFrame | None = None) -
 
     known = revised.join(known, "left_semi")
     dates = table.partitions_of(known)
-    versions = known.unionByName(fresh).unionByName(revised.join(loaded, "left_semi").select(*_VERSION))
+    originals = revised.join(loaded, "left_semi").select(*_VERSION)
+    versions = known.unionByName(fresh).unionByName(originals)
     only_versions = loaded.withColumns({"version_no": F.lit(1), "is_current": F.lit(True)})
     unrevised = revised.join(table.read(dates).unionByName(only_versions), "left_anti")
     table.exchange(_with_validity(versions).unionByName(unrevised), dates)

@@ -256,7 +256,7 @@ def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_withdrawal(
     spark: SparkSession, data_dir: str, year: str = "2018", month: str = "09"
 ) -> DataFrame:
-    """Withdraw a month and restore it; what SQL sees of each month, and what is aside, after each."""
+    """Withdraw a month and restore it; the trips that are visible and set aside after each step."""
     wanted, lake = Month(year, month), Lakehouse.scratch(spark)
     tables = (lake.silver_trips, lake.fact_trips)
     before = {table: read_optional_table(spark, data_dir, table.name) for table in tables}

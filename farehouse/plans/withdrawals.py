@@ -45,7 +45,7 @@ def _move(
     lake: Lakehouse, moves: Sequence[tuple[ParquetTable, ParquetTable, list[str]]], refusal: str
 ) -> None:
     gold.refuse_during_load(lake)
-    contents = [(_content(source, names), _content(target, names)) for source, target, names in moves]
+    contents = [[_content(table, names) for table in tables] for *tables, names in moves]
     if any(leaving.rows and present.rows and leaving != present for leaving, present in contents):
         raise RuntimeError(refusal)
     for (source, target, names), (leaving, present) in zip(moves, contents, strict=True):

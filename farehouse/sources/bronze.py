@@ -42,7 +42,8 @@ def read_bronze(
     }
     if len(scans) < 2:
         return next(iter(scans.values()), table.read([]))
-    converted = (rows.select(*meter_columns(own), *BRONZE_FOLDER.names) for own, rows in scans.items())
+    folders = BRONZE_FOLDER.names
+    converted = (rows.select(*meter_columns(layout), *folders) for layout, rows in scans.items())
     return reduce(DataFrame.union, converted)
 
 

@@ -87,7 +87,7 @@ def _changed_partitions(name: str, table: ParquetTable) -> set[str] | None:
 
 def _synchronize(name: str, table: ParquetTable, changed: set[str] | None) -> None:
     def clause(partition: str) -> str:
-        values = ("NULL" if each == NULL_PARTITION else _text(each) for each in partition.split("/"))
+        values = ("NULL" if own == NULL_PARTITION else _text(own) for own in partition.split("/"))
         pairs = map(" = ".join, zip(map(quoted, table.partition_by), values, strict=True))
         return f"PARTITION ({', '.join(pairs)})"
 

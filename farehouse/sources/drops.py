@@ -33,7 +33,7 @@ _AS_READ = schema(METER_RECORD, texts=MapType(STRING, STRING), spellings=_SPELLI
 
 
 def list_deliveries(spark: SparkSession, *folders: str) -> DataFrame:
-    """`file_id`, `url`, `fetched_at` and `parts` of what the `folders` hold now; no file is opened."""
+    """`file_id`, `url`, `fetched_at` and `parts` of what the `folders` hold, left unopened."""
     addresses = F.lit([files.full_address(spark, folder) for folder in folders])
     listing = _map_rows(
         spark.range(1).select(F.explode(addresses.cast("array<string>")).alias("folder")),
@@ -55,15 +55,15 @@ def inspect(deliveries: DataFrame) -> DataFrame:
 
 
 def records(inspected: DataFrame, *keys: str) -> DataFrame:
-    """The rows of all readable deliveries as `FILE_RECORD`s, with the columns `keys` of their file."""
-    record, as_read = to_arrow_schema(METER_RECORD), schema(_AS_READ, inspected.select(*keys).schema)
+    """The rows of all readable deliveries as `FILE_RECORD`s, with their file's `keys`."""
+    record = to_arrow_schema(METER_RECORD)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, group in enumerate(batch["group"].to_pylist()):
                 for columns in foreign.read_group(group, record):
-                    size = len(columns["row_no"])
-                    yield pa.record_batch(columns | {k: pa.repeat(batch[k][at], size) for k in keys})
+                    file = {key: pa.repeat(batch[key][at], len(columns["row_no"])) for key in keys}
+                    yield pa.record_batch(columns | file)
 
     groups = _spread(inspected.select(*keys, F.explode("groups").alias("group")), "group")
     parsed, used = {}, []
@@ -75,7 +75,7 @@ def records(inspected: DataFrame, *keys: str) -> DataFrame:
     # No value is lost: what did not go into a column of the record stays as text.
     extras = F.map_filter("texts", lambda name, _: ~F.array_contains("used", name))
     return (
-        groups.mapInArrow(read, as_read)
+        groups.mapInArrow(read, schema(_AS_READ, inspected.select(*keys).schema))
         .withColumns(parsed)
         .withColumn("used", F.array_compact(F.array(*used)))
         .withColumn("extras", extras)
@@ -84,7 +84,7 @@ def records(inspected: DataFrame, *keys: str) -> DataFrame:
 
 
 def keep_originals(originals: Publisher, downloads: DataFrame) -> None:
-    """Copy deliveries byte for byte to `status=/year=/month=/<name>`, in place of earlier copies."""
+    """Copy deliveries byte for byte to `status=/year=/month=/<name>`, replacing older copies."""
     spark = downloads.sparkSession
     place = F.format_string("status=%s/year=%s/month=%s/%s", "status", "year", "month", "file_name")
     with originals.staging() as staged:
@@ -95,12 +95,12 @@ def keep_originals(originals: Publisher, downloads: DataFrame) -> None:
             return []
 
         parts = downloads.select("url", place.alias("place"), F.explode("parts").alias("part"))
-        _map_rows(_spread(parts, "part"), copy, parts.schema).write.format("noop").save(mode="append")
-        copies = [()]
+        copying = _map_rows(_spread(parts, "part"), copy, parts.schema)
+        copying.write.format("noop").save(mode="append")
+        paths = [staged]
         for _ in ("status", "year", "month", "name"):
-            listed = {above: files.list_names(spark, "/".join([staged, *above])) for above in copies}
-            copies = [(*above, name) for above, names in listed.items() for name in names]
-        originals.publish(staged, ["/".join(steps) for steps in copies])
+            paths = [f"{path}/{name}" for path in paths for name in files.list_names(spark, path)]
+        originals.publish(staged, [path.removeprefix(f"{staged}/") for path in paths])
 
 
 def read_month_folders(
@@ -108,8 +108,11 @@ def read_month_folders(
 ) -> DataFrame:
     """An archive with plain `<root>/YYYY/MM/` folders as bronze rows: some months of it, or all."""
     if months is None:
-        years = filter(str.isdigit, files.list_names(spark, root))
-        months = [(y, m) for y in years for m in files.list_names(spark, f"{root}/{y}") if m.isdigit()]
+        months = [
+            (year, month)
+            for year in filter(str.isdigit, files.list_names(spark, root))
+            for month in filter(str.isdigit, files.list_names(spark, f"{root}/{year}"))
+        ]
     archive = inspect(list_deliveries(spark, *(f"{root}/{year}/{month}" for year, month in months)))
     if damaged := archive.where(F.col("fault").isNotNull()).select("url", "fault").first():
         raise ValueError(f"cannot read {damaged.url}: {damaged.fault}")

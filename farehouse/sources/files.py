@@ -5,14 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from farehouse.session import unique_name
+from farehouse.session import shared_folder, unique_name
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession | SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -29,7 +31,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
+def make_folder(spark: SparkSession | SparkContext, path: str) -> str:
     """Make sure that a folder exists and return its full address."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -112,6 +114,19 @@ def write_text(spark: SparkSession, path: str, text: str, draft_folder: str) ->
         raise FileExistsError(f"another job has written {path}")
 
 
+def working_path(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder for what is needed until the application ends, and then freed."""
+    return f"{_working_folder(spark.sparkContext, shared_folder(spark))}/{name}"
+
+
+@cache
+def _working_folder(context: SparkContext, shared: str) -> str:
+    folder = make_folder(context, f"{shared}/{unique_name('work')}")
+    system, location = _locate(context, folder)
+    system.deleteOnExit(location)
+    return folder
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under `parent` and remove it again if the block succeeds.

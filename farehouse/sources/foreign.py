@@ -1,7 +1,7 @@
 """Opening other people's Parquet files inside tasks, with PyArrow.
 
-Spark's own reader refuses sound files for their types and spellings, such as times in nanoseconds or
-one column in two cases, and needs a job of its own to learn each file's schema.
+Spark's own reader refuses sound files for their types and spellings, such as times in nanoseconds
+or one column in two cases, and needs a job of its own to learn each file's schema.
 """
 
 from __future__ import annotations
@@ -22,8 +22,28 @@ _COPY_BYTES = 8 * 1024 * 1024
 # Hadoop's names for stores that PyArrow knows by another.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# What PyArrow says of damaged content. It raises these as it does a failure of the storage.
-_DAMAGE = ("thrift", "corrupt", "parquet", "decompress", "page", "end of stream", "level", "header")
+
+class StorageError(Exception):
+    """A file's bytes could not be fetched, which says nothing about the file itself."""
+
+
+class _Fetching:
+    """An open file. PyArrow raises `OSError` for damaged content too, so failed reads must not."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+
+    def __getattr__(self, name: str) -> object:
+        return getattr(self._file, name)
+
+    def read_buffer(self, size: int) -> pa.Buffer:
+        try:
+            return self._file.read_buffer(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def read(self, size: int) -> bytes:
+        return self.read_buffer(size).to_pybytes()
 
 
 def locate(url: str) -> tuple[fs.FileSystem, str]:
@@ -54,41 +74,38 @@ def list_deliveries(folder: str) -> Iterator[dict]:
         }
 
 
-def _open(url: str) -> pq.ParquetFile:
+def _open(url: str) -> pa.NativeFile:
     system, path = locate(url)
-    return pq.ParquetFile(path, filesystem=system, coerce_int96_timestamp_unit="us")
+    return system.open_input_file(path)
+
+
+def _as_parquet(source: pa.NativeFile | _Fetching) -> pq.ParquetFile:
+    return pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
 
 
 def inspect(parts: list[str]) -> dict:
     """The `fields` and row `groups` of a delivery, or the `fault` that makes it unreadable.
 
-    Every page is decoded, so that damage anywhere shows now and not in the middle of a load. Trouble
-    with the storage is no fault of the file, and is raised for the task to be tried again.
+    Every page is decoded, so that damage anywhere shows now and not in the middle of a load.
+    Trouble with the storage is no fault of the file, and is raised for the task to be tried again.
     """
     fields, groups, rows = {}, [], 0
-    try:
-        for part in parts:
-            with _open(part) as file:
+    for part in parts:
+        with _open(part) as source:
+            try:
+                file = _as_parquet(_Fetching(source))
                 for batch in file.iter_batches(_ROWS_AT_ONCE, use_threads=False):
                     batch.validate(full=True)
-                names = _distinct(file.schema_arrow.names)
-                fields |= dict(zip(names, map(_delivered_type, file.schema_arrow.types)))
-                for index in range(file.num_row_groups):
-                    groups.append({"part": part, "index": index, "rows_before": rows})
-                    rows += file.metadata.row_group(index).num_rows
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError) as error:
-        if isinstance(error, OSError) and not _is_damage(error, part):
-            raise
-        return {"fault": str(error).strip()}
+            except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError) as error:
+                return {"fault": str(error).strip()}
+        names = _distinct(file.schema_arrow.names)
+        fields |= dict(zip(names, map(_delivered_type, file.schema_arrow.types)))
+        for index in range(file.num_row_groups):
+            groups.append({"part": part, "index": index, "rows_before": rows})
+            rows += file.metadata.row_group(index).num_rows
     return {"fields": list(fields.items()), "groups": groups} if parts else {"fault": "no files"}
 
 
-def _is_damage(error: OSError, url: str) -> bool:
-    # A storage error names the file, whose own name must not be taken for a complaint.
-    message = str(error).replace(url.rpartition("/")[2], "").lower()
-    return error.errno is None and any(sign in message for sign in _DAMAGE)
-
-
 def _delivered_type(kind: pa.DataType) -> str:
     if pa.types.is_integer(kind):
         return "bigint"
@@ -99,7 +116,7 @@ def _delivered_type(kind: pa.DataType) -> str:
 
 def _distinct(names: list[str]) -> list[str]:
     """`names`, with its position added to each that repeats an earlier one exactly."""
-    return [name if names.index(name) == at else f"{name}#{at + 1}" for at, name in enumerate(names)]
+    return [f"{name}#{at + 1}" if name in names[:at] else name for at, name in enumerate(names)]
 
 
 def copy(source: str, target: str, draft: str) -> None:
@@ -122,7 +139,8 @@ def read_group(group: dict, record: pa.Schema) -> Iterator[dict[str, pa.Array]]:
     The first column with a record column's canonical name fills it if its values fit. All others
     are in the map `texts`, and `spellings` names the one there that a record column is parsed from.
     """
-    with _open(group["part"]) as file:
+    with _open(group["part"]) as source:
+        file = _as_parquet(source)
         names, first = _distinct(file.schema_arrow.names), group["rows_before"] + 1
         for batch in file.iter_batches(_ROWS_AT_ONCE, [group["index"]], use_threads=False):
             unfilled = {canonical_name(field.name): field for field in record}

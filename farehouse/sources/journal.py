@@ -62,7 +62,7 @@ class Journal:
         return files.exists(self.spark, self._marker(step, entry.number))
 
     def length(self) -> int:
-        """The number of entries, by bisection: a listing would grow with every batch of a stream."""
+        """The number of entries, by bisection: a listing would grow with each streamed batch."""
 
         def is_free(number: int) -> bool:
             return not files.exists(self.spark, self._marker("begun", number))

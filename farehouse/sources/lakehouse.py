@@ -13,8 +13,9 @@ from farehouse.functions.names import quoted
 from farehouse.operators.deliveries import typed_records
 from farehouse.operators.star import Star
 from farehouse.schemas import BIGINT, BRONZE_FOLDER, MONTH_FOLDER, STRING, schema
-from farehouse.session import shared_folder, unique_name
+from farehouse.session import unique_name
 from farehouse.sources import catalog
+from farehouse.sources.files import working_path
 from farehouse.sources.publishing import Publisher
 from farehouse.sources.tables import ParquetTable
 
@@ -58,9 +59,9 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
-        """A new, empty lakehouse in the session's shared folder, with a database of its own."""
+        """A new, empty lakehouse with a database of its own, until the application ends."""
         name = unique_name("farehouse")
-        return cls(spark, f"{shared_folder(spark)}/{name}", name)
+        return cls(spark, working_path(spark, name), name)
 
     @property
     def landing_tables(self) -> list[ParquetTable]:

@@ -14,8 +14,9 @@ from farehouse import schemas
 from farehouse.months import Month
 from farehouse.operators.deliveries import as_text_records
 from farehouse.operators.star import Star
-from farehouse.session import shared_folder, unique_name
+from farehouse.session import unique_name
 from farehouse.sources.bronze import read_bronze
+from farehouse.sources.files import working_path
 from farehouse.sources.lakehouse import Lakehouse
 from farehouse.sources.tables import read_or_empty, read_parquet, stream_parquet
 
@@ -56,7 +57,7 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table as a stream of its files."""
     path = _path(spark, folder, name)
     if (landed := _landed(spark, folder, name)) is not None:
-        path = f"{shared_folder(spark)}/{unique_name(name)}"
+        path = working_path(spark, unique_name(name))
         landed.write.parquet(path)
     return stream_parquet(spark, path, schemas.TABLES[name])
 

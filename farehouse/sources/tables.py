@@ -255,7 +255,8 @@ class ParquetTable:
         if not self.partition_by:
             return files.list_names(self.spark, self.path) if change.replaces else outdated, []
         written = set(map(_partition_in, self._folders(staged)))
-        emptied = self._folders(self.path, {*change.partitions, *(written if change.replaces else ())})
+        replaced = {*change.partitions, *(written if change.replaces else ())}
+        emptied = self._folders(self.path, replaced)
         changed = {*written, *map(_partition_in, emptied), *(name for name, _ in change.data_files)}
         return outdated + emptied, sorted(changed)
 
@@ -267,14 +268,15 @@ class ParquetTable:
     def _folders(self, root: str, among: Collection[str] | None = None) -> list[str]:
         """The partition folders that exist under `root`."""
         wanted = [tuple(self._entry(partition).split("/")) for partition in among or ()]
-        found = [()]
+        found = [()] if wanted or among is None else []
         for depth, column in enumerate(self.partition_by, 1):
             on_the_way = {folder[:depth] for folder in wanted}
             found = [
                 (*parent, name)
                 for parent in found
                 for name in files.list_names(self.spark, "/".join([root, *parent]))
-                if name.startswith(f"{column}=") and (among is None or (*parent, name) in on_the_way)
+                if name.startswith(f"{column}=")
+                if among is None or (*parent, name) in on_the_way
             ]
         return ["/".join(folder) for folder in found]
 

@@ -60,7 +60,8 @@ def deduplicate(lake: Lakehouse, bronze: DataFrame, every: str | None = None) ->
     written table is the memory instead: a batch is compared only with its own pickup dates.
 
     A date gets a folder once a record of it has come under its own month. Until then, which for a
-    wrong clock is for ever, its records share one overflow folder that every batch is compared with.
+    wrong clock is for ever, its records share one overflow folder that every batch is compared
+    with.
     """
     table, columns = distinct_records_table(lake), schemas.METER_RECORD.names
 

@@ -2,8 +2,8 @@
 
 A new record moves its zone's fare bound, which can admit an earlier trip or push one out. So all
 candidates are kept, and beside them a small table of fares: per batch and zone, the running moments
-with their bound, and the distinct fares that the batch brought. That table tells whether a bound has
-moved across any fare, so earlier trips are read only when one of them changes sides.
+with their bound, and the distinct fares that the batch brought. That table tells whether a bound
+has moved across any fare, so earlier trips are read only when one of them changes sides.
 """
 
 from __future__ import annotations
@@ -116,8 +116,8 @@ def _is_within(bound: str) -> Column:
 
 def _zone_fares(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The batch's row of `_ZONE_FARES` for each of its zones, with the zone's `earlier_bound`."""
-    fare = F.col("fare_amount")
-    other_rules = {k: rule for k, rule in cleaning.plausibility_rules().items() if k != "fare_bound"}
+    fare, other_rules = F.col("fare_amount"), cleaning.plausibility_rules()
+    del other_rules["fare_bound"]
     moments = F.count(fare), F.avg(fare), F.var_pop(fare) * F.count(fare), F.min(fare), F.max(fare)
     added = arrived.groupBy(*ZONE_MONTH).agg(
         F.struct(*moments).cast(_MOMENTS).alias("added"),
@@ -146,7 +146,7 @@ def _merge(a: Column, b: Column) -> Column:
 
 
 def _bound(moments: Column) -> Column:
-    """As in `cleaning.zone_statistics`: none under two fares, and the fare itself if all are equal."""
+    """As in a batch load: none under two fares, and the fare itself if all are equal."""
     spread = F.sqrt(moments["squares"] / (moments["count"] - 1))
     return (
         F.when(moments["count"] < 2, None)

@@ -1,8 +1,8 @@
 """Live totals over streamed silver trips, kept in stored tables.
 
 These are windowed aggregations without a watermark, since no trip may be dropped as late. Their
-state holds one row per window and zone or rate code: it grows with the calendar, not with trips.
-As it is never dropped, it is kept in RocksDB and not on the heap, unless the session says otherwise.
+state holds one row per window and zone or rate code: it grows with the calendar, not with trips. As
+it is never dropped, it is kept in RocksDB and not on the heap, unless the session says otherwise.
 """
 
 from __future__ import annotations

@@ -215,7 +215,7 @@ def test_any_type_lands_and_nanoseconds_are_rounded_down(lake, tmp_path):
     assert row.extras == {"fare_amount#3": "2", "stops": "[1, 2]", "signature": "b'\\xff'"}
 
 
-def test_damage_behind_a_sound_footer_is_found_but_a_missing_file_is_an_error(tmp_path):
+def test_damage_behind_a_sound_footer_is_a_fault_but_failing_storage_is_not(tmp_path, monkeypatch):
     path = tmp_path / "fleet.parquet"
     pq.write_table(meter_file([bronze_trip()] * 100), path)
     # Made up for the test: the first page is wiped.
@@ -224,6 +224,14 @@ def test_damage_behind_a_sound_footer_is_found_but_a_missing_file_is_an_error(tm
     with pytest.raises(FileNotFoundError):
         foreign.inspect([f"file:{tmp_path}/absent.parquet"])
 
+    class Flaky(pa.BufferReader):
+        def read_buffer(self, size: int) -> pa.Buffer:
+            raise OSError("made up for the test: connection reset")
+
+    monkeypatch.setattr(foreign, "_open", lambda url: Flaky(path.read_bytes()))
+    with pytest.raises(foreign.StorageError):
+        foreign.inspect([f"file:{path}"])
+
 
 def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path):
     def jobs(count: int) -> int:

@@ -205,10 +205,10 @@ def test_the_bridge_ties_out_with_silver_however_large_a_total(spark, lake):
 
 def test_a_month_loads_whatever_lies_in_the_folders_of_others(spark, tmp_path):
     root = tmp_path / "bronze_trips.parquet/partition_0=2019"
-    for month, pickup, kind in (("01", datetime(2019, 1, 1), "double"), ("02", IN_FEBRUARY, "long")):
+    for pickup, kind in ((datetime(2019, 1, 1), "double"), (IN_FEBRUARY, "long")):
         rows = bronze(spark, [bronze_trip(pickup)] * 2).drop(*cleaning.FOLDER)
         rows = rows.withColumn("passenger_count", F.col("passenger_count").cast(kind))
-        rows.write.parquet(f"{root}/partition_1={month}")
+        rows.write.parquet(f"{root}/partition_1={pickup:%m}")
     assert values(queries.silver_backfill(spark, str(tmp_path)), "trips") == [2, 2]
 
     for path in data_files(f"{root}/partition_1=02"):

@@ -84,8 +84,8 @@ def test_copies_in_later_batches_are_not_passed_on(lake, odd, stream_with_a_stop
 def test_wrong_clocks_share_one_folder_and_their_copies_are_still_found(spark, lake, tmp_path):
     feed, table = Feed(spark, tmp_path, "bronze_trips"), bronze.distinct_records_table(lake)
     wrong = [bronze_trip(NOON.replace(year=year), partition_0="2019") for year in (2003, 2076)]
-    for rows in ([*wrong, bronze_trip(partition_1="02")], [*wrong, bronze_trip(), bronze_trip(extra=1)]):
-        feed.send(rows)
+    for rows in ([bronze_trip(partition_1="02")], [bronze_trip(), bronze_trip(extra=1)]):
+        feed.send(wrong + rows)
         bronze.deduplicate(lake, feed.stream).awaitTermination()
     assert values(table.read(), "day") == [NOON.date(), None, None, None]
 
