@@ -12,17 +12,17 @@ import numpy as np
 
 from farehouse.llm.statistics import minimize, sigmoid
 
+# Log-odds beyond this tell a neighbour nothing more, and their probabilities would underflow.
+_CERTAIN = 100
+
 
 class Chains:
-    """Chains of items given by offsets. All of them are walked together, a position at a time."""
+    """Chains of items given by offsets, treated as one chain that has no coupling between them."""
 
     def __init__(self, offsets: np.ndarray):
         lengths = np.diff(offsets)
-        self.firsts, self.lasts = offsets[:-1][lengths > 0], offsets[1:][lengths > 0] - 1
-        self.followers = np.delete(np.arange(offsets[-1]), self.firsts)
-        longest_first = offsets[np.argsort(-lengths, kind="stable")]
-        reaching = len(lengths) - np.cumsum(np.bincount(lengths))
-        self._steps = [longest_first[:count] + place for place, count in enumerate(reaching)][1:-1]
+        firsts, self.lasts = offsets[:-1][lengths > 0], offsets[1:][lengths > 0] - 1
+        self.followers = np.delete(np.arange(offsets[-1]), firsts)
 
     def with_neighbours(self, features: np.ndarray) -> np.ndarray:
         """A constant, each item's features, and how those of its two neighbours differ."""
@@ -33,12 +33,31 @@ class Chains:
 
     def messages(self, evidence: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
         """Each item's log-odds given itself and all before it, and itself and all after it."""
-        forward, backward = evidence.copy(), evidence.copy()
-        for items in self._steps:
-            forward[items] += _passed_on(forward[items - 1], coupling)
-        for items in reversed(self._steps):
-            backward[items - 1] += _passed_on(backward[items], coupling)
-        return forward, backward
+        to_previous = np.zeros(len(evidence))
+        to_previous[self.followers] = coupling
+        to_next = np.roll(to_previous, -1)
+        return _sweep(evidence, to_previous), _sweep(evidence[::-1], to_next[::-1])[::-1]
+
+
+def _sweep(evidence: np.ndarray, couplings: np.ndarray) -> np.ndarray:
+    own = sigmoid(np.multiply.outer(evidence.clip(-_CERTAIN, _CERTAIN), [-1, 1]))
+    stays, turns = sigmoid(np.multiply.outer([1, -1], couplings.clip(-_CERTAIN, _CERTAIN)))
+    beliefs = _beliefs(own[:, :, None] * np.array([[stays, turns], [turns, stays]]).T)
+    return evidence + _passed_on(np.roll(np.log(beliefs[:, 1] / beliefs[:, 0]), 1), couplings)
+
+
+def _beliefs(steps: np.ndarray) -> np.ndarray:
+    """What becomes of even odds after each of the 2 by 2 `steps`.
+
+    Steps are multiplied in pairs, then those in pairs and so on. The work is linear, and a chain of
+    a million items takes twenty vector operations rather than a million small ones.
+    """
+    beliefs = steps.sum(axis=2)
+    if len(steps) > 1:
+        doubles = steps[1::2] @ steps[:-1:2]
+        beliefs[1::2] = _beliefs(doubles / doubles.sum(axis=(1, 2), keepdims=True))
+        beliefs[2::2] = np.einsum("nij,nj->ni", steps[2::2], beliefs[1:-1:2])
+    return beliefs / beliefs.sum(axis=1, keepdims=True)
 
 
 def _passed_on(log_odds: np.ndarray, coupling: float) -> np.ndarray:

@@ -144,10 +144,10 @@ def _targets(ranges: DataFrame, mixture: Mixture) -> DataFrame:
     gives too low a level except the right one, so the highest is the answer.
     """
     weight, cap = F.col("weight"), F.col("source_size") * float(mixture.max_epochs)
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
+    order = F.struct(weight == 0, F.try_divide(cap, weight), "source")
+    filling, backwards = Window.orderBy(order), Window.orderBy(order.desc())
     everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - cap
-    open_weight = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
+    full, open_weight = F.sum(cap).over(filling) - cap, F.sum(weight).over(backwards)
     level = F.try_divide(mixture.scale * F.sum("source_size").over(everyone) - full, open_weight)
     share = F.coalesce(F.max("level").over(everyone) * weight, F.lit(0.0))
     return (

@@ -39,6 +39,7 @@ def fewest_edits(pattern: str, text: str) -> int:
 
 
 def garbled(chance: random.Random, text: str, edits: int) -> str:
+    """`text` with typing errors that are made up for the test."""
     for _ in range(edits):
         at = chance.randrange(len(text))
         text = text[:at] + chance.choice(["", "a", "b"]) + text[at + chance.randrange(2) :]

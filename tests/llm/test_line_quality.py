@@ -60,6 +60,13 @@ def test_the_gradient_is_that_of_the_likelihood():
     assert at(PARAMETERS)[1] == pytest.approx(slopes, abs=1e-5)
 
 
+def test_a_very_long_chain_with_extreme_evidence_stays_finite():
+    evidence = np.tile([5000.0, 0, 5000, -5000, 0, -5000], 100_000)[:, None]
+    marginals = ChainModel(np.ones(1), 2.0).marginals(evidence, Chains(np.array([0, 600_000])))
+    between = 1 / (1 + np.exp(-4))
+    assert np.allclose(marginals.reshape(-1, 6), [1, between, 1, 0, 1 - between, 0])
+
+
 def test_a_mixed_document_scores_the_share_of_its_good_characters(spark, model):
     chance = random.Random(2)
     good, bad = prose(chance, 6), junk(chance, 4)

@@ -83,6 +83,7 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, survivors):
     stage, long = dict(corpus_pipeline.STAGES)[name], prose(random.Random(2), 5000)
     rows = [*((1, text) for text in WORDLESS), *[(2, CLEAN[2], None, "small")] * 2, (None, long)]
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows), "score", "n_words", "matches")
+    docs = docs.selectExpr("*", "map(1, array(struct(1.5))) AS nested", "now() AS at", "NULL AS no")
     kept = stage(spark, docs, folder)
     found = kept.orderBy(F.col("doc_id").asc_nulls_last()).collect()
     assert [row.doc_id for row in found] == survivors
