@@ -52,6 +52,8 @@ class Publisher:
 
     def publish(self, staged: str, outdated: Collection[str], **notes: Any) -> None:
         """Put the `staged` files in place of the `outdated` relative paths."""
+        # Noted within the journal's folder, so that a stopped lakehouse can be moved and resumed.
+        staged = "/".join(staged.split("/")[-2:])
         self._carry_out(self.journal.begin(staged=staged, outdated=sorted(outdated), **notes))
 
     def recover(self) -> None:
@@ -65,5 +67,5 @@ class Publisher:
             retired = f"{self.retired}/{unique_name(f'{entry.number:08}')}"
             files.move_entries(self.spark, self.path, retired, entry.details["outdated"])
             self.journal.reach(entry, _CLEARED)
-        files.move_folder(self.spark, entry.details["staged"], self.path)
+        files.move_folder(self.spark, f"{self.journal.folder}/{entry.details['staged']}", self.path)
         self.journal.finish(entry)

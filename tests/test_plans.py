@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from farehouse import Month
 from farehouse.months import during
-from farehouse.operators import cleaning
+from farehouse.operators import cleaning, facts
 from farehouse.operators.joins import BROADCAST_LIMIT_SETTING
 from farehouse.plans import gold, queries, silver
 from farehouse.quality import queries as quality
 from farehouse.reports import queries as reports
-from farehouse.sources.snapshot import read_table
+from farehouse.sources.snapshot import read_star, read_table
 from farehouse.sources.tables import ParquetTable
 from tests.building import NOON, data_files, fact_trip, frame, silver_trip
 
@@ -113,6 +113,17 @@ def test_only_suspects_are_shuffled_even_if_their_keys_cannot_be_broadcast(
     assert re.search(r"_bits.*BroadcastHashJoin|BroadcastHashJoin.*_bits", below_last_shuffle, re.S)
 
 
+def test_repairs_do_not_shuffle_the_whole_fact(spark, sample, setting, explain, monkeypatch):
+    setting(BROADCAST_LIMIT_SETTING, -1)
+    stored, checkpoint = [], facts.checkpoint
+    monkeypatch.setattr(facts, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    star = read_star(spark, sample)
+    repeats = facts.duplicate_trips(star).count()
+    assert "SortMergeJoin" not in explain(stored[0])
+    assert stored[0].count() < 2 * repeats + 0.01 * star.fact.count()
+    assert "Exchange" not in explain(queries.star_key_repair(spark, sample))
+
+
 def test_a_load_opens_no_file_of_an_earlier_silver_month(spark, lake):
     trips = [silver_trip(NOON + timedelta(days=days)) for days in (-30, 0, 1)]
     lake.silver_trips.replace(silver.with_month_folders(frame(spark, "silver_trips", trips)))

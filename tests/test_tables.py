@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
@@ -76,12 +77,21 @@ def test_a_rewrite_stopped_after_old_rows_are_gone_is_completed_by_the_next_writ
     assert stored(table) == {1: TUESDAY, 2: MONDAY, 3: TUESDAY, 4: MONDAY}
 
 
+def test_a_copy_of_a_stopped_lakehouse_recovers_on_its_own(spark, lake, tmp_path):
+    with stopping_while_publishing("fact_trips"):
+        lake.fact_trips.append(trips(spark, {1: MONDAY, 2: TUESDAY}))
+    copy = Lakehouse(spark, shutil.copytree(lake.root, tmp_path / "copy"))
+    for table in (copy.fact_trips, lake.fact_trips):
+        table.recover()
+        assert stored(table) == {1: MONDAY, 2: TUESDAY}
+
+
 def test_a_rewrite_removes_its_own_staging_folder_and_keeps_the_old_files(spark, lake):
     table = lake.fact_trips
     table.replace(trips(spark, {1: MONDAY}))
     (old,) = data_files(table.path)
     table.replace(table.read())
-    assert not Path(table.writes.last().details["staged"].removeprefix("file:")).parent.exists()
+    assert not Path(table.writes.folder, table.writes.last().details["staged"]).parent.exists()
     assert [path.name for path in data_files(f"{table.folder}/_retired")] == [old.name]
     assert stored(table) == {1: MONDAY}
 
