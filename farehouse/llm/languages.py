@@ -8,19 +8,20 @@ just what separates those two, and the machines vote. Each machine is trained in
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.statistics import minimize, sigmoid
-from farehouse.llm.texts import Texts, matrix_array, struct_array, text_function, to_matrix
+from farehouse.llm.texts import Texts, matrix_array, slices, struct_array, text_function, to_matrix
 from farehouse.operators.lineage import columnar_checkpoint
 
 UNDETERMINED = "und"
@@ -150,11 +151,12 @@ def fit_language_model(
     sizes = dict(distinct_texts.orderBy("lang").limit(max_languages + 1).collect())
     if len(sizes) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
-    sample = columnar_checkpoint(_sample(rows, sizes, max_per_language, bits))
+    sample = columnar_checkpoint(_sample(rows, sizes, max_per_language))
 
-    def total(texts: pa.Table) -> pa.Table:
-        sums = to_matrix(texts["profile"], 1 << bits).sum(axis=0, dtype=float, keepdims=True)
-        return pa.table({"lang": texts["lang"][:1], "sums": matrix_array(sums)})
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, profiles = _gather(batches, bits)
+        sums = profiles.sum(axis=0, dtype=float, keepdims=True)
+        yield pa.record_batch({"lang": texts["lang"][:1].to_pylist(), "sums": matrix_array(sums)})
 
     totals = sample.groupBy("lang").applyInArrow(total, "lang string, sums array<double>")
     totals = totals.toArrow().sort_by("lang")
@@ -177,9 +179,8 @@ def fit_language_model(
     return LanguageModel(docs.sparkSession.sparkContext.broadcast(vars(parameters)))
 
 
-def _sample(rows: DataFrame, sizes: Mapping[str, int], per_language: int, bits: int) -> DataFrame:
-    """`lang`, `draw` and `profile` of the texts with the lowest hashes in each language."""
-    describe = text_function(lambda texts: matrix_array(_profiles(texts, bits)[0]), "array<float>")
+def _sample(rows: DataFrame, sizes: Mapping[str, int], per_language: int) -> DataFrame:
+    """The distinct texts of each language whose hash, as `draw`, is lowest."""
     # A first sieve leaves about twice the sample, so that no language's texts meet in one task.
     shares = (F.when(F.col("lang") == lang, 2 * per_language / n) for lang, n in sizes.items())
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
@@ -189,10 +190,22 @@ def _sample(rows: DataFrame, sizes: Mapping[str, int], per_language: int, bits:
         .dropDuplicates(["lang", "draw"])
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= per_language)
-        .select("lang", "draw", describe("text").alias("profile"))
+        .select("lang", "draw", "text")
     )
 
 
+def _gather(batches: Iterator[pa.RecordBatch], bits: int) -> tuple[pa.Table, np.ndarray]:
+    """Sampled rows in a fixed order, with their profiles in place of their texts."""
+    rows, profiles = [], []
+    for batch in batches:
+        text = batch["text"]
+        rows += batch.drop_columns(["text"]).to_pylist()
+        profiles += [_profiles(Texts(text[part]), bits)[0] for part in slices(text)]
+    table = pa.Table.from_pylist(rows)
+    order = pc.sort_indices(table, [("lang", "ascending"), ("draw", "ascending")])
+    return table.take(order), np.concatenate(profiles)[order.to_numpy()]
+
+
 def _squared_hinge(
     weights: np.ndarray, signed_profiles: np.ndarray, costs: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:
@@ -208,14 +221,15 @@ def _train_machines(
     if not contests:
         return np.empty((0, 1 << bits), np.float32)
 
-    def train(texts: pa.Table) -> pa.Table:
-        texts = texts.sort_by([("lang", "ascending"), ("draw", "ascending")])
-        is_first = texts["lang"].to_numpy() == contests[texts["contest"][0].as_py()][0]
-        signed = to_matrix(texts["profile"], 1 << bits) * np.float32(2 * is_first - 1)[:, None]
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, signed = _gather(batches, bits)
+        contest = texts["contest"][0].as_py()
+        is_first = texts["lang"].to_numpy() == contests[contest][0]
+        signed[~is_first] *= -1
         costs = 0.5 / np.where(is_first, is_first.mean(), 1 - is_first.mean())
         loss = partial(_squared_hinge, signed_profiles=signed, costs=costs, penalty=penalty)
         weights = minimize(loss, 1 << bits).astype(np.float32)
-        return pa.table({"contest": texts["contest"][:1], "weights": matrix_array(weights[None])})
+        yield pa.record_batch({"contest": [contest], "weights": matrix_array(weights[None])})
 
     entered = (
         F.when(F.col("lang") == lang, F.lit([n for n, pair in enumerate(contests) if lang in pair]))
@@ -224,6 +238,6 @@ def _train_machines(
     machines = (
         sample.withColumn("contest", F.explode(F.coalesce(*entered)))
         .groupBy("contest")
-        .applyInArrow(train, "contest int, weights array<float>")
+        .applyInArrow(train, "contest bigint, weights array<float>")
     )
     return to_matrix(machines.toArrow().sort_by("contest")["weights"], 1 << bits)
