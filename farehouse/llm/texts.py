@@ -23,7 +23,11 @@ from farehouse.llm.hashing import StringNamer
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 512
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark's own batch sizes are meant for narrow rows, and hold too many long texts at once.
+_BATCH_SIZES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 # Kinds of character. Letters come first, so that `kind <= CAPITAL` tests for one.
 LETTER, CAPITAL, DIGIT, BLANK, STOP, EXCLAMATION, PUNCTUATION, SYMBOL = KINDS = range(8)
@@ -131,9 +135,10 @@ def slices(column: pa.Array) -> Iterator[slice]:
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """Unless the session has a size of its own: batches lie outside the heap, on both sides."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "4MB")
+    """A session's own values win."""
+    for key, value in _BATCH_SIZES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def map_slices(
