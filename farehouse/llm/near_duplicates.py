@@ -22,6 +22,7 @@ from farehouse.llm.columns import Carried, fingerprint
 from farehouse.llm.components import connected_components, local_components
 from farehouse.llm.minhash import ShingleSets, Similarity, prune
 from farehouse.llm.texts import Texts, matrix_array, slices, struct_array, text_function
+from farehouse.operators.bloom import BloomFilter
 from farehouse.operators.lineage import columnar_checkpoint
 
 BLOCK_SHINGLES = 1 << 18
@@ -60,7 +61,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the `similarity_classes`, with all its columns unchanged.
 
-    The smallest `doc_id` stays, null last. Ties go by content, so reruns agree.
+    The smallest `doc_id` stays, null last. Ties go by content, so reruns agree. Rows that a Bloom
+    filter shows to be alone in their class pass straight through.
     """
     # Links are not counted here, so a core may take in all that is linked to its centre.
     classes = _classify_texts(docs, similarity, similarity.threshold, block_shingles)
@@ -68,13 +70,11 @@ def drop_near_duplicates(
     own = Carried(docs)
     row, doc_id = F.struct(*own.names), F.col("doc_id")
     order = F.struct(doc_id.isNull(), doc_id, F.xxhash64(row.cast("string")))
-    return own.restore(
-        docs.select(fingerprint("text").alias("key"), *own.columns)
-        .groupBy("key")
-        .agg(F.min_by(row, order).alias("row"))
-        .select("key", "row.*")
-        .join(losers, "key", "left_anti")
-    )
+    rows, key_hash = docs.select(fingerprint("text").alias("key"), *own.columns), F.xxhash64("key")
+    in_company = BloomFilter(classes.where(F.col("class_size") > 1).select(key_hash))
+    alone, others = in_company.split(rows, key_hash)
+    firsts = others.groupBy("key").agg(F.min_by(row, order).alias("row")).select("key", "row.*")
+    return own.restore(alone.union(firsts.join(losers, "key", "left_anti")))
 
 
 def _classify_texts(
@@ -83,8 +83,7 @@ def _classify_texts(
     """Per distinct text: its class, its links, and whether it holds the class's first document."""
     keyed = docs.select("doc_id", "text", fingerprint("text").alias("key"))
     nodes = _distinct_texts(keyed, similarity)
-    texts = keyed.groupBy("key").agg(F.first("text").alias("text"))
-    candidates = tiles.find_candidates(nodes, texts, similarity)
+    candidates = tiles.find_candidates(nodes, keyed, similarity)
     placed = tiles.place(candidates, similarity, closeness, block_shingles)
     cores = placed.where(F.col("core").isNotNull())
     cores = cores.select("node", "core", F.col("pile_copies") - F.col("copies"))

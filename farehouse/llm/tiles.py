@@ -27,12 +27,16 @@ from farehouse.llm.arrays import find_sorted, owners, running_sum
 from farehouse.llm.hashing import distinct_within
 from farehouse.llm.minhash import Similarity
 from farehouse.llm.texts import Texts, text_function
+from farehouse.operators.bloom import sift
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import columnar_checkpoint
 
 
-def find_candidates(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `nodes` that may have a partner, with their `text` and the `buckets` to look in."""
+def find_candidates(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `nodes` that may have a partner, with the `buckets` to look in and their `text`.
+
+    The texts are fetched by `key` from `docs`, of which few others are shuffled.
+    """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = columnar_checkpoint(
         entries.groupBy("bucket")
@@ -41,7 +45,7 @@ def find_candidates(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
     )
     by_size = F.array_sort(F.collect_list(F.struct("members", "bucket", "leader")))
     needed = F.greatest(F.count("*") - similarity.least_bands + 1, F.lit(0)).cast("int")
-    return columnar_checkpoint(
+    candidates = columnar_checkpoint(
         entries.join(shared, "bucket")
         .groupBy("node")
         .agg(F.slice(by_size, 1, needed).alias("own"), F.sum("members").alias("company"))
@@ -49,8 +53,9 @@ def find_candidates(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
         .select("node", "company", F.array_min("own.leader").alias("pile"), "own.bucket")
         .withColumnRenamed("bucket", "buckets")
         .join(nodes.select("node", "key", "copies", "weight"), "node")
-        .join(texts, "key")
     )
+    texts = sift(docs, candidates, ["key"]).groupBy("key").agg(F.first("text").alias("text"))
+    return columnar_checkpoint(candidates.join(texts, "key"))
 
 
 def place(
