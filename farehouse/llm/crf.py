@@ -40,9 +40,9 @@ class Chains:
 
 
 def _sweep(evidence: np.ndarray, couplings: np.ndarray) -> np.ndarray:
-    own = sigmoid(np.multiply.outer(evidence.clip(-_CERTAIN, _CERTAIN), [-1, 1]))
-    stays, turns = sigmoid(np.multiply.outer([1, -1], couplings.clip(-_CERTAIN, _CERTAIN)))
-    beliefs = _beliefs(own[:, :, None] * np.array([[stays, turns], [turns, stays]]).T)
+    good, stays = (np.exp(odds.clip(-_CERTAIN, _CERTAIN)) for odds in (evidence, couplings))
+    steps = np.column_stack([stays, np.ones_like(good), good, good * stays])
+    beliefs = _beliefs(steps.reshape(-1, 2, 2))
     return evidence + _passed_on(np.roll(np.log(beliefs[:, 1] / beliefs[:, 0]), 1), couplings)
 
 
