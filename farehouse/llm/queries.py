@@ -65,9 +65,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page is allowed, by a listed rule or by what the listed pages teach."""
+    """Whether each page is allowed, by a listed rule or by what the known bad pages teach."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    blocked = url_filter.listed_rule("url", URL_RULES)["verdict"] == BLOCK
+    blocked = url_filter.weak_label("url", URL_RULES)
     mined = url_filter.mine_rules(pages.withColumn("blocked", blocked))
     return url_filter.filter_urls(pages, URL_RULES, mined).drop("url")
 

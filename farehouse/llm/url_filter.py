@@ -21,6 +21,15 @@ from farehouse.operators.lineage import checkpoint, columnar_checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark a host as one of advertising, adult content, gambling, drug sales or fraud.
+SPAM_WORDS = tuple(
+    """
+    ads adult bets betting casino escort gambling malware phishing pills poker porn slots spam
+    viagra warez xxx
+    """.split()
+)
+SPAM_TOKEN = "topic:spam"
+
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
@@ -39,14 +48,20 @@ def path(url: Column | str) -> Column:
 
 
 def tokens(url: Column | str) -> Column:
-    """The distinct runs of letters and digits in host, path and query, such as `host:www`."""
+    """The distinct runs of letters and digits in host, path and query, such as `host:www`.
+
+    A host with any of the `SPAM_WORDS` also gets `SPAM_TOKEN`. Words that are each too rare to
+    support a rule can thus support one together.
+    """
 
     def of(part: str, group: int) -> Column:
         text = _lower(F.regexp_extract(or_empty(url), _PARTS, group))
         runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
         return F.transform(runs, lambda run: F.concat(F.lit(f"{part}:"), run))
 
-    return F.array_distinct(F.concat(of("host", 1), of("path", 2), of("query", 3)))
+    is_spam = F.arrays_overlap(of("host", 1), F.lit([f"host:{word}" for word in SPAM_WORDS]))
+    topics = F.array_compact(F.array(F.when(is_spam, SPAM_TOKEN)))
+    return F.array_distinct(F.concat(topics, of("host", 1), of("path", 2), of("query", 3)))
 
 
 @dataclass(frozen=True)
@@ -71,6 +86,17 @@ def listed_rule(url: Column | str, rules: Sequence[ListedRule]) -> Column:
     return F.coalesce(*cases, F.lit(None)).cast("struct<rule: string, verdict: string>")
 
 
+def weak_label(url: Column | str, listed: Sequence[ListedRule]) -> Column:
+    """A `blocked` label for `mine_rules`, where nobody has judged the URLs of a crawl.
+
+    It is true if a listed rule blocks the URL or one of the `SPAM_WORDS` is a token of its host.
+    All other URLs, null included, count as allowed. Without them the labels would be biased: a
+    token that the list happens to cover only on blocked hosts would be blocked on every host.
+    """
+    is_listed = listed_rule(url, listed)["verdict"].eqNullSafe(BLOCK)
+    return is_listed | F.array_contains(tokens(url), SPAM_TOKEN)
+
+
 def mine_rules(
     labelled: DataFrame,
     min_support: float = 0.005,

@@ -7,7 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 from farehouse.llm import queries, queries_sql
-from farehouse.llm.url_filter import filter_urls, mine_rules, tokens
+from farehouse.llm.url_filter import filter_urls, mine_rules, tokens, weak_label
 from tests.building import values
 from tests.llm.corpora import (
     assert_matches_sql,
@@ -73,6 +73,35 @@ def test_mined_rules_and_their_matches_are_those_from_all_subsets(spark, either_
     assert values(filter_urls(pages, [], mined).where("verdict = 'block'"), "page_id") == blocked
 
 
+def test_weak_labels_mark_blocked_paths_and_spam_hosts_only(spark):
+    labelled = [
+        ("http://a.example.net/es/1", True),
+        ("http://Lucky-CASINO.example.com/de/", True),
+        ("http://roads.example.org/casino", False),
+        ("http://www.example.com/en/", False),
+        ("casino", False),
+        (None, False),
+    ]
+    pages = table(spark, LABELLED, labelled)
+    assert pages.select("url", weak_label("url", queries.URL_RULES)).collect() == labelled
+    assert pages.where(weak_label("url", [])).collect() == labelled[1:2]
+
+
+def test_a_listed_path_is_not_blocked_on_hosts_that_its_rule_does_not_name(spark, tmp_path):
+    sites = [f"news.example.{end}/{lang}" for end in ("com", "net", "org") for lang in ("en", "es")]
+    sites += ["lucky-casino.example.org/en"] * 3
+    urls = [f"http://{site}/{number}" for number, site in enumerate(sites * 20)]
+    pages = table(spark, PAGES, enumerate([*urls, "http://lucky-dice.example.org/es/"]))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    unlisted = queries.url_verdicts(spark, str(tmp_path)).where("rule IS NULL")
+    assert set(values(unlisted, "host", "verdict")) == {
+        ("news.example.net", "allow"),
+        ("news.example.org", "allow"),
+        ("lucky-casino.example.org", "block"),
+        ("lucky-dice.example.org", "block"),
+    }
+
+
 def test_odd_rows_have_defined_results(spark):
     template = "/".join(f"step{n}" for n in range(60))
     rows = [(f"http://a.example/{template}/spam/{n}", True) for n in range(6)]
