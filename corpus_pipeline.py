@@ -8,6 +8,7 @@ says, and no rows give no rows.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from farehouse import build_session
 from farehouse.llm import decontamination, mixing, near_duplicates, queries, repeats
 from farehouse.operators.lineage import columnar_checkpoint
+from farehouse.sources import files
+from farehouse.sources.publishing import Publisher
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,12 +71,49 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, folder: str, output: str) -> dict[str, int]:
+    """As `run`, but keep each result as `<output>/<stage>`, and return how many rows each has.
+
+    A stage's result appears whole or not at all. After a stop, the same call skips the stages that
+    are done. It refuses an `output` that was made from other input files or by another job.
+    """
+    docs, inputs = queries.read_table(spark, folder, "documents"), _input_digest(spark, folder)
+    rows = {}
+    for name, stage in STAGES:
+        result = Publisher(spark, output, name)
+        if not _is_done(result, inputs):
+            with result.staging() as staged:
+                stage(spark, docs, folder).write.parquet(staged)
+                result.publish(staged, outdated=(), inputs=inputs)
+        docs = spark.read.parquet(files.without_wildcards(result.path))
+        rows[name] = docs.count()
+    return rows
+
+
+def _input_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the addresses of all input files."""
+    tables = (queries.read_table(spark, folder, name) for name in INPUT_TABLES)
+    addresses = sorted(address for table in tables for address in table.inputFiles())
+    return sha256("\n".join(addresses).encode()).hexdigest()
+
+
+def _is_done(result: Publisher, inputs: str) -> bool:
+    entry = result.journal.last()
+    if entry is None and not files.exists(result.spark, result.path):
+        return False
+    if entry is None or entry.details.get("inputs") != inputs:
+        raise FileExistsError(f"{result.path} was not made from these files; name a new output")
+    result.recover()
+    return True
+
+
 def main() -> None:
     parser = ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("folder", help="holds documents, labels and benchmark as <name>.parquet")
-    parser.add_argument("output", help="a new Parquet folder for the mix")
+    parser.add_argument("output", help="gets a folder per stage; name it again to resume a run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.folder).write.parquet(arguments.output)
+    for name, rows in run_resumably(build_session(), arguments.folder, arguments.output).items():
+        print(f"{name}: {rows} rows")
 
 
 if __name__ == "__main__":

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from farehouse.llm import queries
 from farehouse.operators.lineage import columnar_checkpoint
+from farehouse.sources import files
 from tests.building import values
 from tests.llm.corpora import (
     DOCUMENTS,
@@ -69,6 +70,43 @@ def test_each_stage_removes_its_own_cases_and_the_run_chains_them(spark, folder)
     assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(1.5 * supply, abs=2)
 
 
+def stop(*_):
+    raise InterruptedError
+
+
+def test_a_stopped_run_resumes_without_repeating_a_stage(spark, folder, tmp_path, monkeypatch):
+    output, stages = str(tmp_path / "mix [1]"), corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+
+    # The first stage is written and noted, but its files are not yet in place.
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_folder", stop)
+        corpus_pipeline.run_resumably(spark, folder, output)
+    assert files.list_names(spark, output) == []
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stopping[0], stages[1], stopping[2]])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, folder, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stopping[:2], *stages[2:]])
+    rows = corpus_pipeline.run_resumably(spark, folder, output)
+    monkeypatch.undo()
+    mixed = sorted(corpus_pipeline.run(spark, folder).collect())
+    assert list(rows.values()) == [45, 43, 42, 41, len(mixed)]
+    stored = spark.read.parquet(files.without_wildcards(f"{output}/source_mixing"))
+    assert sorted(stored.collect()) == mixed
+
+
+def test_a_run_leaves_alone_what_was_not_made_from_its_input(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("none", lambda _, docs, __: docs.limit(0))])
+    assert corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/mix") == {"none": 0}
+    other_corpus = shutil.copytree(folder, f"{tmp_path}/corpus")
+    (tmp_path / "foreign" / "none").mkdir(parents=True)
+    for corpus, output in ((other_corpus, "mix"), (folder, "foreign")):
+        with pytest.raises(FileExistsError, match="not made from these files"):
+            corpus_pipeline.run_resumably(spark, corpus, f"{tmp_path}/{output}")
+
+
 @pytest.mark.parametrize(
     ("name", "survivors"),
     [
