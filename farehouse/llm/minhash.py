@@ -21,16 +21,16 @@ class Similarity:
 
     Candidates share `least_bands` of their signatures' bands. They are then compared `step` hashes
     at a time, and dropped once the posterior probability that they reach the threshold is below
-    `tolerance`. A pair exactly at the threshold is lost about once in a million times, and one
-    above it far more rarely.
+    `tolerance`. The bands and each step can lose a pair, and one group of near copies can have
+    millions near the threshold. The defaults lose fewer than one in 10 ** 11 of those at it.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 48
+    bands: int = 96
     band_size: int = 3
-    step: int = 24
-    tolerance: float = 1e-6
+    step: int = 48
+    tolerance: float = 1e-12
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1:
