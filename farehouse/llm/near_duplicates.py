@@ -39,7 +39,7 @@ def similarity_classes(
 
     `n_links` counts the other rows whose similarity reaches the threshold, exact copies included. A
     class is all that links connect, and its id is its smallest `doc_id`. The result does not depend
-    on `block_shingles`, the expected size of a block.
+    on `block_shingles`, which bounds the expected size of a block.
 
     A text with fewer words than a shingle is a single shingle, so null, empty and blank texts form
     one class. Long texts are compared whole. Repeated rows are copies of each other. `doc_id` may
@@ -150,7 +150,9 @@ def _verify(dealt: DataFrame, similarity: Similarity) -> DataFrame:
         return verdicts.filter(links > 0)
 
     schema = "node bigint, other bigint, links bigint"
-    return dealt.groupBy("low", "high").applyInArrow(judge, schema)
+    # Ranges are sized from a sample, whereas a hash would give some tasks several full tiles.
+    balanced = dealt.repartitionByRange("low", "high")
+    return balanced.groupBy("low", "high").applyInArrow(judge, schema)
 
 
 def _linked_pairs(

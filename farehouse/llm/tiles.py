@@ -31,6 +31,12 @@ from farehouse.operators.bloom import sift
 from farehouse.operators.joins import Lookup
 from farehouse.operators.lineage import columnar_checkpoint
 
+# The work on a pile grows with the square of its texts. So that it does not fall to a few tasks, a
+# pile is cut into blocks of few texts. Each block sends every text to one more tile, which is why
+# only size, and not this rule, can ask for more than `_SPREAD` blocks.
+_FEW_TEXTS = 256
+_SPREAD = 16
+
 
 def find_candidates(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The `nodes` that may have a partner, with the `buckets` to look in and their `text`.
@@ -63,7 +69,7 @@ def place(
 ) -> DataFrame:
     """Give each candidate its `pile`, that pile's number of `blocks`, and its `pile_copies`.
 
-    Where a pile is more than one block, the nodes with a similarity of `closeness` to its most
+    Where a pile is above `block_shingles`, the nodes with a similarity of `closeness` to its most
     typical one get that node as their `core`, and become a pile of their own.
     """
     typical = F.max_by(F.struct("node", "text"), F.struct("company", "node")).alias("typical")
@@ -77,7 +83,8 @@ def place(
         # Nodes are numbered from 0, which leaves the negative numbers for the piles of cores.
         pile = F.coalesce(-1 - F.col("core"), "pile")
         placed = columnar_checkpoint(placed.withColumn("pile", pile))
-    blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
+    spread = F.least(F.ceil(F.count("*") / _FEW_TEXTS), F.lit(_SPREAD))
+    blocks = F.greatest(F.ceil(F.sum("weight") / block_shingles), spread).alias("blocks")
     sizes = placed.groupBy("pile").agg(blocks, F.sum("copies").alias("pile_copies"))
     notable = Lookup(sizes.where((F.col("blocks") > 1) | (F.col("pile") < 0)), ["pile"])
     return notable.join(placed).fillna({"blocks": 1})

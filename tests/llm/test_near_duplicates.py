@@ -28,10 +28,15 @@ from tests.llm.corpora import (
 )
 
 
+def are_similar(a: set, b: set) -> bool:
+    shared = len(a & b)
+    return 5 * shared >= 4 * (len(a) + len(b) - shared)
+
+
 def classes_by_brute_force(texts: list[str]) -> list[tuple[int, int, int, int]]:
     split = map(words_of, texts)
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in split]
-    links = [[n for n, b in enumerate(sets) if 5 * len(a & b) >= 4 * len(a | b)] for a in sets]
+    links = [[n for n, b in enumerate(sets) if are_similar(a, b)] for a in sets]
     classes, before = list(range(len(texts))), None
     while classes != before:
         before, classes = classes, [min(classes[n] for n in own) for own in links]
@@ -77,6 +82,16 @@ def test_neither_a_common_passage_nor_many_close_copies_fill_tiles(spark, monkey
     assert dealt[0].count() < 10
 
 
+def test_a_large_group_near_the_threshold_is_spread_over_small_tiles(spark, monkeypatch):
+    chance, dealt, deal_out = random.Random(5), [], tiles.deal_out
+    page = fresh_words(chance, 60)
+    texts = [" ".join(edited(chance, page, 1)) for _ in range(1500)]
+    monkeypatch.setattr(tiles, "deal_out", lambda rows: dealt.append(deal_out(rows)) or dealt[-1])
+    found = similarity_classes(documents(spark, texts))
+    assert values(found, *found.columns) == classes_by_brute_force(texts)
+    assert max(values(dealt[0].groupBy("low", "high").count(), "count")) < 600
+
+
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     chance, similarity = random.Random(2), Similarity()
     originals = [fresh_words(chance, 104) for _ in range(300)]
