@@ -151,7 +151,9 @@ def _verify(dealt: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "node bigint, other bigint, links bigint"
     # Ranges are sized from a sample, whereas a hash would give some tasks several full tiles.
-    balanced = dealt.repartitionByRange("low", "high")
+    # Their number is fixed: adaptive execution would merge them by bytes, but the work is in pairs.
+    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    balanced = dealt.repartitionByRange(tasks, "low", "high")
     return balanced.groupBy("low", "high").applyInArrow(judge, schema)
 
 
