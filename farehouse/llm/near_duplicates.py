@@ -48,10 +48,10 @@ def similarity_classes(
     """
     # By the triangle inequality, texts that are this close to a third one are linked to each other.
     closeness = (1 + similarity.threshold) / 2
-    classes = _classify_texts(docs, similarity, closeness, block_shingles)
+    members, classes = _classify_texts(docs, similarity, closeness, block_shingles)
     return (
         docs.select("doc_id", fingerprint("text").alias("key"))
-        .join(classes, "key")
+        .join(members.join(classes, "component"), "key")
         .select("doc_id", "class_id", "class_size", "n_links")
     )
 
@@ -62,25 +62,31 @@ def drop_near_duplicates(
     """One row of each of the `similarity_classes`, with all its columns unchanged.
 
     The smallest `doc_id` stays, null last. Ties go by content, so reruns agree. Rows that a Bloom
-    filter shows to be alone in their class pass straight through.
+    filter shows to be alone in their class pass straight through. The others are matched by text
+    and not by class, so a large class is spread over all tasks.
     """
     # Links are not counted here, so a core may take in all that is linked to its centre.
-    classes = _classify_texts(docs, similarity, similarity.threshold, block_shingles)
-    losers = classes.where(~F.col("is_first")).select("key")
+    members, classes = _classify_texts(docs, similarity, similarity.threshold, block_shingles)
+    linked = members.where(F.col("n_links") > 0).select("key")
+    winners = classes.where(F.col("class_size") > 1).select(F.col("first_key").alias("key"))
+    losers = linked.join(winners, "key", "left_anti")
     own = Carried(docs)
     row, doc_id = F.struct(*own.names), F.col("doc_id")
     order = F.struct(doc_id.isNull(), doc_id, F.xxhash64(row.cast("string")))
     rows, key_hash = docs.select(fingerprint("text").alias("key"), *own.columns), F.xxhash64("key")
-    in_company = BloomFilter(classes.where(F.col("class_size") > 1).select(key_hash))
-    alone, others = in_company.split(rows, key_hash)
+    alone, others = BloomFilter(linked.select(key_hash)).split(rows, key_hash)
     firsts = others.groupBy("key").agg(F.min_by(row, order).alias("row")).select("key", "row.*")
     return own.restore(alone.union(firsts.join(losers, "key", "left_anti")))
 
 
 def _classify_texts(
     docs: DataFrame, similarity: Similarity, closeness: float, block_shingles: int
-) -> DataFrame:
-    """Per distinct text: its class, its links, and whether it holds the class's first document."""
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts and their classes, both stored and with the class as `component`.
+
+    A text has its `key` and `n_links`. A class has its `class_id` and `class_size`, and the text of
+    its first document as `first_key`.
+    """
     keyed = docs.select("doc_id", "text", fingerprint("text").alias("key"))
     nodes = _distinct_texts(keyed, similarity)
     candidates = tiles.find_candidates(nodes, keyed, similarity)
@@ -102,15 +108,12 @@ def _classify_texts(
     )
     first = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "key"))
     classes = columnar_checkpoint(
-        members.groupBy("component").agg(first.alias("first"), F.sum("copies").alias("class_size"))
-    )
-    return members.join(classes, "component").select(
-        "key",
-        F.col("first.doc_id").alias("class_id"),
-        "class_size",
-        "n_links",
-        (F.col("first.key") == F.col("key")).alias("is_first"),
+        members.groupBy("component")
+        .agg(first.alias("first"), F.sum("copies").alias("class_size"))
+        .withColumns({"class_id": F.col("first.doc_id"), "first_key": F.col("first.key")})
+        .drop("first")
     )
+    return members.select("key", "n_links", "component"), classes
 
 
 def _sketch(texts: Texts, similarity: Similarity) -> pa.Array:

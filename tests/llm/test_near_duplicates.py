@@ -92,6 +92,17 @@ def test_a_large_group_near_the_threshold_is_spread_over_small_tiles(spark, monk
     assert max(values(dealt[0].groupBy("low", "high").count(), "count")) < 600
 
 
+def test_dropping_brings_no_class_together_and_spares_lone_texts(spark, capsys, either_size):
+    chance = random.Random(6)
+    page = fresh_words(chance, 100)
+    texts = [fresh_words(chance, 50) for _ in range(100)]
+    texts += [[*page, f"visit{number // 2}"] for number in range(400)]
+    kept = drop_near_duplicates(documents(spark, map(" ".join, texts)), block_shingles=5000)
+    assert values(kept, "doc_id") == list(range(101))
+    kept.explain()
+    assert "component#" not in capsys.readouterr().out
+
+
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     chance, similarity = random.Random(2), Similarity()
     originals = [fresh_words(chance, 104) for _ in range(300)]
