@@ -17,6 +17,7 @@ from pyarrow import fs
 from farehouse.functions.names import canonical_name
 
 _ROWS_AT_ONCE = 16_384
+_COLUMN_BUFFER_BYTES = 1024 * 1024
 _COPY_BYTES = 8 * 1024 * 1024
 
 # Hadoop's names for stores that PyArrow knows by another.
@@ -80,7 +81,10 @@ def _open(url: str) -> pa.NativeFile:
 
 
 def _as_parquet(source: pa.NativeFile | _Fetching) -> pq.ParquetFile:
-    return pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+    """`source` read as a stream; by default, PyArrow fetches a row group whole, however large."""
+    return pq.ParquetFile(
+        source, buffer_size=_COLUMN_BUFFER_BYTES, pre_buffer=False, coerce_int96_timestamp_unit="us"
+    )
 
 
 def inspect(parts: list[str]) -> dict:
@@ -101,8 +105,9 @@ def inspect(parts: list[str]) -> dict:
         names = _distinct(file.schema_arrow.names)
         fields |= dict(zip(names, map(_delivered_type, file.schema_arrow.types)))
         for index in range(file.num_row_groups):
-            groups.append({"part": part, "index": index, "rows_before": rows})
-            rows += file.metadata.row_group(index).num_rows
+            size = file.metadata.row_group(index).num_rows
+            groups.append({"part": part, "index": index, "rows_before": rows, "rows": size})
+            rows += size
     return {"fields": list(fields.items()), "groups": groups} if parts else {"fault": "no files"}
 
 
@@ -133,34 +138,51 @@ def copy(source: str, target: str, draft: str) -> None:
     destination.move(draft_path, target_path)
 
 
-def read_group(group: dict, record: pa.Schema) -> Iterator[dict[str, pa.Array]]:
-    """One row group in batches, as columns of the `record`, `texts`, `spellings` and `row_no`.
+def read_group(
+    group: dict, record: pa.Schema, start: int, stop: int
+) -> Iterator[dict[str, pa.Array]]:
+    """The rows `start:stop` of one row group in batches, each `_as_record` and with `row_no`.
 
-    The first column with a record column's canonical name fills it if its values fit. All others
-    are in the map `texts`, and `spellings` names the one there that a record column is parsed from.
+    PyArrow cannot seek within a group, so the rows before `start` are decoded and passed over.
     """
     with _open(group["part"]) as source:
         file = _as_parquet(source)
-        names, first = _distinct(file.schema_arrow.names), group["rows_before"] + 1
+        names, passed = _distinct(file.schema_arrow.names), 0
         for batch in file.iter_batches(_ROWS_AT_ONCE, [group["index"]], use_threads=False):
-            unfilled = {canonical_name(field.name): field for field in record}
-            values = {field.name: pa.nulls(len(batch), field.type) for field in record}
-            spellings, texts = dict.fromkeys(record.names), {}
-            for name, column in zip(names, batch.columns):
-                field = unfilled.pop(canonical_name(name), None)
-                if field and (fitted := _fit(column, field.type)) is not None:
-                    values[field.name] = fitted
-                    continue
-                texts[name] = _as_text(column)
-                if field:
-                    spellings[field.name] = name
-            spelled = [pa.repeat(pa.scalar(s, pa.string()), len(batch)) for s in spellings.values()]
-            yield values | {
-                "texts": _as_map(texts, len(batch)),
-                "spellings": pa.StructArray.from_arrays(spelled, record.names),
-                "row_no": pa.array(np.arange(first, first + len(batch))),
-            }
-            first += len(batch)
+            if passed + len(batch) > start:
+                # A batch is converted whole, so that no value depends on where the group is cut.
+                columns = _as_record(batch, names, record)
+                first = group["rows_before"] + passed + 1
+                columns["row_no"] = pa.array(np.arange(first, first + len(batch)))
+                wanted = slice(max(start - passed, 0), stop - passed)
+                yield {name: column[wanted] for name, column in columns.items()}
+            passed += len(batch)
+            if passed >= stop:
+                return
+
+
+def _as_record(batch: pa.RecordBatch, names: list[str], record: pa.Schema) -> dict[str, pa.Array]:
+    """A `batch` whose columns have the `names`, as columns of the `record`, `texts`, `spellings`.
+
+    The first column with a record column's canonical name fills it if its values fit. All others
+    are in the map `texts`, and `spellings` names the one there that a record column is parsed from.
+    """
+    unfilled = {canonical_name(field.name): field for field in record}
+    values = {field.name: pa.nulls(len(batch), field.type) for field in record}
+    spellings, texts = dict.fromkeys(record.names), {}
+    for name, column in zip(names, batch.columns):
+        field = unfilled.pop(canonical_name(name), None)
+        if field and (fitted := _fit(column, field.type)) is not None:
+            values[field.name] = fitted
+            continue
+        texts[name] = _as_text(column)
+        if field:
+            spellings[field.name] = name
+    spelled = [pa.repeat(pa.scalar(s, pa.string()), len(batch)) for s in spellings.values()]
+    return values | {
+        "texts": _as_map(texts, len(batch)),
+        "spellings": pa.StructArray.from_arrays(spelled, record.names),
+    }
 
 
 def _fit(column: pa.Array, target: pa.DataType) -> pa.Array | None:

@@ -6,6 +6,7 @@ import math
 import os
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse import Lakehouse, Month, schemas
+from farehouse.operators.groups import TASK_ROWS_SETTING
 from farehouse.plans import landing, runs
 from farehouse.quality import queries as audits
 from farehouse.sources import foreign
@@ -248,6 +250,40 @@ def test_the_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path):
     assert jobs(25) <= jobs(2) + 2
 
 
+@pytest.mark.parametrize("group_rows", [7, 1_000_000])
+def test_more_rows_land_in_more_tasks_and_not_in_larger_ones(lake, tmp_path, setting, group_rows):
+    limit = 10
+    setting(TASK_ROWS_SETTING, limit)
+    numbers = range(1, 3 * limit * lake.spark.sparkContext.defaultParallelism)
+    delivered = pa.table({"fare_amount": numbers, "note": [str(number) for number in numbers]})
+    folder = drop_folder(tmp_path, delivered, row_group_size=group_rows)
+    pq.write_table(delivered[:0], f"{folder}/empty_2019-01.parquet")
+    landing.land_folder(lake, folder)
+
+    landed = lake.landed_files.read().orderBy("row_no").collect()
+    assert [(row.row_no, row.fare_amount, row.extras) for row in landed] == [
+        (number, number, {"note": str(number)}) for number in numbers
+    ]
+    one_per_task = Path(lake.landed_files.path).rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in one_per_task) < 2 * limit
+
+
+def test_a_row_group_reads_the_same_wherever_it_is_cut(tmp_path):
+    rows, path = 40_000, tmp_path / "fleet.parquet"
+    # The fraction makes its batch, and no other, arrive as text.
+    codes = [0.5 if at == 20_000 else float(at) for at in range(rows)]
+    pq.write_table(pa.table({"payment_type": codes}), path)
+    (group,) = foreign.inspect([f"file:{path}"])["groups"]
+    record = pa.schema({"payment_type": pa.int64()})
+
+    def read(*cuts: int) -> pa.Table:
+        pieces = (foreign.read_group(group, record, *ends) for ends in pairwise([0, *cuts, rows]))
+        return pa.Table.from_batches(pa.record_batch(each) for piece in pieces for each in piece)
+
+    assert read()["row_no"].to_pylist() == list(range(1, rows + 1))
+    assert read(1, 16_384, 20_000, 20_001, 39_999).equals(read())
+
+
 def test_audits_of_a_lakehouse_see_text_and_parquet_records(spark, lake, tmp_path):
     delivered = meter_file([bronze_trip()] * 3).drop_columns(["extra"])
     delivered = delivered.append_column("Extra", pa.array(["0.5", "n/a", None]))
