Shuffle ordinary days once in zone_vehicle_need

Symptom: zone_vehicle_need wrote and read 54 MB of shuffle for 16 MB of input (600,000 trips).
Evidence: Its 1.2 million events passed three exchanges, by instant (17 MB), by minute (24 MB) and by zone and date (12 MB), and the last still carried 1.09 million rows; that split only pays on very busy days.
Fix: Count events per zone and date first, then shuffle and sort days of at most 86,400 events once. Busier days are still netted per instant and split by minute, and their list is broadcast only if measured to be small.
Effect: at 1 GB of input CPU 315 -> 225 s, shuffle 0.53 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 861 -> 578 s, shuffle 2.85 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.88 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 537 -> 705 MB; with hot keys, at 1 GB of input CPU 303 -> 234 s, shuffle 0.51 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.21 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 285 -> 168 MB.

@@ -7,31 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import hour_start, minutes_into_hour
+from farehouse.functions.clock import HOURS_PER_DAY, hour_start, minutes_into_hour
 from farehouse.functions.measures import sums
+from farehouse.operators.groups import task_row_limit
+from farehouse.operators.joins import Lookup
 
+_SECONDS_PER_DAY = HOURS_PER_DAY * 60 * 60
 
-def _running_peak(events: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """Per `keys`, the `peak` that the running sum of `change` reaches along `at`, and `totals`.
 
-    The events of one key lie within one day. They are netted per instant, and each minute is
-    scanned by itself; a second scan over the minutes joins them up. So even if a third of all
-    trips share one key, no task orders more than the distinct instants of one minute.
-    """
+def _level(order: str, keys: Sequence[str]) -> Column:
+    """The running sum of `change` per `keys`; rows that tie in `order` take effect together."""
+    so_far = Window.partitionBy(*keys).orderBy(order)
+    return F.sum("change").over(so_far.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _scan_whole(events: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """`peak` and `totals` in one shuffle, after which one task orders all events of a key."""
+    return (
+        events.withColumn("level", _level("at", keys))
+        .groupBy(*keys)
+        .agg(F.max("level").alias("peak"), *sums(*totals))
+    )
+
 
-    def level(order: str, *partition: str) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(order)
-        return F.sum("change").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+def _scan_by_minute(events: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """`peak` and `totals` in three shuffles, for keys of any size.
 
-    minutes = (
+    Events are netted per instant, and each minute is scanned by itself; a second scan over the
+    minutes joins them up. So even if a third of all trips share one key, no task orders more than
+    the distinct instants of one minute.
+    """
+    instants = (
         events.groupBy(*keys, "at")
         .agg(*sums("change", *totals))
         .withColumn("minute", F.hour("at") * 60 + F.minute("at"))
-        .withColumn("level", level("at", *keys, "minute"))
-        .groupBy(*keys, "minute")
-        .agg(F.max("level").alias("peak"), *sums("change", *totals))
     )
-    opening_level = level("minute", *keys) - F.col("change")
+    minutes = _scan_whole(instants, [*keys, "minute"], ["change", *totals])
+    opening_level = _level("minute", keys) - F.col("change")
     return (
         minutes.withColumn("peak", opening_level + F.col("peak"))
         .groupBy(*keys)
@@ -39,6 +51,29 @@ def _running_peak(events: DataFrame, keys: Sequence[str], totals: Sequence[str])
     )
 
 
+def _running_peak(
+    events: DataFrame, keys: Sequence[str], totals: Sequence[str], whole_up_to: int = 0
+) -> DataFrame:
+    """Per `keys`, the `peak` that the running sum of `change` reaches along `at`, and `totals`.
+
+    The events of one key lie within one day. A key with at most `whole_up_to` events is scanned
+    whole, and any other by minute. Telling them apart takes a pass that counts the events.
+    """
+    if not whole_up_to:
+        return _scan_by_minute(events, keys, totals)
+
+    # A hash matches null keys too. A collision only has a small key scanned by minute.
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    oversized = events.groupBy(*keys).count().where(F.col("count") > whole_up_to)
+    crowded = Lookup(oversized.select(key_hash), ["key_hash"], groups=F.count("*"))
+    if not crowded.measures["groups"]:
+        return _scan_whole(events, keys, totals)
+
+    hashed = events.select("*", key_hash)
+    small, large = crowded.join(hashed, "left_anti"), crowded.join(hashed, "left_semi")
+    return _scan_whole(small, keys, totals).unionByName(_scan_by_minute(large, keys, totals))
+
+
 def _both_ends() -> Column:
     """A trip as two events: `change` is 1 where and when it starts and -1 where it ends."""
     ends = [
@@ -96,7 +131,9 @@ def vehicle_need(silver: DataFrame) -> DataFrame:
         }
     )
     keys, totals = ["location_id", "service_date"], ["departures", "arrivals"]
-    return _running_peak(events, keys, totals).select(
+    # Netting per instant saves few rows until a zone's day has more events than seconds.
+    whole_up_to = min(_SECONDS_PER_DAY, task_row_limit(silver.sparkSession))
+    return _running_peak(events, keys, totals, whole_up_to).select(
         *keys,
         *totals,
         (F.col("arrivals") - F.col("departures")).alias("net_inflow"),
